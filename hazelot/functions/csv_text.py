@@ -8,7 +8,7 @@ Spark's CSV reader does not fit such files: it binds all files to one header by
 cannot tell a short record from an over-long one or hand back a record as it was written.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -100,18 +100,19 @@ def field_value(field: Column, null_markers: Sequence[str] = NULL_MARKERS) -> Co
 
 
 def quote(text: Column) -> Column:
-    """``text`` as a written field, in quotes only where it needs them. Null becomes an empty field."""
-    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-    special = text.contains(",") | text.contains('"') | text.contains("\n") | text.contains("\r")
-    return F.when(text.isNull(), "").when(special | text.startswith("\ufeff"), quoted).otherwise(text)
+    """``text`` as a quoted field."""
+    return F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
 
 
-def format_field(value: Column, sql_type: str) -> Column:
-    """A value of ``sql_type`` as a written field that `parse_field` reads back."""
-    if sql_type == "string":
-        return quote(value)
+def quote_if_needed(text: Column) -> Column:
+    """``text`` as a written field, bare unless it would then be read back differently."""
+    return F.when(text.rlike(r'[",\r\n\ufeff]'), quote(text)).otherwise(text)
+
+
+def format_field(value: Column, sql_type: str, quoting: Callable[[Column], Column] = quote_if_needed) -> Column:
+    """A value as a written field whose text a cast to ``sql_type`` reads back. Null becomes an empty field."""
     text = format_timestamp(value) if sql_type == "timestamp" else value.cast("string")
-    return F.coalesce(text, F.lit("")) if sql_type in _PARSERS else quote(text)
+    return F.coalesce(text if sql_type in _PARSERS else quoting(text), F.lit(""))
 
 
 def parse_field(text: Column, sql_type: str) -> Column:

@@ -50,8 +50,8 @@ def event_time(day: Column, clock_time: Column) -> Column:
 def parse_timestamp(text: Column) -> Column:
     """An ISO 8601 date with optional time and offset as an instant, or null."""
     zoned = (
-        F.when(text.rlike(_TO_THE_SECOND + r"\z"), F.concat(text, F.lit("Z")))
-        .when(text.rlike(_TO_THE_SECOND + r"(?:Z|[+-]\d\d:?\d\d)\z"), text)
+        F.when(text.rlike(_TO_THE_SECOND + r"(?:Z|[+-]\d\d:?\d\d)\z"), text)
+        .when(text.rlike(_TO_THE_SECOND + r"\z"), F.concat(text, F.lit("Z")))
         .when(text.rlike(_TO_THE_MINUTE + r"\z"), F.concat(text, F.lit(":00Z")))
         .when(text.rlike(DATE), F.concat(text, F.lit(" 00:00:00Z")))
     )
@@ -61,7 +61,8 @@ def parse_timestamp(text: Column) -> Column:
 def format_timestamp(instant: Column) -> Column:
     """``instant`` as UTC text that `parse_timestamp` reads back to the microsecond."""
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return (epoch + F.unix_micros(instant) * F.expr("INTERVAL '0.000001' SECOND")).cast("string")
+    clock = epoch + F.unix_micros(instant) * F.expr("INTERVAL '0.000001' SECOND")
+    return F.concat(clock.cast("string"), F.lit("Z"))
 
 
 def period_number(instant: Column, seconds: int) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hazelot.models.features import FEATURES, STANDARD, FeatureEncoder, Recipe, accepted
 from hazelot.models.forest import DEFAULT_FOREST, PRICE, CarModel, ForestSettings, training_set
 from hazelot.operators.columns import union_batches
+from hazelot.operators.tuning import spread
 from hazelot.session import run_together
 
 # A listing is an outlier if its price and the prediction differ by more than this factor.
@@ -23,20 +24,20 @@ def fold_of(row_id: str, folds: int) -> Column:
 
 def residuals(model: CarModel, cars: DataFrame) -> DataFrame:
     """The cars that can be scored and have the target, with the prediction's ``error``."""
-    scored = accepted(model.score(cars)).where(F.col(model.target).isNotNull())
+    scored = accepted(model.score(spread(cars))).where(F.col(model.target).isNotNull())
     return scored.withColumn("error", F.col(model.prediction) - F.col(model.target))
 
 
-def training_summary(model: CarModel, cars: DataFrame, mean: float) -> DataFrame:
-    """One row on a model and the ``cars`` it was offered, against always predicting their ``mean``."""
+def training_summary(model: CarModel, cars: DataFrame) -> DataFrame:
+    """One row on a model and the ``cars`` that it was trained from, against always predicting their mean."""
     target = F.when(F.col("rejection").isNull(), F.col(model.target))
-    return model.score(cars).agg(
+    return model.score(spread(cars)).agg(
         F.count(target).alias("rows_trained"),
         F.count_if(target.isNull()).alias("rows_rejected"),
         F.min(target).alias(f"min_{model.target}"),
         F.max(target).alias(f"max_{model.target}"),
         F.avg(target).alias(f"mean_{model.target}"),
-        F.avg(F.abs(target - mean)).alias("baseline_mae"),
+        F.avg(F.abs(target - model.training_mean)).alias("baseline_mae"),
         F.lit(model.forest.getNumTrees).cast("bigint").alias("trees"),
         F.avg(F.abs(target - F.col(model.prediction))).alias("mae"),
     )

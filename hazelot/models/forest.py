@@ -10,7 +10,7 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazelot.models.features import FEATURES, STANDARD, FeatureEncoder, Recipe, accepted
+from hazelot.models.features import FEATURES, STANDARD, FeatureEncoder, Recipe, accepted, rejected
 from hazelot.session import materialize
 from hazelot.sources.tables import Versions
 
@@ -49,9 +49,10 @@ def default_settings(target: str, recipe: Recipe) -> ForestSettings:
 
 @dataclass(frozen=True)
 class CarModel:
-    """A forest for ``target`` with the encoder that it was trained with."""
+    """A forest for ``target``, the target's mean in training, and the encoder that it was trained with."""
 
     target: str
+    training_mean: float
     encoder: FeatureEncoder
     forest: RandomForestRegressionModel
 
@@ -70,16 +71,21 @@ class CarModel:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Materialized ``(vector, label)`` examples, on which any number of forests can be fitted."""
+    """Materialized ``(vector, label)`` examples, on which any number of forests can be fitted.
+
+    ``rows`` and ``mean`` describe the labels; ``left_out`` has the other cars with their ``reason``.
+    """
 
     target: str
     encoder: FeatureEncoder
     examples: DataFrame
     rows: int
     mean: float
+    left_out: DataFrame
 
-    def fit(self, settings: ForestSettings = DEFAULT_FOREST) -> CarModel:
+    def fit(self, settings: ForestSettings | None = None) -> CarModel:
         """Grow a forest on the examples."""
+        settings = settings or default_settings(self.target, self.encoder.recipe)
         categories = self._categories()
         regressor = RandomForestRegressor(
             featuresCol="vector",
@@ -92,7 +98,7 @@ class TrainingSet:
             cacheNodeIds=True,
         )
         examples = self.examples.withMetadata("vector", _vector_metadata(categories))
-        return CarModel(self.target, self.encoder, regressor.fit(examples))
+        return CarModel(self.target, self.mean, self.encoder, regressor.fit(examples))
 
     def _categories(self) -> dict[str, int]:
         """The number of codes of each label that the trees treat as an unordered category."""
@@ -102,20 +108,15 @@ class TrainingSet:
         return {feature: count for feature, count in codes.items() if 1 < count <= min(MAX_CATEGORIES, self.rows)}
 
 
-def screen_for_training(cars: DataFrame, encoder: FeatureEncoder, target: str) -> DataFrame:
-    """Encode ``cars``, rejecting also those that lack the target."""
-    no_target = F.when(F.col(target).isNull(), f"no_{target}")
-    return encoder.encode(cars).withColumn("rejection", F.coalesce("rejection", no_target))
-
-
 def training_set(cars: DataFrame, encoder: FeatureEncoder, target: str) -> TrainingSet:
-    """Turn the usable ``cars`` into examples.
+    """Turn the complete ``cars`` that have the target into examples.
 
     Bootstrap samples are drawn by position, so the examples are sorted and checkpointed: a task that is
     run again after an executor is lost meets the same rows in the same order.
     """
-    usable = accepted(screen_for_training(cars, encoder, target))
-    examples = usable.select("features", F.col(target).cast("double").alias("label"))
+    no_target = F.when(F.isnull(target), f"no_{target}")
+    screened = encoder.encode(cars).withColumn("rejection", F.coalesce("rejection", no_target))
+    examples = accepted(screened).select("features", F.col(target).cast("double").alias("label"))
     rows, mean = examples.agg(F.count("*"), F.avg("label")).first()
     if not rows:
         raise ValueError(f"no car is complete and has a {target} to train on")
@@ -123,11 +124,11 @@ def training_set(cars: DataFrame, encoder: FeatureEncoder, target: str) -> Train
     tasks = max(min(cores, math.ceil(rows / _FEWEST_ROWS_PER_TASK)), math.ceil(rows / _MOST_ROWS_PER_TASK))
     ordered = examples.repartition(tasks).sortWithinPartitions("label", "features")
     vectors = ordered.select(array_to_vector(F.col("features")).alias("vector"), "label")
-    return TrainingSet(target, encoder, materialize(vectors), rows, mean)
+    return TrainingSet(target, encoder, materialize(vectors), rows, mean, rejected(screened, cars.columns))
 
 
 def train_model(
-    cars: DataFrame, target: str = PRICE, recipe: Recipe = STANDARD, settings: ForestSettings = DEFAULT_FOREST
+    cars: DataFrame, target: str = PRICE, recipe: Recipe = STANDARD, settings: ForestSettings | None = None
 ) -> CarModel:
     """Fit an encoder and a forest for `PRICE` or `LIFE` on all usable ``cars``."""
     return training_set(cars, FeatureEncoder.fit(cars, recipe), target).fit(settings)
@@ -142,6 +143,7 @@ def save_model(model: CarModel, path: str, properties: Mapping[str, Any] | None
     versions.publish(
         base,
         target=model.target,
+        training_mean=model.training_mean,
         forest=f"{folder}/forest",
         encoder=model.encoder.write(versions, folder),
         properties=properties or {},
@@ -153,7 +155,8 @@ def load_model(spark: SparkSession, path: str) -> CarModel:
     versions = Versions(spark, path)
     manifest = versions.require()
     forest = RandomForestRegressionModel.load(f"{versions.path}/{manifest['forest']}")
-    return CarModel(manifest["target"], FeatureEncoder.read(versions, manifest["encoder"]), forest)
+    encoder = FeatureEncoder.read(versions, manifest["encoder"])
+    return CarModel(manifest["target"], manifest["training_mean"], encoder, forest)
 
 
 def _vector_metadata(categories: Mapping[str, int]) -> dict[str, Any]:

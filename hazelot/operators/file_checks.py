@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 from hazelot.operators.tuning import evaluate_once, join_side
 from hazelot.session import materialize
-from hazelot.sources.csv_files import Normalizer, is_over_long, is_read, split_records
+from hazelot.sources.csv_files import Normalizer, is_header, is_over_long, is_read, split_records
 
 OK = "ok"
 UNREADABLE = "unreadable"
 
 REPORT_COLUMNS = {"status": "string", "records": "bigint", "over_long": "bigint", "rows_kept": "bigint"}
 
+# What a file report needs to know of a checked record.
+VERDICT_COLUMNS = ("file_name", "record_no", "fault", "drop_reason")
+
 _FAILURES_NAMED = 10
 
 
@@ -54,12 +57,11 @@ def check_records(pieces: DataFrame, rules: FileRules) -> DataFrame:
     records = split_records(pieces, rules.columns, rules.normalize)
     if rules.parsed:
         records = evaluate_once(records, **rules.parsed)
-    is_header = F.col("record_no") == 0
-    fault = F.when(F.col("header").isNull(), rules.faults.index(UNREADABLE))
-    for applies, faults in ((is_header, rules.header_faults), (is_read(), rules.record_faults)):
+    fault = F.when(F.isnull("width"), rules.faults.index(UNREADABLE))
+    for applies, faults in ((is_header(), rules.header_faults), (is_read(), rules.record_faults)):
         for status, condition in faults.items():
             fault = fault.when(applies & condition, rules.faults.index(status))
-    drop_reason = F.when(is_header, None).when(is_over_long(), "over_long")
+    drop_reason = F.when(is_header(), None).when(is_over_long(), "over_long")
     for reason, condition in rules.drops.items():
         drop_reason = drop_reason.when(condition, reason)
     return records.withColumns({"fault": fault, "drop_reason": drop_reason})
@@ -105,29 +107,34 @@ def require_all_ok(report: DataFrame) -> DataFrame:
     return report
 
 
-def kept_records(pieces: DataFrame, rules: FileRules, report: DataFrame) -> DataFrame:
-    """The kept records of the files that pass by the materialized ``report``. The others are not parsed."""
-    good = pieces.join(join_side(failed(report).select("file_name")), "file_name", "anti")
-    return check_records(good, rules).where(is_kept())
+def checked_rows(
+    pieces: DataFrame, rules: FileRules, columns: Mapping[str, Column], strict: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """The ``file_name`` and ``columns`` of the kept records of all passing files, and the file report.
+
+    A file's last record can still fail it, so the parsed records wait in a checkpoint for the verdict.
+    That is much cheaper than parsing them a second time.
+    """
+    row = F.when(is_kept(), F.struct(*(column.alias(name) for name, column in columns.items())))
+    checked = materialize(check_records(pieces, rules).select(*VERDICT_COLUMNS, row.alias("row")))
+    report = materialize(file_report(checked, rules))
+    failures = failed(require_all_ok(report) if strict else report).select("file_name")
+    rows = checked.where(is_kept()).join(join_side(failures), "file_name", "anti")
+    return rows.select("file_name", "row.*"), report
 
 
 def dropped_records(pieces: DataFrame, rules: FileRules) -> DataFrame:
     """The records that passing files lose, as written, with their ``reason`` and number in the file."""
-    checked = check_records(pieces, rules)
+    is_dropped, fault = F.col("drop_reason").isNotNull(), F.col("fault")
+    notable = check_records(pieces, rules).where(is_dropped | fault.isNotNull() | (F.col("record_no") == 0))
+    notable = materialize(notable.select(*VERDICT_COLUMNS, "piece", "last_record_no", "record"))
+
     per_file = Window.partitionBy("file_name")
-    per_piece = checked.groupBy("file_name", "piece").agg(
-        F.min("fault").alias("fault"), F.max("record_no").alias("records")
-    )
-    earlier = F.sum("records").over(per_file.orderBy("piece")) - F.col("records")
-    offsets = materialize(
-        per_piece.withColumns({"earlier": earlier, "fault": F.min("fault").over(per_file)})
-        .where(F.col("fault").isNull())
-        .select("file_name", "piece", "earlier")
-    )
-    dropped = checked.where(F.col("drop_reason").isNotNull()).join(join_side(offsets), ["file_name", "piece"])
-    return dropped.select(
-        "file_name",
-        (F.col("earlier") + F.col("record_no")).alias("record_no"),
-        F.col("drop_reason").alias("reason"),
-        "record",
+    per_piece = notable.groupBy("file_name", "piece", "last_record_no").agg(F.min(fault).alias("fault"))
+    earlier = F.sum("last_record_no").over(per_file.orderBy("piece")) - F.col("last_record_no")
+    offsets = per_piece.withColumns({"earlier": earlier, "fault": F.min(fault).over(per_file)}).where(fault.isNull())
+    return (
+        notable.where(is_dropped)
+        .join(offsets.select("file_name", "piece", "earlier"), ["file_name", "piece"])
+        .selectExpr("file_name", "earlier + record_no AS record_no", "drop_reason AS reason", "record")
     )

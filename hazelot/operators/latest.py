@@ -38,34 +38,30 @@ def join_as_of(
     entity than a day's ticks or one row per day, and no pairs are formed.
     """
     rest = [name for name in history.columns if name not in (*keys, *order)]
-    versions = history.select(
-        *keys, period_number(F.col(order[0]), tick_seconds).alias("_tick"), F.struct(*order, *rest).alias("_version")
-    )
-    requests = requests.withColumn("_tick", period_number(F.col(request_time), tick_seconds))
-    asked = requests.select(*keys, "_tick", F.lit(True).alias("_asked"))
+    tick = period_number(F.col(order[0]), tick_seconds).alias("_tick")
+    versions = history.select(*keys, tick, F.struct(*order, *rest).alias("_version"))
+    questions = requests.withColumn("_tick", period_number(F.col(request_time), tick_seconds))
+    asked = questions.select(*keys, "_tick", F.lit(True).alias("_asked")).dropna()
+    merged = (F.bool_or("_asked").alias("_asked"), F.max("_version").alias("_version"))
+    # The leading hash lets the sorts below tell most rows apart without comparing their keys.
+    entity_day = ["_hash", *keys, "_day"]
     timeline = (
-        versions.unionByName(asked, allowMissingColumns=True)
-        .dropna(subset=[*keys, "_tick"])
-        .groupBy("_tick", *keys)
-        .agg(F.max("_version").alias("_version"), F.bool_or("_asked").alias("_asked"))
+        asked.unionByName(versions.where(F.col("_tick").isNotNull()), allowMissingColumns=True)
         .withColumn("_day", F.floor(F.col("_tick") * tick_seconds / DAY))
+        .withColumn("_hash", F.xxhash64(*keys, "_day"))
+        .groupBy(*entity_day, "_tick")
+        .agg(*merged)
     )
 
     newest_so_far = F.last("_version", ignorenulls=True)
     earlier_days = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    day_starts = (
-        timeline.groupBy("_day", *keys)
-        .agg(F.max("_version").alias("_version"), F.bool_or("_asked").alias("_asked"))
-        .withColumn("_version", newest_so_far.over(earlier_days))
-        .where("_asked")
-        .drop("_asked")
-    )
-    day_so_far = Window.partitionBy(*keys, "_day").orderBy("_tick").rowsBetween(Window.unboundedPreceding, 0)
+    days = timeline.groupBy(*entity_day).agg(*merged)
+    day_starts = days.withColumn("_version", newest_so_far.over(earlier_days)).where("_asked").drop("_asked")
+    day_so_far = Window.partitionBy(*entity_day).orderBy("_tick").rowsBetween(Window.unboundedPreceding, 0)
     answers = (
         timeline.unionByName(day_starts, allowMissingColumns=True)
         .withColumn("_version", newest_so_far.over(day_so_far))
         .where("_asked")
-        .select(F.struct(*keys, "_tick").alias("_question"), "_version")
+        .select(*keys, "_tick", "_version")
     )
-    answered = requests.join(answers, F.struct(*keys, "_tick") == F.col("_question"), "left")
-    return answered.select(*requests.drop("_tick").columns, "_version.*")
+    return questions.join(answers.hint("merge"), ["_tick", *keys], "left").select(*requests.columns, "_version.*")

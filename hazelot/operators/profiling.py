@@ -5,14 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazelot.functions.csv_text import field_value, parse_field
+from hazelot.functions.csv_text import RECORD, parse_field, quotes_closed
 from hazelot.functions.dates import parse_iso_date
 from hazelot.functions.numbers import is_number, parse_integer
+from hazelot.operators.tuning import evaluate_once
 from hazelot.sources.csv_files import (
     Normalizer,
     data_records,
+    header_of,
+    is_header,
     is_over_long,
-    read_headers,
     split_records,
     value,
 )
@@ -58,11 +60,10 @@ def header_drift(pieces: DataFrame, declared: Sequence[str], normalize: Normaliz
     def listed(names: Column) -> Column:
         return F.array_join(F.sort_array(names), ",")
 
-    header, expected = F.col("header"), F.lit(list(declared))
+    text, header, expected = F.col("text"), F.col("header"), F.lit(list(declared))
     layouts = (
-        read_headers(pieces.where(F.col("piece") == 0), normalize)
-        .where(header.isNotNull())
-        .groupBy("header")
+        pieces.where((F.col("piece") == 0) & text.rlike(RECORD) & quotes_closed(text))
+        .groupBy(header_of(F.regexp_extract(text, RECORD, 0), normalize).alias("header"))
         .agg(F.count("*").alias("files"), F.min("file_name").alias("first_file"))
     )
     return layouts.select(
@@ -76,24 +77,21 @@ def header_drift(pieces: DataFrame, declared: Sequence[str], normalize: Normaliz
 
 def _type_bits(pieces: DataFrame, normalize: Normalizer | None = None) -> DataFrame:
     records = split_records(pieces, normalize=normalize).where(~is_over_long())
-    cells = records.select("file_name", "header", "record_no", F.posexplode("fields").alias("position", "field"))
-    # The header takes part with null values, so that a column without any value still gets its row.
-    texts = cells.select(
-        "file_name",
-        "position",
-        F.get("header", "position").alias("column_name"),
-        F.when(F.col("record_no") > 0, field_value(F.col("field"))).alias("text"),
-    )
-    text = F.col("text")
+    cells = records.select("file_name", "record_no", F.posexplode(F.coalesce("names", "values")).alias("position", "cell"))
+    text = F.col("cell")
     fits = (
-        F.when(text.isNull(), None)
+        F.when(is_header() | text.isNull(), None)
         .when(parse_integer(text).isNotNull(), _TYPE_BITS["bigint"] | _TYPE_BITS["double"])
         .when(is_number(text), _TYPE_BITS["double"])
         .when(parse_iso_date(text).isNotNull(), _TYPE_BITS["date"])
         .otherwise(0)
     )
-    return texts.groupBy("file_name", "position", "column_name").agg(
-        F.bit_and(fits).alias("fits"), F.count(text).alias("filled")
+    # With the name as a key instead of an aggregate, the pass over all cells needs no sort.
+    name = F.when(is_header(), text).alias("name")
+    tallies = evaluate_once(cells, fits=fits).groupBy("file_name", "position", name)
+    tallies = tallies.agg(F.bit_and("fits").alias("fits"), F.count("fits").alias("filled"))
+    return tallies.groupBy("file_name", "position").agg(
+        F.max("name").alias("column_name"), F.bit_and("fits").alias("fits"), F.sum("filled").alias("filled")
     )
 
 

@@ -17,10 +17,14 @@ def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select("*", F.inline_outer(F.array(row)))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Deal a scan that is too small to occupy the cluster over all cores. A larger one is not shuffled."""
+def spread(df: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """Deal ``df`` over all cores if its scan is too small to occupy them. A larger one is not shuffled.
+
+    The scan is ``df`` itself, or the simpler frame ``like`` that ``df`` was made from without a shuffle.
+    """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() <= cores else df
+    scan = df if like is None else like
+    return df.repartition(cores) if scan.rdd.getNumPartitions() <= cores else df
 
 
 def row_bytes(df: DataFrame) -> Column:

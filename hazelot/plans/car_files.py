@@ -9,11 +9,10 @@ from hazelot.functions.cars import price_per_mile
 from hazelot.functions.dates import parse_timestamp, run_clock
 from hazelot.functions.numbers import is_number, parse_double, parse_number, parse_whole
 from hazelot.operators.columns import conform_schema, lowercase_columns, rename_columns, stamp_event_time
-from hazelot.operators.file_checks import FileRules, ingest_report, kept_records, passed, require_all_ok
+from hazelot.operators.file_checks import FileRules, checked_rows, passed
 from hazelot.operators.manifests import CSV_OR_GZIP, by_raw_name, pending_files, with_suffix
 from hazelot.plans.file_transform import Derived, transform_files
 from hazelot.schemas import CAR_FILE, CAR_RENAMES, CARS, TRANSFORMED_CAR_FILE
-from hazelot.session import materialize
 from hazelot.sources.csv_files import data_records, has_columns, split_records, value
 from hazelot.sources.landing import list_files
 from hazelot.sources.outputs import list_outputs
@@ -108,12 +107,9 @@ def read_transformed_cars(outputs: DataFrame) -> DataFrame:
 
 def clean_car_files(files: DataFrame, now: datetime | None = None) -> tuple[DataFrame, DataFrame]:
     """The transformed rows of raw files without writing outputs, and the report on the files."""
-    pieces, rules = read_pieces(files), car_transform_rules()
-    report = materialize(ingest_report(pieces, rules))
     columns = {name: _lenient(name) for name in CAR_FILE}
     columns |= {derived.name: derived.value() for derived in car_derivations(run_clock(now))}
-    records = kept_records(pieces, rules.also_reading(CAR_FILE), report)
-    return records.select("file_name", *(column.alias(name) for name, column in columns.items())), report
+    return checked_rows(read_pieces(files), car_transform_rules().also_reading(CAR_FILE), columns)
 
 
 def replace_cars(
@@ -164,17 +160,14 @@ def _append(files: DataFrame, table: FileTable, now: datetime | None, strict: bo
 
 def _typed_cars(files: DataFrame, now: datetime | None, strict: bool) -> tuple[DataFrame, DataFrame]:
     """The rows of the passing files and the report. Files are raw if there is a clock to stamp them with."""
-    pieces, rules = read_pieces(files), car_load_rules(transformed=now is None)
-    report = materialize(ingest_report(pieces, rules))
-    if strict:
-        require_all_ok(report)
+    rules = car_load_rules(transformed=now is None)
     columns = {name: _declared(name) for name in rules.columns}
     if now is not None:
         columns["price_per_mile"] = price_per_mile(columns["price"], columns["mileage"])
         columns["event_timestamp"] = F.lit(now)
     columns["price_per_mile"] = _stored_quotient(columns["price_per_mile"])
-    typed = (column.alias(name) for name, column in columns.items())
-    return kept_records(pieces, rules, report).select("file_name", _record_id(), *typed), report
+    rows, report = checked_rows(read_pieces(files), rules, columns, strict)
+    return rows.select("file_name", _record_id(), *CARS), report
 
 
 def _record_id() -> Column:
@@ -198,4 +191,4 @@ def _stored_quotient(quotient: Column) -> Column:
 
 
 def _has_duplicate_names() -> Column:
-    return F.array_size(F.array_distinct("header")) < F.array_size("header")
+    return F.array_size(F.array_distinct("names")) < F.col("width")

@@ -6,19 +6,17 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazelot.models.evaluation import training_summary
 from hazelot.models.features import STANDARD, FeatureEncoder, Recipe, accepted, rejected
 from hazelot.models.forest import (
     PRICE,
     CarModel,
     ForestSettings,
-    default_settings,
     load_model,
     save_model,
-    screen_for_training,
     training_set,
 )
 from hazelot.operators.encoding import code_column
+from hazelot.operators.tuning import spread
 from hazelot.sources.tables import Table
 
 SCORED = "scored"
@@ -32,19 +30,18 @@ def train_and_save(
     settings: ForestSettings | None = None,
     left_out: Table | None = None,
     properties: Mapping[str, Any] | None = None,
-) -> DataFrame:
-    """Train a model on ``cars`` and publish it in ``model_folder``. Returns a lazy one-row summary.
+) -> CarModel:
+    """Train a model on ``cars`` and publish it in ``model_folder``.
 
     The year from which ages count is the recipe's ``as_of``. Cars that are incomplete or lack the
     target are kept out of the training and written to ``left_out`` with the reason.
     """
-    encoder = FeatureEncoder.fit(cars, recipe)
+    training = training_set(cars, FeatureEncoder.fit(cars, recipe), target)
     if left_out:
-        left_out.overwrite(rejected(screen_for_training(cars, encoder, target), cars.columns))
-    training = training_set(cars, encoder, target)
-    model = training.fit(settings or default_settings(target, recipe))
+        left_out.overwrite(training.left_out)
+    model = training.fit(settings)
     save_model(model, model_folder, properties)
-    return training_summary(model, cars, training.mean)
+    return model
 
 
 def prediction_columns(model: CarModel) -> list[Column | str]:
@@ -73,14 +70,20 @@ def predict_and_store(
     to ``unscored`` with the reason.
     """
     model = load_model(cars.sparkSession, model_folder)
+    scored = model.score(spread(cars))
     if unscored:
-        unscored.overwrite(rejected(model.encoder.encode(cars), cars.columns))
-    predictions.overwrite(accepted(model.score(cars)).select(*keep, *prediction_columns(model)), properties)
+        unscored.overwrite(rejected(scored, cars.columns))
+    predictions.overwrite(accepted(scored).select(*keep, *prediction_columns(model)), properties)
 
 
 def price_new_cars(cars: DataFrame, row_id: str, model_folder: str, quarantine: Table) -> DataFrame:
     """Each new car's ``status`` and, if it is scored, its prediction. The others go to ``quarantine``."""
     model = load_model(cars.sparkSession, model_folder)
-    quarantine.overwrite(rejected(model.encoder.encode(cars), cars.columns))
-    status = F.coalesce("rejection", F.lit(SCORED)).alias("status")
-    return model.score(cars).select(row_id, status, model.prediction)
+    scored = model.score(spread(cars))
+    quarantine.overwrite(rejected(scored, cars.columns))
+    return scored.select(row_id, scoring_status(), model.prediction)
+
+
+def scoring_status() -> Column:
+    """A scored car's ``status``: 'scored', or the reason why it was rejected."""
+    return F.coalesce("rejection", F.lit(SCORED)).alias("status")

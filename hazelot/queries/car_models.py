@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from hazelot.models import evaluation
 from hazelot.models.features import INDEXED, STANDARD, Recipe
-from hazelot.models.forest import LIFE, PRICE, save_model, train_model
+from hazelot.models.forest import LIFE, PRICE, load_model, save_model, train_model
 from hazelot.plans.car_models import predict_and_store, price_new_cars, train_and_save
 from hazelot.plans.workspace import Workspace
 from hazelot.queries.dataset import read_table
@@ -16,8 +16,9 @@ TUNED_DEPTHS = (4, 7, 10)
 
 def price_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the price model; one row on its training cars and its error."""
-    workspace = Workspace.scratch(spark)
-    return train_and_save(_listings(spark, data_dir), workspace.model(PRICE), left_out=workspace.report("untrained"))
+    workspace, cars = Workspace.scratch(spark), _listings(spark, data_dir)
+    train_and_save(cars, workspace.model(PRICE), left_out=workspace.report("untrained"))
+    return evaluation.training_summary(load_model(spark, workspace.model(PRICE)), cars)
 
 
 def price_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,6 @@
 """Read many CSV files at once, each by its own header."""
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +9,6 @@ from hazelot.functions.csv_text import (
     NULL_MARKERS,
     field_value,
     fields_of,
-    parse_field,
     quotes_closed,
     records_of,
     unquote,
@@ -22,14 +19,10 @@ from hazelot.sources.pieces import read_pieces
 Normalizer = Callable[[Column], Column]
 
 
-def read_headers(pieces: DataFrame, normalize: Normalizer | None = None) -> DataFrame:
-    """Add each piece's ``records`` and ``header``, the array of names, which is null if it is unreadable."""
-    records = F.col("records")
-    names = F.transform(fields_of(F.get(records, 0)), unquote)
-    if normalize:
-        names = F.transform(names, normalize)
-    split = evaluate_once(pieces, records=records_of(F.col("text")))
-    return evaluate_once(split, header=F.when(quotes_closed(F.try_element_at(records, F.lit(-1))), names))
+def header_of(first_record: Column, normalize: Normalizer | None = None) -> Column:
+    """The array of names in a file's first record."""
+    names = F.transform(fields_of(first_record), unquote)
+    return F.transform(names, normalize) if normalize else names
 
 
 def split_records(
@@ -38,66 +31,69 @@ def split_records(
     normalize: Normalizer | None = None,
     null_markers: Sequence[str] = NULL_MARKERS,
 ) -> DataFrame:
-    """One row per record of ``pieces``, without a shuffle.
+    """One row per record of ``pieces``, without a shuffle. `value` gives its text in each of ``columns``.
 
-    Beside ``file_name``, ``piece`` and ``header``, a row has its ``record_no`` within the piece, the
-    ``record`` and its ``fields`` as written, and the text of each of ``columns``, see `value`. The header
-    itself is record 0. An unreadable file gives one row, whose header is null.
+    A row has its ``file_name`` and ``piece``, its ``record_no`` and the ``last_record_no`` within the
+    piece, the ``record`` as written, its ``values``, and the ``width`` of its header. The header is
+    record 0, and only that row has the array of its ``names``. An unreadable file gives one row, whose
+    width is null.
     """
-    header = F.col("header")
+    names, records = F.col("names"), F.col("records")
+    readable = quotes_closed(F.try_element_at(records, F.lit(-1)))
     wanted = F.lit(list(columns)).cast("array<string>")
-    positions = F.transform(wanted, lambda name: (F.array_position(header, name) - 1).cast("int"))
-    records = evaluate_once(read_headers(pieces, normalize), positions=positions).select(
-        "file_name",
-        "piece",
-        "header",
-        "positions",
-        F.posexplode_outer(F.when(header.isNotNull(), F.col("records"))).alias("record_no", "record"),
+    pieces = evaluate_once(pieces, records=records_of(F.col("text")))
+    pieces = evaluate_once(pieces, names=F.when(readable, header_of(F.get(records, 0), normalize)))
+    pieces = evaluate_once(
+        pieces,
+        positions=F.transform(wanted, lambda name: (F.array_position(names, name) - 1).cast("int")),
+        width=F.array_size(names),
+        last_record_no=F.array_size(records) - 1,
     )
-    records = evaluate_once(records, fields=fields_of(F.col("record")))
-    if not columns:
-        return records.drop("positions")
-    texts = F.transform("positions", lambda index: field_value(F.get("fields", index), null_markers))
-    records = evaluate_once(records, values=texts)
-    return records.withColumns({name: named(F.col(name), columns) for name in ("values", "positions")})
-
-
-def named(items: Column, names: Sequence[str]) -> Column:
-    """The items of an array as a struct with one field per name."""
-    return F.struct(*(items[index].alias(name) for index, name in enumerate(names)))
+    numbered = F.posexplode_outer(F.when(names.isNotNull(), records)).alias("record_no", "record")
+    by_name = ", ".join(f"positions[{index}] AS {_identifier(name)}" for index, name in enumerate(columns))
+    rows = pieces.select("file_name", "piece", "names", "positions", "width", "last_record_no", numbered)
+    rows = rows.withColumns({"names": F.when(is_header(), names), "positions": F.expr(f"struct({by_name})")})
+    # One expression applied to each field, rather than one per column, keeps the generated code small.
+    values = F.transform(fields_of(F.col("record")), lambda field: field_value(field, null_markers))
+    return evaluate_once(rows, values=values)
 
 
 def value(name: str) -> Column:
     """A record's text in a column: null for a null marker, a short record or a file without the column."""
-    return F.col("values")[name]
+    return F.get("values", position(name))
 
 
 def position(name: str) -> Column:
     """Where a column first occurs in a record's header, counting from 0, or -1."""
-    return F.col("positions")[name]
+    return F.expr(f"positions.{_identifier(name)}")
 
 
 def has_columns(*names: str) -> Column:
     """Whether a record's file has columns of exactly these names."""
-    return reduce(and_, (position(name) >= 0 for name in names), F.lit(True))
+    return F.least(F.lit(0), *map(position, names)) == 0 if names else F.lit(True)
+
+
+def is_header() -> Column:
+    """Whether a record is its piece's header."""
+    return F.expr("record_no = 0")
 
 
 def is_over_long() -> Column:
     """Whether a record has more fields than its header."""
-    return F.array_size("fields") > F.array_size("header")
+    return F.expr("array_size(`values`) > width")
 
 
 def is_read() -> Column:
     """Whether a record carries data: it is neither the header nor over-long."""
-    return (F.col("record_no") > 0) & ~is_over_long()
+    return ~(is_header() | is_over_long())
 
 
 def data_records(records: DataFrame, strict: bool = False) -> DataFrame:
     """Keep the records that carry data. An unreadable file gives none, or if ``strict`` stops the job."""
     if not strict:
         return records.where(is_read())
-    stop = F.raise_error(F.concat(F.lit("unreadable file: "), F.col("file_name")))
-    return records.where(F.when(F.col("header").isNull(), stop).otherwise(is_read()))
+    stop = F.raise_error(F.concat(F.lit("unreadable file: "), "file_name"))
+    return records.where(F.when(F.isnull("width"), stop).otherwise(is_read()))
 
 
 def read_csv_lenient(files: DataFrame, columns: Sequence[str], piece_bytes: int | None = None) -> DataFrame:
@@ -112,5 +108,9 @@ def read_csv_lenient(files: DataFrame, columns: Sequence[str], piece_bytes: int
 def read_csv_typed(files: DataFrame, schema: Mapping[str, str]) -> DataFrame:
     """Read files made by `write_csv_per_source` back, value for value. Only an empty field is null."""
     records = split_records(read_pieces(files), list(schema), null_markers=[""])
-    typed = [parse_field(value(name), sql_type).alias(name) for name, sql_type in schema.items()]
+    typed = [value(name).cast(sql_type).alias(name) for name, sql_type in schema.items()]
     return data_records(records, strict=True).select("file_name", *typed)
+
+
+def _identifier(name: str) -> str:
+    return "`{}`".format(name.replace("`", "``"))

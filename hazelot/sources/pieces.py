@@ -21,9 +21,11 @@ from hazelot.session import materialize
 from hazelot.sources.filesystem import Storage
 from hazelot.sources.landing import task_count
 
-FILE_PIECE_BYTES = 16 * 2**20
-ARCHIVE_PIECE_BYTES = 2**20
+# Listed files are cut into pieces between these sizes, as small as it takes to keep every core busy.
+SMALLEST_PIECE_BYTES = 2**20
+LARGEST_PIECE_BYTES = 16 * 2**20
 
+_PIECES_PER_CORE = 8
 _TYPICAL_RECORD_BYTES = 128
 _TYPICAL_GZIP_RATIO = 8
 _BATCH_BYTES = 2**20
@@ -41,48 +43,52 @@ def read_pieces(files: DataFrame, piece_bytes: int | None = None) -> DataFrame:
     Listed files named ``*.gz`` are decompressed; broken gzip data gives a null text.
     """
     if "content" in files.columns:
-        return _archive_pieces(files, piece_bytes or ARCHIVE_PIECE_BYTES)
-    return _listed_pieces(files, piece_bytes or FILE_PIECE_BYTES)
+        return _archive_pieces(files, piece_bytes or SMALLEST_PIECE_BYTES)
+    return _listed_pieces(files, piece_bytes)
 
 
 def _archive_pieces(archive: DataFrame, piece_bytes: int) -> DataFrame:
-    text, cut = F.col("text"), F.col("cut")
+    text, runs, run = F.col("text"), F.col("runs"), F.col("run")
     run_of_records = rf"(?:(?:\r?\n)*+{RECORD}){{1,{max(1, piece_bytes // _TYPICAL_RECORD_BYTES)}}}+"
     texts = evaluate_once(archive.select("file_name", "content"), text=decode_file(F.col("content")))
-    texts = evaluate_once(texts, cut=(F.octet_length(text) > piece_bytes) & quotes_closed(text))
-    texts = evaluate_once(texts, header=F.when(cut, F.regexp_extract(text, HEADER_LINE, 0)))
-    runs = F.when(cut, F.regexp_extract_all(text, F.lit(run_of_records), 0)).otherwise(F.array(text))
-    pieces = texts.select("file_name", "header", F.posexplode(runs).alias("piece", "run"))
-    headed = F.when(F.col("piece") > 0, F.concat("header", "run")).otherwise(F.col("run"))
-    return spread(pieces.select("file_name", F.col("piece").cast("bigint"), headed.alias("text")))
+    large = F.when(F.octet_length(text) > piece_bytes, text)
+    texts = evaluate_once(
+        texts,
+        runs=F.regexp_extract_all(large, F.lit(run_of_records), 0),
+        header=F.regexp_extract(large, HEADER_LINE, 0),
+    )
+    cut = F.when(quotes_closed(F.try_element_at(runs, F.lit(-1))), runs).otherwise(F.array(text))
+    pieces = texts.select("file_name", "header", F.posexplode(cut).alias("piece", "run"))
+    headed = F.when(F.col("piece") > 0, F.concat("header", run)).otherwise(run)
+    return spread(pieces.select("file_name", F.col("piece").cast("bigint"), headed.alias("text")), like=archive)
 
 
-def _listed_pieces(files: DataFrame, piece_bytes: int) -> DataFrame:
+def _listed_pieces(files: DataFrame, piece_bytes: int | None) -> DataFrame:
     spark, size = files.sparkSession, F.col("size_bytes")
     packed = F.col("path").endswith(".gz")
     text_bytes = F.when(packed, size * _TYPICAL_GZIP_RATIO).otherwise(size)
-    large = text_bytes > piece_bytes
     census = files.agg(
-        F.coalesce(F.sum(F.floor(text_bytes / piece_bytes) + 1), F.lit(0)).alias("pieces"),
-        F.coalesce(F.sum(text_bytes), F.lit(0)).alias("text_bytes"),
-        F.count_if(large & ~packed).alias("large_plain"),
-        F.count_if(large & packed).alias("large_packed"),
-        F.count_if(packed).alias("packed"),
-    ).first()
-    tasks = task_count(spark, census.pieces, census.text_bytes)
-
-    zero = F.lit(0).cast("bigint")
-    spans = files.where(~large & ~packed).select(
-        "file_name", "path", zero.alias("header_end"), zero.alias("start"), size.alias("end")
+        F.count("*"),
+        F.sum(text_bytes),
+        F.count_if(packed),
+        F.max(F.when(packed, text_bytes)),
+        F.max(F.when(~packed, text_bytes)),
     )
-    if census.large_plain:
-        spans = spans.union(materialize(_record_spans(files.where(large & ~packed), piece_bytes, tasks)))
+    count, total_bytes, packed_count, largest_packed, largest_plain = (figure or 0 for figure in census.first())
+    fair_share = total_bytes // (spark.sparkContext.defaultParallelism * _PIECES_PER_CORE)
+    piece_bytes = piece_bytes or min(max(fair_share, SMALLEST_PIECE_BYTES), LARGEST_PIECE_BYTES)
+    tasks = task_count(spark, count + total_bytes // piece_bytes, total_bytes)
+
+    plain, large = files.where(~packed), size > piece_bytes
+    spans = plain.where(~large).selectExpr("file_name", "path", "0L AS header_end", "0L AS start", "bigint(NULL) AS end")
+    if largest_plain > piece_bytes:
+        spans = spans.union(materialize(_record_spans(plain.where(large), piece_bytes, tasks)))
     contents = spans.repartition(tasks).mapInArrow(_read_spans, _CONTENTS)
-    if census.packed:
-        archives = files.where(packed).select("file_name", "path").repartition(min(tasks, census.packed))
-        inflated = archives.mapInArrow(partial(_inflate, piece_bytes=piece_bytes), _CONTENTS)
+    if packed_count:
+        paths = files.where(packed).select("file_name", "path").repartition(min(tasks, packed_count))
+        inflated = paths.mapInArrow(partial(_inflate, piece_bytes=piece_bytes), _CONTENTS)
         # gzip can only be read from its start, but the parsing of its pieces can be shared out.
-        contents = contents.union(inflated.repartition(tasks) if census.large_packed else inflated)
+        contents = contents.union(inflated.repartition(tasks) if largest_packed > piece_bytes else inflated)
     return contents.select("file_name", "piece", decode_file(F.col("content")).alias("text"))
 
 
@@ -169,11 +175,14 @@ def _read_blocks(batches: Iterator[pa.RecordBatch], piece_bytes: int) -> Iterato
 
 
 def _read_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Read the header and the bytes from ``start`` to ``end``, or to the file's end if that is null."""
+
     def contents() -> Iterator[tuple]:
         storage = Storage()
         for file_name, path, header_end, start, end in _rows(batches):
             with storage.open(path) as file:
-                yield file_name, start, file.read_at(header_end, 0) + file.read_at(end - start, start)
+                length = (file.size() if end is None else end) - start
+                yield file_name, start, file.read_at(header_end, 0) + file.read_at(length, start)
 
     return _batches(contents(), _CONTENTS)
 

@@ -1,11 +1,10 @@
 """Answer streams of requests from the feature store and from a saved model."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hazelot.models.forest import load_model
-from hazelot.plans.car_models import SCORED
+from hazelot.plans.car_models import scoring_status
 from hazelot.plans.feature_store import FeatureStore
 from hazelot.streaming.control import start
 
@@ -27,6 +26,6 @@ def score_cars(
     predictions and the report of unusable cars are committed together.
     """
     model = load_model(cars.sparkSession, model_folder)
-    status = F.coalesce("rejection", F.lit(SCORED)).alias("status")
-    writer = model.score(cars).select(*cars.columns, model.prediction, status).writeStream.partitionBy("status")
-    return start(writer.format("parquet").option("path", table_folder), checkpoint, every)
+    scored = model.score(cars).select(*cars.columns, model.prediction, scoring_status())
+    writer = scored.writeStream.partitionBy("status").format("parquet").option("path", table_folder)
+    return start(writer, checkpoint, every)

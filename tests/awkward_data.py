@@ -37,7 +37,7 @@ AIR_FILES = {
     "plain.csv": f'{AIR_HEADER}\ns1,ถนน,"A, ""B""",x,"two\nlines",G,1.5,2e1,2024-02-29,07:00,2,30,12.5\n',
     "_hidden.csv": "date,time,station_id,pm25_color_id,pm25_value\r\n2024-2-29,07:00,s1,3.5,\r\n\r\n2024-3-1,00:00,s2,,x",
     ".dot [1] 100% ใหม่.csv": '\ufeff"date",station_id,time\n"2024-01-05",NA,01:00\n2024-01-05,"N/A"\n2024-03-01,s2,00:01\n',
-    "a:b.csv": "\n\ndate,date,year,pm25_category,station_id,time\n2024-1-5,junk,1999,mine,s3,23:59\nbad,2024-01-05\n",
+    "a:b.csv": "\n\ndate,date,year,pm25_category,station_id,time\n2024-1-5,junk,1999,mine,s3,23:59\nbad,2024-01-05\n2024-01-06\n",
     "ragged.csv": 'date,pm25_color_id\n2024-01-01,x,extra\n2024-01-02\n"2024-01-03"x,1\n2567-01-01,4\n,\n \n2024-01-02\n',
     "quotes.csv": 'station_id,date,name_en\n5" dish,2024-01-01,"a"b""c\n"",2024-01-01,"\r\n"\ns\r4,2024-01-01,x\r',
     "ties.csv": "station_id,date,time,pm25_value,pm25_aqi\ns5,2024-01-01,01:00,,9\ns5,2024-01-01,01:00,1,\n",
