@@ -93,10 +93,14 @@ def unquote(field: Column) -> Column:
     )
 
 
-def field_value(field: Column, null_markers: Sequence[str] = NULL_MARKERS) -> Column:
-    """The text of a written field, or null if it is a null marker, bare or quoted."""
-    spellings = [*null_markers, *(f'"{marker}"' for marker in null_markers)]
-    return F.when(~field.isin(spellings), unquote(field))
+def texts_of(record: Column) -> Column:
+    """The texts of a record's fields."""
+    return F.transform(fields_of(record), unquote)
+
+
+def values_of(record: Column, null_markers: Sequence[str] = NULL_MARKERS) -> Column:
+    """The texts of a record's fields, with null for each null marker."""
+    return F.transform(texts_of(record), lambda text: F.when(~text.isin(list(null_markers)), text))
 
 
 def quote(text: Column) -> Column:

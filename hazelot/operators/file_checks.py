@@ -132,9 +132,7 @@ def dropped_records(pieces: DataFrame, rules: FileRules) -> DataFrame:
     per_file = Window.partitionBy("file_name")
     per_piece = notable.groupBy("file_name", "piece", "last_record_no").agg(F.min(fault).alias("fault"))
     earlier = F.sum("last_record_no").over(per_file.orderBy("piece")) - F.col("last_record_no")
-    offsets = per_piece.withColumns({"earlier": earlier, "fault": F.min(fault).over(per_file)}).where(fault.isNull())
-    return (
-        notable.where(is_dropped)
-        .join(offsets.select("file_name", "piece", "earlier"), ["file_name", "piece"])
-        .selectExpr("file_name", "earlier + record_no AS record_no", "drop_reason AS reason", "record")
-    )
+    offsets = per_piece.withColumns({"earlier": earlier, "fault": F.min(fault).over(per_file)})
+    offsets = materialize(offsets.where(fault.isNull()).select("file_name", "piece", "earlier"))
+    dropped = notable.where(is_dropped).join(join_side(offsets), ["file_name", "piece"])
+    return dropped.selectExpr("file_name", "earlier + record_no AS record_no", "drop_reason AS reason", "record")

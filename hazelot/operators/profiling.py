@@ -40,6 +40,8 @@ def read_csv_inferred(pieces: DataFrame) -> DataFrame:
     """
     columns = (
         _type_bits(pieces, F.lower)
+        .groupBy("file_name", "column_name")
+        .agg(F.min_by("fits", "position").alias("fits"), F.min("position").alias("position"))
         .groupBy("column_name")
         .agg(_narrowest(F.bit_and("fits")).alias("sql_type"), F.min("position").alias("position"))
         .orderBy("position", "column_name")
@@ -77,7 +79,8 @@ def header_drift(pieces: DataFrame, declared: Sequence[str], normalize: Normaliz
 
 def _type_bits(pieces: DataFrame, normalize: Normalizer | None = None) -> DataFrame:
     records = split_records(pieces, normalize=normalize).where(~is_over_long())
-    cells = records.select("file_name", "record_no", F.posexplode(F.coalesce("names", "values")).alias("position", "cell"))
+    numbered = F.posexplode(F.coalesce("names", "values")).alias("position", "cell")
+    cells = records.select("file_name", "record_no", numbered)
     text = F.col("cell")
     fits = (
         F.when(is_header() | text.isNull(), None)

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hazelot.operators.tuning import join_side
 from hazelot.session import materialize
 
 ONE_TASK_ROWS = 200_000
@@ -33,7 +34,7 @@ def with_position(
     up_to_range = F.sum("count").over(Window.partitionBy(*by).orderBy("_range"))
     sizes = ranged.groupBy(*by, "_range").count()
     offsets = sizes.select(*by, "_range", (up_to_range - F.col("count")).alias("_offset"))
-    numbered = ranged.withColumn(name, number_within(*by, "_range")).join(offsets, [*by, "_range"])
+    numbered = ranged.withColumn(name, number_within(*by, "_range")).join(join_side(offsets), [*by, "_range"])
     return numbered.select(*df.columns, (F.col(name) + F.col("_offset")).alias(name))
 
 

@@ -80,7 +80,8 @@ def station_gaps(readings: DataFrame, minutes: int = 60) -> DataFrame:
 def very_high_episodes(readings: DataFrame) -> DataFrame:
     """Each station's runs of consecutive hours in the highest category, with their peak value."""
     spells = find_spells(_very_high(readings), ["station_id"], "event_ts", HOUR, finite(F.col("pm25_value")))
-    return spells.withColumnsRenamed({"first": "first_hour", "last": "last_hour", "length": "hours", "peak": "peak_value"})
+    names = {"first": "first_hour", "last": "last_hour", "length": "hours", "peak": "peak_value"}
+    return spells.withColumnsRenamed(names)
 
 
 def quality_profile(readings: DataFrame) -> DataFrame:

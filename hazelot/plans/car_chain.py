@@ -46,7 +46,9 @@ def run_indexed_models(
     now, recipe = run_clock(now), Recipe(indexed=True, as_of=as_of)
     _transform(workspace, now)
     workspace.report("load").overwrite(append_transformed_cars(workspace.transformed, workspace.cars))
-    run_together(workspace.spark, lambda target: _train_and_predict(workspace, target, recipe, settings, now), [PRICE, LIFE])
+    run_together(
+        workspace.spark, lambda target: _train_and_predict(workspace, target, recipe, settings, now), [PRICE, LIFE]
+    )
 
 
 def predictions_table(workspace: Workspace, target: str) -> Table:

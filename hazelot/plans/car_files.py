@@ -11,7 +11,7 @@ from hazelot.functions.numbers import is_number, parse_double, parse_number, par
 from hazelot.operators.columns import conform_schema, lowercase_columns, rename_columns, stamp_event_time
 from hazelot.operators.file_checks import FileRules, checked_rows, passed
 from hazelot.operators.manifests import CSV_OR_GZIP, by_raw_name, pending_files, with_suffix
-from hazelot.plans.file_transform import Derived, transform_files
+from hazelot.plans.file_transform import Derived, pending_in_folder, transform_files
 from hazelot.schemas import CAR_FILE, CAR_RENAMES, CARS, TRANSFORMED_CAR_FILE
 from hazelot.sources.csv_files import data_records, has_columns, split_records, value
 from hazelot.sources.landing import list_files
@@ -32,31 +32,34 @@ def normalize_car_header(name: Column) -> Column:
 def car_transform_rules() -> FileRules:
     """The transform only needs distinct names and, if it has both, a numeric price and mileage."""
     inputs = ["price", "mileage"]
-    mistyped = (value(name).isNotNull() & F.col(name).isNull() for name in inputs)
     return FileRules(
         columns=inputs,
         normalize=normalize_car_header,
         parsed={name: parse_number(value(name)) for name in inputs},
         header_faults={"duplicate_column": _has_duplicate_names()},
-        record_faults={"not_a_number": has_columns(*inputs) & F.greatest(*mistyped)},
+        record_faults={"not_a_number": has_columns(*inputs) & (_unparsed("price") | _unparsed("mileage"))},
     )
 
 
 def car_load_rules(transformed: bool = False) -> FileRules:
-    """The load needs every declared column with values of its type: ten in a raw file, twelve once transformed."""
+    """The load needs each declared column with values of its type: ten in a raw file, twelve once transformed."""
+
+    def with_text(text: Column) -> Column:
+        return F.struct(text.alias("text"), parse_whole(text).alias("number"))
+
     columns = list(CARS if transformed else CAR_FILE)
-    wholes = F.array(*map(value, _WHOLE_COLUMNS))
-    parsed = {"wholes": F.transform(wholes, parse_whole), "engine_size": parse_number(value("engine_size"))}
-    unparsed = {name: value(name).isNotNull() & _declared(name).isNull() for name in _NUMBER_COLUMNS}
+    wholes = F.transform(F.array(*map(value, _WHOLE_COLUMNS)), with_text)
+    parsed = {"wholes": wholes, "engine_size": parse_number(value("engine_size"))}
+    no_number = F.exists("wholes", lambda whole: whole.number.isNull() & ~is_number(whole.text))
     faults = {
-        "not_a_number": F.greatest(*(unparsed[name] & ~is_number(value(name)) for name in _NUMBER_COLUMNS)),
-        "not_whole": F.greatest(*(unparsed[name] for name in _WHOLE_COLUMNS)),
+        "not_a_number": no_number | _unparsed("engine_size"),
+        "not_whole": F.exists("wholes", lambda whole: whole.number.isNull() & whole.text.isNotNull()),
     }
     if transformed:
         parsed["price_per_mile"] = parse_double(value("price_per_mile"))
         parsed["event_timestamp"] = parse_timestamp(value("event_timestamp"))
-        faults["not_a_number"] |= value("price_per_mile").isNotNull() & F.col("price_per_mile").isNull()
-        faults["bad_timestamp"] = value("event_timestamp").isNotNull() & F.col("event_timestamp").isNull()
+        faults["not_a_number"] |= _unparsed("price_per_mile")
+        faults["bad_timestamp"] = _unparsed("event_timestamp")
     return FileRules(
         columns=columns,
         normalize=normalize_car_header,
@@ -87,11 +90,11 @@ def transform_car_files(
 
     ``done_elsewhere`` names outputs of earlier runs that are no longer in ``output_folder``.
     """
-    landed = list_files(spark, landing_folder)
+    pending = pending_in_folder(spark, landing_folder, output_folder)
     if done_elsewhere is not None:
-        landed = pending_files(landed, done_elsewhere)
+        pending = pending_files(pending, done_elsewhere)
     derived = car_derivations(run_clock(now))
-    return transform_files(landed, output_folder, car_transform_rules(), derived, strict, piece_bytes)
+    return transform_files(pending, output_folder, car_transform_rules(), derived, strict, piece_bytes)
 
 
 def read_transformed_cars(outputs: DataFrame) -> DataFrame:
@@ -177,10 +180,15 @@ def _record_id() -> Column:
 def _declared(name: str) -> Column:
     """A column's value under its declared type, in a record checked by `car_load_rules`."""
     if name in _WHOLE_COLUMNS:
-        return F.col("wholes")[_WHOLE_COLUMNS.index(name)]
+        return F.col("wholes")[_WHOLE_COLUMNS.index(name)].number
     return value(name) if CARS[name] == "string" else F.col(name)
 
 
+def _unparsed(name: str) -> Column:
+    """Whether a record has a text in a column but no parsed value of the same name."""
+    return value(name).isNotNull() & F.isnull(name)
+
+
 def _lenient(name: str) -> Column:
     return value(name) if TRANSFORMED_CAR_FILE[name] == "string" else parse_number(value(name))
 

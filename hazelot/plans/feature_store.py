@@ -56,7 +56,8 @@ class FeatureStore:
         if entities.get(view.entity, view.keys) != view.keys or views.get(view.name, asdict(view)) != asdict(view):
             raise ValueError(f"{view.name} or its entity is already registered with another definition")
         if view.name not in views:
-            self._registry.publish(base, entities=entities | {view.entity: view.keys}, views=views | {view.name: asdict(view)})
+            entities, views = entities | {view.entity: view.keys}, views | {view.name: asdict(view)}
+            self._registry.publish(base, entities=entities, views=views)
 
     def view(self, name: str) -> FeatureView:
         """A registered view."""
@@ -111,4 +112,5 @@ class FeatureStore:
             batches.append(snapshot.read().drop("action").withColumn("is_new", F.lit(False)))
         merged = latest_per_entity(union_batches(batches), view.keys, order, all_new=F.bool_and("is_new"))
         action = F.when(F.col("all_new"), "inserted").when(F.col("is_new"), "updated").otherwise("kept")
-        snapshot.overwrite(merged.withColumn("action", action).drop("is_new", "all_new"), {"end_time": end and end.isoformat()})
+        rows = merged.withColumn("action", action).drop("is_new", "all_new")
+        snapshot.overwrite(rows, {"end_time": end and end.isoformat()})

@@ -31,7 +31,7 @@ class RunWindows:
         # Windows are found by bucket. Buckets about as long as a window keep the candidates per row few.
         self._bucket_seconds = max(MINUTE, min(DAY, (last - first) // max(count, 1)))
         self._first_bucket = first // self._bucket_seconds
-        self._most_bytes = (2 * count + (last - first) // self._bucket_seconds) * _WINDOW_ROW_BYTES
+        self.most_bytes = (2 * count + (last - first) // self._bucket_seconds) * _WINDOW_ROW_BYTES
 
         ends = runs.groupBy("end_ts").agg(F.min("run_id").alias("first_run"))
         numbered = with_position(ends, [], ["end_ts"], "window_no", count)
@@ -42,7 +42,7 @@ class RunWindows:
         """Join each row to the windows that hold its ``event_ts``, both bounds inclusive: at most two."""
         start, end = F.coalesce("start_ts", "end_ts"), F.col("end_ts")
         buckets = F.sequence(*(F.floor(_within_calendar(bound) / self._bucket_seconds) for bound in (start, end)))
-        by_bucket = join_side(self.windows.withColumn("bucket", F.explode(buckets)), self._most_bytes)
+        by_bucket = join_side(self.windows.withColumn("bucket", F.explode(buckets)), self.most_bytes)
         event = F.col("event_ts")
         bucket = F.greatest(period_number(event, self._bucket_seconds), F.lit(self._first_bucket))
         candidates = rows.withColumn("bucket", bucket).join(by_bucket, "bucket")
@@ -62,7 +62,7 @@ def replay_runs(readings: DataFrame, runs: DataFrame) -> DataFrame:
     stored = stored.withColumn("until", F.coalesce(replaced_in, schedule.windows.select(F.count("*")).scalar()))
     lasting = stored.withColumn("window_no", F.explode(F.sequence("window_no", F.col("until") - 1)))
     run_windows = runs.join(schedule.windows, "end_ts").select("run_id", "window_no")
-    return lasting.join(run_windows, "window_no").select("run_id", *stored_columns)
+    return lasting.join(join_side(run_windows, schedule.most_bytes), "window_no").select("run_id", *stored_columns)
 
 
 def late_readings(readings: DataFrame, runs: DataFrame) -> DataFrame:
@@ -71,7 +71,8 @@ def late_readings(readings: DataFrame, runs: DataFrame) -> DataFrame:
     due = RunWindows(runs).place(rows).where(~F.col("event_ts").eqNullSafe(F.col("start_ts")))
     late = F.col("arrived_at") > F.col("end_ts")
     delay = F.unix_seconds("arrived_at") - F.unix_seconds("event_ts")
-    by_station = due.groupBy(F.col("first_run").alias("run_id"), F.when(late, F.col("station_id")).alias("station")).agg(
+    late_station = F.when(late, F.col("station_id")).alias("station")
+    by_station = due.groupBy(F.col("first_run").alias("run_id"), late_station).agg(
         F.count("*").alias("due"), F.count_if(late).alias("late"), F.max(F.when(late, delay)).alias("delay")
     )
     by_run = by_station.groupBy("run_id").agg(

@@ -123,7 +123,8 @@ def very_high_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 QUALITY_PROFILE_SQL = rf"""
 SELECT source_file, count(*) AS rows_total, count(DISTINCT reading_id) AS readings,
-       count(DISTINCT reading_id) FILTER (reading_id NOT IN (SELECT reading_id FROM ({DATED_READINGS_SQL}))) AS bad_date,
+       count(DISTINCT reading_id)
+           FILTER (reading_id NOT IN (SELECT reading_id FROM ({DATED_READINGS_SQL}))) AS bad_date,
        count(DISTINCT reading_id) FILTER (regexp_full_match(time, '([01]\d|2[0-3]):[0-5]\d') IS NOT TRUE) AS bad_time,
        count(DISTINCT reading_id) FILTER (station_id IS NULL) AS no_station,
        count(DISTINCT reading_id) FILTER (pm25_color_id IS NULL) AS no_color,

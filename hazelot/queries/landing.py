@@ -76,11 +76,11 @@ def inferred_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The header layouts in both landing folders, and how each differs from the declared columns."""
-    layouts = {"pm25": (AIR_FILE, None), "cars": (CAR_FILE, normalize_car_header)}
-    return union_batches(
-        profiling.header_drift(_csv_pieces(spark, data_dir, dataset), *layout).select(F.lit(dataset).alias("dataset"), "*")
-        for dataset, layout in layouts.items()
-    )
+    drift = {
+        "pm25": profiling.header_drift(_csv_pieces(spark, data_dir, "pm25"), list(AIR_FILE)),
+        "cars": profiling.header_drift(_csv_pieces(spark, data_dir, "cars"), list(CAR_FILE), normalize_car_header),
+    }
+    return union_batches(layouts.select(F.lit(dataset).alias("dataset"), "*") for dataset, layouts in drift.items())
 
 
 def _csv_pieces(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:

@@ -5,14 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazelot.functions.csv_text import (
-    NULL_MARKERS,
-    field_value,
-    fields_of,
-    quotes_closed,
-    records_of,
-    unquote,
-)
+from hazelot.functions.csv_text import NULL_MARKERS, quotes_closed, records_of, texts_of, values_of
 from hazelot.operators.tuning import evaluate_once
 from hazelot.sources.pieces import read_pieces
 
@@ -21,7 +14,7 @@ Normalizer = Callable[[Column], Column]
 
 def header_of(first_record: Column, normalize: Normalizer | None = None) -> Column:
     """The array of names in a file's first record."""
-    names = F.transform(fields_of(first_record), unquote)
+    names = texts_of(first_record)
     return F.transform(names, normalize) if normalize else names
 
 
@@ -54,8 +47,7 @@ def split_records(
     rows = pieces.select("file_name", "piece", "names", "positions", "width", "last_record_no", numbered)
     rows = rows.withColumns({"names": F.when(is_header(), names), "positions": F.expr(f"struct({by_name})")})
     # One expression applied to each field, rather than one per column, keeps the generated code small.
-    values = F.transform(fields_of(F.col("record")), lambda field: field_value(field, null_markers))
-    return evaluate_once(rows, values=values)
+    return evaluate_once(rows, values=values_of(F.col("record"), null_markers))
 
 
 def value(name: str) -> Column:
@@ -102,7 +94,7 @@ def read_csv_lenient(files: DataFrame, columns: Sequence[str], piece_bytes: int
     Over-long records and unreadable files are skipped; short records and absent columns give nulls.
     """
     records = data_records(split_records(read_pieces(files, piece_bytes), columns))
-    return records.select("file_name", "values.*")
+    return records.select("file_name", *(value(name).alias(name) for name in columns))
 
 
 def read_csv_typed(files: DataFrame, schema: Mapping[str, str]) -> DataFrame:

@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 DRAFT_PREFIX = "_drafts-"
 COPY_BYTES = 2**20
+NAME_BYTES = 255
 
 _URI = re.compile(r"(?s)([A-Za-z][A-Za-z0-9+.-]*):(?://([^/]*))?(/.*|)")
 _NAME = r"(?!\.\.?$)[^/\x00]+"
-_NAME_BYTES = 255
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
@@ -95,11 +95,11 @@ class Storage:
 
 def is_file_name(name: Column) -> Column:
     """Whether a file directly inside a folder can bear ``name``."""
-    return name.rlike(rf"\A{_NAME}\z") & (F.octet_length(name) <= _NAME_BYTES)
+    return name.rlike(rf"\A{_NAME}\z") & (F.octet_length(name) <= NAME_BYTES)
 
 
 def child(folder: str, name: str) -> str:
     """The address of ``name`` directly inside ``folder``. Names come from data, so they are checked."""
-    if not re.fullmatch(_NAME, name) or len(name.encode()) > _NAME_BYTES:
+    if not re.fullmatch(_NAME, name) or len(name.encode()) > NAME_BYTES:
         raise ValueError(f"not a file name: {name!r}")
     return f"{folder}/{name}"

@@ -80,7 +80,8 @@ def _listed_pieces(files: DataFrame, piece_bytes: int | None) -> DataFrame:
     tasks = task_count(spark, count + total_bytes // piece_bytes, total_bytes)
 
     plain, large = files.where(~packed), size > piece_bytes
-    spans = plain.where(~large).selectExpr("file_name", "path", "0L AS header_end", "0L AS start", "bigint(NULL) AS end")
+    whole_file = ["0L AS header_end", "0L AS start", "bigint(NULL) AS end"]
+    spans = plain.where(~large).selectExpr("file_name", "path", *whole_file)
     if largest_plain > piece_bytes:
         spans = spans.union(materialize(_record_spans(plain.where(large), piece_bytes, tasks)))
     contents = spans.repartition(tasks).mapInArrow(_read_spans, _CONTENTS)

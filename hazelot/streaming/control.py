@@ -11,7 +11,9 @@ from pyspark.sql.types import StructType
 BATCH_BYTES = 64 * 2**30
 
 
-def read_folder(spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = None) -> DataFrame:
+def read_folder(
+    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = None
+) -> DataFrame:
     """The rows of the Parquet files that appear in ``folder``, as a stream of bounded batches."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BATCH_BYTES}
     return spark.readStream.schema(schema).options(**limit).parquet(folder)

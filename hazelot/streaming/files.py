@@ -23,9 +23,13 @@ from hazelot.streaming.control import read_folder, start
 
 # Turns a listing into the rows of its good files and a report on all of them.
 Cleaner = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
+# One trigger, given the landing folder, the table, the table of reports and the checkpoint.
+Ingest = Callable[[str, FileTable, FileTable, str], None]
 
 
-def ingest_new_files(landing_folder: str, table: FileTable, reports: FileTable, checkpoint: str, clean: Cleaner) -> None:
+def ingest_new_files(
+    landing_folder: str, table: FileTable, reports: FileTable, checkpoint: str, clean: Cleaner
+) -> None:
     """Handle the CSV files that have landed since the last trigger, and return.
 
     Rows go to ``table`` and each file's status to ``reports``. Both take a file name only once, so a batch

@@ -49,7 +49,9 @@ def load_once(readings: DataFrame, table_folder: str, checkpoint: str, every: st
         return start(writer.format("parquet").option("path", table_folder), checkpoint, every)
 
 
-def count_daily_categories(readings: DataFrame, counts: Table, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def count_daily_categories(
+    readings: DataFrame, counts: Table, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
     """Keep ``counts`` at the number of readings and the peak value per day and pollution category."""
     needed = clean_readings(readings).select("reading_id", "date", "pm25_category", "pm25_value")
     running = (
@@ -63,7 +65,9 @@ def count_daily_categories(readings: DataFrame, counts: Table, checkpoint: str,
         return start(writer, checkpoint, every)
 
 
-def keep_features_current(readings: DataFrame, store: FeatureStore, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def keep_features_current(
+    readings: DataFrame, store: FeatureStore, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
     """Publish a new station snapshot after each batch. A late reading never overwrites a newer one."""
     store.register(STATION_FEATURES)
     writer = readings.writeStream.foreachBatch(lambda rows, _: store.upsert(STATION_FEATURES.name, feature_rows(rows)))

@@ -22,26 +22,43 @@ READING_COLUMNS = (
     " date string, time string, pm25_color_id bigint, pm25_aqi bigint, pm25_value double"
 )
 
-TEXTS = [None, "", " ", " a ", "NA", "null", "a,b", 'say "hi"', '"', "a\nb", "a\r\nb", "a\r", "\\", "#x", "ถนน", "\ufeffb"]
+TEXTS = [
+    *[None, "", " ", " a ", "NA", "null", "ถนน", "﻿b"],
+    *["a,b", 'say "hi"', '"', "a\nb", "a\r\nb", "a\r", "\\", "#x"],
+]
 STATIONS = ["hot"] * 8 + ["a", "A", "a ", "NA", "\uffee", "\U0001f600", None, *(f"s{n}" for n in range(9))]
 DATES = [
     *["2024-01-14", "2024-01-15", "2024-1-15", "2024-01-31", "2024-2-1", "2024-02-15", "2024-02-29"] * 4,
     *["2024-03-01", "1969-12-31", "1970-01-01", "1677-09-22", "2262-04-11"],
     *["1677-09-21", "2262-04-12", "2024-02-30", "2567-01-05", "2024", "2024-01-05\n", " 2024-01-05", "", None],
 ]
-TIMES = [*["00:00", "00:30", "01:00", "01:31", "02:00", "22:00", "23:00", "23:59"] * 3, "7:00", "24:00", "07:00\n", "", None]
+TIMES = [
+    *["00:00", "00:30", "01:00", "01:31", "02:00", "22:00", "23:00", "23:59"] * 3,
+    *["7:00", "24:00", "07:00\n", "", None],
+]
 VALUES = [None, -1.0, 0.0, 1e-7, 12.5, 37.25, 1e21, math.nan, math.inf, -math.inf]
 LABELS = ["a", "a", "a", "B", "b", "", " a", "\xe9", "e\u0301", "\uffee", "\U0001f600", None]
 
 AIR_FILES = {
     "plain.csv": f'{AIR_HEADER}\ns1,ถนน,"A, ""B""",x,"two\nlines",G,1.5,2e1,2024-02-29,07:00,2,30,12.5\n',
-    "_hidden.csv": "date,time,station_id,pm25_color_id,pm25_value\r\n2024-2-29,07:00,s1,3.5,\r\n\r\n2024-3-1,00:00,s2,,x",
-    ".dot [1] 100% ใหม่.csv": '\ufeff"date",station_id,time\n"2024-01-05",NA,01:00\n2024-01-05,"N/A"\n2024-03-01,s2,00:01\n',
-    "a:b.csv": "\n\ndate,date,year,pm25_category,station_id,time\n2024-1-5,junk,1999,mine,s3,23:59\nbad,2024-01-05\n2024-01-06\n",
-    "ragged.csv": 'date,pm25_color_id\n2024-01-01,x,extra\n2024-01-02\n"2024-01-03"x,1\n2567-01-01,4\n,\n \n2024-01-02\n',
+    "_hidden.csv": (
+        "date,time,station_id,pm25_color_id,pm25_value\r\n2024-2-29,07:00,s1,3.5,\r\n\r\n2024-3-1,00:00,s2,,x"
+    ),
+    ".dot [1] 100% ใหม่.csv": (
+        '﻿"date",station_id,time\n"2024-01-05",NA,01:00\n2024-01-05,"N/A"\n2024-03-01,s2,00:01\n'
+    ),
+    "a:b.csv": (
+        "\n\ndate,date,year,pm25_category,station_id,time\n"
+        "2024-1-5,junk,1999,mine,s3,23:59\nbad,2024-01-05\n2024-01-06\n"
+    ),
+    "ragged.csv": (
+        'date,pm25_color_id\n2024-01-01,x,extra\n2024-01-02\n"2024-01-03"x,1\n2567-01-01,4\n,\n \n2024-01-02\n'
+    ),
     "quotes.csv": 'station_id,date,name_en\n5" dish,2024-01-01,"a"b""c\n"",2024-01-01,"\r\n"\ns\r4,2024-01-01,x\r',
     "ties.csv": "station_id,date,time,pm25_value,pm25_aqi\ns5,2024-01-01,01:00,,9\ns5,2024-01-01,01:00,1,\n",
-    "numbers.csv": "a,b,c,d,e,f,date\n+1,1.,9223372036854775808,0001-01-01,0000-01-01, 1\n-0,.5e3,1,2024-02-29,,2,2024-01-01",
+    "numbers.csv": (
+        "a,b,c,d,e,f,date\n+1,1.,9223372036854775808,0001-01-01,0000-01-01, 1\n-0,.5e3,1,2024-02-29,,2,2024-01-01"
+    ),
     "header only.csv": AIR_HEADER,
     "empty.csv": "",
     "blank.csv": "\r\n\n",
@@ -54,10 +71,15 @@ AIR_FILES = {
     "done.csv": "date\n2024-01-09\n",
 }
 
-_CARS = "".join(f"b{n % 3},m{n % 5},{2000 + n % 26},1.5,Petrol,Manual,{900 * n},4,1,{500 * (n % 26) + 900}\n" for n in range(52))
+_CARS = "".join(
+    f"b{n % 3},m{n % 5},{2000 + n % 26},1.5,Petrol,Manual,{900 * n},4,1,{500 * (n % 26) + 900}\n" for n in range(52)
+)
 CAR_FILES = {
     "plain.csv": f"{CAR_HEADER}\n{_CARS}",
-    "_zero.csv": f'{CAR_HEADER}\n"A, B",NA,2026,0,E,A,0,4.0,1e0,0\nA,,2020,1e999,E,A,0,4,1,-5\n,m,2020,2,E,A,9,4,1\n1,2,3,4,5,6,7,8,9,10,11\n',
+    "_zero.csv": (
+        f'{CAR_HEADER}\n"A, B",NA,2026,0,E,A,0,4.0,1e0,0\nA,,2020,1e999,E,A,0,4,1,-5\n'
+        ",m,2020,2,E,A,9,4,1\n1,2,3,4,5,6,7,8,9,10,11\n"
+    ),
     "limits.csv": f"{CAR_HEADER}\nA,m,,1,E,A,9223372036854775807,40e-1,0.0e99,-9223372036854775808.0\n",
     "too big.csv": f"{CAR_HEADER}\nA,m,2020,1,E,A,9223372036854775808,4,1,1\n",
     "fraction.csv": f"{CAR_HEADER}\nA,m,2020,1,E,A,5,4.00000000000000000000000000000000000000001,1,1\n",
@@ -78,12 +100,16 @@ PAGES = [
     (
         "https://portal.example/data/index",
         b"""<a href="a/pm_data_hourly-new.csv">x</a><A class=x HREF='/b/ pm_data_hourly-pm_data_hourly-two.csv'>
-        <!-- <a href="comment.csv"> --><script>if (a<b) "<a href='script.csv'>"</script><style><a href=style.csv></style>
-        <a title="1 > 0 href='no.csv'" data-href="no.csv" href = ../up.csv><area href="area.csv"><a name=top><a href="">
-        <img alt='<a href="alt.csv">'><a href="get?a=1&amp;f=/&#x71;uery.csv"><a href="x.CSV"><a href="x.csv "><abbr href=no.csv>
-        \xff<a href="/docs/data_dictionary.csv"><a href=//portal.example/plain.csv><a href="dead.csv"><a href="gone.csv">""",
+        <!-- <a href="comment.csv"> --><script>if (a<b) "<a href='script.csv'>"</script>
+        <style><a href=style.csv></style><img alt='<a href="alt.csv">'><abbr href=no.csv><area href="area.csv">
+        <a title="1 > 0 href='no.csv'" data-href="no.csv" href = ../up.csv><a name=top><a href="">
+        <a href="get?a=1&amp;f=/&#x71;uery.csv"><a href="x.CSV"><a href="x.csv "><a href="dead.csv">
+        \xff<a href="/docs/data_dictionary.csv"><a href=//portal.example/plain.csv><a href="gone.csv">""",
+    ),
+    (
+        "https://portal.example/data/index",
+        b'<a\nhref="c/new.csv"/><a href="/docs/data_dictionary.csv"><a href="zero.csv">',
     ),
-    ("https://portal.example/data/index", b'<a\nhref="c/new.csv"/><a href="/docs/data_dictionary.csv"><a href="zero.csv">'),
     ("https://portal.example/failed", None),
     ("https://portal.example/bare", b"no links < here"),
 ]
@@ -119,9 +145,11 @@ def readings(count=2500, seed=7):
 
 def cars(count, seed, labels=LABELS):
     pick = random.Random(seed).choice
-    years, engines = [1986, 2005, 2018, 2018, 2020, 2025, 2026, 2027, None], [0.0, *[1.1, 2.0] * 4, math.nan, math.inf, None]
+    years = [1986, 2005, 2018, 2018, 2020, 2025, 2026, 2027, None]
+    engines = [0.0, *[1.1, 2.0] * 4, math.nan, math.inf, None]
+    fuels = [*["Petrol", "petrol"] * 4, None]
     return [
-        (n - 3, pick(labels), pick(labels), pick(years), pick(engines), pick(["Petrol", "petrol"] * 4 + [None]), "Manual")
+        (n - 3, pick(labels), pick(labels), pick(years), pick(engines), pick(fuels), "Manual")
         + (pick([0, 1, 23, 23, 60000, 60000, -8, None]), 4, pick([1, 2, 3]))
         for n in range(count)
     ]
@@ -152,17 +180,26 @@ def write(folder):
         ("transformed_ragged.csv", "cars"),
         ("transformed_plain.csv", "boats"),
     ]
-    save("transformed_files", "file_name string, dataset string, modified_at timestamp", [(*o, utc("2024-01-01")) for o in outputs])
+    outputs = [(*output, utc("2024-01-01")) for output in outputs]
+    save("transformed_files", "file_name string, dataset string, modified_at timestamp", outputs)
     save("pm25_readings", READING_COLUMNS, readings())
-    stored = {"hot": "2024-02-15", "a": "2024-01-01", "A": "2262-04-11 23:59", "s1": "2024-02-16", "closed": "2023-01-01"}
+    stored = {
+        "hot": "2024-02-15",
+        "a": "2024-01-01",
+        "A": "2262-04-11 23:59",
+        "s1": "2024-02-16",
+        "closed": "2023-01-01",
+    }
     save(
         "stored_features",
         "station_id string, event_ts timestamp, pm25_color_id bigint, pm25_aqi bigint, pm25_value double",
         [(station, utc(time), pick([None, 1]), 7, 7.5) for station, time in stored.items()],
     )
-    ends = ["2024-02-01", "2024-01-15", "2024-01-15", "2024-01-15 00:30", "2024-01-15 01:10:05.5", "2024-02-29 23:00", "1970-01-01"]
+    ends = ["2024-02-01", "2024-01-15", "2024-01-15", "1970-01-01"]
+    ends += ["2024-01-15 00:30", "2024-01-15 01:10:05.5", "2024-02-29 23:00"]
     save("materialize_runs", "run_id bigint, end_ts timestamp", list(enumerate(map(utc, ends))))
-    times = ["1500-01-01", "1969-12-31 23:59:59.5", "2024-01-15", "2024-01-15 00:29:59.9", "2024-01-20", "2024-02-01 01:00", "2400-01-01"]
+    times = ["1500-01-01", "2024-01-15", "2024-01-20", "2400-01-01"]
+    times += ["1969-12-31 23:59:59.5", "2024-01-15 00:29:59.9", "2024-02-01 01:00"]
     requests = [(n, pick([*STATIONS, "closed", "unknown"]), pick([None, *map(utc, times)])) for n in range(300)]
     save("feature_requests", "request_id bigint, station_id string, request_ts timestamp", requests + requests[::9])
     prices = [None, 0, -3, 460, 500, 501, 12000, 12001, 10**15]

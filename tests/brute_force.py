@@ -111,7 +111,8 @@ def quotient(price, mileage):
 
 
 def archive(data_dir, table, suffixes=".csv"):
-    return {row["file_name"]: row["content"] for row in table_rows(data_dir, table) if row["file_name"].endswith(suffixes)}
+    files = {row["file_name"]: row["content"] for row in table_rows(data_dir, table)}
+    return {name: content for name, content in files.items() if name.endswith(suffixes)}
 
 
 def pending(data_dir, table, dataset):
@@ -199,15 +200,18 @@ def inferred_types(data_dir):
     for name, content in archive(data_dir, "pm25_files").items():
         file = parse_csv(content)
         for position, column in enumerate(file.header if file else []):
-            values = [text for fields in file.read for text in fields[position : position + 1] if text not in NULL_MARKERS]
+            texts = [fields[position] for fields in file.read if position < len(fields)]
+            values = [text for text in texts if text not in NULL_MARKERS]
             kind = next((kind for kind, fits in tests.items() if values and all(map(fits, values))), "string")
-            result.append({"file_name": name, "position": position, "column_name": column, "inferred_type": kind, "filled": len(values)})
+            place = {"file_name": name, "position": position, "column_name": column}
+            result.append(place | {"inferred_type": kind, "filled": len(values)})
     return result
 
 
 def header_drift(data_dir):
     result = []
-    for dataset, table, declared, rename in [("pm25", "pm25_files", AIR_FILE, str), ("cars", "car_files", CAR_FILE, car_name)]:
+    datasets = {"pm25": ("pm25_files", AIR_FILE, str), "cars": ("car_files", CAR_FILE, car_name)}
+    for dataset, (table, declared, rename) in datasets.items():
         layouts = {}
         for name, content in archive(data_dir, table).items():
             if file := parse_csv(content, rename):
@@ -264,7 +268,8 @@ def downloads(data_dir):
     pages = {page["page_id"]: page["url"] for page in table_rows(data_dir, "portal_pages")}
     bodies = {row["url"]: row["body"] for row in table_rows(data_dir, "portal_responses") if row["status"] == 200}
     links = [link for link in download_plan(data_dir) if link["decision"] == "fetch"]
-    return {link["file_name"]: (url := urljoin(pages[link["page_id"]], link["href"]), bodies.get(url)) for link in links}
+    urls = {link["file_name"]: urljoin(pages[link["page_id"]], link["href"]) for link in links}
+    return {name: (url, bodies.get(url)) for name, url in urls.items()}
 
 
 def extract(data_dir):
@@ -331,7 +336,8 @@ def car_rows(name, file, parse_integers):
     parsers = {"string": lambda text: text, "double": number, "bigint": parse_integers}
     for row in file.rows:
         typed = {column: parsers[kind](row.get(column)) for column, kind in CAR_FILE.items()}
-        yield {"file_name": name, **typed, "price_per_mile": quotient(typed["price"], typed["mileage"]), "event_timestamp": CLOCK}
+        per_mile = quotient(typed["price"], typed["mileage"])
+        yield {"file_name": name, **typed, "price_per_mile": per_mile, "event_timestamp": CLOCK}
 
 
 def transformed_cars(files):
@@ -365,7 +371,8 @@ def car_report(data_dir):
 
 
 def car_table(data_dir):
-    return [{name: row[name] for name in row if name != "file_name"} for row in loaded_cars(archive(data_dir, "car_files"))]
+    cars = loaded_cars(archive(data_dir, "car_files"))
+    return [{name: car[name] for name in car if name != "file_name"} for car in cars]
 
 
 def inflate(content):
@@ -384,5 +391,6 @@ def appended_cars(data_dir):
     for name, cars in by_file.items():
         prices, mileages = ([car[column] for car in cars if car[column] is not None] for column in ("price", "mileage"))
         mean = sum(prices) / len(prices) if prices else None
-        result.append({"file_name": name, "cars": len(cars), "mean_price": mean, "max_mileage": max(mileages, default=None)})
+        highest = max(mileages, default=None)
+        result.append({"file_name": name, "cars": len(cars), "mean_price": mean, "max_mileage": highest})
     return result

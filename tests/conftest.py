@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from hazelot.plans.workspace import Workspace
 from hazelot.session import build_session
 from tests import awkward_data
 
@@ -16,7 +17,8 @@ def spark(tmp_path_factory):
         # A zone far from UTC, with an odd offset, shows up anything that depends on the session's zone.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
-    session = build_session("local[*]", settings)
+    # Tasks get a second attempt, as they do on a cluster.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -38,3 +40,8 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(params=["sample", "awkward"])
 def data_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def workspace(spark, tmp_path):
+    return Workspace(spark, str(tmp_path))

@@ -75,6 +75,11 @@ def names_in(folder):
     return sorted(path.name for path in Path(folder).iterdir())
 
 
+def crash(*args, **options):
+    """Stands in for a step during which the job is killed."""
+    raise InterruptedError
+
+
 def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 

@@ -54,7 +54,8 @@ def test_value_quantiles_stand_near_their_rank(spark, data_dir):
     measured = "station_id IS NOT NULL AND isfinite(pm25_value) AND pm25_value >= 0"
     source = run_sql(data_dir, f"SELECT * FROM ({air_readings.DATED_READINGS_SQL}) WHERE {measured}")
     result = rows(air_readings.value_quantiles(spark, data_dir))
-    assert_quantiles_in_place(result, source, ["station_id", "year", "month"], "pm25_value", "measured", VALUE_QUANTILES)
+    keys = ["station_id", "year", "month"]
+    assert_quantiles_in_place(result, source, keys, "pm25_value", "measured", VALUE_QUANTILES)
 
 
 def test_price_quantiles_stand_near_their_rank(spark, data_dir):
@@ -64,7 +65,10 @@ def test_price_quantiles_stand_near_their_rank(spark, data_dir):
 
 
 def test_daily_coverage_is_close_to_the_exact_counts(spark, data_dir):
-    counts = "count(*) AS rows_total, count(DISTINCT station_id) AS stations, count(DISTINCT (station_id, event_ts)) AS station_times"
+    counts = (
+        "count(*) AS rows_total, count(DISTINCT station_id) AS stations,"
+        " count(DISTINCT (station_id, event_ts)) AS station_times"
+    )
     exact = run_sql(data_dir, f"SELECT date, {counts} FROM ({air_readings.FEATURE_ROWS_SQL}) GROUP BY date")
     estimated = {row["date"]: row for row in rows(air_readings.daily_coverage(spark, data_dir))}
     assert len(estimated) == len(exact)
@@ -72,3 +76,11 @@ def test_daily_coverage_is_close_to_the_exact_counts(spark, data_dir):
         assert estimated[day["date"]]["rows_total"] == day["rows_total"]
         for name in ("stations", "station_times"):
             assert abs(estimated[day["date"]][name] - day[name]) <= max(2, 0.05 * day[name])
+
+
+def test_the_inferred_table_has_every_cleaned_row(spark, data_dir):
+    columns = ["station_id", "date", "year", "pm25_color_id", "lat"]
+    expected = brute_force.air_rows(brute_force.archive(data_dir, "pm25_files"))
+    table = air_files.inferred_table(spark, data_dir).select("source_file", *columns)
+    expected = [{"source_file": row["file_name"]} | {name: row[name] for name in columns} for row in expected]
+    assert_same_rows(table, expected)
