@@ -7,10 +7,11 @@ from typing import Any
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazelot.models.features import FEATURES, STANDARD, FeatureEncoder, Recipe, accepted, rejected
+from hazelot.operators.tuning import spread
 from hazelot.session import materialize
 from hazelot.sources.tables import Versions
 
@@ -63,8 +64,9 @@ class CarModel:
 
     def score(self, cars: DataFrame) -> DataFrame:
         """Encode a table or stream of cars and add the prediction, which is null for a rejected car."""
+        encoded = self.encoder.encode(cars if cars.isStreaming else spread(cars))
         placeholder = F.array_repeat(F.lit(0.0), len(FEATURES))
-        encoded = self.encoder.encode(cars).withColumn("vector", array_to_vector(F.coalesce("features", placeholder)))
+        encoded = encoded.withColumn("vector", array_to_vector(F.coalesce("features", placeholder)))
         prediction = F.when(F.col("rejection").isNull(), F.col("prediction"))
         return self.forest.transform(encoded).withColumn(self.prediction, prediction).drop("vector", "prediction")
 
@@ -122,7 +124,7 @@ def training_set(cars: DataFrame, encoder: FeatureEncoder, target: str) -> Train
         raise ValueError(f"no car is complete and has a {target} to train on")
     cores = cars.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(cores, math.ceil(rows / _FEWEST_ROWS_PER_TASK)), math.ceil(rows / _MOST_ROWS_PER_TASK))
-    ordered = examples.repartition(tasks).sortWithinPartitions("label", "features")
+    ordered = examples.repartition(tasks).sortWithinPartitions(*_similar_cars_together(), "label")
     vectors = ordered.select(array_to_vector(F.col("features")).alias("vector"), "label")
     return TrainingSet(target, encoder, materialize(vectors), rows, mean, rejected(screened, cars.columns))
 
@@ -159,6 +161,11 @@ def load_model(spark: SparkSession, path: str) -> CarModel:
     return CarModel(manifest["target"], manifest["training_mean"], encoder, forest)
 
 
+def _similar_cars_together() -> list[Column]:
+    """An order in which neighbours take the same paths through the trees, which then stay in the CPU's cache."""
+    return [F.get("features", FEATURES.index("car_age")), F.col("features")]
+
+
 def _vector_metadata(categories: Mapping[str, int]) -> dict[str, Any]:
     """Column metadata from which MLlib learns the features' names and which of them are categories."""
     slots = [{"idx": index, "name": feature} for index, feature in enumerate(FEATURES)]

@@ -16,7 +16,6 @@ from hazelot.models.forest import (
     training_set,
 )
 from hazelot.operators.encoding import code_column
-from hazelot.operators.tuning import spread
 from hazelot.sources.tables import Table
 
 SCORED = "scored"
@@ -70,7 +69,7 @@ def predict_and_store(
     to ``unscored`` with the reason.
     """
     model = load_model(cars.sparkSession, model_folder)
-    scored = model.score(spread(cars))
+    scored = model.score(cars)
     if unscored:
         unscored.overwrite(rejected(scored, cars.columns))
     predictions.overwrite(accepted(scored).select(*keep, *prediction_columns(model)), properties)
@@ -79,7 +78,7 @@ def predict_and_store(
 def price_new_cars(cars: DataFrame, row_id: str, model_folder: str, quarantine: Table) -> DataFrame:
     """Each new car's ``status`` and, if it is scored, its prediction. The others go to ``quarantine``."""
     model = load_model(cars.sparkSession, model_folder)
-    scored = model.score(spread(cars))
+    scored = model.score(cars)
     quarantine.overwrite(rejected(scored, cars.columns))
     return scored.select(row_id, scoring_status(), model.prediction)
 
