@@ -8,7 +8,7 @@ Spark's CSV reader does not fit such files: it binds all files to one header by
 cannot tell a short record from an over-long one or hand back a record as it was written.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -98,9 +98,14 @@ def texts_of(record: Column) -> Column:
     return F.transform(fields_of(record), unquote)
 
 
-def values_of(record: Column, null_markers: Sequence[str] = NULL_MARKERS) -> Column:
-    """The texts of a record's fields, with null for each null marker."""
-    return F.transform(texts_of(record), lambda text: F.when(~text.isin(list(null_markers)), text))
+def values_of(record: Column) -> Column:
+    """The texts of a record's fields, with null for each null marker, quoted or not."""
+    return F.transform(texts_of(record), lambda text: F.when(~text.isin(list(NULL_MARKERS)), text))
+
+
+def exact_values_of(record: Column) -> Column:
+    """The texts of a record's fields, with null only for a field that is empty and has no quotes."""
+    return F.transform(fields_of(record), lambda field: F.when(field != "", unquote(field)))
 
 
 def quote(text: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazelot.models.features import FEATURES, STANDARD, FeatureEncoder, Recipe, accepted
-from hazelot.models.forest import DEFAULT_FOREST, PRICE, CarModel, ForestSettings, training_set
+from hazelot.models.forest import PRICE, CarModel, ForestSettings, training_set
 from hazelot.operators.columns import union_batches
 from hazelot.session import run_together
 
@@ -71,7 +71,7 @@ def feature_importance(model: CarModel) -> DataFrame:
 
 
 def holdout_report(
-    cars: DataFrame, is_test: Column, recipe: Recipe = STANDARD, settings: ForestSettings = DEFAULT_FOREST
+    cars: DataFrame, is_test: Column, recipe: Recipe = STANDARD, settings: ForestSettings | None = None
 ) -> DataFrame:
     """Train a price model without the test cars, and measure its error on both splits."""
     training = training_set(cars.where(~is_test), FeatureEncoder.fit(cars, recipe), PRICE)
@@ -94,7 +94,7 @@ def tune_depth(
     is_test: Column,
     depths: Sequence[int],
     recipe: Recipe = STANDARD,
-    settings: ForestSettings = DEFAULT_FOREST,
+    settings: ForestSettings | None = None,
 ) -> tuple[CarModel, DataFrame]:
     """Train a price model per depth; return the one with the least held-out error and a row per depth."""
     spark = cars.sparkSession
@@ -118,7 +118,7 @@ def price_outliers(
     row_id: str,
     folds: int = 2,
     recipe: Recipe = STANDARD,
-    settings: ForestSettings = DEFAULT_FOREST,
+    settings: ForestSettings | None = None,
 ) -> DataFrame:
     """Score each fold of the priced cars with a model trained on the others, and add a ``verdict``."""
     encoder, fold = FeatureEncoder.fit(cars, recipe), fold_of(row_id, folds)

@@ -40,12 +40,9 @@ class ForestSettings:
     seed: int = 42
 
 
-DEFAULT_FOREST = ForestSettings()
-
-
 def default_settings(target: str, recipe: Recipe) -> ForestSettings:
     """The default forest, except that the indexed price model tries a third of the features per split."""
-    return ForestSettings(feature_subset="onethird") if recipe.indexed and target == PRICE else DEFAULT_FOREST
+    return ForestSettings(feature_subset="onethird") if recipe.indexed and target == PRICE else ForestSettings()
 
 
 @dataclass(frozen=True)

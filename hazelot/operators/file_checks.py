@@ -7,9 +7,9 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hazelot.operators.records import Normalizer, is_header, is_over_long, is_read, split_records
 from hazelot.operators.tuning import evaluate_once, join_side
 from hazelot.session import materialize
-from hazelot.sources.csv_files import Normalizer, is_header, is_over_long, is_read, split_records
 
 OK = "ok"
 UNREADABLE = "unreadable"

@@ -5,19 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazelot.functions.csv_text import RECORD, parse_field, quotes_closed
+from hazelot.functions.csv_text import RECORD, quotes_closed
 from hazelot.functions.dates import parse_iso_date
 from hazelot.functions.numbers import is_number, parse_integer
+from hazelot.operators.records import Normalizer, header_of, is_header, is_over_long, split_records
 from hazelot.operators.tuning import evaluate_once
-from hazelot.sources.csv_files import (
-    Normalizer,
-    data_records,
-    header_of,
-    is_header,
-    is_over_long,
-    split_records,
-    value,
-)
 
 # More distinct column names than this mean that the files do not belong in one table.
 MAX_COLUMNS = 10_000
@@ -33,13 +25,10 @@ def infer_types(pieces: DataFrame) -> DataFrame:
     )
 
 
-def read_csv_inferred(pieces: DataFrame) -> DataFrame:
-    """Read files into one table of ``source_file`` and all their columns, in lower case.
-
-    Each column gets the narrowest type that fits its values in every file, which costs an extra pass.
-    """
+def infer_schema(pieces: DataFrame, normalize: Normalizer | None = None) -> dict[str, str]:
+    """Every column name of the files, with the narrowest type that fits its values in all of them."""
     columns = (
-        _type_bits(pieces, F.lower)
+        _type_bits(pieces, normalize)
         .groupBy("file_name", "column_name")
         .agg(F.min_by("fits", "position").alias("fits"), F.min("position").alias("position"))
         .groupBy("column_name")
@@ -49,11 +38,7 @@ def read_csv_inferred(pieces: DataFrame) -> DataFrame:
     )
     if len(columns) > MAX_COLUMNS:
         raise ValueError(f"the files have more than {MAX_COLUMNS} different columns")
-    schema = {column.column_name: column.sql_type for column in columns}
-    return data_records(split_records(pieces, list(schema), F.lower)).select(
-        F.col("file_name").alias("source_file"),
-        *(parse_field(value(name), sql_type).alias(name) for name, sql_type in schema.items()),
-    )
+    return {column.column_name: column.sql_type for column in columns}
 
 
 def header_drift(pieces: DataFrame, declared: Sequence[str], normalize: Normalizer | None = None) -> DataFrame:

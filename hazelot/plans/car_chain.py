@@ -1,21 +1,23 @@
 """The whole car jobs, from raw files to predictions.
 
-A run is known by its clock, which each step notes with the result that it publishes. Calling a job again
-with the same clock is a restart and skips the finished steps. A new clock is a new run, which transforms
-only the new files but loads, trains and scores afresh.
+A run lasts until it has published its predictions, and is known by the version number that they will get.
+Each step notes that number, and what it started from, with its result. After a stop, the next call finds
+those notes and skips the finished steps. After a complete run it starts a new one, which transforms only
+the new files but loads, trains and scores afresh.
 """
 
 from datetime import datetime
+from functools import partial
 
 from hazelot.functions.cars import AS_OF_YEAR
-from hazelot.functions.dates import run_clock
 from hazelot.models.features import Recipe
 from hazelot.models.forest import LIFE, PRICE, ForestSettings
 from hazelot.plans.car_files import append_transformed_cars, replace_cars, transform_car_files
 from hazelot.plans.car_models import predict_and_store, train_and_save
 from hazelot.plans.workspace import Workspace
 from hazelot.session import run_together
-from hazelot.sources.tables import Table, Versions
+from hazelot.sources.outputs import list_outputs
+from hazelot.sources.tables import Table, Versions, next_version
 
 # What tells the rows of the car table apart, and so ties a prediction to its car.
 CAR_KEY = ("file_name", "record_id")
@@ -28,12 +30,11 @@ def run_car_prices(
     settings: ForestSettings | None = None,
 ) -> None:
     """Transform new files, replace the car table, train the price model and replace its predictions."""
-    now = run_clock(now)
-    if not _is_done(workspace.cars, now):
-        _transform(workspace, now)
-        report = replace_cars(workspace.transformed, workspace.cars, properties=_noted(now))
-        workspace.report("load").overwrite(report)
-    _train_and_predict(workspace, PRICE, Recipe(as_of=as_of), settings, now)
+    transform_new_files(workspace, now)
+    note = {"run": _run(workspace, PRICE), "outputs": list_outputs(workspace.spark, workspace.transformed).count()}
+    if workspace.cars.properties() != note:
+        workspace.report("load").overwrite(replace_cars(workspace.transformed, workspace.cars, properties=note))
+    _train_and_predict(workspace, Recipe(as_of=as_of), settings, PRICE)
 
 
 def run_indexed_models(
@@ -43,37 +44,31 @@ def run_indexed_models(
     settings: ForestSettings | None = None,
 ) -> None:
     """Transform and append new files, then train and apply indexed models of price and remaining life."""
-    now, recipe = run_clock(now), Recipe(indexed=True, as_of=as_of)
-    _transform(workspace, now)
+    transform_new_files(workspace, now)
     workspace.report("load").overwrite(append_transformed_cars(workspace.transformed, workspace.cars))
-    run_together(
-        workspace.spark, lambda target: _train_and_predict(workspace, target, recipe, settings, now), [PRICE, LIFE]
-    )
+    for_target = partial(_train_and_predict, workspace, Recipe(indexed=True, as_of=as_of), settings)
+    run_together(workspace.spark, for_target, [PRICE, LIFE])
 
 
-def predictions_table(workspace: Workspace, target: str) -> Table:
-    """The table with the predictions of ``target``."""
-    return workspace.table(f"{target}_predictions")
-
-
-def _transform(workspace: Workspace, now: datetime) -> None:
+def transform_new_files(workspace: Workspace, now: datetime | None = None) -> None:
+    """Transform the workspace's new files and keep the report on them."""
     report = transform_car_files(workspace.spark, workspace.landing, workspace.transformed, now)
     workspace.report("transform").overwrite(report)
 
 
-def _train_and_predict(
-    workspace: Workspace, target: str, recipe: Recipe, settings: ForestSettings | None, now: datetime
-) -> None:
-    cars, folder, predictions = workspace.cars.read(), workspace.model(target), predictions_table(workspace, target)
-    if not _is_done(Versions(workspace.spark, folder), now):
-        train_and_save(cars, folder, target, recipe, settings, workspace.report(f"{target}_untrained"), _noted(now))
-    if not _is_done(predictions, now):
-        predict_and_store(cars, folder, predictions, CAR_KEY, workspace.report(f"{target}_unscored"), _noted(now))
+def predictions_table(workspace: Workspace, target: str) -> Table:
+    """The table with the predictions of ``target``."""
+    return workspace.table(f"{target}_predictions")
 
 
-def _noted(now: datetime) -> dict[str, str]:
-    return {"run": now.isoformat()}
+def _run(workspace: Workspace, target: str) -> int:
+    return next_version(predictions_table(workspace, target).manifest())
 
 
-def _is_done(result: Versions, now: datetime) -> bool:
-    return result.properties() == _noted(now)
+def _train_and_predict(workspace: Workspace, recipe: Recipe, settings: ForestSettings | None, target: str) -> None:
+    cars, folder = workspace.cars.read(), workspace.model(target)
+    note = {"run": _run(workspace, target), "cars": workspace.cars.require()["version"], "how": f"{recipe} {settings}"}
+    if Versions(workspace.spark, folder).properties() != note:
+        train_and_save(cars, folder, target, recipe, settings, workspace.report(f"{target}_untrained"), note)
+    unscored = workspace.report(f"{target}_unscored")
+    predict_and_store(cars, folder, predictions_table(workspace, target), CAR_KEY, unscored)

@@ -11,9 +11,9 @@ from hazelot.functions.numbers import is_number, parse_double, parse_number, par
 from hazelot.operators.columns import conform_schema, lowercase_columns, rename_columns, stamp_event_time
 from hazelot.operators.file_checks import FileRules, checked_rows, passed
 from hazelot.operators.manifests import CSV_OR_GZIP, by_raw_name, pending_files, with_suffix
+from hazelot.operators.records import data_records, has_columns, split_records, value
 from hazelot.plans.file_transform import Derived, pending_in_folder, transform_files
-from hazelot.schemas import CAR_FILE, CAR_RENAMES, CARS, TRANSFORMED_CAR_FILE
-from hazelot.sources.csv_files import data_records, has_columns, split_records, value
+from hazelot.schemas import CARS, CAR_FILE, CAR_RENAMES, TRANSFORMED_CAR_FILE
 from hazelot.sources.landing import list_files
 from hazelot.sources.outputs import list_outputs
 from hazelot.sources.pieces import read_pieces

@@ -7,14 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazelot.models.features import STANDARD, FeatureEncoder, Recipe, accepted, rejected
-from hazelot.models.forest import (
-    PRICE,
-    CarModel,
-    ForestSettings,
-    load_model,
-    save_model,
-    training_set,
-)
+from hazelot.models.forest import PRICE, CarModel, ForestSettings, load_model, save_model, training_set
 from hazelot.operators.encoding import code_column
 from hazelot.sources.tables import Table
 
@@ -61,7 +54,6 @@ def predict_and_store(
     predictions: Table,
     keep: Sequence[str] = (),
     unscored: Table | None = None,
-    properties: Mapping[str, Any] | None = None,
 ) -> None:
     """Score ``cars`` with the saved model, fitting nothing, and replace ``predictions``.
 
@@ -72,7 +64,7 @@ def predict_and_store(
     scored = model.score(cars)
     if unscored:
         unscored.overwrite(rejected(scored, cars.columns))
-    predictions.overwrite(accepted(scored).select(*keep, *prediction_columns(model)), properties)
+    predictions.overwrite(accepted(scored).select(*keep, *prediction_columns(model)))
 
 
 def price_new_cars(cars: DataFrame, row_id: str, model_folder: str, quarantine: Table) -> DataFrame:

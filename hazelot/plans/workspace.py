@@ -1,6 +1,7 @@
 """Where the steps of a whole job keep their results."""
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import SparkSession
 
@@ -18,7 +19,7 @@ class Workspace:
     root: str
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Workspace":
+    def scratch(cls, spark: SparkSession) -> Self:
         """A new, empty workspace in the cluster's shared folder."""
         return cls(spark, scratch_folder(spark, "workspace"))
 

@@ -28,12 +28,12 @@ STAGED_AND_LOADED_SQL = f"SELECT DISTINCT * REPLACE ({_EMPTY_AS_NULL}) FROM ({DA
 
 
 def staged_and_loaded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings table after staging the cleaned readings as CSV and running the load twice."""
+    """The readings table after staging the cleaned readings as CSV and loading them twice. Empty text is null."""
     workspace = Workspace.scratch(spark)
     table = workspace.file_table("readings", READINGS)
     air_load.stage_readings(read_table(spark, data_dir, "pm25_readings"), workspace.staging)
-    air_load.load_staged_readings(workspace.staging, table)
-    air_load.load_staged_readings(workspace.staging, table)
+    air_load.load_staged_readings(workspace.staging, table, empty_as_null=True)
+    air_load.load_staged_readings(workspace.staging, table, empty_as_null=True)
     return table.read().drop("file_name")
 
 

@@ -8,7 +8,7 @@ from hazelot.models.forest import LIFE, PREDICTIONS, PRICE
 from hazelot.operators import file_checks
 from hazelot.operators.manifests import by_raw_name, with_suffix
 from hazelot.plans import car_files
-from hazelot.plans.car_chain import CAR_KEY, predictions_table, run_car_prices, run_indexed_models
+from hazelot.plans.car_chain import CAR_KEY, predictions_table, run_car_prices, run_indexed_models, transform_new_files
 from hazelot.plans.car_reports import cars_by_file
 from hazelot.queries.dataset import earlier_outputs, landed_workspace, read_table
 from hazelot.schemas import CARS
@@ -35,8 +35,7 @@ def transform(spark: SparkSession, data_dir: str, now: datetime = RUN_CLOCK) ->
 def loaded_table(spark: SparkSession, data_dir: str, now: datetime = RUN_CLOCK) -> DataFrame:
     """The car table after transforming all files and replacing it with the good ones."""
     workspace = landed_workspace(spark, data_dir, "cars")
-    report = car_files.transform_car_files(spark, workspace.landing, workspace.transformed, now)
-    workspace.report("transform").overwrite(report)
+    transform_new_files(workspace, now)
     workspace.report("load").overwrite(car_files.replace_cars(workspace.transformed, workspace.cars))
     return workspace.cars.read().select(*CARS)
 

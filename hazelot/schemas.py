@@ -1,5 +1,9 @@
 """Column names and SQL types of the air-quality and car data, in table order."""
 
+from collections.abc import Mapping
+
+import pyarrow as pa
+
 # The usual header of a landed air-quality file. Files may hold fractions in any numeric column.
 AIR_FILE = {
     "station_id": "string",
@@ -51,3 +55,23 @@ CAR_TABLE = {"record_id": "bigint"} | CARS
 
 # Transformed car files are not checked against the declared types yet, so any number may be a fraction.
 TRANSFORMED_CAR_FILE = {name: "double" if sql_type == "bigint" else sql_type for name, sql_type in CARS.items()}
+
+ARROW_TYPES = {
+    "string": pa.string(),
+    "binary": pa.binary(),
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "date": pa.date32(),
+    "timestamp": pa.timestamp("us", "UTC"),
+}
+
+
+def ddl(columns: Mapping[str, str]) -> str:
+    """``columns`` as a schema for Spark."""
+    return ", ".join(f"`{name}` {sql_type}" for name, sql_type in columns.items())
+
+
+def arrow_schema(columns: Mapping[str, str]) -> pa.Schema:
+    """``columns`` as a schema for Arrow."""
+    return pa.schema({name: ARROW_TYPES[sql_type] for name, sql_type in columns.items()})

@@ -14,19 +14,13 @@ from pyarrow.fs import FileInfo
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazelot.schemas import arrow_schema
 from hazelot.sources.filesystem import Storage, child, qualify
 
 TASK_BYTES = 128 * 2**20
 
 _OPEN_COST_BYTES = 2**16
-_LISTING = pa.schema(
-    {
-        "file_name": pa.string(),
-        "path": pa.string(),
-        "size_bytes": pa.int64(),
-        "modified_at": pa.timestamp("us", "UTC"),
-    }
-)
+_LISTING = {"file_name": "string", "path": "string", "size_bytes": "bigint", "modified_at": "timestamp"}
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,7 +40,7 @@ def listing(spark: SparkSession, folder: str, entries: list[tuple[str, FileInfo]
         [info.size for _, info in entries],
         [info.mtime for _, info in entries],
     ]
-    return spark.createDataFrame(pa.table(columns, schema=_LISTING))
+    return spark.createDataFrame(pa.table(columns, schema=arrow_schema(_LISTING)))
 
 
 def list_archive(archive: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from hazelot.functions.csv_text import BYTE_ORDER_MARK, HEADER_LINE, LINE, RECORD, decode_file, quotes_closed
 from hazelot.operators.tuning import evaluate_once, spread
+from hazelot.schemas import arrow_schema, ddl
 from hazelot.session import materialize
 from hazelot.sources.filesystem import Storage
 from hazelot.sources.landing import task_count
@@ -29,9 +30,8 @@ _PIECES_PER_CORE = 8
 _TYPICAL_RECORD_BYTES = 128
 _TYPICAL_GZIP_RATIO = 8
 _BATCH_BYTES = 2**20
-_CONTENTS = "file_name string, piece bigint, content binary"
-_BLOCKS = "file_name string, path string, size_bytes bigint, start bigint, content binary"
-_ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "binary": pa.binary()}
+_CONTENTS = {"file_name": "string", "piece": "bigint", "content": "binary"}
+_BLOCKS = {"file_name": "string", "path": "string", "size_bytes": "bigint", "start": "bigint", "content": "binary"}
 _HEADER_LINE = re.compile(HEADER_LINE.encode())
 _WHOLE_LINES = re.compile(f"(?:{LINE})*+".encode())
 
@@ -84,10 +84,10 @@ def _listed_pieces(files: DataFrame, piece_bytes: int | None) -> DataFrame:
     spans = plain.where(~large).selectExpr("file_name", "path", *whole_file)
     if largest_plain > piece_bytes:
         spans = spans.union(materialize(_record_spans(plain.where(large), piece_bytes, tasks)))
-    contents = spans.repartition(tasks).mapInArrow(_read_spans, _CONTENTS)
+    contents = spans.repartition(tasks).mapInArrow(_read_spans, ddl(_CONTENTS))
     if packed_count:
         paths = files.where(packed).select("file_name", "path").repartition(min(tasks, packed_count))
-        inflated = paths.mapInArrow(partial(_inflate, piece_bytes=piece_bytes), _CONTENTS)
+        inflated = paths.mapInArrow(partial(_inflate, piece_bytes=piece_bytes), ddl(_CONTENTS))
         # gzip can only be read from its start, but the parsing of its pieces can be shared out.
         contents = contents.union(inflated.repartition(tasks) if largest_packed > piece_bytes else inflated)
     return contents.select("file_name", "piece", decode_file(F.col("content")).alias("text"))
@@ -137,7 +137,7 @@ def _describe_blocks(files: DataFrame, piece_bytes: int, tasks: int) -> DataFram
     blocks = (
         files.select("file_name", "path", "size_bytes", F.explode(starts).alias("start"))
         .repartition(tasks)
-        .mapInArrow(partial(_read_blocks, piece_bytes=piece_bytes), _BLOCKS)
+        .mapInArrow(partial(_read_blocks, piece_bytes=piece_bytes), ddl(_BLOCKS))
     )
     content, text, is_first = F.col("content"), F.col("text"), F.col("start") == 0
     decoded = F.when(is_first, decode_file(content)).otherwise(F.try_validate_utf8(content.cast("string")))
@@ -225,15 +225,14 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         yield from zip(*(column.to_pylist() for column in batch.columns))
 
 
-def _batches(rows: Iterator[tuple], schema: str) -> Iterator[pa.RecordBatch]:
+def _batches(rows: Iterator[tuple], columns: dict[str, str]) -> Iterator[pa.RecordBatch]:
     """Pack rows that end in a content into batches of about `_BATCH_BYTES`."""
-    fields = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(",")))
     held, size = [], 0
     for row in rows:
         held.append(row)
         size += len(row[-1] or b"")
         if size >= _BATCH_BYTES:
-            yield pa.record_batch(list(zip(*held)), schema=fields)
+            yield pa.record_batch(list(zip(*held)), schema=arrow_schema(columns))
             held, size = [], 0
     if held:
-        yield pa.record_batch(list(zip(*held)), schema=fields)
+        yield pa.record_batch(list(zip(*held)), schema=arrow_schema(columns))

@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructType
 
+from hazelot.operators.tuning import join_side
+from hazelot.schemas import arrow_schema, ddl
 from hazelot.session import materialize
 from hazelot.sources.filesystem import COPY_BYTES, Storage, child, is_file_name, qualify
 from hazelot.sources.landing import land_file
@@ -32,16 +34,7 @@ TRANSIENT_STATUSES = frozenset({408, 425, 429, 500, 502, 503, 504})
 
 _FAILURES = (OSError, ValueError, http.client.HTTPException)
 _URL_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
-_SAVED = "file_name string, url string, size_bytes bigint, sha256 string, error string"
-_SAVED_ARROW = pa.schema(
-    {
-        "file_name": pa.string(),
-        "url": pa.string(),
-        "size_bytes": pa.int64(),
-        "sha256": pa.string(),
-        "error": pa.string(),
-    }
-)
+_SAVED = {"file_name": "string", "url": "string", "size_bytes": "bigint", "sha256": "string", "error": "string"}
 
 
 class Portal(Protocol):
@@ -95,7 +88,7 @@ class HttpPortal:
                         save = partial(land_file, storage, child(folder, row["file_name"]), drafts)
                         saved, row["error"] = self.request(opener, row["url"], save)
                         row["size_bytes"], row["sha256"] = saved or (None, None)
-                yield pa.RecordBatch.from_pylist(rows, _SAVED_ARROW)
+                yield pa.RecordBatch.from_pylist(rows, arrow_schema(_SAVED))
 
         return _run_downloads(_check_names(links).repartition(self.connections), folder, download)
 
@@ -154,11 +147,13 @@ class RecordedPortal:
     responses: DataFrame
 
     def download_files(self, links: DataFrame, folder: str) -> DataFrame:
-        """Save the body of each link that was answered with status 200."""
+        """Save the body of each link that was answered with status 200. Few links leave the bodies unshuffled."""
         folder, status = qualify(links.sparkSession, folder), F.col("status")
         refusal = F.when(status.isNull(), "no answer").when(status != 200, F.format_string("HTTP %d", status))
-        answered = _check_names(links).join(self.responses.hint("merge"), "url", "left")
-        answered = answered.withColumn("error", F.coalesce("error", refusal))
+        judged = _check_names(links).join(self.responses.select("url", "status"), "url", "left")
+        judged = materialize(judged.select("file_name", "url", F.coalesce("error", refusal).alias("error")))
+        bodies = self.responses.select("url", "body").join(join_side(judged.where(F.isnull("error"))), "url")
+        answers = bodies.unionByName(judged.where(F.isnotnull("error")), allowMissingColumns=True)
 
         def save(batches: Iterator[pa.RecordBatch], drafts: str) -> Iterator[pa.RecordBatch]:
             storage = Storage()
@@ -168,9 +163,9 @@ class RecordedPortal:
                     if row["error"] is None:
                         uri = child(folder, row["file_name"])
                         row["size_bytes"], row["sha256"] = land_file(storage, uri, drafts, [row["body"]])
-                yield pa.RecordBatch.from_pylist(rows, _SAVED_ARROW)
+                yield pa.RecordBatch.from_pylist(rows, arrow_schema(_SAVED))
 
-        return _run_downloads(answered.select("file_name", "url", "error", "body"), folder, save)
+        return _run_downloads(answers, folder, save)
 
 
 def _check_names(links: DataFrame) -> DataFrame:
@@ -181,7 +176,7 @@ def _check_names(links: DataFrame) -> DataFrame:
 def _run_downloads(links: DataFrame, folder: str, download: Callable) -> DataFrame:
     outcome = F.when(F.col("error").isNull(), "downloaded").otherwise("failed").alias("outcome")
     with Storage().draft_folder(folder) as drafts:
-        saved = links.mapInArrow(partial(download, drafts=drafts), _SAVED)
+        saved = links.mapInArrow(partial(download, drafts=drafts), ddl(_SAVED))
         return materialize(saved.select("file_name", "url", outcome, "size_bytes", "sha256", "error"))
 
 

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from hazelot.operators.manifests import without_names
 from hazelot.operators.tuning import join_side
+from hazelot.schemas import ddl
 from hazelot.sources.filesystem import Storage, qualify
 
 Manifest = dict[str, Any]
@@ -113,8 +114,7 @@ class FileTable(Table):
     def read(self) -> DataFrame:
         """The current rows: for each file, those of its latest load."""
         if self.columns and not self.manifest():
-            declared = {"file_name": "string", **self.columns}
-            return self.scan([], ", ".join(f"`{name}` {sql_type}" for name, sql_type in declared.items()))
+            return self.scan([], ddl({"file_name": "string", **self.columns}))
         manifest = self.require()
         rows = self.scan(_inside(manifest["loads"], "rows"), StructType.fromJson(manifest["schema"]))
         return self._in_force(rows, manifest).drop("load_no")

@@ -1,8 +1,5 @@
 """Read a folder as a stream, and start a streaming job."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -23,19 +20,3 @@ def start(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -
     """Start a job that runs ``every`` interval, such as '1 minute', or else handles what is there and ends."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-
-
-@contextmanager
-def settings_for_start(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings just while a job starts. The job keeps a copy of them."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, setting in settings.items():
-        spark.conf.set(key, setting)
-    try:
-        yield
-    finally:
-        for key, setting in before.items():
-            if setting is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, setting)

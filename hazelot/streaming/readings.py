@@ -15,8 +15,9 @@ from hazelot.functions.numbers import finite
 from hazelot.plans.air_load import STATION_FEATURES
 from hazelot.plans.air_readings import clean_readings, feature_rows
 from hazelot.plans.feature_store import FeatureStore
+from hazelot.session import session_settings
 from hazelot.sources.tables import Table
-from hazelot.streaming.control import settings_for_start, start
+from hazelot.streaming.control import start
 
 # The ids seen so far are kept for good, so they live on disk, and a batch saves only its own additions.
 STATE_ON_DISK = {
@@ -45,7 +46,7 @@ def first_of_each(stream: DataFrame, key: str) -> DataFrame:
 def load_once(readings: DataFrame, table_folder: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Clean the readings and append each once to the Parquet table in ``table_folder``."""
     writer = first_of_each(clean_readings(readings), "reading_id").writeStream
-    with settings_for_start(readings.sparkSession, STATE_ON_DISK):
+    with session_settings(readings.sparkSession, STATE_ON_DISK):
         return start(writer.format("parquet").option("path", table_folder), checkpoint, every)
 
 
@@ -61,7 +62,7 @@ def count_daily_categories(
     )
     # With four rows per day the result is small, and publishing it whole makes a replayed batch harmless.
     writer = running.writeStream.outputMode("complete").foreachBatch(lambda rows, _: counts.overwrite(rows))
-    with settings_for_start(readings.sparkSession, STATE_ON_DISK):
+    with session_settings(readings.sparkSession, STATE_ON_DISK):
         return start(writer, checkpoint, every)
 
 

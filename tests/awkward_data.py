@@ -23,10 +23,10 @@ READING_COLUMNS = (
 )
 
 TEXTS = [
-    *[None, "", " ", " a ", "NA", "null", "ถนน", "﻿b"],
+    *[None, "", " ", " a ", "NA", "null", "ถนน", "\ufeffb"],
     *["a,b", 'say "hi"', '"', "a\nb", "a\r\nb", "a\r", "\\", "#x"],
 ]
-STATIONS = ["hot"] * 8 + ["a", "A", "a ", "NA", "\uffee", "\U0001f600", None, *(f"s{n}" for n in range(9))]
+STATIONS = ["hot"] * 8 + ["a", "A", "a ", "", "NA", "\uffee", "\U0001f600", None, *(f"s{n}" for n in range(9))]
 DATES = [
     *["2024-01-14", "2024-01-15", "2024-1-15", "2024-01-31", "2024-2-1", "2024-02-15", "2024-02-29"] * 4,
     *["2024-03-01", "1969-12-31", "1970-01-01", "1677-09-22", "2262-04-11"],
@@ -45,7 +45,7 @@ AIR_FILES = {
         "date,time,station_id,pm25_color_id,pm25_value\r\n2024-2-29,07:00,s1,3.5,\r\n\r\n2024-3-1,00:00,s2,,x"
     ),
     ".dot [1] 100% ใหม่.csv": (
-        '﻿"date",station_id,time\n"2024-01-05",NA,01:00\n2024-01-05,"N/A"\n2024-03-01,s2,00:01\n'
+        '\ufeff"date",station_id,time\n"2024-01-05",NA,01:00\n2024-01-05,"N/A"\n2024-03-01,s2,00:01\n'
     ),
     "a:b.csv": (
         "\n\ndate,date,year,pm25_category,station_id,time\n"
@@ -135,7 +135,7 @@ def readings(count=2500, seed=7):
     pick = random.Random(seed).choice
     arrivals = [utc(text) for text in ("2024-01-14", "2024-01-15", "2024-02-01", "2024-02-20 00:00:00.5")]
     made = [
-        (n, pick(["big.csv"] * 3 + ["a/b.csv", "a%2Fb.csv", "_x", "ใหม่ 1.gz"]), pick(arrivals), pick(STATIONS))
+        (n, pick(["big.csv"] * 3 + ["a/b.csv", "a%2Fb.csv", "_x", "", "ใหม่ 1.gz"]), pick(arrivals), pick(STATIONS))
         + (*(pick(TEXTS) for _ in range(5)), pick(VALUES), pick(VALUES), pick(DATES), pick(TIMES))
         + (pick([None, 0, 1, 2, 3, 4, 4, 5, 5]), pick([None, -1, 0, 50, 2**63 - 1]), pick(VALUES))
         for n in range(-5, count)

@@ -9,15 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-ARROW_TYPES = {
-    "string": pa.string(),
-    "binary": pa.binary(),
-    "int": pa.int32(),
-    "bigint": pa.int64(),
-    "double": pa.float64(),
-    "date": pa.date32(),
-    "timestamp": pa.timestamp("us", "UTC"),
-}
+from hazelot.schemas import ARROW_TYPES, arrow_schema
 
 
 def utc(text):
@@ -25,7 +17,7 @@ def utc(text):
 
 
 def arrow_table(columns, data):
-    schema = pa.schema((name, ARROW_TYPES[kind]) for name, kind in map(str.split, columns.split(",")))
+    schema = arrow_schema(dict(map(str.split, columns.split(","))))
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in data], schema)
 
 

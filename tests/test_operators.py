@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hazelot.operators import columns, encoding, ranking, scaling, tuning
 from hazelot.operators.latest import join_as_of, latest_per_entity
 from hazelot.plans.air_readings import clean_readings
+from hazelot.session import session_settings
 from tests.support import frame, plan_of, tuples, utc
 
 
@@ -89,11 +90,8 @@ def test_codes_follow_code_points_and_decode_back(spark, is_small):
     labels = ["", "B", "a", "b", *sorted(f"m{n}" for n in range(500)), "\uffee", "\U0001f600"]
     data = [(label, "x") for label in [None, *labels[::-1], "a"]]
     cars = frame(spark, "brand string, fuel string", data).repartition(5)
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    try:
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         vocabulary = encoding.fit_vocabulary(cars, ["brand", "fuel"])
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     coded = encoding.label_decode(encoding.label_encode(cars, vocabulary), vocabulary, ["brand"])
     expected = [(None, None, None, 0), *((label, code, label, 0) for code, label in enumerate(labels))]
     assert tuples(coded.select("brand", "brand_code", "brand_name", "fuel_code").distinct()) == expected

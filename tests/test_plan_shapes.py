@@ -12,10 +12,10 @@ from hazelot.plans.car_files import car_load_rules, read_transformed_cars
 from hazelot.queries import air_features, air_readings, car_features
 from hazelot.queries.dataset import read_table
 from hazelot.schemas import READINGS
+from hazelot.session import session_settings
 from hazelot.sources.csv_files import read_csv_typed
 from hazelot.sources.landing import list_files
 from hazelot.sources.pieces import read_pieces
-from hazelot.streaming.control import settings_for_start
 from tests.support import land, plan_of, utc
 
 # The JVM interprets, rather than compiles, any method with more bytecode than this.
@@ -54,7 +54,7 @@ def test_readings_are_aggregated_before_their_first_shuffle(spark, sample_dir, q
 
 
 def test_filters_and_columns_reach_the_scan(spark, sample_dir):
-    with settings_for_start(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = plan_of(air_readings.worst_stations(spark, sample_dir))
     assert "GreaterThanOrEqual(pm25_color_id,4)" in plan
     assert "ReadSchema: struct<station_id:string,date:string,time:string,pm25_color_id:bigint>" in plan
@@ -64,7 +64,7 @@ def test_filters_and_columns_reach_the_scan(spark, sample_dir):
 def test_a_materialization_interval_reaches_the_scan(spark, sample_dir, workspace):
     table = workspace.table("readings")
     table.overwrite(clean_readings(read_table(spark, sample_dir, "pm25_readings")))
-    with settings_for_start(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = plan_of(STATION_FEATURES.rows(station_events(table.read()), utc("2024-01-15"), utc("2024-01-16")))
     assert "GreaterThanOrEqual(date,2024-01-15)" in plan and "LessThanOrEqual(date,2024-01-16)" in plan
 
@@ -87,7 +87,7 @@ def test_the_as_of_join_reads_the_readings_once(spark, sample_dir):
     ids=["air outputs", "car outputs", "staged readings", "air checks", "car checks"],
 )
 def test_files_are_split_once_by_code_that_the_jvm_compiles(spark, tmp_path, read):
-    with settings_for_start(spark, {"spark.sql.adaptive.enabled": "false"}):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         rows = read(list_files(spark, land(tmp_path, {"a.csv": "date\n"})))
         code = spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < LARGEST_COMPILED_METHOD

@@ -6,13 +6,12 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from hazelot.session import CHECKPOINT_SETTING, materialize, scratch_folder
+from hazelot.session import CHECKPOINT_SETTING, materialize, scratch_folder, session_settings
 from hazelot.sources.csv_files import read_csv_typed
 from hazelot.sources.keyed_table import KeyedTable
 from hazelot.sources.landing import fingerprints, list_files, restore_folder
 from hazelot.sources.outputs import draft_outputs, list_outputs, stage_files, write_csv_per_source
 from hazelot.sources.tables import ConcurrentWriteError, FileTable, Table, scan_table
-from hazelot.streaming.control import settings_for_start
 from tests.support import frame, land, names_in, tuples, utc
 
 
@@ -48,7 +47,7 @@ def test_a_name_cannot_leave_the_folder(spark, tmp_path):
 def test_a_hot_source_is_written_in_parts_and_staged_whole(spark, tmp_path):
     source = F.when(F.col("id") < 5, "cold.csv").otherwise("hot.csv").alias("source_file")
     rows = spark.range(60_000, numPartitions=6).select("id", source)
-    with settings_for_start(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}):
+    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}):
         write_csv_per_source(rows, f"{tmp_path}/out")
     stage_files(list_outputs(spark, f"{tmp_path}/out"), f"{tmp_path}/bucket")
     assert (tmp_path / "bucket/data/transformed_cold.csv").is_file()
