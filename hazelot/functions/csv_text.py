@@ -41,17 +41,17 @@ NULL_MARKERS = (
 
 BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 
-# All loops are possessive, so matching takes linear time and no stack however long a field is.
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+# Every repeated group is possessive, so matching takes linear time and no stack however long a field is.
+_QUOTED_TEXT = r'(?:[^"]+|"")*+'
 _QUOTED = rf'"{_QUOTED_TEXT}"'
 _STRAY_QUOTE = r'(?<=[^,\n])"'
-_FIELD = rf"((?:{_QUOTED})?+[^,]*+),"
-_QUOTES_CLOSED = rf'\A(?:[^"]++|{_STRAY_QUOTE}|{_QUOTED})*+\z'
+_FIELD = r'(?>"[^"]*")*+[^,]*'
+_QUOTES_CLOSED = rf'\A(?:[^"]+|{_STRAY_QUOTE}|{_QUOTED})*+\z'
 
 # A record without its line ending. A quote that is never closed takes the rest of the text.
-RECORD = rf'(?:[^"\r\n]++|\r(?!\n)|{_STRAY_QUOTE}|"{_QUOTED_TEXT}"?+)++'
+RECORD = rf'(?:[^"\r\n]+|{_STRAY_QUOTE}|"{_QUOTED_TEXT}"?|\r(?!\n))++'
 # A record or an empty line, with its line ending.
-LINE = rf'(?:[^"\n]++|{_STRAY_QUOTE}|{_QUOTED})*+\n'
+LINE = rf'(?:[^"\n]+|{_STRAY_QUOTE}|{_QUOTED})*+\n'
 HEADER_LINE = rf"\A(?:\r?\n)*+{LINE}"
 
 
@@ -78,34 +78,29 @@ def records_of(text: Column) -> Column:
 
 def fields_of(record: Column) -> Column:
     """The fields of ``record`` as they were written, quotes included."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
-
-
-def unquote(field: Column) -> Column:
-    """The text that a written field stands for."""
-    bare = F.replace(field, F.lit('"'))
-    inside = F.regexp_extract(field, rf'\A"({_QUOTED_TEXT})', 1)
-    after = F.regexp_replace(field, rf"\A{_QUOTED}", "")
-    return (
-        F.when(~field.startswith('"'), field)
-        .when(F.octet_length(field) - F.octet_length(bare) == 2, bare)
-        .otherwise(F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after))
-    )
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
 
 
 def texts_of(record: Column) -> Column:
     """The texts of a record's fields."""
-    return F.transform(fields_of(record), unquote)
+    return F.transform(_bare_fields_of(record), _unquote)
 
 
 def values_of(record: Column) -> Column:
     """The texts of a record's fields, with null for each null marker, quoted or not."""
-    return F.transform(texts_of(record), lambda text: F.when(~text.isin(list(NULL_MARKERS)), text))
+
+    def unless_marker(text: Column) -> Column:
+        return F.when(~text.isin(list(NULL_MARKERS)), text)
+
+    def value_of(field: Column) -> Column:
+        return F.when(field.startswith('"'), unless_marker(_unquote(field))).otherwise(unless_marker(field))
+
+    return F.transform(_bare_fields_of(record), value_of)
 
 
 def exact_values_of(record: Column) -> Column:
     """The texts of a record's fields, with null only for a field that is empty and has no quotes."""
-    return F.transform(fields_of(record), lambda field: F.when(field != "", unquote(field)))
+    return F.transform(_bare_fields_of(record), lambda field: F.when(field != "", _unquote(field)))
 
 
 def quote(text: Column) -> Column:
@@ -129,6 +124,18 @@ def parse_field(text: Column, sql_type: str) -> Column:
     return text if sql_type == "string" else _PARSERS[sql_type](text)
 
 
+def _bare_fields_of(record: Column) -> Column:
+    """Like `fields_of`, but a text that is simply enclosed in quotes, by far the usual case, comes without them."""
+    pattern = rf'"?((?<=")[^"]+(?=",)|(?<!"){_FIELD})"?,'
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(pattern), 1)
+
+
+def _unquote(field: Column) -> Column:
+    inside = F.replace(F.regexp_extract(field, rf'\A"({_QUOTED_TEXT})', 1), F.lit('""'), F.lit('"'))
+    after = F.regexp_replace(field, rf"\A{_QUOTED}", "")
+    return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
+
+
 _PARSERS = {
     "bigint": parse_whole,
     "double": parse_double,

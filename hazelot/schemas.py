@@ -59,6 +59,7 @@ TRANSFORMED_CAR_FILE = {name: "double" if sql_type == "bigint" else sql_type for
 ARROW_TYPES = {
     "string": pa.string(),
     "binary": pa.binary(),
+    "boolean": pa.bool_(),
     "int": pa.int32(),
     "bigint": pa.int64(),
     "double": pa.float64(),

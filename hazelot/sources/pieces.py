@@ -31,7 +31,18 @@ _TYPICAL_RECORD_BYTES = 128
 _TYPICAL_GZIP_RATIO = 8
 _BATCH_BYTES = 2**20
 _CONTENTS = {"file_name": "string", "piece": "bigint", "content": "binary"}
-_BLOCKS = {"file_name": "string", "path": "string", "size_bytes": "bigint", "start": "bigint", "content": "binary"}
+_BLOCKS = {
+    "file_name": "string",
+    "path": "string",
+    "size_bytes": "bigint",
+    "start": "bigint",
+    "is_utf8": "boolean",
+    "open_from_outside": "boolean",
+    "open_from_inside": "boolean",
+    "open_record_bytes": "bigint",
+    "header_end": "bigint",
+}
+_LINE = re.compile(LINE.encode())
 _HEADER_LINE = re.compile(HEADER_LINE.encode())
 _WHOLE_LINES = re.compile(f"(?:{LINE})*+".encode())
 
@@ -100,7 +111,12 @@ def _record_spans(files: DataFrame, piece_bytes: int, tasks: int) -> DataFrame:
     quotes. Each block is matched both ways. It then keeps the state, flips it, or settles it whatever
     came before, and a window over these few flags per block yields the true state of each.
     """
-    blocks = _describe_blocks(files, piece_bytes, tasks)
+    starts = F.sequence(F.lit(0).cast("bigint"), F.col("size_bytes") - 1, F.lit(piece_bytes))
+    blocks = (
+        files.select("file_name", "path", "size_bytes", F.explode(starts).alias("start"))
+        .repartition(tasks)
+        .mapInArrow(partial(_describe_blocks, piece_bytes=piece_bytes), ddl(_BLOCKS))
+    )
     in_order = Window.partitionBy("path").orderBy("start")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -132,47 +148,33 @@ def _record_spans(files: DataFrame, piece_bytes: int, tasks: int) -> DataFrame:
     return spans.where((start == 0) | (start < F.col("end")))
 
 
-def _describe_blocks(files: DataFrame, piece_bytes: int, tasks: int) -> DataFrame:
-    starts = F.sequence(F.lit(0).cast("bigint"), F.col("size_bytes") - 1, F.lit(piece_bytes))
-    blocks = (
-        files.select("file_name", "path", "size_bytes", F.explode(starts).alias("start"))
-        .repartition(tasks)
-        .mapInArrow(partial(_read_blocks, piece_bytes=piece_bytes), ddl(_BLOCKS))
-    )
-    content, text, is_first = F.col("content"), F.col("text"), F.col("start") == 0
-    decoded = F.when(is_first, decode_file(content)).otherwise(F.try_validate_utf8(content.cast("string")))
-    reopened = F.concat(F.lit('"'), text)
-    mark_bytes = F.octet_length(content) - F.octet_length(text)
-    header_end = mark_bytes + F.octet_length(F.regexp_substr(text, F.lit(HEADER_LINE)))
-    return evaluate_once(blocks, text=decoded).select(
-        "file_name",
-        "path",
-        "size_bytes",
-        "start",
-        text.isNotNull().alias("is_utf8"),
-        (~quotes_closed(text)).alias("open_from_outside"),
-        (~quotes_closed(reopened)).alias("open_from_inside"),
-        (F.octet_length(F.regexp_substr(reopened, F.lit(rf"\A{LINE}"))) - 1).alias("open_record_bytes"),
-        F.when(is_first, header_end).alias("header_end"),
-    )
-
-
-def _read_blocks(batches: Iterator[pa.RecordBatch], piece_bytes: int) -> Iterator[pa.RecordBatch]:
-    """For each ``start``, read the lines that begin within the next ``piece_bytes``."""
-
-    def blocks() -> Iterator[tuple]:
-        storage = Storage()
-        for file_name, path, size_bytes, start in _rows(batches):
-            with io.BufferedReader(storage.open(path)) as file:
-                if start:
-                    file.seek(start - 1)
-                    file.readline(piece_bytes + 1)
-                first = file.tell()
-                if first < min(start + piece_bytes, size_bytes):
-                    content = file.read(start + piece_bytes - 1 - first) + file.readline()
-                    yield file_name, path, size_bytes, first, content
-
-    return _batches(blocks(), _BLOCKS)
+def _describe_blocks(batches: Iterator[pa.RecordBatch], piece_bytes: int) -> Iterator[pa.RecordBatch]:
+    """For each ``start``, describe the block of lines that begin within the next ``piece_bytes``."""
+    storage = Storage()
+    for file_name, path, size_bytes, start in _rows(batches):
+        end = min(start + piece_bytes, size_bytes)
+        with io.BufferedReader(storage.open(path)) as file:
+            if start:
+                file.seek(start - 1)
+                start += len(file.readline(piece_bytes + 1)) - 1
+            if start >= end:
+                continue
+            block = file.read(end - start - 1) + file.readline()
+        lines = block if start else block.removeprefix(BYTE_ORDER_MARK)
+        header = None if start else _HEADER_LINE.match(lines)
+        open_record = _LINE.match(b'"' + lines)
+        description = {
+            "file_name": file_name,
+            "path": path,
+            "size_bytes": size_bytes,
+            "start": start,
+            "is_utf8": _is_utf8(lines),
+            "open_from_outside": _ends_open(lines),
+            "open_from_inside": _ends_open(b'"' + lines),
+            "open_record_bytes": open_record and open_record.end() - 1,
+            "header_end": header and len(block) - len(lines) + header.end(),
+        }
+        yield pa.RecordBatch.from_pylist([description], arrow_schema(_BLOCKS))
 
 
 def _read_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,7 +187,7 @@ def _read_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 length = (file.size() if end is None else end) - start
                 yield file_name, start, file.read_at(header_end, 0) + file.read_at(length, start)
 
-    return _batches(contents(), _CONTENTS)
+    return _batches(contents())
 
 
 def _inflate(batches: Iterator[pa.RecordBatch], piece_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -196,7 +198,7 @@ def _inflate(batches: Iterator[pa.RecordBatch], piece_bytes: int) -> Iterator[pa
             for piece, content in enumerate(pieces() if _is_readable(pieces()) else [None]):
                 yield file_name, piece, content
 
-    return _batches(contents(), _CONTENTS)
+    return _batches(contents())
 
 
 def _inflated_pieces(storage: Storage, path: str, piece_bytes: int) -> Iterator[bytes]:
@@ -214,10 +216,23 @@ def _inflated_pieces(storage: Storage, path: str, piece_bytes: int) -> Iterator[
 def _is_readable(pieces: Iterator[bytes]) -> bool:
     try:
         for piece in pieces:
-            piece.decode()
-    except (gzip.BadGzipFile, EOFError, zlib.error, UnicodeDecodeError):
+            if not _is_utf8(piece):
+                return False
+    except (gzip.BadGzipFile, EOFError, zlib.error):
         return False
-    return bool(_WHOLE_LINES.fullmatch(piece.removeprefix(BYTE_ORDER_MARK) + b"\n"))
+    return not _ends_open(piece.removeprefix(BYTE_ORDER_MARK))
+
+
+def _is_utf8(content: bytes) -> bool:
+    try:
+        content.decode()
+    except UnicodeDecodeError:
+        return False
+    return True
+
+
+def _ends_open(lines: bytes) -> bool:
+    return not _WHOLE_LINES.fullmatch(lines + b"\n")
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -225,14 +240,14 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         yield from zip(*(column.to_pylist() for column in batch.columns))
 
 
-def _batches(rows: Iterator[tuple], columns: dict[str, str]) -> Iterator[pa.RecordBatch]:
-    """Pack rows that end in a content into batches of about `_BATCH_BYTES`."""
+def _batches(rows: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+    """Pack `_CONTENTS` rows into batches of about `_BATCH_BYTES`."""
     held, size = [], 0
     for row in rows:
         held.append(row)
         size += len(row[-1] or b"")
         if size >= _BATCH_BYTES:
-            yield pa.record_batch(list(zip(*held)), schema=arrow_schema(columns))
+            yield pa.record_batch(list(zip(*held)), schema=arrow_schema(_CONTENTS))
             held, size = [], 0
     if held:
-        yield pa.record_batch(list(zip(*held)), schema=arrow_schema(columns))
+        yield pa.record_batch(list(zip(*held)), schema=arrow_schema(_CONTENTS))
