@@ -20,17 +20,17 @@ VOCABULARY_SCHEMA = "feature string, label string, code bigint, rows bigint"
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Fitted ``codes`` in `VOCABULARY_SCHEMA`, the number of labels per feature, and the table's size."""
+    """Fitted ``codes`` in `VOCABULARY_SCHEMA`, with each feature's number of labels and their size."""
 
     codes: DataFrame
     sizes: dict[str, int]
-    size_bytes: int
+    size_bytes: dict[str, int]
 
     def lookup(self, feature: str, label_name: str, code_name: str) -> DataFrame:
         """One feature's labels and codes under the given column names, ready to be joined."""
         own = self.codes.where(F.col("feature") == feature)
         pairs = own.select(F.col("label").alias(label_name), F.col("code").alias(code_name))
-        return join_side(pairs, self.size_bytes)
+        return join_side(pairs, self.size_bytes[feature])
 
 
 def code_column(feature: str) -> str:
@@ -105,9 +105,9 @@ def unseen_labels(df: DataFrame, known: DataFrame, features: Sequence[str], row_
 
 def _fit(labels: DataFrame, features: Sequence[str], order: list[Column]) -> Vocabulary:
     counts = materialize(labels.groupBy("feature", "label").agg(F.sum("rows").alias("rows")))
-    per_feature = (F.count(F.when(F.col("feature") == feature, F.col("label"))) for feature in features)
-    size_bytes, *sizes = counts.agg(F.sum(row_bytes(counts)), *per_feature).first()
-    codes = with_position(counts, ["feature"], order, "code", rows=sum(sizes))
-    return Vocabulary(
-        materialize(codes.select("feature", "label", "code", "rows")), dict(zip(features, sizes)), size_bytes or 0
-    )
+    measured = counts.groupBy("feature").agg(F.count("label"), F.sum(row_bytes(counts))).take(len(features))
+    sizes, size_bytes = dict.fromkeys(features, 0), dict.fromkeys(features, 0)
+    for feature, labels, label_bytes in measured:
+        sizes[feature], size_bytes[feature] = labels, label_bytes
+    codes = with_position(counts, ["feature"], order, "code", rows=max(sizes.values()))
+    return Vocabulary(materialize(codes.select("feature", "label", "code", "rows")), sizes, size_bytes)

@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hazelot.functions.dates import DAY, period_number
 
+REQUEST_SALTS = 256
+
 
 def latest_per_entity(df: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:
     """For each value of ``keys``, the row that is greatest by ``order``, nulls lowest.
@@ -33,35 +35,38 @@ def join_as_of(
     ``order`` starts with the history's time, which must be a whole number of ticks, and goes on with
     the tie-breakers. A request without such a row, or with a null key or time, gets nulls.
 
-    Both sides are first reduced to one row per entity and tick. That timeline is filled forward one day
-    at a time, each day starting from the last version before it, so a task never holds more of an
-    entity than a day's ticks or one row per day, and no pairs are formed.
+    The history is first reduced to one version per entity and tick, and the requests to one question per
+    entity, tick and salt. That timeline is filled forward one day at a time, each day starting from the
+    last version before it. So no pairs are formed, what a task sorts is bounded by the calendar, and
+    even requests for the very same entity and moment are answered by many tasks.
     """
     rest = [name for name in history.columns if name not in (*keys, *order)]
     tick = period_number(F.col(order[0]), tick_seconds).alias("_tick")
-    versions = history.select(*keys, tick, F.struct(*order, *rest).alias("_version"))
-    questions = requests.withColumn("_tick", period_number(F.col(request_time), tick_seconds))
-    asked = questions.select(*keys, "_tick", F.lit(True).alias("_asked")).dropna()
-    merged = (F.bool_or("_asked").alias("_asked"), F.max("_version").alias("_version"))
+    versions = history.select(*keys, tick, F.struct(*order, *rest).alias("_version")).where(F.isnotnull("_tick"))
+    salt = F.pmod(F.hash(*requests.columns), F.lit(REQUEST_SALTS))
+    salted = requests.withColumns({"_tick": period_number(F.col(request_time), tick_seconds), "_salt": salt})
+    question = ["_tick", *keys, "_salt"]
     # The leading hash lets the sorts below tell most rows apart without comparing their keys.
     entity_day = ["_hash", *keys, "_day"]
+    newest = F.max("_version").alias("_version")
     timeline = (
-        asked.unionByName(versions.where(F.col("_tick").isNotNull()), allowMissingColumns=True)
+        salted.select(*question)
+        .dropna()
+        .unionByName(versions, allowMissingColumns=True)
         .withColumn("_day", F.floor(F.col("_tick") * tick_seconds / DAY))
         .withColumn("_hash", F.xxhash64(*keys, "_day"))
-        .groupBy(*entity_day, "_tick")
-        .agg(*merged)
+        .groupBy(*entity_day, "_tick", "_salt")
+        .agg(newest)
     )
 
-    newest_so_far = F.last("_version", ignorenulls=True)
+    def filled(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        return rows.withColumn("_version", F.last("_version", True).over(window)).where(F.isnotnull("_salt"))
+
     earlier_days = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    days = timeline.groupBy(*entity_day).agg(*merged)
-    day_starts = days.withColumn("_version", newest_so_far.over(earlier_days)).where("_asked").drop("_asked")
-    day_so_far = Window.partitionBy(*entity_day).orderBy("_tick").rowsBetween(Window.unboundedPreceding, 0)
-    answers = (
-        timeline.unionByName(day_starts, allowMissingColumns=True)
-        .withColumn("_version", newest_so_far.over(day_so_far))
-        .where("_asked")
-        .select(*keys, "_tick", "_version")
-    )
-    return questions.join(answers.hint("merge"), ["_tick", *keys], "left").select(*requests.columns, "_version.*")
+    days = timeline.groupBy(*entity_day).agg(F.max("_salt").alias("_salt"), newest)
+    day_starts = filled(days, earlier_days).drop("_salt")
+    # Nulls sort first: a day's start precedes its ticks, and a tick's version precedes its questions.
+    day_so_far = Window.partitionBy(*entity_day).orderBy("_tick", "_salt").rowsBetween(Window.unboundedPreceding, 0)
+    answers = filled(timeline.unionByName(day_starts, allowMissingColumns=True), day_so_far)
+    answered = salted.join(answers.select(*question, "_version").hint("merge"), question, "left")
+    return answered.select(*requests.columns, "_version.*")

@@ -20,7 +20,7 @@ _BANDS_PER_LOG = 256
 def with_position(
     df: DataFrame, by: Sequence[str], order: Sequence[Column | str], name: str, rows: int
 ) -> DataFrame:
-    """Number the ``rows`` rows of ``df`` from 0 within each group, by an ``order`` that has no ties.
+    """Number the rows from 0 within each group of at most ``rows`` rows, by an ``order`` that has no ties.
 
     Beyond `ONE_TASK_ROWS`, sorted ranges are numbered apart and shifted by the sizes of those before.
     """

@@ -67,7 +67,8 @@ def _run(workspace: Workspace, target: str) -> int:
 
 def _train_and_predict(workspace: Workspace, recipe: Recipe, settings: ForestSettings | None, target: str) -> None:
     cars, folder = workspace.cars.read(), workspace.model(target)
-    note = {"run": _run(workspace, target), "cars": workspace.cars.require()["version"], "how": f"{recipe} {settings}"}
+    cars_version = workspace.cars.manifest().get("version")
+    note = {"run": _run(workspace, target), "cars": cars_version, "how": f"{recipe} {settings}"}
     if Versions(workspace.spark, folder).properties() != note:
         train_and_save(cars, folder, target, recipe, settings, workspace.report(f"{target}_untrained"), note)
     unscored = workspace.report(f"{target}_unscored")

@@ -20,7 +20,6 @@ from hazelot.sources.pieces import read_pieces
 from hazelot.sources.tables import FileTable
 
 _WHOLE_COLUMNS = [name for name, sql_type in CAR_FILE.items() if sql_type == "bigint"]
-_NUMBER_COLUMNS = [name for name, sql_type in CAR_FILE.items() if sql_type != "string"]
 
 
 def normalize_car_header(name: Column) -> Column:

@@ -9,6 +9,7 @@ import io
 import re
 import zlib
 from collections.abc import Iterator
+from contextlib import suppress
 from functools import partial
 
 import pyarrow as pa
@@ -51,7 +52,8 @@ def read_pieces(files: DataFrame, piece_bytes: int | None = None) -> DataFrame:
     """Read a listing or an archive as ``(file_name, piece, text)``, with ``piece`` rising along a file.
 
     A file that is not UTF-8 or ends inside quotes is never cut, so one piece tells that it is unreadable.
-    Listed files named ``*.gz`` are decompressed; broken gzip data gives a null text.
+    Listed files named ``*.gz`` are decompressed; broken gzip data gives a null text, as does a file
+    that has vanished since it was listed.
     """
     if "content" in files.columns:
         return _archive_pieces(files, piece_bytes or SMALLEST_PIECE_BYTES)
@@ -152,14 +154,9 @@ def _describe_blocks(batches: Iterator[pa.RecordBatch], piece_bytes: int) -> Ite
     """For each ``start``, describe the block of lines that begin within the next ``piece_bytes``."""
     storage = Storage()
     for file_name, path, size_bytes, start in _rows(batches):
-        end = min(start + piece_bytes, size_bytes)
-        with io.BufferedReader(storage.open(path)) as file:
-            if start:
-                file.seek(start - 1)
-                start += len(file.readline(piece_bytes + 1)) - 1
-            if start >= end:
-                continue
-            block = file.read(end - start - 1) + file.readline()
+        start, block = _read_lines(storage, path, start, min(start + piece_bytes, size_bytes))
+        if start and not block:
+            continue
         lines = block if start else block.removeprefix(BYTE_ORDER_MARK)
         header = None if start else _HEADER_LINE.match(lines)
         open_record = _LINE.match(b'"' + lines)
@@ -177,15 +174,28 @@ def _describe_blocks(batches: Iterator[pa.RecordBatch], piece_bytes: int) -> Ite
         yield pa.RecordBatch.from_pylist([description], arrow_schema(_BLOCKS))
 
 
+def _read_lines(storage: Storage, path: str, start: int, end: int) -> tuple[int, bytes]:
+    """The offset and the bytes of the whole lines that begin from ``start`` up to before ``end``."""
+    with suppress(FileNotFoundError), io.BufferedReader(storage.open(path)) as file:
+        if start:
+            file.seek(start - 1)
+            start += len(file.readline(end - start + 1)) - 1
+        if start < end:
+            return start, file.read(end - start - 1) + file.readline()
+    return start, b""
+
+
 def _read_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Read the header and the bytes from ``start`` to ``end``, or to the file's end if that is null."""
 
     def contents() -> Iterator[tuple]:
         storage = Storage()
         for file_name, path, header_end, start, end in _rows(batches):
-            with storage.open(path) as file:
+            content = None
+            with suppress(FileNotFoundError), storage.open(path) as file:
                 length = (file.size() if end is None else end) - start
-                yield file_name, start, file.read_at(header_end, 0) + file.read_at(length, start)
+                content = file.read_at(header_end, 0) + file.read_at(length, start)
+            yield file_name, start, content
 
     return _batches(contents())
 
@@ -218,7 +228,7 @@ def _is_readable(pieces: Iterator[bytes]) -> bool:
         for piece in pieces:
             if not _is_utf8(piece):
                 return False
-    except (gzip.BadGzipFile, EOFError, zlib.error):
+    except (FileNotFoundError, gzip.BadGzipFile, EOFError, zlib.error):
         return False
     return not _ends_open(piece.removeprefix(BYTE_ORDER_MARK))
 

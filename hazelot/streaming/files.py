@@ -2,7 +2,7 @@
 
 Spark's file stream would pass over empty files and names that start with '_' or '.'. So each trigger first
 notes the folder's new names in a log of arrivals, and the stream reads that log. A name enters the log
-once, which is why a changed file with a known name is ignored.
+once, which is why a changed file with a known name is ignored, and a failed one must land under a new name.
 """
 
 import threading

@@ -1,6 +1,7 @@
 """Jobs on a stream of raw readings.
 
-A repeated or late reading may come any time later, so none of these jobs has a watermark.
+A repeated or late reading may come any time later, so none of these jobs has a watermark. The ids seen
+so far are kept for good, which is why `build_session` puts streaming state on disk instead of the heap.
 """
 
 from collections.abc import Iterator
@@ -15,19 +16,9 @@ from hazelot.functions.numbers import finite
 from hazelot.plans.air_load import STATION_FEATURES
 from hazelot.plans.air_readings import clean_readings, feature_rows
 from hazelot.plans.feature_store import FeatureStore
-from hazelot.session import session_settings
 from hazelot.sources.tables import Table
 from hazelot.streaming.control import start
 
-# The ids seen so far are kept for good, so they live on disk, and a batch saves only its own additions.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def first_of_each(stream: DataFrame, key: str) -> DataFrame:
     """Let each value of the non-null ``key`` pass once, however much later it comes again.
@@ -46,8 +37,7 @@ def first_of_each(stream: DataFrame, key: str) -> DataFrame:
 def load_once(readings: DataFrame, table_folder: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Clean the readings and append each once to the Parquet table in ``table_folder``."""
     writer = first_of_each(clean_readings(readings), "reading_id").writeStream
-    with session_settings(readings.sparkSession, STATE_ON_DISK):
-        return start(writer.format("parquet").option("path", table_folder), checkpoint, every)
+    return start(writer.format("parquet").option("path", table_folder), checkpoint, every)
 
 
 def count_daily_categories(
@@ -62,8 +52,7 @@ def count_daily_categories(
     )
     # With four rows per day the result is small, and publishing it whole makes a replayed batch harmless.
     writer = running.writeStream.outputMode("complete").foreachBatch(lambda rows, _: counts.overwrite(rows))
-    with session_settings(readings.sparkSession, STATE_ON_DISK):
-        return start(writer, checkpoint, every)
+    return start(writer, checkpoint, every)
 
 
 def keep_features_current(

@@ -69,6 +69,15 @@ def test_as_of_join_matches_a_search(spark):
     assert tuples(joined) == tuples(expected)
 
 
+def test_requests_for_one_entity_and_moment_are_shared_among_tasks(spark):
+    history = frame(spark, "key string, time timestamp", [("hot", utc("2024-01-01"))])
+    requests = spark.range(4000).withColumns({"key": F.lit("hot"), "at": F.lit(utc("2024-01-02"))})
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        answered = join_as_of(requests, history, ["key"], "at", ["time"]).dropna()
+        per_task = [count for _, count in tuples(answered.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 4000 and max(per_task) < 1000
+
+
 def test_the_median_is_exact(spark):
     chance = random.Random(2)
     pool = [centre + offset**3 for centre in (0, -1, 10**12) for offset in range(-40, 40)]
