@@ -148,7 +148,7 @@ class FeatureEncoder:
     @classmethod
     def read(cls, versions: Versions, entry: dict[str, Any]) -> Self:
         """The encoder that a manifest's ``entry`` describes."""
-        codes = versions.spark.read.schema(VOCABULARY_SCHEMA).parquet(f"{versions.path}/{entry['codes']}")
+        codes = versions.scan([entry["codes"]], VOCABULARY_SCHEMA)
         scaler = entry["scaler"] and {feature: Moments(**saved) for feature, saved in entry["scaler"].items()}
         return cls(Recipe(**entry["recipe"]), Vocabulary(codes, entry["sizes"], entry["size_bytes"]), scaler)
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazelot.operators.links import exclude_names, extract_links, filter_links, new_downloads
+from hazelot.operators.tuning import spread
 from hazelot.sources.landing import list_files
 from hazelot.sources.portal import HttpPortal, Portal
 
@@ -14,7 +15,7 @@ def download_new_files(pages: DataFrame, portal: Portal, landing_folder: str) ->
     The landing folder is the only state: a landed name is never fetched again, and a failed one is
     simply still missing in the next run.
     """
-    links = exclude_names(filter_links(extract_links(pages.select("page_id", "url", "body"))))
+    links = exclude_names(filter_links(extract_links(spread(pages.select("page_id", "url", "body")))))
     wanted = new_downloads(links, list_files(pages.sparkSession, landing_folder))
     return portal.download_files(wanted, landing_folder)
 

@@ -123,7 +123,7 @@ def replace_cars(
     """
     rows, report = _typed_cars(_transformed_files(table.spark, transformed_folder), None, strict)
     if not passed(report).isEmpty():
-        table.overwrite(rows, properties, passed(report))
+        table.overwrite(rows, passed(report), properties)
     return report
 
 
@@ -146,7 +146,8 @@ def import_cars(cars: DataFrame, table: FileTable, now: datetime | None = None,
     if "event_timestamp" not in cars.columns:
         cars = stamp_event_time(cars, now)
     cars = cars.withColumn("price_per_mile", _stored_quotient(price_per_mile(F.col("price"), F.col("mileage"))))
-    table.overwrite(conform_schema(cars, CARS).select(F.lit(source).alias("file_name"), _record_id(), "*"))
+    name = F.lit(source).alias("file_name")
+    table.overwrite(conform_schema(cars, CARS).select(name, _record_id(), "*"), table.spark.range(1).select(name))
 
 
 def _transformed_files(spark: SparkSession, folder: str) -> DataFrame:

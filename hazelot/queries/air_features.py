@@ -165,4 +165,4 @@ def upserted_readings(spark: SparkSession, data_dir: str, split: datetime = SECO
     table = air_load.current_readings_table(spark, Workspace.scratch(spark).table("current_readings").path)
     air_load.upsert_readings(readings.where(early), table)
     air_load.upsert_readings(readings.where(~early), table)
-    return table.read_with_action()
+    return table.read()

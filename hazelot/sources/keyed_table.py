@@ -8,10 +8,10 @@ from pyspark.sql.types import StructType
 
 from hazelot.functions.dates import DAY, period_number
 from hazelot.operators.latest import latest_per_entity
-from hazelot.sources.tables import Table, next_version
+from hazelot.sources.tables import Versions, next_version
 
 
-class KeyedTable(Table):
+class KeyedTable(Versions):
     """One row per ``keys`` and ``time``: the greatest by ``order`` among all rows ever merged.
 
     The rows are stored by period, and a merge rewrites only the periods that its batch touches. Each row
@@ -57,12 +57,13 @@ class KeyedTable(Table):
             base, schema=schema.jsonValue(), period_days=period_days, periods=periods, folders=list(periods.values())
         )
 
-    def read_with_action(self) -> DataFrame:
+    def read(self) -> DataFrame:
         """The current rows, each with the ``action`` that the last merge took on its key."""
-        version = self.require()["version"]
+        manifest = self.require()
+        version, rows = manifest["version"], self.scan(manifest["folders"], StructType.fromJson(manifest["schema"]))
         action = (
             F.when(F.col("inserted_in") == version, "inserted")
             .when(F.col("merged_in") == version, "updated")
             .otherwise("kept")
         )
-        return self.read().withColumn("action", action).drop("inserted_in", "merged_in")
+        return rows.withColumn("action", action).drop("inserted_in", "merged_in")

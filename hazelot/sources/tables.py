@@ -54,6 +54,13 @@ class Versions:
         """What the writer of the latest version noted with it."""
         return self.manifest().get("properties", {})
 
+    def scan(self, folders: list[str], schema: StructType | str) -> DataFrame:
+        """The Parquet files in some ``folders``, which are relative to ``path``."""
+        if not folders:
+            return self.spark.createDataFrame([], schema).limit(0)
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+
     def new_folder(self, base: Manifest) -> str:
         """A folder name, relative to ``path``, for the files of the version after ``base``."""
         return f"v{next_version(base):08d}-{uuid.uuid4().hex[:12]}"
@@ -90,15 +97,8 @@ class Table(Versions):
         rows.write.parquet(f"{self.path}/{folder}")
         self.publish(base, schema=rows.schema.jsonValue(), folders=[folder], properties=properties or {})
 
-    def scan(self, folders: list[str], schema: StructType | str) -> DataFrame:
-        """The Parquet files in some of the table's folders."""
-        if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
-
 
-class FileTable(Table):
+class FileTable(Versions):
     """A table filled from files, which knows the ``file_name`` of each row and the files it has loaded.
 
     A load takes the rows, and the files that they came from with an optional ``sha256``. A file without
@@ -129,25 +129,23 @@ class FileTable(Table):
         """Those of ``files`` that the table has not loaded yet."""
         return without_names(files, self.loaded_files())
 
-    def append(self, rows: DataFrame, files: DataFrame, properties: Mapping[str, Any] | None = None) -> None:
+    def append(self, rows: DataFrame, files: DataFrame) -> None:
         """Add the rows of `unloaded` files."""
         base = self.manifest()
-        self._load(base, base.get("loads", []), rows, files, properties)
+        self._load(base, base.get("loads", []), rows, files)
 
     def replace_files(self, rows: DataFrame, files: DataFrame) -> None:
         """Let ``rows`` take the place of all earlier rows of ``files``. No other data is rewritten."""
         base = self.manifest()
-        self._load(base, base.get("loads", []), rows, files, base.get("properties"), replacing=True)
+        self._load(base, base.get("loads", []), rows, files, replacing=True)
 
-    def overwrite(
-        self, rows: DataFrame, properties: Mapping[str, Any] | None = None, files: DataFrame | None = None
-    ) -> None:
-        """Replace the whole table. Unless given, the loaded files are those that ``rows`` name."""
-        self._load(self.manifest(), [], rows, rows if files is None else files, properties)
+    def overwrite(self, rows: DataFrame, files: DataFrame, properties: Mapping[str, Any] | None = None) -> None:
+        """Replace the whole table, and forget the files loaded before."""
+        self._load(self.manifest(), [], rows, files, properties)
 
     def compact(self) -> None:
         """Rewrite all loads as one, without the rows that were replaced."""
-        self.overwrite(self.read(), self.properties(), self.loaded_files())
+        self.overwrite(self.read(), self.loaded_files(), self.properties())
 
     def _load(
         self,
@@ -155,7 +153,7 @@ class FileTable(Table):
         kept: list[str],
         rows: DataFrame,
         files: DataFrame,
-        properties: Mapping[str, Any] | None,
+        properties: Mapping[str, Any] | None = None,
         replacing: bool = False,
     ) -> None:
         folder, load_no = self.new_folder(base), F.lit(next_version(base)).alias("load_no")

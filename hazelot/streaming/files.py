@@ -32,8 +32,8 @@ def ingest_new_files(
 ) -> None:
     """Handle the CSV files that have landed since the last trigger, and return.
 
-    Rows go to ``table`` and each file's status to ``reports``. Both take a file name only once, so a batch
-    that is replayed after a stop adds just what is missing.
+    Rows go to ``table`` and each file's status to ``reports``. Each is given only the files that it lacks,
+    so a batch that is replayed after a stop adds nothing twice.
     """
     spark, arrivals = table.spark, f"{checkpoint}/arrivals"
     landed = with_suffix(list_files(spark, landing_folder))

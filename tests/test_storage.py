@@ -132,7 +132,7 @@ def test_a_merge_rewrites_only_the_days_that_it_touches(spark, tmp_path):
     expected = [("a", 1, "kept"), ("a", 5, "updated"), ("b", 2, "updated"), ("c", 2, "inserted")]
     with pytest.raises(Exception, match="broken"):
         table.merge(second.withColumn("revision", F.raise_error(F.concat(F.lit("broken"), "key")).cast("bigint")))
-    assert tuples(table.read_with_action(), "key", "revision", "action") == expected
+    assert tuples(table.read(), "key", "revision", "action") == expected
     table.merge(second)
     assert tuples(table.read(), "key", "revision") == [row[:2] for row in expected]
 
