@@ -56,12 +56,22 @@ class Storage:
         system, path = self._locate(uri)
         return system.open_input_file(path)
 
+    def write(self, draft: str) -> pa.NativeFile:
+        """Open a new file inside a `draft_folder` for writing."""
+        system, path = self._locate(draft)
+        system.create_dir(path.rpartition("/")[0])
+        return system.open_output_stream(path, compression=None)
+
+    def discard(self, draft: str) -> None:
+        """Remove a file that this run made with `write`."""
+        system, path = self._locate(draft)
+        system.delete_file(path)
+
     @contextmanager
     def create(self, uri: str, drafts: str) -> Iterator[pa.NativeFile]:
         """Write a file that appears whole or not at all. If ``uri`` exists by then, that file stays."""
         draft = f"{drafts}/{uuid.uuid4().hex}"
-        system, path = self._locate(draft)
-        with system.open_output_stream(path, compression=None) as stream:
+        with self.write(draft) as stream:
             yield stream
         self.publish(draft, uri)
 

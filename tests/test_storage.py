@@ -56,19 +56,27 @@ def test_a_hot_source_is_written_in_parts_and_staged_whole(spark, tmp_path):
     assert tuples(staged.drop("file_name")) == tuples(rows)
 
 
-def test_a_task_that_dies_in_mid_part_is_repeated_without_a_trace(spark, tmp_path):
-    def die_once(batches):
+@pytest.mark.parametrize("rows_per_part", [15_000, 50_000])
+def test_a_part_cut_short_by_a_lost_task_is_never_published(spark, tmp_path, rows_per_part):
+    # When its executor dies, a Python worker may take the closed connection for the end of its input.
+    def end_early_once(batches):
         for number, batch in enumerate(batches):
-            if number == 2 and TaskContext.get().attemptNumber() == 0:
-                raise OSError("lost")
-            yield batch
+            if number < 2 or TaskContext.get().attemptNumber():
+                yield batch
+
+    def die_once(batches):
+        yield from batches
+        if not TaskContext.get().attemptNumber():
+            raise OSError("lost")
 
     numbers = spark.range(50_000, numPartitions=1)
-    lines = numbers.selectExpr("'out' AS output", "id div 15000 AS part", "id || '\\n' AS line")
+    lines = numbers.selectExpr("'out' AS output", f"id div {rows_per_part} AS part", "id || '\\n' AS line")
     with draft_outputs(spark, str(tmp_path)) as drafts:
-        drafts.publish(materialize(drafts.write(lines.mapInArrow(die_once, lines.schema)).select("output").distinct()))
-    written = "".join(part.read_text() for part in sorted((tmp_path / "out").iterdir()))
-    assert (names_in(tmp_path), written.split()) == (["out"], [str(n) for n in range(50_000)])
+        written = drafts.write(lines.mapInArrow(end_early_once, lines.schema))
+        drafts.publish(materialize(written.mapInArrow(die_once, written.schema).select("output").distinct()))
+    text = "".join(path.read_text() for path in sorted(tmp_path.rglob("*")) if path.is_file())
+    assert (names_in(tmp_path), len(text.split())) == (["out"], 50_000)
+    assert text.split() == [str(n) for n in range(50_000)]
 
 
 def test_a_failed_write_leaves_no_output(spark, tmp_path):
