@@ -10,13 +10,20 @@ from pyspark.sql import functions as F
 from hazelot.llm import byte_bpe
 from hazelot.llm.exact_dedup import find_copies
 from hazelot.llm.frames import spread_small, text_or_empty
+from hazelot.llm.html_extraction import main_text, train_extractor
+from hazelot.llm.jaccard_join import Similarity, similarity_components
+from hazelot.llm.mentions import BASE_KINDS
+from hazelot.llm.packing import cut_into_pieces, pack_pieces
+from hazelot.llm.personal_data import tag_personal_data
 from hazelot.llm.quality_classifier import quality_score, train_quality_classifier
 from hazelot.llm.quality_rules import CLEANING, STATISTICS, assess_quality
 from hazelot.llm.token_files import read_token_files, write_token_files
 from hazelot.llm.tokenizing import id_count, vocabulary_file
+from hazelot.llm.toxicity import toxicity_score, train_toxicity_model
 from hazelot.session import scratch_folder
 
 QUALITY_THRESHOLD = 0.3
+TOXICITY_THRESHOLD = 0.5
 
 EXACT_COPIES_SQL = """
 SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
@@ -33,6 +40,21 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return assessed.select("doc_id", *STATISTICS, "base_failed", "kept", clean_chars, *CLEANING).drop("clean_text")
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's base identifiers counted by kind and digested, and all its spans as kind:start:end."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("bigint").alias(f"n_{kind}")
+
+    base = F.filter("spans", lambda span: span.base)
+    digest = F.sha2(listed(base), 256).alias("base_sha256")
+    tagged = tag_personal_data(_table(spark, data_dir, "documents"))
+    return tagged.select("doc_id", *map(count, BASE_KINDS), digest, listed(F.col("spans")).alias("spans"))
+
+
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of byte-level BPE ids, their digest, and the digest of what they decode to."""
     ranks = vocabulary_file("byte_bpe_50k.tiktoken")
@@ -45,6 +67,25 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page, by a model trained on pages whose markup tells where their content is."""
+    pages = _table(spark, data_dir, "pages")
+    texts = spread_small(pages).select("page_id", "url", main_text("html", train_extractor(pages)).alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component under links of 85% similarity between sets of four-word shingles."""
+    return similarity_components(spread_small(_table(spark, data_dir, "documents")), Similarity(words=4, percent=85))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, from a grammar that saw no label of the held-out fifth."""
+    docs = _table(spark, data_dir, "documents")
+    model = train_toxicity_model(docs, _training_labels(spark, data_dir))
+    return _predictions(spread_small(docs), toxicity_score("text", model), TOXICITY_THRESHOLD)
+
+
 def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents to token files, then give each one's place, length and checksum as read back."""
     folder = scratch_folder(spark, "tokens")
@@ -60,6 +101,13 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_copies(docs, carry=["text_sha256"])
 
 
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each piece of each document, with its checksum and its place in a sequence of 2,048 tokens."""
+    docs = spread_small(_table(spark, data_dir, "documents"))
+    pieces = cut_into_pieces(docs, vocabulary_file("word_bpe_49k.json"), end_id=0)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score, from trees that saw no label of the held-out fifth."""
     docs = spread_small(_table(spark, data_dir, "documents"))
