@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hazelot.llm.batches import from_ragged, join_rows, map_slices, offsets_of, to_ragged, valid_text
+from hazelot.llm.batches import BatchFunction, from_ragged, join_rows, map_slices, offsets_of, to_ragged, valid_text
 from hazelot.llm.tokenizing import BYTE_LEVEL_PATTERN, ID_TYPE, WordCache
 
 # The widths of the matrices. Their cost grows with the square of the width, so a longer piece gets a heap instead.
@@ -35,12 +35,7 @@ def encode(text: Column | str, ranks_file: str, pattern: str = BYTE_LEVEL_PATTER
     any length, and each row is encoded on its own, so repeated rows get equal ids.
     """
     ranks = Path(ranks_file).read_bytes()
-
-    def make() -> "PieceEncoder | WordCache":
-        encoder = PieceEncoder(parse_ranks(ranks), pattern)
-        return WordCache(encoder) if pattern == BYTE_LEVEL_PATTERN else encoder
-
-    return map_slices(valid_text(text), make, "binary")
+    return map_slices(valid_text(text), lambda: _text_encoder(parse_ranks(ranks), pattern), "binary")
 
 
 def decode(packed_ids: Column | str, ranks_file: str) -> Column:
@@ -58,6 +53,11 @@ def parse_ranks(content: bytes) -> dict[bytes, int]:
     return ranks
 
 
+def _text_encoder(ranks: dict[bytes, int], pattern: str) -> BatchFunction:
+    encoder = PieceEncoder(ranks, pattern)
+    return WordCache(encoder) if pattern == BYTE_LEVEL_PATTERN else encoder
+
+
 class Decoder:
     """Turns packed ids back into bytes."""
 

@@ -89,8 +89,8 @@ def document_statistics(texts: pa.Array) -> np.ndarray:
     content, offsets = to_ragged(texts)
     sizes = np.diff(offsets)
     histograms = np.array([np.bincount(part, minlength=256) for part in np.split(content, offsets[1:-1])])
+    columns = {name: histograms[:, list(kind)].sum(axis=1) / np.maximum(sizes, 1) for name, kind in _BYTE_KINDS.items()}
     shares = histograms / np.maximum(sizes, 1)[:, None]
-    columns = {name: shares[:, list(kind)].sum(axis=1) for name, kind in _BYTE_KINDS.items()}
     columns["byte_entropy"] = -(shares * np.log2(np.maximum(shares, 1e-12))).sum(axis=1)
 
     vocabulary, words, word_offsets = coded_parts(pc.ascii_split_whitespace(texts))

@@ -49,7 +49,7 @@ class QualityRules:
     - navigation: it is one of the ``menu_labels``, or has at least two separators such as ' | ' between
       items of at most ``max_menu_item_chars`` on average.
     - boilerplate: it has one of the ``notice_phrases`` and at most ``max_notice_chars``.
-    - punctuation: it ends no sentence, or breaks off after stuttering a word, or has at least three symbols
+    - punctuation: it ends no sentence, or breaks off after stuttering a word, or has at least six symbols
       and exclamation marks that make up more than ``max_noise_share`` of it.
     """
 
@@ -74,7 +74,7 @@ class QualityRules:
             notice = (chars <= self.max_notice_chars) & line.rlike(rf"(?i)\b{_any_of(self.notice_phrases)}\b")
             noisy = let(
                 F.regexp_count(line, F.lit(_NOISE)),
-                lambda marks: (marks >= 3) & (marks > chars * self.max_noise_share),
+                lambda marks: (marks >= 6) & (marks > chars * self.max_noise_share),
             )
             finished = line.endswith(".") | F.right(F.rtrim(line), F.lit(4)).rlike(_SENTENCE_END)
             broken = ~finished & (~line.rlike(_SENTENCE_END) | line.rlike(_STUTTER))

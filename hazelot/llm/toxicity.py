@@ -174,15 +174,23 @@ def _cover(candidates: pa.Table) -> list[str]:
     worth = np.ones(len(ids))
     least_gain = max(1.0, np.log1p(len(ids)) / 3)
 
+    # A word and its stems are one piece of evidence, so together they explain an example only once.
+    explained: dict[str, np.ndarray] = {}
+
+    def unexplained(term: str) -> np.ndarray:
+        return np.setdiff1d(examples[term], explained.get(term[: _STEM_LENGTHS[0]], []), assume_unique=True)
+
     def entry(term: str) -> tuple:
-        return clean[term] - worth[examples[term]].sum(), term.endswith("*"), -len(term), term
+        return clean[term] - worth[unexplained(term)].sum(), term.endswith("*"), -len(term), term
 
     queue, picked = sorted(entry(term) for term in examples if len(examples[term]) > 1), []
     while queue and -queue[0][0] >= least_gain:
         stale = heapq.heappop(queue)
-        if (current := entry(stale[-1])) == stale:
-            picked.append(stale[-1])
-            worth[examples[stale[-1]]] /= 2
+        term, family = stale[-1], stale[-1][: _STEM_LENGTHS[0]]
+        if (current := entry(term)) == stale:
+            picked.append(term)
+            worth[unexplained(term)] /= 2
+            explained[family] = np.union1d(explained.get(family, examples[term]), examples[term])
         else:
             heapq.heappush(queue, current)
     return sorted(picked)
