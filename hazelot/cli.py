@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 from hazelot.functions.cars import AS_OF_YEAR
 from hazelot.functions.dates import run_clock
 from hazelot.models.features import Recipe
-from hazelot.models.forest import PREDICTIONS, PRICE
+from hazelot.models.forest import LIFE, PREDICTIONS, PRICE, ForestSettings
 from hazelot.operators.file_checks import REPORT_COLUMNS
 from hazelot.plans import air_chain, air_extract, air_files, air_load, car_chain, car_files, car_models
 from hazelot.plans.feature_store import FeatureStore
 from hazelot.plans.file_transform import pending_in_folder
 from hazelot.plans.workspace import Workspace
-from hazelot.schemas import CAR_TABLE, READINGS, TRANSFORMED_CAR_FILE
+from hazelot.schemas import CAR_KEY, CAR_TABLE, READINGS, TRANSFORMED_AIR_FILE, TRANSFORMED_CAR_FILE
 from hazelot.session import build_session
+from hazelot.sources.inferred import InferredTable
 from hazelot.sources.portal import HttpPortal
 from hazelot.sources.tables import FileTable, Table, scan_table
 from hazelot.streaming import files
@@ -45,15 +46,32 @@ def air_transform_command(spark: SparkSession, args: Namespace) -> None:
 
 
 def air_load_command(spark: SparkSession, args: Namespace) -> None:
-    """Stage and load a table of raw readings, and materialize the station features."""
-    table, store = FileTable(spark, args.table, READINGS), FeatureStore(spark, args.store)
-    readings = scan_table(spark, args.readings)
-    air_load.load_features(readings, args.staging, table, store, run_clock(args.now), args.lookback)
+    """Stage and load transformed files, or a table of raw readings, and materialize the station features."""
+    store, end = FeatureStore(spark, args.store), run_clock(args.now)
+    table = FileTable(spark, args.table, READINGS if args.readings else TRANSFORMED_AIR_FILE, args.name)
+    if args.readings:
+        readings = scan_table(spark, args.readings)
+        _log_counts(air_load.load_features(readings, args.staging, table, store, end, args.lookback), "outcome")
+    else:
+        air_load.load_transformed(args.transformed, args.staging, table, store, end, args.lookback)
+
+
+def air_append_command(spark: SparkSession, args: Namespace) -> None:
+    """Append new transformed files with all their columns to a table without a declared schema."""
+    table = InferredTable(spark, args.table)
+    air_load.append_inferred(args.transformed, table)
+    log.info("columns: %s", table.read().schema.simpleString())
+
+
+def compact_command(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite a table that many loads have grown into few files per date."""
+    for folder in FileTable(spark, args.table, name=args.name).compact():
+        log.info("no longer part of the table: %s", folder)
 
 
 def air_run_command(spark: SparkSession, args: Namespace) -> None:
     """Run the whole air-quality chain, from portal pages to station features."""
-    portal, workspace = _portal(args), Workspace(spark, args.workspace)
+    portal, workspace = _portal(args), Workspace(spark, args.workspace, {"readings": args.name})
     air_chain.run_air_quality(portal.fetch_pages(_index(spark, args)), portal, workspace, args.now, args.lookback)
     _log_counts(workspace.report("download").read(), "outcome")
     _log_counts(workspace.report("transform").read(), "status")
@@ -73,26 +91,29 @@ def car_transform_command(spark: SparkSession, args: Namespace) -> None:
 def car_load_command(spark: SparkSession, args: Namespace) -> None:
     """Replace the car table with the transformed files that pass, or append the new ones."""
     load = car_files.append_transformed_cars if args.append else car_files.replace_cars
-    _report(load(args.transformed, FileTable(spark, args.table, CAR_TABLE), strict=args.strict), args)
+    table = FileTable(spark, args.table, CAR_TABLE, args.name, hidden=CAR_KEY)
+    _report(load(args.transformed, table, strict=args.strict), args)
+    table.declare()
 
 
 def car_train_command(spark: SparkSession, args: Namespace) -> None:
     """Train a model on the car table and save it with its label codes and scaling."""
     recipe, left_out = Recipe(args.indexed, args.as_of), args.report and Table(spark, args.report)
-    car_models.train_and_save(scan_table(spark, args.table), args.model, args.target, recipe, left_out=left_out)
+    car_models.train_and_save(scan_table(spark, args.table), args.model, args.target, recipe, _forest(args), left_out)
 
 
 def car_predict_command(spark: SparkSession, args: Namespace) -> None:
     """Score the car table with a saved model and replace the predictions table."""
     cars, unscored = scan_table(spark, args.table), args.report and Table(spark, args.report)
-    car_models.predict_and_store(cars, args.model, Table(spark, args.output), args.keep, unscored)
+    car_models.predict_and_store(cars, args.model, Table(spark, args.output, args.name), args.keep, unscored)
 
 
 def car_run_command(spark: SparkSession, args: Namespace) -> None:
     """Run the whole car job, from raw files to predictions."""
-    workspace = Workspace(spark, args.workspace)
+    names = {"cars": args.name, f"{PRICE}_predictions": args.prices_name, f"{LIFE}_predictions": args.lives_name}
+    workspace = Workspace(spark, args.workspace, names)
     run = car_chain.run_indexed_models if args.indexed else car_chain.run_car_prices
-    run(workspace, args.now, args.as_of)
+    run(workspace, args.now, args.as_of, _forest(args))
     _log_counts(workspace.report("transform").read(), "status")
 
 
@@ -114,6 +135,12 @@ OPTIONS = {
     "--model": {"required": True, "help": "folder of the model"},
     "--output": {"required": True, "help": "table of predictions"},
     "--workspace": {"required": True, "help": "folder that holds all of the job's folders and tables"},
+    "--name": {"help": "name under which SQL users find the table in Spark's catalog"},
+    "--prices-name": {"help": "the same for the price predictions"},
+    "--lives-name": {"help": "the same for the predictions of remaining life"},
+    "--trees": {"type": int, "default": ForestSettings.trees, "help": "trees in the forest"},
+    "--depth": {"type": int, "default": ForestSettings.max_depth, "help": "depth limit of the trees, at most 30"},
+    "--seed": {"type": int, "default": ForestSettings.seed, "help": "seed of the forest's random choices"},
     "--report": {"help": "table to replace with the report on files or cars"},
     "--now": {"type": datetime.fromisoformat, "help": "the run's clock, UTC unless it has an offset"},
     "--lookback": {
@@ -134,15 +161,20 @@ COMMANDS = {
     "pending": (pending_command, "--landing --transformed --report"),
     "air-extract": (air_extract_command, "--page --landing --allow"),
     "air-transform": (air_transform_command, "--landing --transformed --strict --report"),
-    "air-load": (air_load_command, "--readings --staging --table --store --now --lookback"),
-    "air-run": (air_run_command, "--page --workspace --allow --now --lookback"),
+    "air-load": (air_load_command, "--transformed|--readings --staging --table --name --store --now --lookback"),
+    "air-append": (air_append_command, "--transformed --table"),
+    "air-run": (air_run_command, "--page --workspace --name --allow --now --lookback"),
     "air-watch": (air_watch_command, "--workspace --every"),
     "car-transform": (car_transform_command, "--landing --transformed --now --strict --report"),
-    "car-load": (car_load_command, "--transformed --table --append --strict --report"),
-    "car-train": (car_train_command, "--table --model --target --indexed --as-of --report"),
-    "car-predict": (car_predict_command, "--table --model --output --keep --report"),
-    "car-run": (car_run_command, "--workspace --indexed --now --as-of"),
+    "car-load": (car_load_command, "--transformed --table --name --append --strict --report"),
+    "car-train": (car_train_command, "--table --model --target --indexed --as-of --trees --depth --seed --report"),
+    "car-predict": (car_predict_command, "--table --model --output --name --keep --report"),
+    "car-run": (
+        car_run_command,
+        "--workspace --name --prices-name --lives-name --indexed --now --as-of --trees --depth --seed",
+    ),
     "car-watch": (car_watch_command, "--workspace --every"),
+    "compact": (compact_command, "--table --name"),
 }
 
 
@@ -154,7 +186,12 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> Namespace:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         for option in options.split():
-            command.add_argument(option, **OPTIONS[option])
+            if "|" in option:
+                either = command.add_mutually_exclusive_group(required=True)
+                for choice in option.split("|"):
+                    either.add_argument(choice, help=OPTIONS[choice]["help"])
+            else:
+                command.add_argument(option, **OPTIONS[option])
     return parser.parse_args(arguments)
 
 
@@ -170,6 +207,10 @@ def _portal(args: Namespace) -> HttpPortal:
     return HttpPortal(schemes=["https", *args.allow])
 
 
+def _forest(args: Namespace) -> ForestSettings:
+    return ForestSettings(trees=args.trees, max_depth=args.depth, seed=args.seed)
+
+
 def _index(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.createDataFrame(list(enumerate(args.page)), "page_id bigint, url string")
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazelot.models.features import FEATURES, STANDARD, FeatureEncoder, Recipe, accepted
-from hazelot.models.forest import PRICE, CarModel, ForestSettings, default_settings, training_set
+from hazelot.models.forest import PRICE, CarModel, ForestSettings, training_set
 from hazelot.operators.columns import union_batches
 from hazelot.session import run_together
 
@@ -97,7 +97,7 @@ def tune_depth(
     settings: ForestSettings | None = None,
 ) -> tuple[CarModel, DataFrame]:
     """Train a price model per depth; return the one with the least held-out error and a row per depth."""
-    spark, settings = cars.sparkSession, settings or default_settings(PRICE, recipe)
+    spark, settings = cars.sparkSession, settings or ForestSettings()
     training = training_set(cars.where(~is_test), FeatureEncoder.fit(cars, recipe), PRICE)
 
     def attempt(depth: int) -> tuple[CarModel, dict]:

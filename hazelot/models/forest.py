@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import Any
 
 from pyspark.ml.functions import array_to_vector
@@ -10,7 +10,7 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazelot.models.features import FEATURES, STANDARD, FeatureEncoder, Recipe, accepted, rejected
+from hazelot.models.features import FEATURES, STANDARD, FeatureEncoder, Recipe, accepted, assemble_features, rejected
 from hazelot.operators.tuning import spread
 from hazelot.session import materialize
 from hazelot.sources.tables import Versions
@@ -21,37 +21,38 @@ LIFE = "remaining_useful_life"
 # The column of each target's prediction. Despite its name, predicted_car_age holds the remaining life.
 PREDICTIONS = {PRICE: "predicted_price", LIFE: "predicted_car_age"}
 
-# An indexed label with more codes than this is split by its frequency rank instead of by sets of labels.
-MAX_CATEGORIES = 256
-
-# Every training task reports on every open node, so very small tasks cost more than they save.
-_FEWEST_ROWS_PER_TASK = 2_000
+# Every training task reports on every open node, so tasks grow with the examples, up to the larger size.
+_FEWEST_ROWS_PER_TASK = 1_200
 _MOST_ROWS_PER_TASK = 250_000
 
 
+class NoTrainingCarsError(ValueError):
+    """No car is complete and has the target."""
+
+
 @dataclass(frozen=True)
 class ForestSettings:
-    """The size and randomness of a forest. ``feature_subset`` is MLlib's ``featureSubsetStrategy``."""
+    """The size and randomness of a forest.
+
+    ``feature_subset`` is MLlib's ``featureSubsetStrategy``. Unless it is given, a split tries all features,
+    or in the indexed price model a third of them.
+    """
 
     trees: int = 100
     max_depth: int = 10
     max_bins: int = 64
-    feature_subset: str = "all"
+    feature_subset: str | None = None
     seed: int = 42
 
 
-def default_settings(target: str, recipe: Recipe) -> ForestSettings:
-    """The default forest, except that the indexed price model tries a third of the features per split."""
-    return ForestSettings(feature_subset="onethird") if recipe.indexed and target == PRICE else ForestSettings()
-
-
 @dataclass(frozen=True)
 class CarModel:
-    """A forest for ``target``, the target's mean in training, and the encoder that it was trained with."""
+    """A forest for ``target``, the target's mean in training, and the encoder and settings that it was trained with."""
 
     target: str
     training_mean: float
     encoder: FeatureEncoder
+    settings: ForestSettings
     forest: RandomForestRegressionModel
 
     @property
@@ -84,46 +85,56 @@ class TrainingSet:
 
     def fit(self, settings: ForestSettings | None = None) -> CarModel:
         """Grow a forest on the examples."""
-        settings = settings or default_settings(self.target, self.encoder.recipe)
-        categories = self._categories()
+        settings, categories = settings or ForestSettings(), self._categories()
+        usual_subset = "onethird" if self.encoder.recipe.indexed and self.target == PRICE else "all"
         regressor = RandomForestRegressor(
             featuresCol="vector",
             numTrees=settings.trees,
             maxDepth=settings.max_depth,
             maxBins=max([settings.max_bins, *categories.values()]),
-            featureSubsetStrategy=settings.feature_subset,
+            featureSubsetStrategy=settings.feature_subset or usual_subset,
             seed=settings.seed,
             # Remembering each example's node spares sending the growing trees out again for every level.
             cacheNodeIds=True,
         )
         examples = self.examples.withMetadata("vector", _vector_metadata(categories))
-        return CarModel(self.target, self.mean, self.encoder, regressor.fit(examples))
+        return CarModel(self.target, self.mean, self.encoder, settings, regressor.fit(examples))
 
     def _categories(self) -> dict[str, int]:
-        """The number of codes of each label that the trees treat as an unordered category."""
+        """The number of codes of each indexed label. However many, the trees treat them as unordered."""
         if not self.encoder.recipe.indexed:
             return {}
         codes = {feature: size + 1 for feature, size in self.encoder.vocabulary.sizes.items()}
-        return {feature: count for feature, count in codes.items() if 1 < count <= min(MAX_CATEGORIES, self.rows)}
+        for feature, count in codes.items():
+            if count > self.rows:
+                raise ValueError(
+                    f"{feature} has {count} codes, but MLlib needs a training car per code and there are {self.rows};"
+                    " train on more cars, or train the standard model"
+                )
+        return codes
 
 
 def training_set(cars: DataFrame, encoder: FeatureEncoder, target: str) -> TrainingSet:
     """Turn the complete ``cars`` that have the target into examples.
 
-    Bootstrap samples are drawn by position, so the examples are sorted and checkpointed: a task that is
-    run again after an executor is lost meets the same rows in the same order.
+    Bootstrap samples are drawn by partition and position. Both follow from the examples' values alone, so a
+    seed gives the same forest on any cluster, and a task that is run again meets the same rows in the same order.
     """
     no_target = F.when(F.isnull(target), f"no_{target}")
     screened = encoder.encode(cars).withColumn("rejection", F.coalesce("rejection", no_target))
-    examples = accepted(screened).select("features", F.col(target).cast("double").alias("label"))
-    rows, mean = examples.agg(F.count("*"), F.avg("label")).first()
+    example = assemble_features(None).alias("unscaled"), "features", F.col(target).cast("double").alias("label")
+    counted = materialize(accepted(screened).groupBy(*example).count())
+    rows, total = counted.agg(F.sum("count"), F.sum(F.col("label") * F.col("count"))).first()
     if not rows:
-        raise ValueError(f"no car is complete and has a {target} to train on")
-    cores = cars.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, math.ceil(rows / _FEWEST_ROWS_PER_TASK)), math.ceil(rows / _MOST_ROWS_PER_TASK))
-    ordered = examples.repartition(tasks).sortWithinPartitions(*_similar_cars_together(), "label")
-    vectors = ordered.select(array_to_vector(F.col("features")).alias("vector"), "label")
-    return TrainingSet(target, encoder, materialize(vectors), rows, mean, rejected(screened, cars.columns))
+        raise NoTrainingCarsError(f"no car is complete and has a {target} to train on")
+
+    tasks = math.ceil(max(math.sqrt(rows / _FEWEST_ROWS_PER_TASK), rows / _MOST_ROWS_PER_TASK))
+    # The copies of an example travel in up to one share per task, so a much repeated car fills no single task.
+    shares = counted.withColumn("share", F.explode(F.sequence(F.lit(1), F.least("count", F.lit(tasks)))))
+    ordered = shares.repartition(tasks, "unscaled", "label", "share").sortWithinPartitions(*_similar_cars(), "label")
+    copies = ordered.withColumn("copy", F.explode(F.sequence("share", "count", F.lit(tasks))))
+    vectors = copies.select(array_to_vector(F.col("features")).alias("vector"), "label")
+    return TrainingSet(target, encoder, materialize(vectors), rows, total / rows, rejected(screened, cars.columns))
 
 
 def train_model(
@@ -143,6 +154,7 @@ def save_model(model: CarModel, path: str, properties: Mapping[str, Any] | None
         base,
         target=model.target,
         training_mean=model.training_mean,
+        settings=asdict(model.settings),
         forest=f"{folder}/forest",
         encoder=model.encoder.write(versions, folder),
         properties=properties or {},
@@ -155,12 +167,18 @@ def load_model(spark: SparkSession, path: str) -> CarModel:
     manifest = versions.require()
     forest = RandomForestRegressionModel.load(f"{versions.path}/{manifest['forest']}")
     encoder = FeatureEncoder.read(versions, manifest["encoder"])
-    return CarModel(manifest["target"], manifest["training_mean"], encoder, forest)
+    settings = ForestSettings(**manifest["settings"])
+    return CarModel(manifest["target"], manifest["training_mean"], encoder, settings, forest)
+
+
+def saved_settings(spark: SparkSession, path: str) -> ForestSettings:
+    """The settings of the model last published at ``path``, without loading its trees."""
+    return ForestSettings(**Versions(spark, path).require()["settings"])
 
 
-def _similar_cars_together() -> list[Column]:
+def _similar_cars() -> list[Column]:
     """An order in which neighbours take the same paths through the trees, which then stay in the CPU's cache."""
-    return [F.get("features", FEATURES.index("car_age")), F.col("features")]
+    return [F.get("unscaled", FEATURES.index("car_age")), F.col("unscaled")]
 
 
 def _vector_metadata(categories: Mapping[str, int]) -> dict[str, Any]:

@@ -74,15 +74,34 @@ def is_kept() -> Column:
 
 def file_report(checked: DataFrame, rules: FileRules) -> DataFrame:
     """Sum checked records up to each file's ``status``, ``records``, ``over_long`` and ``rows_kept``."""
-    fault = F.min("fault")
-    return checked.groupBy("file_name").agg(
-        F.coalesce(F.get(F.lit(rules.faults), fault), F.lit(OK)).alias("status"),
+    return _judge(_tally(checked), rules)
+
+
+def file_report_with_parts(checked: DataFrame, rules: FileRules, part: Column) -> DataFrame:
+    """The `file_report`, with ``parts``: the array of the values that ``part`` takes in each file."""
+    sums = (F.sum(name).alias(name) for name in ("records", "over_long", "rows_kept"))
+    by_part = _tally(checked, part.alias("part")).groupBy("file_name")
+    return _judge(by_part.agg(F.min("fault").alias("fault"), *sums, F.collect_list("part").alias("parts")), rules)
+
+
+def _tally(checked: DataFrame, *within_file: Column) -> DataFrame:
+    return checked.groupBy("file_name", *within_file).agg(
+        F.min("fault").alias("fault"),
         F.count_if(F.col("record_no") > 0).alias("records"),
         F.count_if(F.col("drop_reason") == "over_long").alias("over_long"),
-        F.when(fault.isNull(), F.count_if(is_kept())).otherwise(0).alias("rows_kept"),
+        F.count_if(is_kept()).alias("rows_kept"),
     )
 
 
+def _judge(tallies: DataFrame, rules: FileRules) -> DataFrame:
+    fault = F.col("fault")
+    verdict = {
+        "fault": F.coalesce(F.get(F.lit(rules.faults), fault), F.lit(OK)),
+        "rows_kept": F.when(fault.isNull(), F.col("rows_kept")).otherwise(0),
+    }
+    return tallies.withColumns(verdict).withColumnRenamed("fault", "status")
+
+
 def ingest_report(pieces: DataFrame, rules: FileRules, strict: bool = False) -> DataFrame:
     """Check every file and report on it. If ``strict``, any failed file raises `FailedFilesError`."""
     report = file_report(check_records(pieces, rules), rules)

@@ -25,20 +25,26 @@ def infer_types(pieces: DataFrame) -> DataFrame:
     )
 
 
-def infer_schema(pieces: DataFrame, normalize: Normalizer | None = None) -> dict[str, str]:
-    """Every column name of the files, with the narrowest type that fits its values in all of them."""
+def fitting_types(pieces: DataFrame) -> dict[str, list[str] | None]:
+    """Every exact column name of the files, with the types besides string that fit all its values.
+
+    The narrowest type comes first. A column without values has None. Of a file's equal names the first counts.
+    """
     columns = (
-        _type_bits(pieces, normalize)
+        _type_bits(pieces)
         .groupBy("file_name", "column_name")
         .agg(F.min_by("fits", "position").alias("fits"), F.min("position").alias("position"))
         .groupBy("column_name")
-        .agg(_narrowest(F.bit_and("fits")).alias("sql_type"), F.min("position").alias("position"))
+        .agg(F.bit_and("fits").alias("fits"), F.min("position").alias("position"))
         .orderBy("position", "column_name")
         .take(MAX_COLUMNS + 1)
     )
     if len(columns) > MAX_COLUMNS:
         raise ValueError(f"the files have more than {MAX_COLUMNS} different columns")
-    return {column.column_name: column.sql_type for column in columns}
+    return {
+        name: None if fits is None else [sql_type for sql_type, bit in _TYPE_BITS.items() if fits & bit]
+        for name, fits, _ in columns
+    }
 
 
 def header_drift(pieces: DataFrame, declared: Sequence[str], normalize: Normalizer | None = None) -> DataFrame:
@@ -62,8 +68,8 @@ def header_drift(pieces: DataFrame, declared: Sequence[str], normalize: Normaliz
     )
 
 
-def _type_bits(pieces: DataFrame, normalize: Normalizer | None = None) -> DataFrame:
-    records = split_records(pieces, normalize=normalize).where(~is_over_long())
+def _type_bits(pieces: DataFrame) -> DataFrame:
+    records = split_records(pieces).where(~is_over_long())
     numbered = F.posexplode(F.coalesce("names", "values")).alias("position", "cell")
     cells = records.select("file_name", "record_no", numbered)
     text = F.col("cell")

@@ -1,12 +1,13 @@
 """Split ``(file_name, piece, text)`` pieces of CSV files into records, each bound to its own file's header."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazelot.functions.csv_text import quotes_closed, records_of, texts_of, values_of
 from hazelot.operators.tuning import evaluate_once
+from hazelot.schemas import identifier
 
 Normalizer = Callable[[Column], Column]
 
@@ -19,7 +20,7 @@ def header_of(first_record: Column, normalize: Normalizer | None = None) -> Colu
 
 def split_records(
     pieces: DataFrame,
-    columns: Sequence[str] = (),
+    columns: Sequence[str] | Mapping[str, str] = (),
     normalize: Normalizer | None = None,
     split: Callable[[Column], Column] = values_of,
 ) -> DataFrame:
@@ -29,10 +30,12 @@ def split_records(
     piece, the ``record`` as written, the ``values`` that ``split`` makes of it, and the ``width`` of its
     header. The header is record 0, and only that row has the array of its ``names``. An unreadable file
     gives one row, whose width is null.
+
+    Spark ignores case in names, so header names that differ only in case need a mapping from aliases to them.
     """
     names, records = F.col("names"), F.col("records")
     readable = quotes_closed(F.try_element_at(records, F.lit(-1)))
-    wanted = F.lit(list(columns)).cast("array<string>")
+    wanted = F.lit(list(columns.values() if isinstance(columns, Mapping) else columns)).cast("array<string>")
     pieces = evaluate_once(pieces, records=records_of(F.col("text")))
     pieces = evaluate_once(pieces, names=F.when(readable, header_of(F.get(records, 0), normalize)))
     pieces = evaluate_once(
@@ -42,7 +45,7 @@ def split_records(
         last_record_no=F.array_size(records) - 1,
     )
     numbered = F.posexplode_outer(F.when(names.isNotNull(), records)).alias("record_no", "record")
-    by_name = ", ".join(f"positions[{index}] AS {_identifier(name)}" for index, name in enumerate(columns))
+    by_name = ", ".join(f"positions[{index}] AS {identifier(name)}" for index, name in enumerate(columns))
     rows = pieces.select("file_name", "piece", "names", "positions", "width", "last_record_no", numbered)
     rows = rows.withColumns({"names": F.when(is_header(), names), "positions": F.expr(f"struct({by_name})")})
     # One expression applied to each field, rather than one per column, keeps the generated code small.
@@ -56,7 +59,7 @@ def value(name: str) -> Column:
 
 def position(name: str) -> Column:
     """Where a column first occurs in a record's header, counting from 0, or -1."""
-    return F.expr(f"positions.{_identifier(name)}")
+    return F.expr(f"positions.{identifier(name)}")
 
 
 def has_columns(*names: str) -> Column:
@@ -85,7 +88,3 @@ def data_records(records: DataFrame, strict: bool = False) -> DataFrame:
         return records.where(is_read())
     stop = F.raise_error(F.concat(F.lit("unreadable file: "), "file_name"))
     return records.where(F.when(F.isnull("width"), stop).otherwise(is_read()))
-
-
-def _identifier(name: str) -> str:
-    return "`{}`".format(name.replace("`", "``"))

@@ -9,19 +9,19 @@ the new files but loads, trains and scores afresh.
 from datetime import datetime
 from functools import partial
 
+from pyspark.sql import DataFrame
+
 from hazelot.functions.cars import AS_OF_YEAR
 from hazelot.models.features import Recipe
 from hazelot.models.forest import LIFE, PRICE, ForestSettings
 from hazelot.plans.car_files import append_transformed_cars, replace_cars, transform_car_files
 from hazelot.plans.car_models import predict_and_store, train_and_save
 from hazelot.plans.workspace import Workspace
+from hazelot.schemas import CAR_KEY
 from hazelot.session import run_together
-from hazelot.sources.outputs import list_outputs
+from hazelot.sources.outputs import OutputFolder
 from hazelot.sources.tables import Table, Versions, next_version
 
-# What tells the rows of the car table apart, and so ties a prediction to its car.
-CAR_KEY = ("file_name", "record_id")
-
 
 def run_car_prices(
     workspace: Workspace,
@@ -30,10 +30,11 @@ def run_car_prices(
     settings: ForestSettings | None = None,
 ) -> None:
     """Transform new files, replace the car table, train the price model and replace its predictions."""
-    transform_new_files(workspace, now)
-    note = {"run": _run(workspace, PRICE), "outputs": list_outputs(workspace.spark, workspace.transformed).count()}
+    outputs = transform_new_files(workspace, now)
+    note = {"run": _run(workspace, PRICE), "outputs": outputs.listing().count()}
     if workspace.cars.properties() != note:
-        workspace.report("load").overwrite(replace_cars(workspace.transformed, workspace.cars, properties=note))
+        workspace.report("load").overwrite(replace_cars(outputs, workspace.cars, properties=note))
+    workspace.cars.declare()
     _train_and_predict(workspace, Recipe(as_of=as_of), settings, PRICE)
 
 
@@ -44,21 +45,25 @@ def run_indexed_models(
     settings: ForestSettings | None = None,
 ) -> None:
     """Transform and append new files, then train and apply indexed models of price and remaining life."""
-    transform_new_files(workspace, now)
-    workspace.report("load").overwrite(append_transformed_cars(workspace.transformed, workspace.cars))
+    workspace.report("load").overwrite(append_transformed_cars(transform_new_files(workspace, now), workspace.cars))
+    workspace.cars.declare()
     for_target = partial(_train_and_predict, workspace, Recipe(indexed=True, as_of=as_of), settings)
     run_together(workspace.spark, for_target, [PRICE, LIFE])
 
 
-def transform_new_files(workspace: Workspace, now: datetime | None = None) -> None:
-    """Transform the workspace's new files and keep the report on them."""
-    report = transform_car_files(workspace.spark, workspace.landing, workspace.transformed, now)
+def transform_new_files(
+    workspace: Workspace, now: datetime | None = None, done_elsewhere: DataFrame | None = None
+) -> OutputFolder:
+    """Transform the workspace's new files, keep the report on them, and hand over the folder of outputs."""
+    outputs = OutputFolder(workspace.spark, workspace.transformed)
+    report = transform_car_files(workspace.spark, workspace.landing, outputs, now, done_elsewhere)
     workspace.report("transform").overwrite(report)
+    return outputs
 
 
 def predictions_table(workspace: Workspace, target: str) -> Table:
     """The table with the predictions of ``target``."""
-    return workspace.table(f"{target}_predictions")
+    return workspace.table(f"{target}_predictions", hidden=CAR_KEY)
 
 
 def _run(workspace: Workspace, target: str) -> int:
@@ -66,10 +71,10 @@ def _run(workspace: Workspace, target: str) -> int:
 
 
 def _train_and_predict(workspace: Workspace, recipe: Recipe, settings: ForestSettings | None, target: str) -> None:
-    cars, folder = workspace.cars.read(), workspace.model(target)
-    cars_version = workspace.cars.manifest().get("version")
-    note = {"run": _run(workspace, target), "cars": cars_version, "how": f"{recipe} {settings}"}
+    cars, folder = workspace.cars, workspace.model(target)
+    note = {"run": _run(workspace, target), "cars": cars.manifest().get("version"), "how": f"{recipe} {settings}"}
     if Versions(workspace.spark, folder).properties() != note:
-        train_and_save(cars, folder, target, recipe, settings, workspace.report(f"{target}_untrained"), note)
+        untrained = workspace.report(f"{target}_untrained")
+        train_and_save(cars.as_published(), folder, target, recipe, settings, untrained, note)
     unscored = workspace.report(f"{target}_unscored")
-    predict_and_store(cars, folder, predictions_table(workspace, target), CAR_KEY, unscored)
+    predict_and_store(cars.read(), folder, predictions_table(workspace, target), CAR_KEY, unscored)

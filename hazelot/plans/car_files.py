@@ -10,12 +10,12 @@ from hazelot.functions.dates import parse_timestamp, run_clock
 from hazelot.functions.numbers import is_number, parse_double, parse_number, parse_whole
 from hazelot.operators.columns import conform_schema, lowercase_columns, rename_columns, stamp_event_time
 from hazelot.operators.file_checks import FileRules, checked_rows, passed
-from hazelot.operators.manifests import CSV_OR_GZIP, by_raw_name, pending_files, with_suffix
+from hazelot.operators.manifests import CSV_OR_GZIP, by_raw_name, with_suffix
 from hazelot.operators.records import data_records, has_columns, split_records, value
 from hazelot.plans.file_transform import Derived, pending_in_folder, transform_files
 from hazelot.schemas import CARS, CAR_FILE, CAR_RENAMES, TRANSFORMED_CAR_FILE
 from hazelot.sources.landing import list_files
-from hazelot.sources.outputs import list_outputs
+from hazelot.sources.outputs import OutputFolder, list_outputs
 from hazelot.sources.pieces import read_pieces
 from hazelot.sources.tables import FileTable
 
@@ -79,7 +79,7 @@ def car_derivations(now: datetime) -> list[Derived]:
 def transform_car_files(
     spark: SparkSession,
     landing_folder: str,
-    output_folder: str,
+    output_folder: str | OutputFolder,
     now: datetime | None = None,
     done_elsewhere: DataFrame | None = None,
     strict: bool = False,
@@ -89,11 +89,10 @@ def transform_car_files(
 
     ``done_elsewhere`` names outputs of earlier runs that are no longer in ``output_folder``.
     """
-    pending = pending_in_folder(spark, landing_folder, output_folder)
-    if done_elsewhere is not None:
-        pending = pending_files(pending, done_elsewhere)
+    outputs = OutputFolder.of(spark, output_folder)
+    pending = pending_in_folder(spark, landing_folder, outputs, done_elsewhere)
     derived = car_derivations(run_clock(now))
-    return transform_files(pending, output_folder, car_transform_rules(), derived, strict, piece_bytes)
+    return transform_files(pending, outputs, car_transform_rules(), derived, strict, piece_bytes)
 
 
 def read_transformed_cars(outputs: DataFrame) -> DataFrame:
@@ -115,7 +114,7 @@ def clean_car_files(files: DataFrame, now: datetime | None = None) -> tuple[Data
 
 
 def replace_cars(
-    transformed_folder: str, table: FileTable, strict: bool = False, properties: dict | None = None
+    transformed_folder: str | OutputFolder, table: FileTable, strict: bool = False, properties: dict | None = None
 ) -> DataFrame:
     """Replace the car table, once, with the rows of all transformed files that pass. Returns the report.
 
@@ -127,7 +126,9 @@ def replace_cars(
     return report
 
 
-def append_transformed_cars(transformed_folder: str, table: FileTable, strict: bool = False) -> DataFrame:
+def append_transformed_cars(
+    transformed_folder: str | OutputFolder, table: FileTable, strict: bool = False
+) -> DataFrame:
     """Append the transformed files that pass and that the car table lacks. Returns the report."""
     return _append(_transformed_files(table.spark, transformed_folder), table, None, strict)
 
@@ -150,7 +151,7 @@ def import_cars(cars: DataFrame, table: FileTable, now: datetime | None = None,
     table.overwrite(conform_schema(cars, CARS).select(name, _record_id(), "*"), table.spark.range(1).select(name))
 
 
-def _transformed_files(spark: SparkSession, folder: str) -> DataFrame:
+def _transformed_files(spark: SparkSession, folder: str | OutputFolder) -> DataFrame:
     return by_raw_name(with_suffix(list_outputs(spark, folder), CSV_OR_GZIP))
 
 

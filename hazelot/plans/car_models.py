@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from hazelot.models.features import STANDARD, FeatureEncoder, Recipe, accepted, rejected
 from hazelot.models.forest import PRICE, CarModel, ForestSettings, load_model, save_model, training_set
 from hazelot.operators.encoding import code_column
+from hazelot.session import materialize
 from hazelot.sources.tables import Table
 
 SCORED = "scored"
@@ -63,6 +64,8 @@ def predict_and_store(
     model = load_model(cars.sparkSession, model_folder)
     scored = model.score(cars)
     if unscored:
+        # Each car is scored once, and the result is split into the two tables.
+        scored = materialize(scored.drop("features"))
         unscored.overwrite(rejected(scored, cars.columns))
     predictions.overwrite(accepted(scored).select(*keep, *prediction_columns(model)))
 
@@ -70,7 +73,7 @@ def predict_and_store(
 def price_new_cars(cars: DataFrame, row_id: str, model_folder: str, quarantine: Table) -> DataFrame:
     """Each new car's ``status`` and, if it is scored, its prediction. The others go to ``quarantine``."""
     model = load_model(cars.sparkSession, model_folder)
-    scored = model.score(cars)
+    scored = materialize(model.score(cars).drop("features"))
     quarantine.overwrite(rejected(scored, cars.columns))
     return scored.select(row_id, scoring_status(), model.prediction)
 

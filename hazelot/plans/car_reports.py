@@ -9,6 +9,10 @@ from hazelot.session import materialize
 
 PRICE_QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 
+BRAND_OVERVIEW = (
+    "brand string, cars bigint, mean_price double, predictions bigint, brand_code bigint, mean_predicted double"
+)
+
 
 def price_by_segment(cars: DataFrame, as_of: int = AS_OF_YEAR) -> DataFrame:
     """The number of cars, mean and exact median price, and mean price per mile by brand, fuel and age."""
@@ -43,3 +47,14 @@ def cars_by_file(cars: DataFrame) -> DataFrame:
     return cars.groupBy("file_name").agg(
         F.count("*").alias("cars"), F.avg("price").alias("mean_price"), F.max("mileage").alias("max_mileage")
     )
+
+
+def brand_overview(cars: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Each brand's cars and mean price beside its predictions, in the columns of `BRAND_OVERVIEW`."""
+    listed = cars.groupBy("brand").agg(F.count("*").alias("cars"), F.avg("price").alias("mean_price"))
+    predicted = predictions.groupBy("brand_name").agg(
+        F.count("*").alias("predictions"),
+        F.max("brand").alias("brand_code"),
+        F.avg("predicted_price").alias("mean_predicted"),
+    )
+    return listed.join(predicted.withColumnRenamed("brand_name", "brand"), "brand", "left").fillna({"predictions": 0})

@@ -1,27 +1,34 @@
 """Where the steps of a whole job keep their results."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from typing import Self
 
 from pyspark.sql import SparkSession
 
 from hazelot.plans.feature_store import FeatureStore
-from hazelot.schemas import CAR_TABLE, TRANSFORMED_AIR_FILE
+from hazelot.schemas import CAR_KEY, CAR_TABLE, TRANSFORMED_AIR_FILE
 from hazelot.session import scratch_folder
+from hazelot.sources.inferred import InferredTable
 from hazelot.sources.tables import FileTable, Table
 
 
 @dataclass(frozen=True)
 class Workspace:
-    """One dataset's folders and tables under a common ``root`` on shared storage."""
+    """One dataset's folders and tables under a common ``root`` on shared storage.
+
+    ``names`` gives tables, such as 'readings', 'cars' and 'price_predictions', their names in Spark's catalog.
+    """
 
     spark: SparkSession
     root: str
+    names: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Self:
-        """A new, empty workspace in the cluster's shared folder."""
-        return cls(spark, scratch_folder(spark, "workspace"))
+    def scratch(cls, spark: SparkSession, named: Sequence[str] = ()) -> Self:
+        """A new, empty workspace in the cluster's shared folder, whose ``named`` tables get unique names."""
+        root = scratch_folder(spark, "workspace")
+        return cls(spark, root, {table: f"{table}_{root[-12:]}" for table in named})
 
     @property
     def landing(self) -> str:
@@ -43,23 +50,28 @@ class Workspace:
         """The table of readings from landed air-quality files."""
         return self.file_table("readings", TRANSFORMED_AIR_FILE)
 
+    @property
+    def inferred_readings(self) -> InferredTable:
+        """The table of the same readings with whatever columns their files have."""
+        return InferredTable(self.spark, f"{self.root}/tables/inferred_readings")
+
     @property
     def cars(self) -> FileTable:
         """The typed car table."""
-        return self.file_table("cars", CAR_TABLE)
+        return self.file_table("cars", CAR_TABLE, hidden=CAR_KEY)
 
     @property
     def features(self) -> FeatureStore:
         """The feature store."""
         return FeatureStore(self.spark, f"{self.root}/features")
 
-    def table(self, name: str) -> Table:
+    def table(self, name: str, hidden: Sequence[str] = ()) -> Table:
         """A table that each run replaces."""
-        return Table(self.spark, f"{self.root}/tables/{name}")
+        return Table(self.spark, f"{self.root}/tables/{name}", self.names.get(name), hidden)
 
-    def file_table(self, name: str, columns: dict[str, str]) -> FileTable:
+    def file_table(self, name: str, columns: dict[str, str], hidden: Sequence[str] = ()) -> FileTable:
         """A table with ``columns`` that is filled file by file."""
-        return FileTable(self.spark, f"{self.root}/tables/{name}", columns)
+        return FileTable(self.spark, f"{self.root}/tables/{name}", columns, self.names.get(name), hidden)
 
     def report(self, step: str) -> Table:
         """What a step's latest run had to report."""

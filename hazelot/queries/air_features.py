@@ -13,12 +13,15 @@ from hazelot.queries.air_files import FEATURES_END
 from hazelot.queries.air_readings import CATEGORY_SQL, DATED_READINGS_SQL, FEATURE_ROWS_SQL
 from hazelot.queries.dataset import read_table
 from hazelot.schemas import READINGS
+from hazelot.sources.landing import store_listing
+from hazelot.sources.outputs import staged_folder
 
 # The end time of the run that left stored_features, and that of the run that follows it.
 STORED_FEATURES_END = datetime(2024, 1, 15, tzinfo=UTC)
 INCREMENT_END = datetime(2024, 2, 15, tzinfo=UTC)
 
 SECOND_BATCH_FROM = datetime(2024, 2, 1, tzinfo=UTC)
+APPEND_ENDS = (STORED_FEATURES_END, SECOND_BATCH_FROM, INCREMENT_END)
 
 _NEWEST_FIRST = "ORDER BY event_ts DESC, arrived_at DESC, reading_id DESC"
 _MEASURES = "pm25_color_id, pm25_aqi, pm25_value"
@@ -30,13 +33,40 @@ STAGED_AND_LOADED_SQL = f"SELECT DISTINCT * REPLACE ({_EMPTY_AS_NULL}) FROM ({DA
 def staged_and_loaded(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings table after staging the cleaned readings as CSV and loading them twice. Empty text is null."""
     workspace = Workspace.scratch(spark)
-    table = workspace.file_table("readings", READINGS)
-    air_load.stage_readings(read_table(spark, data_dir, "pm25_readings"), workspace.staging)
-    air_load.load_staged_readings(workspace.staging, table, empty_as_null=True)
+    table, staging = workspace.file_table("readings", READINGS), staged_folder(spark, workspace.staging)
+    air_load.stage_readings(read_table(spark, data_dir, "pm25_readings"), staging)
+    air_load.load_staged_readings(staging, table, empty_as_null=True)
     air_load.load_staged_readings(workspace.staging, table, empty_as_null=True)
     return table.read().drop("file_name")
 
 
+COMPACTED_DAYS_SQL = f"""
+SELECT date, count(*) AS readings, count(DISTINCT station_id) AS stations,
+       count(DISTINCT source_file) AS source_files, max(pm25_aqi) AS max_aqi
+FROM ({STAGED_AND_LOADED_SQL}) GROUP BY date
+"""
+
+
+def compacted_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grow a readings table by four appends, compact it and offer all files again; one row per date."""
+    workspace, readings = Workspace.scratch(spark), read_table(spark, data_dir, "pm25_readings")
+    table, staging = workspace.file_table("readings", READINGS), staged_folder(spark, workspace.staging)
+    air_load.stage_readings(readings, staging)
+    first_arrivals = readings.groupBy(F.col("source_file").alias("file_name")).agg(F.min("arrived_at").alias("first"))
+    staged = store_listing(air_load.staged_files(spark, staging).join(first_arrivals, "file_name"))
+    for arrived in (*(staged.where(F.col("first") < end) for end in APPEND_ENDS), staged):
+        air_load.append_readings(arrived, table, empty_as_null=True)
+    files = air_load.compact_readings(table)
+    air_load.append_readings(staged, table, empty_as_null=True)
+    days = table.read().groupBy("date").agg(
+        F.count("*").alias("readings"),
+        F.count_distinct("station_id").alias("stations"),
+        F.count_distinct("source_file").alias("source_files"),
+        F.max("pm25_aqi").alias("max_aqi"),
+    )
+    return days.join(files, "date")
+
+
 LOADED_FEATURES_SQL = f"""
 SELECT station_id, event_ts, {_MEASURES}, pm25_category FROM ({FEATURE_ROWS_SQL})
 WHERE event_ts <= TIMESTAMPTZ '{FEATURES_END}'

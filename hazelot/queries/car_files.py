@@ -3,19 +3,21 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hazelot.models.forest import LIFE, PREDICTIONS, PRICE
+from hazelot.models.forest import LIFE, PREDICTIONS, PRICE, ForestSettings, NoTrainingCarsError, saved_settings
 from hazelot.operators import file_checks
 from hazelot.operators.manifests import by_raw_name, with_suffix
 from hazelot.plans import car_files
-from hazelot.plans.car_chain import CAR_KEY, predictions_table, run_car_prices, run_indexed_models, transform_new_files
-from hazelot.plans.car_reports import cars_by_file
-from hazelot.queries.dataset import earlier_outputs, landed_workspace, read_table
-from hazelot.schemas import CARS
-from hazelot.sources.outputs import list_outputs
+from hazelot.plans.car_chain import predictions_table, run_car_prices, run_indexed_models, transform_new_files
+from hazelot.plans.car_reports import BRAND_OVERVIEW, brand_overview, cars_by_file
+from hazelot.plans.workspace import Workspace
+from hazelot.queries.dataset import deliveries, earlier_outputs, landed_workspace, read_table
+from hazelot.schemas import CAR_KEY, CARS
 from hazelot.sources.pieces import read_pieces
 
 RUN_CLOCK = datetime(2025, 2, 3, tzinfo=UTC)
+NEW_YEAR = datetime(2025, 1, 1, tzinfo=UTC)
 
 
 def ingest_report(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -27,16 +29,13 @@ def ingest_report(spark: SparkSession, data_dir: str, strict: bool = False) -> D
 def transform(spark: SparkSession, data_dir: str, now: datetime = RUN_CLOCK) -> DataFrame:
     """Transform the files that no earlier run has done, and return the rows of the new outputs."""
     workspace, done = landed_workspace(spark, data_dir, "cars"), earlier_outputs(spark, data_dir, "cars")
-    report = car_files.transform_car_files(spark, workspace.landing, workspace.transformed, now, done)
-    workspace.report("transform").overwrite(report)
-    return car_files.read_transformed_cars(by_raw_name(list_outputs(spark, workspace.transformed)))
+    return car_files.read_transformed_cars(by_raw_name(transform_new_files(workspace, now, done).listing()))
 
 
 def loaded_table(spark: SparkSession, data_dir: str, now: datetime = RUN_CLOCK) -> DataFrame:
     """The car table after transforming all files and replacing it with the good ones."""
     workspace = landed_workspace(spark, data_dir, "cars")
-    transform_new_files(workspace, now)
-    workspace.report("load").overwrite(car_files.replace_cars(workspace.transformed, workspace.cars))
+    workspace.report("load").overwrite(car_files.replace_cars(transform_new_files(workspace, now), workspace.cars))
     return workspace.cars.read().select(*CARS)
 
 
@@ -62,3 +61,22 @@ def indexed_end_to_end(spark: SparkSession, data_dir: str, now: datetime = RUN_C
     run_indexed_models(workspace, now)
     lives = predictions_table(workspace, LIFE).read().select(*CAR_KEY, PREDICTIONS[LIFE])
     return predictions_table(workspace, PRICE).read().join(lives, list(CAR_KEY)).drop(*CAR_KEY)
+
+
+def published_tables(spark: SparkSession, data_dir: str, now: datetime = RUN_CLOCK) -> DataFrame:
+    """What SQL users see per brand in the named car and prediction tables after each of two runs.
+
+    The first run has the files of 2024 and trees of depth 7; the second has all files and depth 12.
+    A run without a car to train on publishes no predictions and gives no rows.
+    """
+    workspace = Workspace.scratch(spark, named=["cars", "price_predictions"])
+    seen = spark.createDataFrame([], f"run_no int, {BRAND_OVERVIEW}, max_depth int").limit(0)
+    for run_no, depth in zip(deliveries(workspace, data_dir, "cars", NEW_YEAR), (7, 12)):
+        try:
+            run_car_prices(workspace, now, settings=ForestSettings(max_depth=depth))
+        except NoTrainingCarsError:
+            continue
+        overview = brand_overview(workspace.cars.as_published(), predictions_table(workspace, PRICE).as_published())
+        saved_depth = saved_settings(spark, workspace.model(PRICE)).max_depth
+        seen = seen.union(overview.select(F.lit(run_no), "*", F.lit(saved_depth)))
+    return seen

@@ -1,5 +1,8 @@
 """Read a dataset folder's tables."""
 
+from collections.abc import Iterator
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,5 +27,19 @@ def earlier_outputs(spark: SparkSession, data_dir: str, dataset: str) -> DataFra
 def landed_workspace(spark: SparkSession, data_dir: str, dataset: str) -> Workspace:
     """A new workspace whose landing folder is restored from a dataset's archive table."""
     workspace = Workspace.scratch(spark)
-    restore_folder(spread(read_table(spark, data_dir, ARCHIVES[dataset])), workspace.landing)
+    _land(read_table(spark, data_dir, ARCHIVES[dataset]), workspace)
     return workspace
+
+
+def deliveries(workspace: Workspace, data_dir: str, dataset: str, cut: datetime) -> Iterator[int]:
+    """Land a dataset's files modified before ``cut`` and yield 1, then land the others and yield 2."""
+    archive, is_early = read_table(workspace.spark, data_dir, ARCHIVES[dataset]), F.col("modified_at") < cut
+    for number, delivered in enumerate((is_early, ~is_early), 1):
+        _land(archive.where(delivered), workspace)
+        yield number
+
+
+def _land(archive: DataFrame, workspace: Workspace) -> None:
+    refused = restore_folder(spread(archive), workspace.landing)
+    if not refused.isEmpty():
+        workspace.report("restore").overwrite(refused)

@@ -53,6 +53,9 @@ CARS = CAR_FILE | {"price_per_mile": "double", "event_timestamp": "timestamp"}
 # Cars in files have no id, so the table gives each one that is unique within its file.
 CAR_TABLE = {"record_id": "bigint"} | CARS
 
+# What tells the rows of the car table apart, and so ties a prediction to its car.
+CAR_KEY = ("file_name", "record_id")
+
 # Transformed car files are not checked against the declared types yet, so any number may be a fraction.
 TRANSFORMED_CAR_FILE = {name: "double" if sql_type == "bigint" else sql_type for name, sql_type in CARS.items()}
 
@@ -68,9 +71,14 @@ ARROW_TYPES = {
 }
 
 
+def identifier(name: str) -> str:
+    """``name`` quoted so that Spark takes it as one column name, whatever it holds."""
+    return "`{}`".format(name.replace("`", "``"))
+
+
 def ddl(columns: Mapping[str, str]) -> str:
     """``columns`` as a schema for Spark."""
-    return ", ".join(f"`{name}` {sql_type}" for name, sql_type in columns.items())
+    return ", ".join(f"{identifier(name)} {sql_type}" for name, sql_type in columns.items())
 
 
 def arrow_schema(columns: Mapping[str, str]) -> pa.Schema:

@@ -3,11 +3,10 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hazelot.functions.csv_text import exact_values_of
-from hazelot.operators.profiling import infer_schema
 from hazelot.operators.records import data_records, split_records, value
+from hazelot.sources.inferred import InferredSchema
 from hazelot.sources.pieces import read_pieces
 
 
@@ -21,15 +20,13 @@ def read_csv_lenient(files: DataFrame, columns: Sequence[str], piece_bytes: int
 
 
 def read_csv_inferred(files: DataFrame) -> DataFrame:
-    """Like `read_csv_lenient`, but with ``source_file`` and all the files' columns, in lower case.
+    """Like `read_csv_lenient`, but with ``source_file`` and all the files' columns, as `InferredSchema` names them.
 
     Each column gets the narrowest type that fits its values in every file, which costs an extra pass.
     """
     pieces = read_pieces(files)
-    schema = infer_schema(pieces, F.lower)
-    typed = [value(name).cast(sql_type).alias(name) for name, sql_type in schema.items()]
-    records = data_records(split_records(pieces, list(schema), F.lower))
-    return records.select(F.col("file_name").alias("source_file"), *typed)
+    schema = InferredSchema().widened_by(pieces)
+    return schema.typed(schema.texts(pieces))
 
 
 def read_csv_typed(files: DataFrame, schema: Mapping[str, str]) -> DataFrame:

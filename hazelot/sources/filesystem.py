@@ -5,11 +5,13 @@ their own file names. In a landing folder the name is the file's identity, so fi
 and written through Arrow's file systems, at the same addresses that Spark uses.
 """
 
+import json
 import os
 import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
+from typing import Any
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -40,11 +42,23 @@ class Storage:
     def __init__(self) -> None:
         self._roots = {("file", ""): (arrow_fs.LocalFileSystem(), "")}
 
-    def entries(self, folder: str, recursive: bool = False) -> list[tuple[str, arrow_fs.FileInfo]]:
-        """The files in ``folder``, each with its name relative to it. A missing folder has none."""
-        system, root = self._locate(folder)
-        found = system.get_file_info(arrow_fs.FileSelector(root, allow_not_found=True, recursive=recursive))
-        return [(info.path[len(root) + 1 :], info) for info in found if info.is_file]
+    def entries(self, folder: str) -> Iterator[arrow_fs.FileInfo]:
+        """The files and subfolders directly in ``folder``. A missing folder has none.
+
+        A mounted folder is streamed. Arrow's remote file systems hand over a folder's entries in one piece.
+        """
+        system, path = self._locate(folder)
+        if system.type_name != "local":
+            yield from system.get_file_info(arrow_fs.FileSelector(path, allow_not_found=True))
+            return
+        with suppress(FileNotFoundError), os.scandir(path) as found:
+            yield from (system.get_file_info(entry.path) for entry in found)
+
+    def read_json(self, uri: str) -> Any:
+        """The content of a small JSON file, or None if there is no such file."""
+        with suppress(FileNotFoundError), self.open(uri) as file:
+            return json.loads(file.read())
+        return None
 
     def exists(self, uri: str) -> bool:
         """Whether there is a file or folder at ``uri``."""
@@ -56,16 +70,17 @@ class Storage:
         system, path = self._locate(uri)
         return system.open_input_file(path)
 
-    def write(self, draft: str) -> pa.NativeFile:
-        """Open a new file inside a `draft_folder` for writing."""
-        system, path = self._locate(draft)
+    def write(self, uri: str) -> pa.NativeFile:
+        """Open a new file for writing, at an address where no reader looks yet."""
+        system, path = self._locate(uri)
         system.create_dir(path.rpartition("/")[0])
         return system.open_output_stream(path, compression=None)
 
-    def discard(self, draft: str) -> None:
-        """Remove a file that this run made with `write`."""
-        system, path = self._locate(draft)
-        system.delete_file(path)
+    def discard(self, own_folder: str) -> None:
+        """Remove a folder that this run made under a unique name, if it is there."""
+        system, path = self._locate(own_folder)
+        with suppress(OSError):
+            system.delete_dir(path)
 
     @contextmanager
     def create(self, uri: str, drafts: str) -> Iterator[pa.NativeFile]:
@@ -76,7 +91,7 @@ class Storage:
         self.publish(draft, uri)
 
     def publish(self, draft: str, uri: str) -> None:
-        """Give a finished draft its final address, unless something is there already."""
+        """Give a finished file its final address, unless something is there already. Buckets can do this too."""
         if not self.exists(uri):
             system, path = self._locate(uri)
             system.create_dir(path.rpartition("/")[0])
@@ -91,8 +106,7 @@ class Storage:
         try:
             yield drafts
         finally:
-            with suppress(OSError):
-                system.delete_dir(path)
+            self.discard(drafts)
 
     def _locate(self, uri: str) -> tuple[arrow_fs.FileSystem, str]:
         scheme, authority, path = _URI.fullmatch(uri).groups(default="")
@@ -108,8 +122,13 @@ def is_file_name(name: Column) -> Column:
     return name.rlike(rf"\A{_NAME}\z") & (F.octet_length(name) <= NAME_BYTES)
 
 
+def can_be_stored(name: str) -> bool:
+    """`is_file_name` for one name inside a task."""
+    return bool(re.fullmatch(_NAME, name)) and len(name.encode()) <= NAME_BYTES
+
+
 def child(folder: str, name: str) -> str:
     """The address of ``name`` directly inside ``folder``. Names come from data, so they are checked."""
-    if not re.fullmatch(_NAME, name) or len(name.encode()) > NAME_BYTES:
+    if not can_be_stored(name):
         raise ValueError(f"not a file name: {name!r}")
     return f"{folder}/{name}"

@@ -7,40 +7,74 @@ that holds each file's bytes in ``content``.
 
 import hashlib
 import math
-from collections.abc import Iterable, Iterator
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from itertools import islice
 
 import pyarrow as pa
-from pyarrow.fs import FileInfo
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazelot.schemas import arrow_schema
-from hazelot.sources.filesystem import Storage, child, qualify
+from hazelot.schemas import arrow_schema, ddl
+from hazelot.session import materialize, shared_folder
+from hazelot.sources.filesystem import Storage, can_be_stored, child, qualify
 
 TASK_BYTES = 128 * 2**20
+LISTING = {"file_name": "string", "path": "string", "size_bytes": "bigint", "modified_at": "timestamp"}
+UNUSABLE_NAME = "not a usable file name"
 
 _OPEN_COST_BYTES = 2**16
-_LISTING = {"file_name": "string", "path": "string", "size_bytes": "bigint", "modified_at": "timestamp"}
+_BATCH_ROWS = 10_000
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
+def list_files(spark: SparkSession, folder: str, keep_in: str | None = None) -> DataFrame:
     """List the files directly in ``folder``, empty and hidden ones included. A missing folder has none.
 
-    As with Spark's own file index, the names are taken once, so every step of a job sees the same files.
+    A task streams the names into a table in the shared folder, or in ``keep_in``. They are taken once, so
+    every step of a job sees the same files, and none passes through the submitting process.
     """
     folder = qualify(spark, folder)
-    return listing(spark, folder, Storage().entries(folder))
+    if not Storage().exists(folder):
+        return no_files(spark)
+    return store_listing(folder_entries(spark, folder).where("size_bytes IS NOT NULL"), keep_in)
 
 
-def listing(spark: SparkSession, folder: str, entries: list[tuple[str, FileInfo]]) -> DataFrame:
-    """``entries`` of ``folder`` as a listing, in which a file in a subfolder bears that folder's name."""
-    columns = [
-        [name.partition("/")[0] for name, _ in entries],
-        [f"{folder}/{name}" for name, _ in entries],
-        [info.size for _, info in entries],
-        [info.mtime for _, info in entries],
-    ]
-    return spark.createDataFrame(pa.table(columns, schema=arrow_schema(_LISTING)))
+def folder_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """A listing of ``folder`` that is taken when it is computed. Subfolders are in it, with a null size."""
+
+    def entries(storage: Storage, _: dict) -> Iterator[tuple]:
+        for info in storage.entries(folder):
+            yield info.base_name, f"{folder}/{info.base_name}", info.size if info.is_file else None, info.mtime
+
+    return with_storage(spark.range(1, numPartitions=1), entries, LISTING)
+
+
+def store_listing(listing: DataFrame, keep_in: str | None = None) -> DataFrame:
+    """Compute a listing into Parquet, whose true size then tells the planner whether it may be broadcast."""
+    spark = listing.sparkSession
+    path = f"{keep_in or shared_folder(spark)}/listing-{uuid.uuid4().hex}"
+    listing.write.parquet(path)
+    return spark.read.schema(listing.schema).parquet(path)
+
+
+def no_files(spark: SparkSession) -> DataFrame:
+    """An empty listing."""
+    return spark.createDataFrame(arrow_schema(LISTING).empty_table()).limit(0)
+
+
+def with_storage(
+    df: DataFrame, action: Callable[[Storage, dict], Iterable[tuple]], columns: Mapping[str, str]
+) -> DataFrame:
+    """Run ``action`` on the storage for each row of ``df``, in tasks, and return the rows that it yields."""
+    schema = arrow_schema(columns)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage = Storage()
+        results = (result for batch in batches for row in batch.to_pylist() for result in action(storage, row))
+        while some := list(islice(results, _BATCH_ROWS)):
+            yield pa.record_batch(list(zip(*some)), schema=schema)
+
+    return df.mapInArrow(run, ddl(columns))
 
 
 def list_archive(archive: DataFrame) -> DataFrame:
@@ -53,18 +87,12 @@ def fingerprints(files: DataFrame) -> DataFrame:
     if "content" in files.columns:
         return files.select("file_name", F.sha2("content", 256).alias("sha256"))
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage = Storage()
-        for batch in batches:
-            hashes = []
-            for path in batch["path"].to_pylist():
-                with storage.open(path) as file:
-                    hashes.append(hashlib.file_digest(file, "sha256").hexdigest())
-            yield pa.record_batch({"file_name": batch["file_name"], "sha256": hashes})
+    def digest(storage: Storage, listed: dict) -> Iterator[tuple]:
+        with storage.open(listed["path"]) as file:
+            yield listed["file_name"], hashlib.file_digest(file, "sha256").hexdigest()
 
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    paths = files.select("file_name", "path").repartition(cores)
-    return paths.mapInArrow(digest, "file_name string, sha256 string")
+    paths = files.select("file_name", "path").repartition(files.sparkSession.sparkContext.defaultParallelism)
+    return with_storage(paths, digest, {"file_name": "string", "sha256": "string"})
 
 
 def task_count(spark: SparkSession, files: int, size_bytes: int) -> int:
@@ -73,19 +101,22 @@ def task_count(spark: SparkSession, files: int, size_bytes: int) -> int:
     return max(1, min(files, max(by_volume, spark.sparkContext.defaultParallelism)))
 
 
-def restore_folder(archive: DataFrame, folder: str) -> None:
-    """Write the files of an archive into ``folder``. Files that are there already stay as they are."""
+def restore_folder(archive: DataFrame, folder: str) -> DataFrame:
+    """Write the files of an archive into ``folder``. Files that are there already stay as they are.
+
+    Returns the ``file_name`` and ``error`` of those whose name no file can bear; they stop no other.
+    """
     folder = qualify(archive.sparkSession, folder)
     with Storage().draft_folder(folder) as drafts:
 
-        def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            storage = Storage()
-            for batch in batches:
-                for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
-                    land_file(storage, child(folder, name), drafts, [content.as_buffer()])
-                yield batch.select(["file_name"])
+        def save(storage: Storage, file: dict) -> Iterator[tuple]:
+            if can_be_stored(file["file_name"]):
+                land_file(storage, child(folder, file["file_name"]), drafts, [file["content"]])
+            else:
+                yield file["file_name"], UNUSABLE_NAME
 
-        run_for_effect(archive.select("file_name", "content").mapInArrow(save, "file_name string"))
+        refused = with_storage(archive.select("file_name", "content"), save, {"file_name": "string", "error": "string"})
+        return materialize(refused)
 
 
 def land_file(storage: Storage, uri: str, drafts: str, chunks: Iterable[bytes]) -> tuple[int, str]:
@@ -96,8 +127,3 @@ def land_file(storage: Storage, uri: str, drafts: str, chunks: Iterable[bytes])
             size += stream.write(chunk)
             digest.update(chunk)
     return size, digest.hexdigest()
-
-
-def run_for_effect(df: DataFrame) -> None:
-    """Run every task of ``df`` for the files that it writes, and discard its rows."""
-    df.write.format("noop").mode("append").save()

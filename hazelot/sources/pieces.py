@@ -8,7 +8,7 @@ import gzip
 import io
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import suppress
 from functools import partial
 
@@ -61,19 +61,24 @@ def read_pieces(files: DataFrame, piece_bytes: int | None = None) -> DataFrame:
 
 
 def _archive_pieces(archive: DataFrame, piece_bytes: int) -> DataFrame:
+    """Small files stay where they are read. The pieces of large ones are dealt out, however large the table is."""
     text, runs, run = F.col("text"), F.col("runs"), F.col("run")
+    files, is_large = archive.select("file_name", "content"), F.octet_length("content") > piece_bytes
+    small = spread(files.where(~is_large | F.isnull("content")), like=archive)
+    whole = small.select("file_name", F.lit(0).cast("bigint").alias("piece"), decode_file(small.content).alias("text"))
+
     run_of_records = rf"(?:(?:\r?\n)*+{RECORD}){{1,{max(1, piece_bytes // _TYPICAL_RECORD_BYTES)}}}+"
-    texts = evaluate_once(archive.select("file_name", "content"), text=decode_file(F.col("content")))
-    large = F.when(F.octet_length(text) > piece_bytes, text)
+    texts = evaluate_once(files.where(is_large), text=decode_file(F.col("content")))
     texts = evaluate_once(
         texts,
-        runs=F.regexp_extract_all(large, F.lit(run_of_records), 0),
-        header=F.regexp_extract(large, HEADER_LINE, 0),
+        runs=F.regexp_extract_all(text, F.lit(run_of_records), 0),
+        header=F.regexp_extract(text, HEADER_LINE, 0),
     )
     cut = F.when(quotes_closed(F.try_element_at(runs, F.lit(-1))), runs).otherwise(F.array(text))
     pieces = texts.select("file_name", "header", F.posexplode(cut).alias("piece", "run"))
     headed = F.when(F.col("piece") > 0, F.concat("header", run)).otherwise(run)
-    return spread(pieces.select("file_name", F.col("piece").cast("bigint"), headed.alias("text")), like=archive)
+    pieces = pieces.select("file_name", F.col("piece").cast("bigint"), headed.alias("text"))
+    return whole.union(pieces.repartition(archive.sparkSession.sparkContext.defaultParallelism))
 
 
 def _listed_pieces(files: DataFrame, piece_bytes: int | None) -> DataFrame:
@@ -204,8 +209,7 @@ def _inflate(batches: Iterator[pa.RecordBatch], piece_bytes: int) -> Iterator[pa
     def contents() -> Iterator[tuple]:
         storage = Storage()
         for file_name, path in _rows(batches):
-            pieces = partial(_inflated_pieces, storage, path, piece_bytes)
-            for piece, content in enumerate(pieces() if _is_readable(pieces()) else [None]):
+            for piece, content in enumerate(_readable_pieces(partial(_inflated_pieces, storage, path, piece_bytes))):
                 yield file_name, piece, content
 
     return _batches(contents())
@@ -223,14 +227,22 @@ def _inflated_pieces(storage: Storage, path: str, piece_bytes: int) -> Iterator[
         yield BYTE_ORDER_MARK + pending
 
 
-def _is_readable(pieces: Iterator[bytes]) -> bool:
+def _readable_pieces(inflate: Callable[[], Iterator[bytes]]) -> Iterable[bytes | None]:
+    """The pieces of a gzip file, or one null if it is unreadable.
+
+    Only its end can tell, so a file of several pieces is inflated a second time rather than held in memory.
+    """
+    count = 0
     try:
-        for piece in pieces:
+        for piece in inflate():
+            count += 1
             if not _is_utf8(piece):
-                return False
+                return [None]
     except (FileNotFoundError, gzip.BadGzipFile, EOFError, zlib.error):
-        return False
-    return not _ends_open(piece.removeprefix(BYTE_ORDER_MARK))
+        return [None]
+    if count == 1:
+        return [piece]
+    return [None] if _ends_open(piece.removeprefix(BYTE_ORDER_MARK)) else inflate()
 
 
 def _is_utf8(content: bytes) -> bool:

@@ -25,7 +25,7 @@ from hazelot.operators.tuning import join_side
 from hazelot.schemas import arrow_schema, ddl
 from hazelot.session import materialize
 from hazelot.sources.filesystem import COPY_BYTES, Storage, child, is_file_name, qualify
-from hazelot.sources.landing import land_file
+from hazelot.sources.landing import UNUSABLE_NAME, land_file
 
 Result = TypeVar("Result")
 
@@ -169,7 +169,7 @@ class RecordedPortal:
 
 
 def _check_names(links: DataFrame) -> DataFrame:
-    unusable = F.when(~is_file_name(F.col("file_name")), "not a usable file name")
+    unusable = F.when(~is_file_name(F.col("file_name")), UNUSABLE_NAME)
     return links.select("file_name", "url", unusable.alias("error"))
 
 

@@ -3,12 +3,15 @@
 ``mode("overwrite")`` deletes a table before writing its successor, and ``mode("append")`` can stop half
 committed. Here every change is written to a new folder and then published by one small numbered
 manifest that lists the folders now in force. A stopped job leaves the table as it was, and a reader
-keeps the version that it started with. Nothing is ever deleted; each table has one writer at a time.
+keeps the version that it started with. Each table has one writer at a time.
+
+A table that is given a name is also a view of that name in Spark's catalog, replaced after each change,
+so SQL users query it without this package.
 """
 
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,11 +20,16 @@ from pyspark.sql.types import StructType
 
 from hazelot.operators.manifests import without_names
 from hazelot.operators.tuning import join_side
-from hazelot.schemas import ddl
+from hazelot.schemas import ddl, identifier
 from hazelot.sources.filesystem import Storage, qualify
 
 Manifest = dict[str, Any]
 
+# When a table's lists of loaded files reach this number, the next load merges them into one.
+MAX_LEDGERS = 6
+
+ROWS_PER_COMPACTED_FILE = 2_000_000
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer published a version while this one was being prepared."""
@@ -37,11 +45,9 @@ class Versions:
     def manifest(self) -> Manifest:
         """The latest manifest, which is empty if nothing was published yet."""
         storage = Storage()
-        names = [name for name, _ in storage.entries(f"{self.path}/_versions") if name[0].isdigit()]
-        if not names:
-            return {}
-        with storage.open(f"{self.path}/_versions/{max(names)}") as file:
-            return json.loads(file.read())
+        names = (entry.base_name for entry in storage.entries(f"{self.path}/_versions"))
+        latest = max((name for name in names if name[0].isdigit()), default=None)
+        return storage.read_json(f"{self.path}/_versions/{latest}") if latest else {}
 
     def require(self) -> Manifest:
         """The latest manifest, which must exist."""
@@ -82,13 +88,57 @@ def next_version(base: Manifest) -> int:
     return base.get("version", 0) + 1
 
 
-class Table(Versions):
+class NamedVersions(Versions):
+    """A table that may have a ``name`` in the catalog, under which it shows all but its ``hidden`` columns."""
+
+    def __init__(self, spark: SparkSession, path: str, name: str | None = None, hidden: Sequence[str] = ()) -> None:
+        super().__init__(spark, path)
+        self.name, self.hidden = name, hidden
+
+    def publish(self, base: Manifest, **content: Any) -> None:
+        """Publish the next version and let the name follow it."""
+        super().publish(base, **content)
+        self.declare()
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        raise NotImplementedError
+
+    def as_published(self) -> DataFrame:
+        """The current rows as SQL users get them, by name. Without a name, simply the rows."""
+        return self.spark.table(self.name) if self.name else self.read()
+
+    def declare(self) -> None:
+        """Point the name at the current version. A job calls this too, in case it stopped just before."""
+        if not self.name:
+            return
+        manifest = self.manifest()
+        source, shown = self._sql_source(manifest), []
+        for field in self._schema(manifest):
+            if field.name not in self.hidden:
+                column = identifier(field.name)
+                shown.append(f"CAST({column if source else 'NULL'} AS {field.dataType.simpleString()}) AS {column}")
+        query = f"SELECT {', '.join(shown)} {f'FROM {source}' if source else 'WHERE false'}"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {'.'.join(map(identifier, self.name.split('.')))} AS {query}")
+
+    def _schema(self, manifest: Manifest) -> StructType:
+        return StructType.fromJson((manifest or self.require())["schema"])
+
+    def _sql_source(self, manifest: Manifest) -> str | None:
+        """What a query selects the current rows from, or None if there is no file."""
+        raise NotImplementedError
+
+    def _sql_files(self, folder: str) -> str:
+        return f"parquet.{identifier(f'{self.path}/{folder}')}"
+
+
+class Table(NamedVersions):
     """A table that is replaced as a whole."""
 
     def read(self) -> DataFrame:
         """The current rows."""
         manifest = self.require()
-        return self.scan(manifest["folders"], StructType.fromJson(manifest["schema"]))
+        return self.scan(manifest["folders"], self._schema(manifest))
 
     def overwrite(self, rows: DataFrame, properties: Mapping[str, Any] | None = None) -> None:
         """Replace the rows, which may be computed from the current ones, and the properties together."""
@@ -97,90 +147,143 @@ class Table(Versions):
         rows.write.parquet(f"{self.path}/{folder}")
         self.publish(base, schema=rows.schema.jsonValue(), folders=[folder], properties=properties or {})
 
+    def _sql_source(self, manifest: Manifest) -> str:
+        return self._sql_files(manifest["folders"][0])
+
 
-class FileTable(Versions):
+class FileTable(NamedVersions):
     """A table filled from files, which knows the ``file_name`` of each row and the files it has loaded.
 
     A load takes the rows, and the files that they came from with an optional ``sha256``. A file without
     rows counts as loaded too. With declared ``columns``, the table can be read before its first load.
+
+    The rows are ordinary partitioned Parquet, in ``rows/load=<load>/``, and below that by day if there is a
+    ``date`` column of that type. A filter on the date therefore opens only that day's files.
     """
 
-    _LEDGER = "file_name string, sha256 string, load_no int"
+    _LEDGER = "file_name string, sha256 string"
 
-    def __init__(self, spark: SparkSession, path: str, columns: Mapping[str, str] | None = None) -> None:
-        super().__init__(spark, path)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        columns: Mapping[str, str] | None = None,
+        name: str | None = None,
+        hidden: Sequence[str] = (),
+    ) -> None:
+        super().__init__(spark, path, name, hidden)
         self.columns = columns
+        self._own_loads: list[str] = []
 
     def read(self) -> DataFrame:
-        """The current rows: for each file, those of its latest load."""
-        if self.columns and not self.manifest():
-            return self.scan([], ddl({"file_name": "string", **self.columns}))
-        manifest = self.require()
-        rows = self.scan(_inside(manifest["loads"], "rows"), StructType.fromJson(manifest["schema"]))
-        return self._in_force(rows, manifest).drop("load_no")
+        """The current rows."""
+        return self._stored(self.manifest()).drop("load")
 
     def loaded_files(self) -> DataFrame:
         """The name and hash of every loaded file."""
-        manifest = self.manifest()
-        ledger = self.scan(_inside(manifest.get("loads", []), "files"), self._LEDGER)
-        return self._in_force(ledger, manifest).drop("load_no")
+        return self.scan(self.manifest().get("ledgers", []), self._LEDGER)
 
     def unloaded(self, files: DataFrame) -> DataFrame:
         """Those of ``files`` that the table has not loaded yet."""
         return without_names(files, self.loaded_files())
 
-    def append(self, rows: DataFrame, files: DataFrame) -> None:
-        """Add the rows of `unloaded` files."""
+    def append(self, rows: DataFrame, files: DataFrame, properties: Mapping[str, Any] | None = None) -> None:
+        """Add the rows of `unloaded` files. They may bring further columns, which are null in earlier rows."""
         base = self.manifest()
-        self._load(base, base.get("loads", []), rows, files)
+        if len(base.get("ledgers", [])) < MAX_LEDGERS:
+            self._load(base, rows, _ledger(files), properties)
+        else:
+            self._load(base | {"ledgers": []}, rows, self.loaded_files().union(_ledger(files)), properties)
 
     def replace_files(self, rows: DataFrame, files: DataFrame) -> None:
-        """Let ``rows`` take the place of all earlier rows of ``files``. No other data is rewritten."""
-        base = self.manifest()
-        self._load(base, base.get("loads", []), rows, files, replacing=True)
+        """Let ``rows`` take the place of all earlier rows of ``files``, rewriting only the partitions with those."""
+        base, names = self.manifest(), join_side(files.select("file_name"))
+        stored, partition = self._stored(base), F.expr(_partition_sql(rows.schema))
+        # There is at most one partition per load and calendar day, however many rows there are.
+        touched = [row[0] for row in stored.join(names, "file_name", "semi").select(partition).distinct().collect()]
+        neighbours = stored.where(partition.isin(touched)).join(names, "file_name", "anti").drop("load")
+        ledger = without_names(self.loaded_files(), files).union(_ledger(files))
+        kept = base | {"ledgers": [], "rewritten": [*base.get("rewritten", []), *touched]}
+        self._load(kept, rows.unionByName(neighbours), ledger, base.get("properties"))
 
     def overwrite(self, rows: DataFrame, files: DataFrame, properties: Mapping[str, Any] | None = None) -> None:
         """Replace the whole table, and forget the files loaded before."""
-        self._load(self.manifest(), [], rows, files, properties)
-
-    def compact(self) -> None:
-        """Rewrite all loads as one, without the rows that were replaced."""
-        self.overwrite(self.read(), self.loaded_files(), self.properties())
+        self._load({"version": self.manifest().get("version", 0)}, rows, _ledger(files), properties)
+
+    def compact(self) -> list[str]:
+        """Rewrite all loads as one, in which a day has one file per `ROWS_PER_COMPACTED_FILE` rows.
+
+        Loads that were made through this object are then removed. Those of earlier runs may still have
+        readers, so their folders are returned for whoever expires old data.
+        """
+        base = self.require()
+        rows = self._stored(base).drop("load")
+        if by := _partition_columns(rows.schema):
+            days = rows.groupBy(*by).agg(F.ceil(F.count("*") / ROWS_PER_COMPACTED_FILE).alias("_files"))
+            # The calendar bounds the number of days.
+            shared = rows.join(F.broadcast(days.where("_files > 1")), by, "left")
+            share = F.when(F.col("_files") > 1, F.pmod(F.xxhash64(*map(identifier, rows.columns)), "_files"))
+            rows = shared.repartition(*by, share).select(*map(identifier, rows.columns))
+        else:
+            rows = rows.hint("rebalance")
+        self._load({"version": base["version"]}, rows, self.loaded_files(), base["properties"], arranged=True)
+        for load in self._own_loads[:-1]:
+            Storage().discard(self._rows_folder(load))
+        return [self._rows_folder(load) for load in base["loads"] if load not in self._own_loads]
 
     def _load(
         self,
-        base: Manifest,
-        kept: list[str],
+        kept: Manifest,
         rows: DataFrame,
-        files: DataFrame,
-        properties: Mapping[str, Any] | None = None,
-        replacing: bool = False,
+        ledger: DataFrame,
+        properties: Mapping[str, Any] | None,
+        arranged: bool = False,
     ) -> None:
-        folder, load_no = self.new_folder(base), F.lit(next_version(base)).alias("load_no")
-        rows = rows.select("*", load_no)
-        if kept:
-            _require_same_columns(StructType.fromJson(base["schema"]), rows.schema)
-        sha256 = F.col("sha256") if "sha256" in files.columns else F.lit(None).cast("string")
-        rows.write.parquet(f"{self.path}/{folder}/rows")
-        ledger = files.select("file_name", sha256.alias("sha256"), load_no).distinct()
-        ledger.write.parquet(f"{self.path}/{folder}/files")
-        replacements = [load for load in base.get("replacements", []) if load in kept]
+        """Publish ``rows`` and ``ledger`` on top of what is ``kept`` of the current manifest."""
+        if kept.get("loads"):
+            _require_columns(self._schema(kept), rows.schema)
+        load, by = self.new_folder(kept), _partition_columns(rows.schema)
+        self._own_loads.append(load)
+        # Rebalancing gathers a day in one task, but lets adaptive execution split a day that is hot.
+        gathered = rows.hint("rebalance", *by) if by and not arranged else rows
+        gathered.write.partitionBy(*by).parquet(self._rows_folder(load))
+        ledger.distinct().write.parquet(f"{self.path}/files/{load}")
+        has_files = any(entry.base_name[0] not in "._" for entry in Storage().entries(self._rows_folder(load)))
         self.publish(
-            base,
-            schema=base["schema"] if kept else rows.schema.jsonValue(),
-            loads=[*kept, folder],
-            replacements=[*replacements, folder] if replacing else replacements,
+            kept,
+            schema=rows.schema.jsonValue(),
+            loads=[*kept.get("loads", []), *([load] if has_files else [])],
+            rewritten=kept.get("rewritten", []),
+            ledgers=[*kept.get("ledgers", []), f"files/{load}"],
             properties=properties or {},
         )
 
-    def _in_force(self, loaded: DataFrame, manifest: Manifest) -> DataFrame:
-        if not manifest.get("replacements"):
-            return loaded
-        newer = self.scan(_inside(manifest["replacements"], "files"), self._LEDGER).select(
-            F.col("file_name").alias("_replaced"), F.col("load_no").alias("_replaced_in")
-        )
-        superseded = (F.col("file_name") == F.col("_replaced")) & (F.col("load_no") < F.col("_replaced_in"))
-        return loaded.join(join_side(newer), superseded, "anti")
+    def _stored(self, manifest: Manifest) -> DataFrame:
+        """The rows in force, with their ``load``."""
+        schema = self._schema(manifest).add("load", "string")
+        if not manifest.get("loads"):
+            return self.scan([], schema)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/rows")
+        rows = reader.parquet(*map(self._rows_folder, manifest["loads"]))
+        return rows.where(self._in_force_sql(manifest)).select(*map(identifier, schema.names))
+
+    def _schema(self, manifest: Manifest) -> StructType:
+        if self.columns and not manifest:
+            return StructType.fromDDL(ddl({"file_name": "string", **self.columns}))
+        return super()._schema(manifest)
+
+    def _sql_source(self, manifest: Manifest) -> str | None:
+        return f"{self._sql_files('rows')} WHERE {self._in_force_sql(manifest)}" if manifest.get("loads") else None
+
+    def _in_force_sql(self, manifest: Manifest) -> str:
+        """A condition on partition columns alone that picks the current rows."""
+        condition = f"load IN ({', '.join(map(repr, manifest['loads']))})"
+        if rewritten := ", ".join(map(repr, manifest["rewritten"])):
+            condition += f" AND {_partition_sql(self._schema(manifest))} NOT IN ({rewritten})"
+        return condition
+
+    def _rows_folder(self, load: str) -> str:
+        return f"{self.path}/rows/load={load}"
 
 
 def scan_table(spark: SparkSession, table: str) -> DataFrame:
@@ -193,13 +296,23 @@ def scan_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(table)
 
 
-def _inside(folders: list[str], name: str) -> list[str]:
-    return [f"{folder}/{name}" for folder in folders]
+def _ledger(files: DataFrame) -> DataFrame:
+    sha256 = F.col("sha256") if "sha256" in files.columns else F.lit(None).cast("string")
+    return files.select("file_name", sha256.alias("sha256"))
+
+
+def _partition_columns(schema: StructType) -> list[str]:
+    return [field.name for field in schema if (field.name, field.dataType.simpleString()) == ("date", "date")]
+
+
+def _partition_sql(schema: StructType) -> str:
+    """The name of the partition that a row lies in."""
+    return f"concat_ws('/', {', '.join(f'string({name})' for name in ['load', *_partition_columns(schema)])})"
 
 
-def _require_same_columns(stored: StructType, offered: StructType) -> None:
-    def types(schema: StructType) -> dict[str, str]:
-        return {field.name: field.dataType.simpleString() for field in schema}
+def _require_columns(stored: StructType, offered: StructType) -> None:
+    def types(schema: StructType) -> set[tuple[str, str]]:
+        return {(field.name, field.dataType.simpleString()) for field in schema}
 
-    if types(stored) != types(offered):
+    if not types(stored) <= types(offered) or _partition_columns(stored) != _partition_columns(offered):
         raise ValueError(f"the table holds {stored.simpleString()}, not {offered.simpleString()}")

@@ -1,8 +1,9 @@
 """Pick up files as they land and load each exactly once.
 
 Spark's file stream would pass over empty files and names that start with '_' or '.'. So each trigger first
-notes the folder's new names in a log of arrivals, and the stream reads that log. A name enters the log
-once, which is why a changed file with a known name is ignored, and a failed one must land under a new name.
+notes the names that have no report yet in a log of arrivals, and the stream reads the new part of that log.
+A name is reported once, which is why a changed file with a known name is ignored, and a failed one must land
+under a new name. The lists of handled names stay at a few files however many triggers there have been.
 """
 
 import threading
@@ -10,14 +11,18 @@ from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from hazelot.operators.file_checks import passed
+from hazelot.operators.latest import latest_per_entity
 from hazelot.operators.manifests import with_suffix, without_names
+from hazelot.operators.tuning import join_side
 from hazelot.plans.air_files import clean_air_files
 from hazelot.plans.car_files import clean_car_files
+from hazelot.schemas import ddl
+from hazelot.session import materialize, scratch_folder
 from hazelot.sources.filesystem import Storage, qualify
-from hazelot.sources.landing import list_files
+from hazelot.sources.landing import LISTING, list_files
 from hazelot.sources.tables import FileTable
 from hazelot.streaming.control import read_folder, start
 
@@ -32,20 +37,21 @@ def ingest_new_files(
 ) -> None:
     """Handle the CSV files that have landed since the last trigger, and return.
 
-    Rows go to ``table`` and each file's status to ``reports``. Each is given only the files that it lacks,
-    so a batch that is replayed after a stop adds nothing twice.
+    Rows go to ``table``, and then each file's status to ``reports``. Each is given only the files that it
+    lacks, so a batch that is replayed after a stop adds nothing twice.
     """
     spark, arrivals = table.spark, f"{checkpoint}/arrivals"
-    landed = with_suffix(list_files(spark, landing_folder))
-    _note_arrivals(spark, landed, arrivals)
+    _note_arrivals(landing_folder, reports, qualify(spark, arrivals))
 
     def load(files: DataFrame, batch_id: int) -> None:
-        rows, report = clean(table.unloaded(files))
-        unreported = reports.unloaded(report)
-        reports.append(unreported, unreported)
-        table.append(rows, passed(report))
-
-    stream = read_folder(spark, arrivals, landed.schema)
+        unhandled = materialize(latest_per_entity(reports.unloaded(files), ["file_name"], ["modified_at"]))
+        if not unhandled.isEmpty():
+            rows, report = clean(unhandled)
+            loaded = materialize(unhandled.select("file_name").join(table.loaded_files(), "file_name", "semi"))
+            table.append(rows.join(join_side(loaded), "file_name", "anti"), without_names(passed(report), loaded))
+            reports.append(report, report)
+
+    stream = read_folder(spark, arrivals, ddl(LISTING))
     start(stream.writeStream.foreachBatch(load), f"{checkpoint}/stream").awaitTermination()
 
 
@@ -69,9 +75,13 @@ def watch(trigger: Callable[[], None], pause_seconds: float, stop: threading.Eve
         trigger()
 
 
-def _note_arrivals(spark: SparkSession, landed: DataFrame, arrivals: str) -> None:
-    if Storage().exists(qualify(spark, arrivals)):
-        landed = without_names(landed, spark.read.schema(landed.schema).parquet(arrivals))
-        if landed.isEmpty():
-            return
-    landed.hint("rebalance").write.mode("append").parquet(arrivals)
+def _note_arrivals(landing_folder: str, reports: FileTable, arrivals: str) -> None:
+    spark, storage = reports.spark, Storage()
+    # A job that triggers for months must not leave a listing behind each time.
+    listing_folder = qualify(spark, scratch_folder(spark, "trigger"))
+    try:
+        new = reports.unloaded(with_suffix(list_files(spark, landing_folder, keep_in=listing_folder)))
+        if not (storage.exists(arrivals) and new.isEmpty()):
+            new.hint("rebalance").write.mode("append").parquet(arrivals)
+    finally:
+        storage.discard(listing_folder)

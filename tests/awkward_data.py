@@ -69,6 +69,8 @@ AIR_FILES = {
     "other.CSV": "date\n2024-01-01\n",
     "exportcsv": "date\n2024-01-01\n",
     "done.csv": "date\n2024-01-09\n",
+    "cases.csv": "Date,date,Year,source_file,file_name,load,a.b,`\nTuesday,2024-01-02,2567,x,y,1,2.5,z\n",
+    f"{'x' * 251}.csv": "date,station_id,time\n2024-01-10,long,10:00\n",
 }
 
 _CARS = "".join(
@@ -94,6 +96,7 @@ CAR_FILES = {
     "broken.csv.gz": gzip.compress(f"{CAR_HEADER}\n{_CARS}".encode())[:-9],
     "not packed.csv.gz": f"{CAR_HEADER}\n{_CARS}",
     "done.csv": f"{CAR_HEADER}\nA,m,2020,1,E,A,5,4,1,11000\n",
+    f"{'x' * 251}.csv": f"{CAR_HEADER}\nLong,m,2020,1,E,A,5,4,1,12000\n",
 }
 
 PAGES = [

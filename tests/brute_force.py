@@ -5,7 +5,7 @@ import hashlib
 import math
 import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, time
 from decimal import Decimal
@@ -190,21 +190,53 @@ def air_quarantine(data_dir):
     return dropped_air_records(archive(data_dir, "pm25_files"))
 
 
-def inferred_types(data_dir):
+def narrowest_type(values):
     tests = {
         "bigint": lambda text: re.fullmatch(r"[+-]?[0-9]+", text) and whole(text) is not None,
         "double": lambda text: number(text) is not None,
         "date": lambda text: real_day(text, r"\d{4}-\d\d-\d\d"),
     }
+    return next((kind for kind, fits in tests.items() if values and all(map(fits, values))), "string")
+
+
+def two_deliveries(data_dir, cut):
+    """The numbered sets of air-quality files that have landed before ``cut`` and in the end."""
+    early = {row["file_name"] for row in table_rows(data_dir, "pm25_files") if row["modified_at"] < utc(cut)}
+    files = archive(data_dir, "pm25_files")
+    return [(1, {name: content for name, content in files.items() if name in early}), (2, files)]
+
+
+def inferred_appends(data_dir):
+    result = []
+    for load_no, files in two_deliveries(data_dir, "2024-01-01"):
+        cells = defaultdict(lambda: defaultdict(list))
+        for name, content in files.items():
+            file = parse_csv(content)
+            for row in file.rows if air_status(file) == "ok" else []:
+                if day := valid_date(row["date"]):
+                    row |= {"date": day, "year": day.year, "month": day.month, "day": day.day}
+                    row |= {"pm25_category": category(number(row["pm25_color_id"]))} if "pm25_color_id" in row else {}
+                    for column in (column for column in row if row[column] is not None):
+                        cells[column][name].append(str(row[column]))
+        for column, by_file in cells.items():
+            kind = narrowest_type([text for texts in by_file.values() for text in texts])
+            for name, texts in by_file.items():
+                numbers = [number(text) for text in texts if number(text) is not None]
+                place = {"load_no": load_no, "file_name": name, "column_name": column, "column_type": kind}
+                figures = {"filled": len(texts), "number_sum": sum(numbers) if numbers else None}
+                result.append(place | figures | {"max_text": max((t for t in texts if number(t) is None), default=None)})
+    return result
+
+
+def inferred_types(data_dir):
     result = []
     for name, content in archive(data_dir, "pm25_files").items():
         file = parse_csv(content)
         for position, column in enumerate(file.header if file else []):
             texts = [fields[position] for fields in file.read if position < len(fields)]
             values = [text for text in texts if text not in NULL_MARKERS]
-            kind = next((kind for kind, fits in tests.items() if values and all(map(fits, values))), "string")
             place = {"file_name": name, "position": position, "column_name": column}
-            result.append(place | {"inferred_type": kind, "filled": len(values)})
+            result.append(place | {"inferred_type": narrowest_type(values), "filled": len(values)})
     return result
 
 
@@ -287,12 +319,25 @@ def extract(data_dir):
 
 def air_end_to_end(data_dir):
     new = {name: body for name, (_, body) in downloads(data_dir).items() if body is not None and name.endswith(".csv")}
-    loaded = air_rows(archive(data_dir, "pm25_files") | new)
+    return newest_features(air_rows(archive(data_dir, "pm25_files") | new), "0001-01-01", "2024-03-01")
+
+
+def transformed_loads(data_dir):
+    result, stored, bounds = [], {}, ["0001-01-01", "2024-02-01", "2024-03-01"]
+    for run_no, files in two_deliveries(data_dir, "2024-02-01"):
+        loaded = air_rows(files)
+        counts = Counter(row["station_id"] for row in loaded)
+        stored |= {row["station_id"]: row for row in newest_features(loaded, *bounds[run_no - 1 : run_no + 1])}
+        result += [{"run_no": run_no} | row | {"rows_loaded": counts[station]} for station, row in stored.items()]
+    return result
+
+
+def newest_features(loaded, start, end):
     counts, candidates = Counter(row["station_id"] for row in loaded), {}
     for row in loaded:
         if row["station_id"] is not None and re.fullmatch(r"([01][0-9]|2[0-3]):[0-5][0-9]", row["time"] or ""):
             row["event_ts"] = datetime.combine(row["date"], time.fromisoformat(row["time"]), UTC)
-            if row["event_ts"] <= utc("2024-03-01"):
+            if utc(start) <= row["event_ts"] <= utc(end):
                 candidates.setdefault(row["station_id"], []).append(row)
 
     def newness(row):

@@ -67,6 +67,11 @@ def names_in(folder):
     return sorted(path.name for path in Path(folder).iterdir())
 
 
+def output_texts(folder):
+    """The text of each output in a folder, its parts in order."""
+    return {path.name: "".join(map(Path.read_text, sorted(path.glob("part-*")))) for path in Path(folder).iterdir()}
+
+
 def crash(*args, **options):
     """Stands in for a step during which the job is killed."""
     raise InterruptedError

@@ -1,7 +1,6 @@
 """What the car jobs leave behind, and how they rerun and restart."""
 
 import math
-from pathlib import Path
 
 import pytest
 
@@ -10,7 +9,7 @@ from hazelot.operators.file_checks import FailedFilesError
 from hazelot.plans import car_chain, car_files
 from hazelot.sources.tables import Versions
 from tests.awkward_data import CAR_FILES, CAR_HEADER
-from tests.support import crash, frame, land, tuples, utc
+from tests.support import crash, frame, land, output_texts, tuples, utc
 
 MONDAY, TUESDAY = utc("2025-02-03"), utc("2025-02-04")
 SMALL_FOREST = ForestSettings(trees=3, max_depth=3)
@@ -25,7 +24,7 @@ def test_outputs_keep_extra_columns_and_derive_only_from_what_is_there(spark, wo
     files = {"a.csv": 'Price,"Paint, Trim",MILEAGE,Doors\n5,red,0,4\n1,"a,b",8\n', "b.csv": "Price\nask\n"}
     land(workspace.landing, files)
     car_files.transform_car_files(spark, workspace.landing, workspace.transformed, MONDAY)
-    assert {path.name: path.read_text() for path in Path(workspace.transformed).iterdir()} == {
+    assert output_texts(workspace.transformed) == {
         "transformed_a.csv": (
             'price,"paint, trim",mileage,car_doors,price_per_mile,event_timestamp\n'
             "5,red,0,4,Infinity,2025-02-03 00:00:00Z\n"

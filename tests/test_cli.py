@@ -5,6 +5,8 @@ import logging
 import pytest
 
 from hazelot.cli import main
+from hazelot.models.forest import load_model, saved_settings
+from hazelot.plans.workspace import Workspace
 from hazelot.sources.tables import scan_table
 from tests.awkward_data import AIR_FILES, CAR_FILES
 from tests.support import land, names_in, tuples
@@ -29,6 +31,23 @@ def test_air_commands(spark, workspace, caplog):
     assert tuples(workspace.features.read("pm25_features"), "station_id", "pm25_category") == [("s1", "Moderate")]
 
 
+def test_the_single_steps_give_the_features_of_the_whole_run(spark, tmp_path):
+    links = "".join(f'<a href="{name}">' for name in AIR_FILES)
+    portal = f"--page file://{land(tmp_path / 'site', {'index': links, **AIR_FILES})}/index --allow file"
+    whole, steps = Workspace(spark, f"{tmp_path}/whole"), Workspace(spark, f"{tmp_path}/steps")
+    run(f"air-run {portal} --workspace {whole.root} --name whole_readings --now 2024-03-01")
+    run(f"air-extract {portal} --landing {steps.landing}")
+    run(f"air-transform --landing {steps.landing} --transformed {steps.transformed}")
+    table = f"--table {steps.readings.path} --name step_readings"
+    places = f"--staging {steps.staging} {table} --store {steps.features.path}"
+    run(f"air-load --transformed {steps.transformed} {places} --now 2024-03-01")
+    run(f"compact {table}")
+    run(f"air-append --transformed {steps.transformed} --table {steps.root}/tables/inferred_readings")
+    assert tuples(steps.features.read("pm25_features")) == tuples(whole.features.read("pm25_features")) != []
+    assert tuples(spark.table("step_readings")) == tuples(spark.table("whole_readings"))
+    assert steps.inferred_readings.read().count() == spark.table("step_readings").count()
+
+
 def test_loading_a_table_of_readings(workspace, awkward_dir):
     places = f"--staging {workspace.staging} --table {workspace.root}/readings --store {workspace.features.path}"
     run(f"air-load --readings {awkward_dir}/pm25_readings.parquet {places} --now 2024-03-01T07:00+07:00 --lookback 6")
@@ -39,10 +58,13 @@ def test_car_commands(spark, workspace):
     root, table = workspace.root, f"--table {workspace.cars.path}"
     land(workspace.landing, {"plain.csv": CAR_FILES["plain.csv"]})
     run(f"car-transform --landing {workspace.landing} --transformed {workspace.transformed} --strict")
-    run(f"car-load --transformed {workspace.transformed} {table}")
-    run(f"car-train {table} --model {root}/life --target remaining_useful_life --indexed --as-of 2030")
+    run(f"car-load --transformed {workspace.transformed} {table} --name cars")
+    run(f"car-train --table cars --model {root}/life --target remaining_useful_life --indexed --as-of 2030 --depth 6")
+    assert saved_settings(spark, f"{root}/life").max_depth == 6
     run(f"car-predict {table} --model {root}/life --output {root}/lives --keep file_name")
     assert max(tuples(scan_table(spark, f"{root}/lives"), "predicted_car_age"))[0] == pytest.approx(15, abs=1)
-    run(f"car-run --workspace {root}")
+    run(f"car-run --workspace {root} --name cars --prices-name prices --trees 5 --depth 3 --seed 1")
+    assert load_model(spark, workspace.model("price")).forest.getNumTrees == 5
+    assert spark.sql("SELECT predicted_price FROM prices").count() == spark.table("cars").count()
     run(f"car-watch --workspace {root}")
     assert names_in(f"{root}/tables") == ["cars", "ingested_files", "price_predictions", "transformed_cars"]

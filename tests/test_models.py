@@ -1,6 +1,7 @@
 """The model queries by their accuracy and their exact columns, and saving and loading."""
 
 import math
+import random
 from collections import defaultdict
 from statistics import correlation, fmean, pstdev
 
@@ -9,8 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from hazelot.models import evaluation
-from hazelot.models.features import FEATURES, INDEXED, LABELS, STANDARD, Recipe
-from hazelot.models.forest import LIFE, PRICE, ForestSettings, load_model, save_model, train_model
+from hazelot.models.features import FEATURES, INDEXED, LABELS, STANDARD, FeatureEncoder, Recipe
+from hazelot.models.forest import LIFE, PRICE, ForestSettings, load_model, save_model, train_model, training_set
+from hazelot.plans.car_models import predict_and_store, train_and_save
+from hazelot.plans.workspace import Workspace
 from hazelot.queries import car_files, car_models
 from hazelot.queries.dataset import read_table
 from tests import awkward_data, brute_force
@@ -63,6 +66,14 @@ def assert_follows_usual_prices(scored, priced):
     assert correlation(*zip(*pairs)) >= 0.7
 
 
+@pytest.fixture
+def scratch(monkeypatch):
+    """The workspaces that queries make during the test."""
+    made, make = [], Workspace.scratch
+    monkeypatch.setattr(Workspace, "scratch", lambda *args, **options: made.append(make(*args, **options)) or made[-1])
+    return made
+
+
 @pytest.fixture(scope="module")
 def listings(sample_dir):
     return {car["car_id"]: car for car in table_rows(sample_dir, "car_listings")}
@@ -111,12 +122,14 @@ def test_the_whole_jobs_predict_every_loaded_car(spark, sample_dir, query, index
         assert_fits([row["predicted_car_age"] for row in found], list(map(life, found)), lambda _: 0.5)
 
 
-def test_training_summary(spark, sample_dir, listings, priced):
+def test_training_summary(spark, sample_dir, listings, priced, scratch):
     [summary], prices = rows(car_models.price_training(spark, sample_dir)), [car["price"] for car in priced]
     assert 0 <= summary.pop("mae") <= 0.4 * mean_distance(prices)
     counts = [len(prices), len(listings) - len(prices)]
     expected = [*counts, min(prices), max(prices), fmean(prices), mean_distance(prices), 100]
     assert list(summary.values()) == pytest.approx(expected)
+    left_out = {n: "no_price" if is_complete(car) else "incomplete" for n, car in listings.items() if car not in priced}
+    assert tuples(scratch[0].report("untrained").read(), "car_id", "reason") == sorted(left_out.items())
 
 
 def test_held_out_error(spark, sample_dir, priced):
@@ -133,12 +146,15 @@ def test_held_out_error(spark, sample_dir, priced):
         assert 0 <= row["mae"] <= min(row["rmse"], row["baseline_mae"] / 2)
 
 
-def test_the_depth_with_the_least_error_is_chosen(spark, sample_dir, priced):
+def test_the_depth_with_the_least_error_is_chosen(spark, sample_dir, priced, scratch):
     report = rows(car_models.tuned_depth(spark, sample_dir))
     held_out = sum(car["car_id"] % 5 == 0 for car in priced)
     assert [(row["max_depth"], row["test_cars"]) for row in report] == [(depth, held_out) for depth in (4, 7, 10)]
     [best] = [row for row in report if row["best"]]
     assert best["mae"] == min(row["mae"] for row in report) <= best["baseline_mae"] / 2
+    saved, cars = load_model(spark, scratch[0].model(PRICE)), read_table(spark, sample_dir, "car_listings")
+    [(error,)] = tuples(saved.score(cars.where("car_id % 5 = 0")).selectExpr("avg(abs(predicted_price - price))"))
+    assert (saved.forest.getMaxDepth(), error) == (best["max_depth"], pytest.approx(best["mae"]))
 
 
 def test_age_drives_the_price(spark, sample_dir):
@@ -168,7 +184,7 @@ def test_outliers_are_judged_by_a_model_that_never_saw_them(spark, sample_dir, p
         assert verdict == ("low" if price < predicted / 2 else "high" if price > 2 * predicted else "fair")
 
 
-def test_new_cars_are_priced_or_set_aside(spark, sample_dir, listings, priced):
+def test_new_cars_are_priced_or_set_aside(spark, sample_dir, listings, priced, scratch):
     known = {(name, car[name]) for car in listings.values() for name in LABELS}
     inquiries = {car["inquiry_id"]: car for car in table_rows(sample_dir, "car_inquiries")}
     report = tuples(car_models.new_car_prices(spark, sample_dir))
@@ -180,6 +196,8 @@ def test_new_cars_are_priced_or_set_aside(spark, sample_dir, listings, priced):
         assert (price is not None) == (status == "scored")
     scored = [(inquiries[number], price) for number, _, price in report if price is not None]
     assert_follows_usual_prices(scored, priced)
+    set_aside = [inquiries[number] | {"reason": status} for number, status, _ in report if status != "scored"]
+    assert_same_rows(scratch[0].table("quarantine").read(), set_aside)
 
 
 @pytest.mark.parametrize("recipe", [STANDARD, Recipe(indexed=True, as_of=2030)], ids=["standard", "indexed"])
@@ -200,9 +218,73 @@ def test_no_test_price_reaches_the_training(spark, sample_dir):
     assert errors[0]["train"] == pytest.approx(errors[1]["train"])
 
 
-def test_a_label_with_very_many_values_or_none_can_be_indexed(spark):
-    data = [(None, f"m{n}", 2000 + n % 20, 1.0, "f", "t", n, 4, 1, 100 * (n % 20)) for n in range(600)]
-    cars = frame(spark, f"{awkward_data.CAR_COLUMNS}, price bigint", data)
-    assert train_model(cars, PRICE, INDEXED, SMALL_FOREST).score(cars).dropna(subset="predicted_price").count() == 600
+def cars_priced_by_model(spark, labels, each):
+    prices = random.Random(1).choices(range(1000, 50_000), k=labels)
+    data = [(None, f"m{n % labels}", 2000 + n % 7, 1.0, "f", "t", n, 4, 1, p) for n, p in enumerate(prices * each)]
+    return frame(spark, f"{awkward_data.CAR_COLUMNS}, price bigint", data)
+
+
+@pytest.mark.parametrize("labels", [255, 256, 600])
+def test_indexed_labels_are_categories_however_many_there_are(spark, labels):
+    cars = cars_priced_by_model(spark, labels, each=10)
+    model = train_model(cars, PRICE, INDEXED, ForestSettings(trees=10))
+    predictions, prices = zip(*tuples(model.score(cars), "predicted_price", "price"))
+    assert_fits(predictions, prices, lambda known: 0.4 * mean_distance(known))
+
+
+def test_too_few_training_cars_are_a_clear_error(spark):
+    cars = cars_priced_by_model(spark, 600, each=1)
+    with pytest.raises(ValueError, match="model has 601 codes"):
+        train_model(cars, PRICE, INDEXED, SMALL_FOREST)
     with pytest.raises(ValueError, match="no car is complete"):
         train_model(cars, PRICE, STANDARD, SMALL_FOREST)
+
+
+def test_the_forest_depends_on_neither_cores_nor_input_partitions(spark, monkeypatch):
+    cars = cars_priced_by_model(spark, 50, each=60)
+    cars, forests = cars.union(cars.withColumns({"mileage": F.lit(1), "year": F.lit(2020)})), []
+    for cores in (2, 5):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        training = training_set(cars.repartition(cores), FeatureEncoder.fit(cars, INDEXED), PRICE)
+        assert training.examples.count() == training.rows == 6000
+        forests.append(training.fit(SMALL_FOREST).forest.toDebugString.partition("\n")[2])
+    assert forests[0] == forests[1]
+
+
+def test_spoiling_a_folds_prices_moves_only_the_other_folds_predictions(spark, sample_dir):
+    cars, in_first = read_table(spark, sample_dir, "car_listings"), evaluation.fold_of("car_id", 2) == 0
+    spoiled = cars.withColumn("price", F.col("price") * F.when(in_first, 100).otherwise(1))
+    before, after = (evaluation.price_outliers(data, "car_id", settings=SMALL_FOREST) for data in (cars, spoiled))
+    for fold, stays in ((in_first, True), (~in_first, False)):
+        predictions = [tuples(judged.where(fold), "car_id", "predicted_price") for judged in (before, after)]
+        assert (predictions[0] == predictions[1]) == stays
+
+
+def test_training_and_scoring_scan_the_cars_four_times(spark, sample_dir, workspace):
+    def count_scan(batches):
+        scans.add(1)
+        return batches
+
+    scans, cars = spark.sparkContext.accumulator(0), read_table(spark, sample_dir, "car_listings")
+    cars = cars.coalesce(1).mapInArrow(count_scan, cars.schema)
+    train_and_save(cars, workspace.model(PRICE), settings=SMALL_FOREST)
+    predict_and_store(cars, workspace.model(PRICE), workspace.table("prices"), ["car_id"], workspace.report("unscored"))
+    assert scans.value == 4
+
+
+def test_named_tables_show_each_runs_cars_and_predictions(spark, sample_dir, scratch):
+    found, landed = rows(car_files.published_tables(spark, sample_dir)), table_rows(sample_dir, "car_files")
+    for run_no, depth in ((1, 7), (2, 12)):
+        seen = [file for file in landed if run_no == 2 or file["modified_at"] < car_files.NEW_YEAR]
+        cars = brute_force.loaded_cars({f["file_name"]: f["content"] for f in seen if f["file_name"].endswith(".csv")})
+        brands = sorted({car["brand"] for car in cars} - {None})
+        of_run = [row for row in found if row["run_no"] == run_no]
+        assert len(of_run) == len({car["brand"] for car in cars})
+        for row in of_run:
+            own = [car for car in cars if car["brand"] == row["brand"]]
+            scored = sum(map(is_complete, own))
+            expected = len(own), scored, brands.index(row["brand"]) if scored else None, depth
+            assert (row["cars"], row["predictions"], row["brand_code"], row["max_depth"]) == expected
+    pairs = [(row["mean_price"], row["mean_predicted"]) for row in of_run for _ in range(row["predictions"])]
+    assert correlation(*zip(*(pair for pair in pairs if None not in pair))) >= 0.7
+    assert [len(spark.table(name).columns) for name in scratch[0].names.values()] == [12, 8]

@@ -1,13 +1,13 @@
 """Properties of the physical plans on which the jobs' behaviour at scale rests."""
 
 import re
+from pathlib import Path
 
 import pytest
 
 from hazelot.operators.file_checks import check_records
 from hazelot.plans.air_files import air_rules, read_transformed_air
-from hazelot.plans.air_load import STATION_FEATURES
-from hazelot.plans.air_readings import clean_readings, station_events
+from hazelot.plans.air_load import STATION_FEATURES, load_features, materialize_station_features, stage_readings
 from hazelot.plans.car_files import car_load_rules, read_transformed_cars
 from hazelot.queries import air_features, air_readings, car_features
 from hazelot.queries.dataset import read_table
@@ -15,8 +15,9 @@ from hazelot.schemas import READINGS
 from hazelot.session import session_settings
 from hazelot.sources.csv_files import read_csv_typed
 from hazelot.sources.landing import list_files
+from hazelot.sources.outputs import Drafts
 from hazelot.sources.pieces import read_pieces
-from tests.support import land, plan_of, utc
+from tests.support import land, plan_of, tuples, utc
 
 # The JVM interprets, rather than compiles, any method with more bytecode than this.
 LARGEST_COMPILED_METHOD = 8000
@@ -61,12 +62,22 @@ def test_filters_and_columns_reach_the_scan(spark, sample_dir):
     assert "WindowGroupLimit" in plan
 
 
-def test_a_materialization_interval_reaches_the_scan(spark, sample_dir, workspace):
-    table = workspace.table("readings")
-    table.overwrite(clean_readings(read_table(spark, sample_dir, "pm25_readings")))
-    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        plan = plan_of(STATION_FEATURES.rows(station_events(table.read()), utc("2024-01-15"), utc("2024-01-16")))
-    assert "GreaterThanOrEqual(date,2024-01-15)" in plan and "LessThanOrEqual(date,2024-01-16)" in plan
+def test_a_run_over_one_day_opens_only_that_days_files(spark, sample_dir, workspace):
+    table, store = workspace.file_table("readings", READINGS), workspace.features
+    load_features(read_table(spark, sample_dir, "pm25_readings"), workspace.staging, table, store, utc("2024-01-15"))
+    # Opening any other day's file would now fail. The damage is made up for the test.
+    others = [path for path in Path(workspace.root).glob("tables/**/date=*/*") if path.parent.name != "date=2024-01-15"]
+    for path in others:
+        path.write_bytes(b"damaged")
+    materialize_station_features(table, store, STATION_FEATURES, utc("2024-01-15 23:59"))
+    assert others and max(tuples(store.read("pm25_features"), "event_ts"))[0] > utc("2024-01-15 12:00")
+
+
+def test_staged_rows_cross_one_shuffle(spark, sample_dir, tmp_path, monkeypatch):
+    plans, write = [], Drafts.write
+    monkeypatch.setattr(Drafts, "write", lambda *arguments: plans.append(plan_of(arguments[1])) or write(*arguments))
+    stage_readings(read_table(spark, sample_dir, "pm25_readings"), str(tmp_path))
+    assert [len(re.findall(r"\bExchange", plan)) for plan in plans] == [1]
 
 
 def test_the_as_of_join_reads_the_readings_once(spark, sample_dir):

@@ -7,7 +7,7 @@ import pytest
 
 from hazelot.plans.air_reports import VALUE_QUANTILES
 from hazelot.plans.car_reports import PRICE_QUANTILES
-from hazelot.queries import air_files, air_readings, car_features, car_files, landing
+from hazelot.queries import air_features, air_files, air_readings, car_features, car_files, landing
 from tests import brute_force
 from tests.support import assert_same_rows, rows, run_sql, table_rows
 
@@ -23,6 +23,8 @@ STATED_IN_PYTHON = {
     air_files.transform: brute_force.air_transform,
     air_files.replace_republished: brute_force.replace_republished,
     air_files.end_to_end: brute_force.air_end_to_end,
+    air_files.inferred_appends: brute_force.inferred_appends,
+    air_files.transformed_loads: brute_force.transformed_loads,
     car_files.ingest_report: brute_force.car_report,
     car_files.transform: brute_force.car_transform,
     car_files.loaded_table: brute_force.car_table,
@@ -84,3 +86,9 @@ def test_the_inferred_table_has_every_cleaned_row(spark, data_dir):
     table = air_files.inferred_table(spark, data_dir).select("source_file", *columns)
     expected = [{"source_file": row["file_name"]} | {name: row[name] for name in columns} for row in expected]
     assert_same_rows(table, expected)
+
+
+def test_compacting_keeps_every_reading_in_one_file_per_day(spark, data_dir):
+    days = air_features.compacted_days(spark, data_dir)
+    assert_same_rows(days.drop("files_before", "files_after"), run_sql(data_dir, air_features.COMPACTED_DAYS_SQL))
+    assert all(before >= after == 1 for before, after in tuples(days, "files_before", "files_after"))

@@ -1,18 +1,21 @@
 """Landing folders, output folders and tables."""
 
 import hashlib
+from datetime import date
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from hazelot.session import CHECKPOINT_SETTING, materialize, scratch_folder, session_settings
+from hazelot.session import CHECKPOINT_SETTING, scratch_folder
+from hazelot.sources import outputs, tables
 from hazelot.sources.csv_files import read_csv_typed
+from hazelot.sources.filesystem import Storage
 from hazelot.sources.keyed_table import KeyedTable
 from hazelot.sources.landing import fingerprints, list_files, restore_folder
-from hazelot.sources.outputs import draft_outputs, list_outputs, stage_files, write_csv_per_source
+from hazelot.sources.outputs import OutputFolder, list_outputs, parts_by_output, stage_files, write_csv_per_source
 from hazelot.sources.tables import ConcurrentWriteError, FileTable, Table, scan_table
-from tests.support import frame, land, names_in, tuples, utc
+from tests.support import crash, frame, land, names_in, output_texts, plan_of, tuples, utc
 
 
 def failing(df):
@@ -38,22 +41,36 @@ def test_restoring_overwrites_nothing(spark, tmp_path):
     assert names_in(tmp_path) == ["a.csv", "b.gz"]
 
 
-def test_a_name_cannot_leave_the_folder(spark, tmp_path):
-    with pytest.raises(Exception, match="not a file name"):
-        restore_folder(frame(spark, "file_name string, content binary", [("../out", b"")]), f"{tmp_path}/in")
-    assert names_in(tmp_path) == ["in"]
+def test_a_listing_is_taken_by_tasks(spark, tmp_path, monkeypatch):
+    def only_in_tasks(storage, folder, entries=Storage.entries):
+        assert TaskContext.get() is not None
+        return entries(storage, folder)
 
+    monkeypatch.setattr(Storage, "entries", only_in_tasks)
+    folder = land(tmp_path, {"a.csv": ""})
+    for listed in (list_files(spark, folder), list_outputs(spark, folder)):
+        assert listed.count() == 1 and "LocalTableScan" not in plan_of(listed)
 
-def test_a_hot_source_is_written_in_parts_and_staged_whole(spark, tmp_path):
-    source = F.when(F.col("id") < 5, "cold.csv").otherwise("hot.csv").alias("source_file")
-    rows = spark.range(60_000, numPartitions=6).select("id", source)
-    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}):
-        write_csv_per_source(rows, f"{tmp_path}/out")
+
+def test_a_name_that_cannot_be_stored_is_reported_and_stops_no_other(spark, tmp_path):
+    archive = frame(spark, "file_name string, content binary", [(name, b"") for name in ("../out", "x" * 256, "a")])
+    assert tuples(restore_folder(archive, f"{tmp_path}/in"), "file_name") == [("../out",), ("x" * 256,)]
+    assert (names_in(tmp_path), names_in(tmp_path / "in")) == (["in"], ["a"])
+
+
+def test_a_hot_source_is_written_in_parts_and_staged_whole(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(outputs, "ROWS_PER_PART", 10_000)
+    source = F.when(F.col("id") < 5, "flooded.csv").when(F.col("id") < 9, "cold.csv").otherwise("hot.csv")
+    rows = spark.range(60_000, numPartitions=6).select("id", source.alias("source_file"))
+    with_copies = rows.union(rows.limit(100)).union(spark.range(30_000).selectExpr("0", "'flooded.csv'"))
+    write_csv_per_source(with_copies, f"{tmp_path}/out", "id")
     stage_files(list_outputs(spark, f"{tmp_path}/out"), f"{tmp_path}/bucket")
-    assert (tmp_path / "bucket/data/transformed_cold.csv").is_file()
-    assert len(names_in(tmp_path / "bucket/data/transformed_hot.csv")) > 1
-    staged = read_csv_typed(list_outputs(spark, f"{tmp_path}/bucket/data"), dict(rows.dtypes))
-    assert tuples(staged.drop("file_name")) == tuples(rows)
+    staged = list_outputs(spark, f"{tmp_path}/bucket/data")
+    parts = [count for _, count in tuples(staged.groupBy("file_name").count())]
+    assert parts[:2] == [1, 1] and parts[2] >= 5
+    assert tuples(read_csv_typed(staged, dict(rows.dtypes)).drop("file_name")) == tuples(rows)
+    again = write_csv_per_source(rows.where("id = 5"), f"{tmp_path}/out", "id")
+    assert tuples(again) == [("transformed_cold.csv", 1, "skipped")]
 
 
 @pytest.mark.parametrize("rows_per_part", [15_000, 50_000])
@@ -71,17 +88,18 @@ def test_a_part_cut_short_by_a_lost_task_is_never_published(spark, tmp_path, row
 
     numbers = spark.range(50_000, numPartitions=1)
     lines = numbers.selectExpr("'out' AS output", f"id div {rows_per_part} AS part", "id || '\\n' AS line")
-    with draft_outputs(spark, str(tmp_path)) as drafts:
+    folder = OutputFolder(spark, str(tmp_path))
+    with folder.drafts() as drafts:
         written = drafts.write(lines.mapInArrow(end_early_once, lines.schema))
-        drafts.publish(materialize(written.mapInArrow(die_once, written.schema).select("output").distinct()))
-    text = "".join(path.read_text() for path in sorted(tmp_path.rglob("*")) if path.is_file())
+        folder.publish(drafts, parts_by_output(written.mapInArrow(die_once, written.schema)))
+    text = output_texts(tmp_path)["out"]
     assert (names_in(tmp_path), len(text.split())) == (["out"], 50_000)
     assert text.split() == [str(n) for n in range(50_000)]
 
 
 def test_a_failed_write_leaves_no_output(spark, tmp_path):
     with pytest.raises(Exception, match="is not true"):
-        write_csv_per_source(failing(spark.range(5).withColumn("source_file", F.lit("a.csv"))), str(tmp_path))
+        write_csv_per_source(failing(spark.range(5).withColumn("source_file", F.lit("a.csv"))), str(tmp_path), "id")
     assert names_in(tmp_path) == []
 
 
@@ -127,6 +145,62 @@ def test_files_are_appended_replaced_and_compacted(spark, tmp_path):
         table.append(named("d"), named("d"))
 
 
+def daily_rows(spark, name, days):
+    rows = [(name, date(2024, 1, day), n) for n, day in enumerate(days)]
+    return frame(spark, "file_name string, date date, n bigint", rows), frame(spark, "file_name string", [(name,)])
+
+
+def test_sql_on_a_named_table_gives_exactly_its_current_rows(spark, tmp_path, monkeypatch):
+    table = FileTable(spark, f"{tmp_path}/files", {"date": "date", "n": "bigint"}, "default.by_name", hidden=["n"])
+    changes = [
+        (table.append, "empty", [], 0),
+        (table.append, "a", [1, 2], 2),
+        (table.append, "b", [2, 3], 4),
+        (table.replace_files, "a", [4], 3),
+        (table.overwrite, "c", [5], 1),
+    ]
+    for change, name, days, count in changes:
+        change(*daily_rows(spark, name, days))
+        by_sql = tuples(spark.sql("SELECT * FROM by_name"))
+        assert by_sql == tuples(table.read(), "file_name", "date") and len(by_sql) == count
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(table, "publish", crash)
+        table.append(*daily_rows(spark, "d", [6]))
+    assert spark.newSession().sql("SELECT * FROM by_name").count() == 1
+
+    for size in (3, 0, 2):
+        Table(spark, f"{tmp_path}/whole", "whole").overwrite(spark.range(size))
+        assert spark.sql("SELECT * FROM whole").count() == size
+
+
+def test_replacing_a_file_rewrites_only_its_days(spark, tmp_path):
+    table = FileTable(spark, str(tmp_path))
+    (first, first_name), (second, second_name) = daily_rows(spark, "a", [1]), daily_rows(spark, "b", [1, 2])
+    table.append(first.union(second), first_name.union(second_name))
+    table.replace_files(*daily_rows(spark, "a", []))
+    assert tuples(table.read()) == tuples(second)
+    assert sorted(path.name for path in tmp_path.glob("rows/*/date=*")) == ["date=2024-01-01"] * 2 + ["date=2024-01-02"]
+
+
+def test_compacting_changes_no_row_and_removes_only_its_own_loads(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_COMPACTED_FILE", 50)
+    FileTable(spark, str(tmp_path)).append(*daily_rows(spark, "earlier run", [1, 2]))
+    table, [earlier] = FileTable(spark, str(tmp_path)), names_in(tmp_path / "rows")
+    for name in "ab":
+        table.append(*daily_rows(spark, name, [1] + [2] * 100))
+    before = tuples(table.read())
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(table, "publish", crash)
+        table.compact()
+    assert tuples(table.read()) == before
+
+    assert [folder.rpartition("/")[2] for folder in table.compact()] == [earlier]
+    assert tuples(table.read()) == before and len(names_in(tmp_path / "rows")) == 2
+    assert sum("2024-01-01" in path for path in table.read().inputFiles()) == 1
+    table.append(*daily_rows(spark, "c", [1]))
+    assert (table.loaded_files().count(), table.read().count()) == (4, len(before) + 1)
+
+
 def test_a_merge_rewrites_only_the_days_that_it_touches(spark, tmp_path):
     def batch(*data):
         return frame(spark, "key string, time timestamp, revision bigint", [(k, utc(t), r) for k, t, r in data])

@@ -17,6 +17,7 @@ from hazelot.queries.air_features import stored_feature_store
 from hazelot.queries.air_readings import DATED_READINGS_SQL, FEATURE_ROWS_SQL
 from hazelot.queries.dataset import read_table
 from hazelot.schemas import TRANSFORMED_CAR_FILE
+from hazelot.sources import tables
 from hazelot.streaming import files, readings, serving
 from hazelot.streaming.control import read_folder
 from tests import brute_force
@@ -117,3 +118,13 @@ def test_watching_a_folder_picks_up_each_arrival_of_car_files(workspace, awkward
         "empty.csv": "unreadable",
         "twice.csv": "duplicate_column",
     }
+
+
+def test_the_lists_of_handled_files_stay_few_however_many_triggers(workspace, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_LEDGERS", 2)
+    table, reports = workspace.readings, workspace.file_table("reports", REPORT_COLUMNS)
+    for number in range(5):
+        land(workspace.landing, {f"{number}.csv": "date\n2024-01-01\n"})
+        files.ingest_air_files(workspace.landing, table, reports, f"{workspace.root}/checkpoint")
+        assert max(len(known.loaded_files().inputFiles()) for known in (table, reports)) <= 2
+    assert table.read().count() == table.loaded_files().count() == reports.read().count() == 5
