@@ -8,7 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hazelot.llm.batches import BatchFunction, from_ragged, map_slices, offsets_of, rows_of, valid_text
@@ -16,6 +16,7 @@ from hazelot.llm.frames import unused_name
 from hazelot.llm.packing_plan import Configuration, plan_sequences
 from hazelot.llm.tokenizing import document_encoder, id_count
 from hazelot.operators.tuning import join_side
+from hazelot.schemas import identifier
 from hazelot.session import materialize
 
 CAPACITY = 2048
@@ -84,7 +85,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         "sequence_id": place["first_sequence"] + F.call_function("div", number, place["per_sequence"]),
         "offset": place["offset"] + number % place["per_sequence"] * place["length"],
     }
-    kept = [_exactly(name) for name in pieces.columns if name.lower() not in position]
+    kept = [identifier(name) for name in pieces.columns if name.lower() not in position]
     return placed.select(*kept, *(column.alias(name) for name, column in position.items()))
 
 
@@ -111,7 +112,3 @@ def _slots(spark: SparkSession, plan: list[tuple[Configuration, int]], name: str
         first_sequence += sequences
     table = pa.table({name: pa.array(slots, pa.struct(dict.fromkeys(_SLOT_FIELDS, pa.int64())))})
     return join_side(spark.createDataFrame(table), 2 * table.nbytes)
-
-
-def _exactly(name: str) -> Column:
-    return F.col("`" + name.replace("`", "``") + "`")

@@ -11,7 +11,8 @@ from tests.support import arrow_table, assert_same_rows, rows, tuples
 
 def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     story, letter = prose(20, 20), f"{prose(21)} Write to jo@example.org today."
-    planted = [(20, story), (21, f"Home | News | Sport\n{story}"), (22, edited(story, 1, 1)), (23, letter), (24, "$$$ " * 9)]
+    planted = [(20, story), (21, f"Home | News | Sport\n{story}"), (22, edited(story, 1, 1))]
+    planted += [(23, letter), (24, "$$$ " * 9)]
     docs = with_clashing_columns(documents(spark, [*ODD_ROWS, *planted])).withColumn("n_chars", F.lit(0).cast("bigint"))
     schema, ids = docs.dtypes, [doc_id for doc_id, _ in [*ODD_ROWS, *planted]]
     lost = {"quality_rules": [1, 2, 3, 4, 5, 6, 24], "exact_dedup": [8, None, 20], "jaccard_join": [22], "pii": []}

@@ -55,7 +55,8 @@ def test_the_program_finds_the_optimum_where_greedy_packing_does_not():
 @pytest.mark.parametrize("scale", [1, 40, 10**10])
 def test_a_plan_holds_every_piece_exactly_once(scale):
     chance = random.Random(scale)
-    histogram = {length: chance.randint(1, scale * (300 - length) // 40) for length in chance.sample(range(1, 257), 200)}
+    lengths = chance.sample(range(1, 257), 200)
+    histogram = {length: chance.randint(1, scale * (300 - length) // 40) for length in lengths}
     plan, placed = plan_sequences(histogram, 256), Counter()
     for configuration, sequences in plan:
         assert sequences > 0 and sum(length * count for length, count in configuration) <= 256

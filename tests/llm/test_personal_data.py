@@ -40,7 +40,7 @@ def discoveries(tagged):
     return {(span["kind"], text[span["start"] : span["end"]]) for text, span in found}
 
 
-PIECES = ["a", "@", "x.org", ".", "-", "+", " ", "(", "1", "0", "256", "1.2.3", "4111111111111111", "555 0100", "😀", "٣"]
+PIECES = [*"a@.-+ (10😀٣", "x.org", "256", "1.2.3", "4111111111111111", "555 0100"]
 
 
 @settings(max_examples=500, deadline=None, database=None, derandomize=True)
