@@ -34,14 +34,14 @@ class NoTrainingCarsError(ValueError):
 class ForestSettings:
     """The size and randomness of a forest.
 
-    ``feature_subset`` is MLlib's ``featureSubsetStrategy``. Unless it is given, a split tries all features,
-    or in the indexed price model a third of them.
+    ``feature_subset`` is MLlib's ``featureSubsetStrategy``. With fewer than all features, MLlib ends a branch
+    wherever those that it drew happen to be constant, which costs much accuracy on uniform fleets.
     """
 
     trees: int = 100
     max_depth: int = 10
     max_bins: int = 64
-    feature_subset: str | None = None
+    feature_subset: str = "all"
     seed: int = 42
 
 
@@ -86,13 +86,12 @@ class TrainingSet:
     def fit(self, settings: ForestSettings | None = None) -> CarModel:
         """Grow a forest on the examples."""
         settings, categories = settings or ForestSettings(), self._categories()
-        usual_subset = "onethird" if self.encoder.recipe.indexed and self.target == PRICE else "all"
         regressor = RandomForestRegressor(
             featuresCol="vector",
             numTrees=settings.trees,
             maxDepth=settings.max_depth,
             maxBins=max([settings.max_bins, *categories.values()]),
-            featureSubsetStrategy=settings.feature_subset or usual_subset,
+            featureSubsetStrategy=settings.feature_subset,
             seed=settings.seed,
             # Remembering each example's node spares sending the growing trees out again for every level.
             cacheNodeIds=True,

@@ -51,7 +51,7 @@ class Storage:
         if system.type_name != "local":
             yield from system.get_file_info(arrow_fs.FileSelector(path, allow_not_found=True))
             return
-        with suppress(FileNotFoundError), os.scandir(path) as found:
+        with suppress(FileNotFoundError, NotADirectoryError), os.scandir(path) as found:
             yield from (system.get_file_info(entry.path) for entry in found)
 
     def read_json(self, uri: str) -> Any:

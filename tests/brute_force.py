@@ -224,7 +224,8 @@ def inferred_appends(data_dir):
                 numbers = [number(text) for text in texts if number(text) is not None]
                 place = {"load_no": load_no, "file_name": name, "column_name": column, "column_type": kind}
                 figures = {"filled": len(texts), "number_sum": sum(numbers) if numbers else None}
-                result.append(place | figures | {"max_text": max((t for t in texts if number(t) is None), default=None)})
+                greatest = max((text for text in texts if number(text) is None), default=None)
+                result.append(place | figures | {"max_text": greatest})
     return result
 
 

@@ -9,7 +9,7 @@ from hazelot.plans.air_reports import VALUE_QUANTILES
 from hazelot.plans.car_reports import PRICE_QUANTILES
 from hazelot.queries import air_features, air_files, air_readings, car_features, car_files, landing
 from tests import brute_force
-from tests.support import assert_same_rows, rows, run_sql, table_rows
+from tests.support import assert_same_rows, rows, run_sql, table_rows, tuples
 
 STATED_IN_PYTHON = {
     landing.page_links: brute_force.page_links,
