@@ -2,6 +2,11 @@
 
 Each stage takes the documents that the one before it kept. Its result is written as Parquet to the shared
 folder and read back, so no stage is ever computed twice and each can be inspected afterwards.
+
+Every stage takes texts of any length, nulls in any column and empty tables. Null and empty texts go in the
+first stage; given to a later one, they are copies of each other, link with nothing, stay unchanged and pack
+as the end id alone. Of repeated rows, one survives the second stage. Extra columns of any name pass through
+all stages but the last.
 """
 
 from pyspark.sql import DataFrame, SparkSession

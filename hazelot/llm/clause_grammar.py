@@ -11,9 +11,10 @@ from functools import reduce
 
 Symbol = frozenset[str]
 
-# The classes of words and marks. An 'abuse' is a term learned from labels, where an 'insult' is a listed one.
-CLASSES = ("word", "insult", "abuse", "threat", "target", "negator", "report", "quote", "pause", "end")
-OFFENCES = frozenset({"insult", "abuse", "threat"})
+# The classes of words and marks. An 'insult' is a listed term. A term learned from labels is an 'abuse',
+# or a 'suspect' if harmless examples use it too.
+CLASSES = ("word", "insult", "abuse", "suspect", "threat", "target", "negator", "report", "quote", "pause", "end")
+OFFENCES = frozenset({"insult", "abuse", "suspect", "threat"})
 
 _BASE_ODDS = 0.004
 _REPORTED_FACTOR = 5.0
@@ -101,8 +102,8 @@ class ClauseGrammar:
     """
 
     def __init__(self) -> None:
-        insults, threats = offence({"insult": 150.0, "abuse": 750.0}), offence({"threat": 10.0})
-        targets = target({"plain insult": 12.0, "plain abuse": 12.0, "plain threat": 100.0})
+        insults, threats = offence({"suspect": 100.0, "insult": 150.0, "abuse": 750.0}), offence({"threat": 10.0})
+        targets = target({"plain suspect": 12.0, "plain insult": 12.0, "plain abuse": 12.0, "plain threat": 100.0})
         composed = reduce(Transducer.then, (negation(), reported_speech(), insults, threats, targets))
 
         self.patterns: list[Symbol] = [frozenset()]

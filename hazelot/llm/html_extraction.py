@@ -52,6 +52,7 @@ def main_text(html: Column | str, model: TreeModel) -> Column:
     Character references are decoded and white space within a block becomes one space. A null or empty page,
     like one without content, gives the empty text. A block at even odds is left out, and equal blocks all
     stay. Pages may be of any length and depth, and each is judged alone, so repeated rows get equal texts.
+    Other columns play no part, and an empty table gets no texts.
     """
 
     def extract(sources: pa.Array) -> pa.Array:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hazelot.llm.batches import map_slices, valid_text
 from hazelot.llm.frames import KeyFilter, row_key, unused_name
-from hazelot.llm.mentions import BASE_KINDS, mentions
+from hazelot.llm.mentions import BASE_KINDS, base_spans, mentions
 from hazelot.session import materialize
 
 SPANS_TYPE = "array<struct<start: bigint, end: bigint, kind: string, base: boolean>>"
@@ -54,7 +54,8 @@ def tag_personal_data(
     ``seeds`` (``kind``, ``value``) are further known identifiers, such as staff numbers. Spans are ordered
     by start, then by kind as in `BASE_KINDS`; base spans of different kinds may overlap. A null or empty text
     has none, and a long one is searched whole. Rows with null or repeated ids get the spans of their own
-    text, and copies do not add to a pattern's trust. An input column ``spans`` is replaced.
+    text, and copies do not add to a pattern's trust. An input column ``spans`` is replaced, and an empty
+    table stays empty.
     """
     name = unused_name(docs, "spans")
     tagged, clean = _with_spans(docs, name, seeds, bootstrap, id_column, text_column)
@@ -71,12 +72,13 @@ def redact_personal_data(
 ) -> DataFrame:
     """``docs`` with each span of `tag_personal_data` replaced by its kind, as in '[EMAIL]'.
 
-    Overlapping spans are replaced together, by the kind of the first. Texts without spans are unchanged.
+    Overlapping spans are replaced together, by the kind of the first. If that lays bare a base identifier whose
+    digits ran into its neighbour's, it is replaced too. Texts without spans, null ones included, are unchanged.
     """
 
     def redact(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        redacted = (_redact(text.as_py(), found.as_py() or []) for text, found in zip(texts, spans, strict=True))
-        return pa.array(redacted, pa.string(), size=len(texts))
+        places = ([(span["start"], span["end"], span["kind"]) for span in found.as_py() or []] for found in spans)
+        return pa.array(map(_redact, (text.as_py() for text in texts), places), pa.string(), size=len(texts))
 
     name = unused_name(docs, "spans")
     tagged, clean = _with_spans(docs, name, seeds, bootstrap, id_column, text_column)
@@ -161,10 +163,13 @@ def _find_spans(
     return chosen.groupBy("row_key").agg(F.sort_array(F.collect_list(in_order))["span"].alias("spans"))
 
 
-def _redact(text: str, spans: list[dict]) -> str:
-    parts, done = [], 0
-    for span in spans:
-        if span["start"] >= done:
-            parts += [text[done : span["start"]], f"[{span['kind'].upper()}]"]
-        done = max(done, span["end"])
-    return "".join([*parts, text[done:]])
+def _redact(text: str, spans: list[tuple[int, int, str]]) -> str:
+    while spans:
+        parts, done = [], 0
+        for start, end, kind in spans:
+            if start >= done:
+                parts += [text[done:start], f"[{kind.upper()}]"]
+            done = max(done, end)
+        text = "".join([*parts, text[done:]])
+        spans = base_spans(text)
+    return text

@@ -75,7 +75,7 @@ def quality_score(text: Column | str, model: BoostedTrees) -> Column:
     """The probability that ``text`` is of good quality.
 
     The whole text counts and nothing else, so equal texts tie. A null text scores as the empty one,
-    whose statistics are all 0.
+    whose statistics are all 0. Other columns play no part, and an empty table gets no scores.
     """
 
     def score(texts: pa.Array) -> pa.Array:

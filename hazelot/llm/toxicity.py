@@ -7,8 +7,8 @@ probability that a clause of each pattern makes its document toxic.
 
 import heapq
 import re
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, field
 
 import ahocorasick
 import numpy as np
@@ -51,12 +51,12 @@ _PRIOR_CLAUSES = 2.0
 
 @dataclass(frozen=True, eq=False)
 class ToxicityModel:
-    """Learned abusive ``terms``, and per clause pattern the ``risks`` of making a document toxic.
+    """Learned ``terms`` with their classes, and per clause pattern the ``risks`` of making a document toxic.
 
     Without training, the grammar's word lists and weights apply alone.
     """
 
-    terms: Sequence[str] = ()
+    terms: Mapping[str, str] = field(default_factory=dict)
     risks: np.ndarray | None = None
 
 
@@ -64,7 +64,7 @@ def toxicity_score(text: Column | str, model: ToxicityModel = ToxicityModel()) -
     """The probability that at least one clause of the whole ``text`` makes it toxic.
 
     Null and empty texts, like all without an offensive clause, tie at the small background risk. Nothing
-    but the text counts, so repeated rows get equal scores.
+    but the text counts, so other columns play no part, repeated rows get equal scores and an empty table none.
     """
 
     def make() -> BatchFunction:
@@ -98,7 +98,7 @@ def train_toxicity_model(
 
     counted = examples.select(map_slices(valid_text("text"), make, "array<bigint>").alias("clauses"), "label")
     table = counted.groupBy("clauses", "label").count().orderBy("clauses", "label").limit(max_examples).toArrow()
-    priors = ClauseCounter(()).prior_risks
+    priors = ClauseCounter({}).prior_risks
     clauses = pc.list_flatten(table["clauses"]).to_numpy().reshape(-1, len(priors))
     return ToxicityModel(terms, _fit_risks(clauses, table["label"].to_numpy(), table["count"].to_numpy(), priors))
 
@@ -106,11 +106,11 @@ def train_toxicity_model(
 class ClauseCounter:
     """Counts each text's clauses by pattern. The harmless pattern counts once, as the background risk."""
 
-    def __init__(self, terms: Sequence[str]) -> None:
+    def __init__(self, terms: Mapping[str, str]) -> None:
         self._grammar = ClauseGrammar()
         self.prior_risks = 1 - 1 / (1 + np.array(self._grammar.odds))
         self._classes = {word: name for name, words in LEXICON.items() for word in words.split()}
-        self._classes |= dict.fromkeys(terms, "abuse")
+        self._classes |= terms
         self._finder = ahocorasick.Automaton()
         for term, name in self._classes.items():
             if name in OFFENCES:
@@ -138,11 +138,12 @@ class ClauseCounter:
     def _class_of(self, token: str) -> str:
         name = self._classes.get(token, "word")
         if name in ("word", "insult") and token[: _STEM_LENGTHS[0]] in self._stem_starts:
-            return "abuse" if any(f"{token[:length]}*" in self._classes for length in _STEM_LENGTHS) else name
+            stems = (f"{token[:length]}*" for length in reversed(_STEM_LENGTHS))
+            return next((self._classes[stem] for stem in stems if stem in self._classes), name)
         return name
 
 
-def _learn_terms(examples: DataFrame, max_terms: int) -> list[str]:
+def _learn_terms(examples: DataFrame, max_terms: int) -> dict[str, str]:
     """Words and stems that occur almost only in toxic examples and together account for them."""
     spelled = F.regexp_extract_all(F.replace(F.lower("text"), F.lit("’"), F.lit("'")), F.lit(_SQL_WORD), 0)
     words = examples.select(F.xxhash64("text").alias("id"), "label", F.array_distinct(spelled).alias("words"))
@@ -162,7 +163,7 @@ def _learn_terms(examples: DataFrame, max_terms: int) -> list[str]:
     return _cover(uses.groupBy("term", "clean").agg(F.collect_set("id").alias("examples")).toArrow())
 
 
-def _cover(candidates: pa.Table) -> list[str]:
+def _cover(candidates: pa.Table) -> dict[str, str]:
     """Pick terms greedily by the toxic examples that they explain, an example being worth half after each pick.
 
     A harmless word that happens to stand in a few toxic texts gains little, since their real abuse is picked first.
@@ -193,7 +194,7 @@ def _cover(candidates: pa.Table) -> list[str]:
             explained[family] = np.union1d(explained.get(family, examples[term]), examples[term])
         else:
             heapq.heappush(queue, current)
-    return sorted(picked)
+    return {term: "suspect" if clean[term] else "abuse" for term in sorted(picked)}
 
 
 def _fit_risks(clauses: np.ndarray, toxic: np.ndarray, documents: np.ndarray, priors: np.ndarray) -> np.ndarray:

@@ -75,6 +75,7 @@ def test_odd_rows_get_their_own_spans_and_are_redacted(spark):
     redacted = {
         "😀 a@example.org, 10.0.0.1!": "😀 [EMAIL], [IP]!",
         "Card 4111111111111111@example.org": "Card [EMAIL]",
+        "10.0.0.1 4111111111111111": "[IP] [CARD]",
         "Not 10.0.0.256 or 4111111111111112": "Not 10.0.0.256 or 4111111111111112",
     }
     data = [*ODD_ROWS, *((doc_id, text) for text in redacted for doc_id in (1, 20, 20, None))]
