@@ -45,6 +45,8 @@ _SQL_WORD = r"[\p{L}\p{N}]+(?:'[\p{L}\p{N}]+)?"
 
 _MIN_TOXIC_EXAMPLES = 3
 _MIN_TOXIC_ODDS = 4
+# A term in fewer toxic examples may be there by chance, so only those that nothing else explains speak for it.
+_BEYOND_CHANCE = 6
 # The grammar's own weight for a pattern counts as much as this many labelled clauses.
 _PRIOR_CLAUSES = 2.0
 
@@ -173,7 +175,7 @@ def _cover(candidates: pa.Table) -> dict[str, str]:
     examples = dict(zip(candidates["term"].to_pylist(), np.split(numbers, ends), strict=False))
     clean = dict(zip(examples, candidates["clean"].to_pylist(), strict=True))
     worth = np.ones(len(ids))
-    least_gain = max(1.0, np.log1p(len(ids)) / 3)
+    least_gain = max(1.1, np.log1p(len(ids)) / 3)
 
     # A word and its stems are one piece of evidence, so together they explain an example only once.
     explained: dict[str, np.ndarray] = {}
@@ -182,7 +184,9 @@ def _cover(candidates: pa.Table) -> dict[str, str]:
         return np.setdiff1d(examples[term], explained.get(term[: _STEM_LENGTHS[0]], []), assume_unique=True)
 
     def entry(term: str) -> tuple:
-        return clean[term] - worth[unexplained(term)].sum(), term.endswith("*"), -len(term), term
+        gains = worth[unexplained(term)]
+        gain = gains.sum() if len(gains) >= _BEYOND_CHANCE else np.floor(gains).sum()
+        return clean[term] - gain, term.endswith("*"), -len(term), term
 
     queue, picked = sorted(entry(term) for term in examples if len(examples[term]) > 1), []
     while queue and -queue[0][0] >= least_gain:
