@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
-Each stage takes the documents that the one before it kept. Its result is written as Parquet to the shared
-folder and read back, so no stage is ever computed twice and each can be inspected afterwards.
+Each stage takes the documents that the one before it kept. Its result is written as Parquet and read
+back, so no stage is ever computed twice and each can be inspected afterwards.
 
 Every stage takes texts of any length, nulls in any column and empty tables. Null and empty texts go in the
 first stage; given to a later one, they are copies of each other, link with nothing, stay unchanged and pack
@@ -9,6 +9,8 @@ as the end id alone. Of repeated rows, one survives the second stage. Extra colu
 all stages but the last.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,8 @@ from hazelot.llm.packing import cut_into_pieces, pack_pieces
 from hazelot.llm.personal_data import redact_personal_data
 from hazelot.llm.quality_rules import clean_documents
 from hazelot.llm.tokenizing import vocabulary_file
-from hazelot.session import scratch_folder
+from hazelot.session import build_session, scratch_folder
+from hazelot.sources.tables import Table
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,16 +60,30 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all `STAGES` to the ``documents`` of the dataset folder ``sf_dir``. An empty table stays empty."""
-    folder = scratch_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, output_folder: str | None = None) -> DataFrame:
+    """Apply all `STAGES` to the ``documents`` of the dataset folder ``sf_dir``, and return the last one's table.
+
+    The tables go to ``output_folder``, by default a new one in the shared folder. A stage whose table is
+    already complete there is not run again.
+    """
+    output_folder = output_folder or scratch_folder(spark, "corpus")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        table = Table(spark, f"{output_folder}/{name}")
+        if not table.manifest():
+            table.overwrite(stage(spark, docs, sf_dir))
+        docs = table.read()
     return docs
 
 
 def _recount(docs: DataFrame) -> DataFrame:
     """Bring ``n_chars``, if the documents have it, up to date with a changed text."""
     return docs.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("dataset", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="folder for the table of each stage")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.dataset, arguments.output)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.llm.corpus import DOCUMENTS, ODD_ROWS, documents, edited, prose, with_clashing_columns
 from tests.llm.test_packing import assert_tightly_packed, plain_pieces
-from tests.support import arrow_table, assert_same_rows, rows, tuples
+from tests.support import arrow_table, assert_same_rows, crash, rows, tuples
 
 
 def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
@@ -32,6 +32,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert_tightly_packed(rows(packed), 2048)
 
 
-def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
+def test_an_empty_corpus_gives_no_pieces_and_a_restart_repeats_no_stage(spark, tmp_path, monkeypatch):
     pq.write_table(arrow_table(DOCUMENTS, []), tmp_path / "documents.parquet")
-    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    assert corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/corpus").collect() == []
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, crash) for name, _ in corpus_pipeline.STAGES])
+    assert corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/corpus").collect() == []
