@@ -1,18 +1,29 @@
 """The places in a text that are, or could be, a personal identifier, and the words around them."""
 
+import math
 import re
 import string
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 from itertools import accumulate
 
 BASE_KINDS = ("email", "ip", "card", "phone")
+SECRET = "secret"
+
+# A text without a match of this has no mention.
+ANY_MENTION = "[0-9@]|AKIA"
 
 _MAILBOX = string.ascii_letters + string.digits + "._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+_ACCESS_KEY = re.compile(r"AKIA[0-9A-Z]{16}\b")
+
+# Generated keys alternate between letters and digits and use their characters evenly.
+_GENERATED = re.compile(r"(?=.{16})[A-Za-z]*+(?:[0-9]++[A-Za-z]*+){3,}+")
+_GENERATED_BITS = 3.3
 
 # A candidate is a word with a digit or '@', and any groups of digits that follow it.
 _CANDIDATE_TAIL = re.compile(r"[0-9@][\w@+%./-]*+(?:(?<=[0-9])\)? ?\(?[0-9][\w./-]*+)*+")
@@ -34,24 +45,26 @@ def base_spans(text: str) -> list[tuple[int, int, str]]:
 
 
 def mentions(text: str) -> list[dict]:
-    """The base spans, and with a null ``kind`` all other candidates, each with its ``value`` and ``patterns``."""
-    spans = base_spans(text)
+    """The base spans, evident secrets, and with a null ``kind`` all other candidates.
+
+    Each has its ``value``, the value's rough ``shape`` and the ``patterns`` that it fills.
+    """
+    spans = sorted([*base_spans(text), *((*key.span(), SECRET) for key in _ACCESS_KEY.finditer(text))])
     starts, reach = [span[0] for span in spans], list(accumulate((span[1] for span in spans), max, initial=0))
-    spans += [(start, end, None) for start, end in _candidates(text) if reach[bisect_left(starts, end)] <= start]
-    return [
-        {"start": start, "end": end, "kind": kind, "value": text[start:end], "patterns": _patterns(text, start, end)}
-        for start, end, kind in spans
-    ]
+    for start, end in _candidates(text):
+        if reach[bisect_left(starts, end)] <= start:
+            spans.append((start, end, SECRET if _looks_generated(text[start:end]) else None))
+    return [{"start": start, "end": end, "kind": kind, **_describe(text, start, end)} for start, end, kind in spans]
 
 
-def _patterns(text: str, start: int, end: int) -> list[str]:
-    """The lexical patterns that a mention fills, such as 'me at <number>' and 'at <number> today'."""
+def _describe(text: str, start: int, end: int) -> dict:
+    """A mention's value and shape, and its lexical patterns, such as 'me at _' and 'at _ today'."""
     value = text[start:end]
-    slot = "<address>" if "@" in value else "<code>" if any(map(str.isalpha, value)) else "<number>"
+    shape = "address" if "@" in value else "code" if any(map(str.isalpha, value)) else "number"
     before = _context_words(text[max(start - _CONTEXT_CHARS, 0) : start].rpartition("\n")[2])
     after = _context_words(text[end : end + _CONTEXT_CHARS].partition("\n")[0])
-    shapes = ([*before[-1:], slot], [*before[-2:], slot], [*before[-1:], slot, *after[:1]], [slot, *after[:2]])
-    return sorted({" ".join(shape) for shape in shapes} - {slot})
+    contexts = ([*before[-1:], "_"], [*before[-2:], "_"], [*before[-1:], "_", *after[:1]], ["_", *after[:2]])
+    return {"value": value, "shape": shape, "patterns": sorted({" ".join(words) for words in contexts} - {"_"})}
 
 
 def _context_words(context: str) -> list[str]:
@@ -79,6 +92,11 @@ def _candidates(text: str) -> Iterator[tuple[int, int]]:
             yield start, end
 
 
+def _looks_generated(value: str) -> bool:
+    shares = (count / len(value) for count in Counter(value).values())
+    return bool(_GENERATED.fullmatch(value)) and -sum(share * math.log2(share) for share in shares) >= _GENERATED_BITS
+
+
 def _is_ip(match: str) -> bool:
     return all(len(part.lstrip("0")) <= 3 and int(part[-3:]) <= 255 for part in match.split("."))
 

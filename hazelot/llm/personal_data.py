@@ -1,10 +1,11 @@
 """Find personal identifiers by bootstrapping from the ones that a strict format gives away.
 
-Valid emails, IP addresses, cards and phone numbers are *seeds*. The words around every identifier-like
-string are its *patterns*, which makes a graph of patterns and instances over the whole corpus. A pattern
-is trusted as far as its instances are known and of one kind, and an instance as far as its best pattern.
-Spark repeats the two scorings until they discover nothing new. So a corpus that often says 'call me at
-+1 ...' also gives up the local numbers that follow 'call me at'.
+Valid emails, IP addresses, cards and phone numbers are *seeds*, and so are keys that look generated. The
+words around every identifier-like string are its *patterns*, which makes a graph of patterns and instances
+over the whole corpus. A pattern is trusted as far as its instances are known and of one kind, and an instance
+as far as its best pattern. Spark repeats the two scorings until they discover nothing new. So a corpus that
+often says 'call me at +1 ...' also gives up the local numbers after 'call me at', and strong passwords give
+away the weak ones.
 """
 
 from dataclasses import dataclass
@@ -12,17 +13,21 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from hazelot.llm.batches import map_slices, valid_text
 from hazelot.llm.frames import KeyFilter, row_key, unused_name
-from hazelot.llm.mentions import BASE_KINDS, base_spans, mentions
+from hazelot.llm.mentions import ANY_MENTION, BASE_KINDS, base_spans, mentions
 from hazelot.session import materialize
 
 SPANS_TYPE = "array<struct<start: bigint, end: bigint, kind: string, base: boolean>>"
 
-_MENTIONS_TYPE = "array<struct<start: bigint, end: bigint, kind: string, value: string, patterns: array<string>>>"
-_MENTION = pa.struct(
-    {"start": pa.int64(), "end": pa.int64(), "kind": pa.utf8(), "value": pa.utf8(), "patterns": pa.list_(pa.utf8())}
+_MENTIONS = pa.list_(
+    pa.struct(
+        dict.fromkeys(("start", "end"), pa.int64())
+        | dict.fromkeys(("kind", "value", "shape"), pa.string())
+        | {"patterns": pa.list_(pa.string())}
+    )
 )
 
 
@@ -88,10 +93,10 @@ def redact_personal_data(
 
 
 def trusted_patterns(graph: DataFrame, seeds: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
-    """The ``pattern``, ``kind`` and ``confidence`` of the patterns that ``seeds`` (``instance``, ``kind``) lead to.
+    """Each ``pattern`` that ``seeds`` (``instance``, ``kind``) lead to, with ``kind``, ``shape`` and ``confidence``.
 
-    ``graph`` holds each ``pattern`` and ``instance`` that occur together, once. Of equally strong kinds
-    the last in alphabetical order wins.
+    ``graph`` holds each ``pattern`` and ``instance`` that occur together, once, with the instance's ``shape``.
+    A pattern vouches only for the shape that it is known for. Of equally strong kinds the last by name wins.
     """
 
     def most_confident(claims: DataFrame) -> DataFrame:
@@ -100,18 +105,18 @@ def trusted_patterns(graph: DataFrame, seeds: DataFrame, bootstrap: Bootstrap =
 
     def score_patterns(known: DataFrame) -> DataFrame:
         weight = F.when(F.col("kind").isNull(), bootstrap.unknown_weight).otherwise(1.0)
-        votes = graph.join(known, "instance", "left").groupBy("pattern", "kind")
+        votes = graph.join(known, "instance", "left").groupBy("pattern", "kind", "shape")
         votes = votes.agg(F.sum("confidence").alias("support"), F.sum(weight).alias("weight"))
-        leading = F.max(F.struct("support", "kind"))
+        leading = F.max(F.struct("support", "kind", "shape"))
         confidence = (leading["support"] / (F.sum("weight") + bootstrap.doubt)).alias("confidence")
-        scored = votes.groupBy("pattern").agg(leading["kind"].alias("kind"), confidence)
+        scored = votes.groupBy("pattern").agg(*(leading[name].alias(name) for name in ("kind", "shape")), confidence)
         return materialize(scored.where(F.round("confidence", 9) >= bootstrap.min_confidence))
 
     known = most_confident(seeds.withColumn("confidence", F.lit(1.0)))
     patterns = score_patterns(known)
     for _ in range(bootstrap.max_iterations - 1):
         decayed = (F.col("confidence") * bootstrap.decay).alias("confidence")
-        claims = materialize(graph.join(patterns, "pattern").select("instance", decayed, "kind"))
+        claims = materialize(graph.join(patterns, ["pattern", "shape"]).select("instance", decayed, "kind"))
         if claims.join(known, "instance", "left_anti").isEmpty():
             break
         known = most_confident(known.unionByName(claims))
@@ -136,30 +141,30 @@ def _find_spans(
     """The ``row_key`` and ``spans`` of each document that has any."""
 
     def scan(texts: pa.Array) -> pa.Array:
-        return pa.array([mentions(text) for text in texts.to_pylist()], pa.list_(_MENTION))
+        return pa.array([mentions(text) for text in texts.to_pylist()], _MENTIONS)
 
-    scanned = map_slices(valid_text(text_column), lambda: scan, _MENTIONS_TYPE)
-    found = docs.where(F.col(text_column).rlike("[0-9@]"))
+    scanned = map_slices(valid_text(text_column), lambda: scan, from_arrow_type(_MENTIONS).simpleString())
+    found = docs.where(F.col(text_column).rlike(ANY_MENTION))
     found = found.select(row_key(id_column, text_column).alias("row_key"), F.inline(scanned))
     found = materialize(found.withColumn("instance", F.xxhash64("value")).drop("value"))
-    base, candidates = found.where("kind IS NOT NULL"), found.where("kind IS NULL").drop("kind")
+    evident, candidates = found.where("kind IS NOT NULL"), found.where("kind IS NULL").drop("kind")
 
-    certain, known = base.withColumn("base", F.lit(True)), base.select("instance", "kind")
+    certain, known = evident.withColumn("base", F.col("kind").isin(*BASE_KINDS)), evident.select("instance", "kind")
     if seeds is not None:
         given = seeds.dropna(subset=["kind", "value"]).select(F.xxhash64("value").alias("instance"), "kind").distinct()
         certain = certain.unionByName(candidates.join(materialize(given), "instance").withColumn("base", F.lit(False)))
         known = known.union(given)
 
     pattern = F.explode("patterns").alias("pattern")
-    patterns = trusted_patterns(materialize(found.select(pattern, "instance").distinct()), known, bootstrap)
+    patterns = trusted_patterns(materialize(found.select(pattern, "instance", "shape").distinct()), known, bootstrap)
     place = ["row_key", "start", "end"]
-    discovered = candidates.select(*place, pattern, F.lit(False).alias("base")).join(patterns, "pattern")
+    discovered = candidates.select(*place, pattern, "shape").join(patterns, ["pattern", "shape"])
     claims = certain.select(*place, "kind", "base", F.lit(1.0).alias("confidence"))
-    claims = claims.unionByName(discovered.drop("pattern"))
+    claims = claims.unionByName(discovered.drop("pattern", "shape").withColumn("base", F.lit(False)))
 
     chosen = claims.groupBy(*place, "base").agg(F.max(F.struct("confidence", "kind"))["kind"].alias("kind"))
     kind_order = F.array_position(F.lit(list(BASE_KINDS)), F.col("kind"))
-    in_order = F.struct("start", kind_order, F.struct("start", "end", "kind", "base").alias("span"))
+    in_order = F.struct("start", ~F.col("base"), kind_order, F.struct("start", "end", "kind", "base").alias("span"))
     return chosen.groupBy("row_key").agg(F.sort_array(F.collect_list(in_order))["span"].alias("spans"))
 
 

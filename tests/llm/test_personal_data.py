@@ -1,4 +1,4 @@
-"""Base matches and bootstrapping. All addresses and numbers are made up for the tests."""
+"""Base matches and bootstrapping. All addresses, numbers and passwords are made up for the tests."""
 
 import hashlib
 import re
@@ -71,6 +71,12 @@ def test_given_seeds_teach_a_new_kind_but_copies_teach_nothing(spark):
     assert discoveries(tag_personal_data(numbered(spark, texts), seeds)) == {("staff", badge) for badge in badges}
 
 
+def test_generated_passwords_give_away_weak_ones(spark):
+    strong = [hashlib.sha1(bytes([n])).hexdigest() for n in range(20)]
+    texts = [*(f"password={secret}" for secret in [*strong, "hunter22"]), "password=12345", "The hunter22 joke"]
+    assert discoveries(tag_personal_data(numbered(spark, texts))) == {("secret", one) for one in [*strong, "hunter22"]}
+
+
 def test_odd_rows_get_their_own_spans_and_are_redacted(spark):
     redacted = {
         "😀 a@example.org, 10.0.0.1!": "😀 [EMAIL], [IP]!",
@@ -93,11 +99,14 @@ def test_an_empty_table_stays_empty(spark):
 
 
 def test_the_query_digests_the_base_spans(spark, sample_dir):
+    def listed(spans):
+        return ",".join(f"{kind}:{start}:{end}" for start, end, kind in sorted(spans, key=lambda span: span[0]))
+
     expected = []
     for doc in table_rows(sample_dir, "documents"):
         spans = plain_spans(doc["text"])
-        listed = ",".join(f"{kind}:{start}:{end}" for start, end, kind in spans)
+        secrets = [(one["start"], one["end"], "secret") for one in mentions(doc["text"]) if one["kind"] == "secret"]
         counts = {f"n_{kind}": sum(span[2] == kind for span in spans) for kind in BASE_KINDS}
-        digest = hashlib.sha256(listed.encode()).hexdigest()
-        expected.append({"doc_id": doc["doc_id"], **counts, "base_sha256": digest, "spans": listed})
+        digest = hashlib.sha256(listed(spans).encode()).hexdigest()
+        expected.append({"doc_id": doc["doc_id"], **counts, "base_sha256": digest, "spans": listed(spans + secrets)})
     assert_same_rows(queries.personal_data_spans(spark, sample_dir), expected)
