@@ -1,5 +1,6 @@
 """The main text of web pages, by a tree-structured model that is trained from labelled pages."""
 
+from collections import Counter
 from itertools import compress, pairwise
 
 import numpy as np
@@ -39,10 +40,9 @@ def train_extractor(
     for source, text in dict(bounded_sample(examples, "html", max_pages).collect()).items():
         seen = PageTree(source)
         if (text := text if label_column else seen.marked_up_text()) is not None:
-            wanted = {" ".join(line.split()) for line in text.split("\n")}
             for tree in (seen, PageTree(source, blind=True)):
                 trees.append(tree)
-                labels += [(1 if node.text in wanted else -1) if node.text else 0 for node in tree.nodes]
+                labels += _node_labels(tree, text)
     return fit_tree_model(Forest(trees), np.array(labels)) if trees else TreeModel.initial()
 
 
@@ -67,3 +67,11 @@ def extract_texts(sources: list[str], model: TreeModel) -> list[str]:
     is_content = (model.content_marginals(forest) > 0.5).tolist()
     spans = pairwise(forest.offsets.tolist())
     return ["\n".join(filter(None, compress(forest.texts[start:end], is_content[start:end]))) for start, end in spans]
+
+
+def _node_labels(tree: PageTree, text: str) -> list[int]:
+    """1 for the blocks of ``text`` and -1 for other blocks. Elements, and a block that could be either, get 0."""
+    wanted = Counter(" ".join(line.split()) for line in text.split("\n"))
+    present = Counter(node.text for node in tree.nodes if node.text)
+    labels = {block: int(wanted[block] >= count) if block in wanted else -1 for block, count in present.items()}
+    return [labels.get(node.text, 0) for node in tree.nodes]
