@@ -31,7 +31,8 @@ from hazelot.llm.shingles import shingle_sets
 from hazelot.session import materialize
 
 # The screen looks at one more hash, and asks for one more shared one, per this many shingles of a set.
-_SHINGLES_PER_WITNESS = 20
+# More witnesses cost a larger first shuffle, but keep sets from passing on common phrases alone.
+_SHINGLES_PER_WITNESS = 10
 
 
 @dataclass(frozen=True)
@@ -43,7 +44,7 @@ class Similarity:
 
     words: int = 5
     percent: int = 80
-    block_sets: int = 256
+    block_sets: int = 128
 
     def __post_init__(self) -> None:
         if self.words < 1 or self.block_sets < 1 or not 0 < self.percent <= 100:
