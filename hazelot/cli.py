@@ -65,7 +65,7 @@ def air_append_command(spark: SparkSession, args: Namespace) -> None:
 
 def compact_command(spark: SparkSession, args: Namespace) -> None:
     """Rewrite a table that many loads have grown into few files per date."""
-    for folder in FileTable(spark, args.table, name=args.name).compact():
+    for folder in FileTable(spark, args.table).compact():
         log.info("no longer part of the table: %s", folder)
 
 
@@ -174,7 +174,7 @@ COMMANDS = {
         "--workspace --name --prices-name --lives-name --indexed --now --as-of --trees --depth --seed",
     ),
     "car-watch": (car_watch_command, "--workspace --every"),
-    "compact": (compact_command, "--table --name"),
+    "compact": (compact_command, "--table"),
 }
 
 

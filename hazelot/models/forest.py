@@ -166,13 +166,13 @@ def load_model(spark: SparkSession, path: str) -> CarModel:
     manifest = versions.require()
     forest = RandomForestRegressionModel.load(f"{versions.path}/{manifest['forest']}")
     encoder = FeatureEncoder.read(versions, manifest["encoder"])
-    settings = ForestSettings(**manifest["settings"])
+    settings = ForestSettings(**manifest.get("settings", {}))
     return CarModel(manifest["target"], manifest["training_mean"], encoder, settings, forest)
 
 
 def saved_settings(spark: SparkSession, path: str) -> ForestSettings:
     """The settings of the model last published at ``path``, without loading its trees."""
-    return ForestSettings(**Versions(spark, path).require()["settings"])
+    return ForestSettings(**Versions(spark, path).require().get("settings", {}))
 
 
 def _similar_cars() -> list[Column]:

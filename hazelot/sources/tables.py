@@ -11,6 +11,7 @@ so SQL users query it without this package.
 
 import json
 import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from typing import Any
 
@@ -88,45 +89,52 @@ def next_version(base: Manifest) -> int:
     return base.get("version", 0) + 1
 
 
-class NamedVersions(Versions):
-    """A table that may have a ``name`` in the catalog, under which it shows all but its ``hidden`` columns."""
+class NamedVersions(Versions, ABC):
+    """A table that may have a ``name`` in the catalog, under which it shows all but its ``hidden`` columns.
+
+    The table remembers both, so later writers keep the view current without being told of it.
+    """
 
     def __init__(self, spark: SparkSession, path: str, name: str | None = None, hidden: Sequence[str] = ()) -> None:
         super().__init__(spark, path)
         self.name, self.hidden = name, hidden
 
-    def publish(self, base: Manifest, **content: Any) -> None:
-        """Publish the next version and let the name follow it."""
-        super().publish(base, **content)
-        self.declare()
-
+    @abstractmethod
     def read(self) -> DataFrame:
         """The current rows."""
-        raise NotImplementedError
 
     def as_published(self) -> DataFrame:
         """The current rows as SQL users get them, by name. Without a name, simply the rows."""
         return self.spark.table(self.name) if self.name else self.read()
 
+    def publish(self, base: Manifest, **content: Any) -> None:
+        """Publish the next version and let the name follow it."""
+        super().publish(base, view=self._view(self.manifest()), **content)
+        self.declare()
+
     def declare(self) -> None:
         """Point the name at the current version. A job calls this too, in case it stopped just before."""
-        if not self.name:
-            return
         manifest = self.manifest()
+        if not (view := self._view(manifest)):
+            return
         source, shown = self._sql_source(manifest), []
         for field in self._schema(manifest):
-            if field.name not in self.hidden:
+            if field.name not in view["hidden"]:
                 column = identifier(field.name)
                 shown.append(f"CAST({column if source else 'NULL'} AS {field.dataType.simpleString()}) AS {column}")
-        query = f"SELECT {', '.join(shown)} {f'FROM {source}' if source else 'WHERE false'}"
-        self.spark.sql(f"CREATE OR REPLACE VIEW {'.'.join(map(identifier, self.name.split('.')))} AS {query}")
+        rows = f"FROM {source}" if source else "WHERE false"
+        name = ".".join(map(identifier, view["name"].split(".")))
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {', '.join(shown)} {rows}")
+
+    def _view(self, manifest: Manifest) -> dict[str, Any] | None:
+        return {"name": self.name, "hidden": list(self.hidden)} if self.name else manifest.get("view")
 
     def _schema(self, manifest: Manifest) -> StructType:
         return StructType.fromJson((manifest or self.require())["schema"])
 
+    @abstractmethod
     def _sql_source(self, manifest: Manifest) -> str | None:
         """What a query selects the current rows from, or None if there is no file."""
-        raise NotImplementedError
 
     def _sql_files(self, folder: str) -> str:
         return f"parquet.{identifier(f'{self.path}/{folder}')}"
@@ -307,7 +315,8 @@ def _partition_columns(schema: StructType) -> list[str]:
 
 def _partition_sql(schema: StructType) -> str:
     """The name of the partition that a row lies in."""
-    return f"concat_ws('/', {', '.join(f'string({name})' for name in ['load', *_partition_columns(schema)])})"
+    parts = ", ".join(f"string({name})" for name in ["load", *_partition_columns(schema)])
+    return f"concat_ws('/', {parts})"
 
 
 def _require_columns(stored: StructType, offered: StructType) -> None:

@@ -38,8 +38,8 @@ def test_the_single_steps_give_the_features_of_the_whole_run(spark, tmp_path):
     run(f"air-run {portal} --workspace {whole.root} --name whole_readings --now 2024-03-01")
     run(f"air-extract {portal} --landing {steps.landing}")
     run(f"air-transform --landing {steps.landing} --transformed {steps.transformed}")
-    table = f"--table {steps.readings.path} --name step_readings"
-    places = f"--staging {steps.staging} {table} --store {steps.features.path}"
+    table = f"--table {steps.readings.path}"
+    places = f"--staging {steps.staging} {table} --name step_readings --store {steps.features.path}"
     run(f"air-load --transformed {steps.transformed} {places} --now 2024-03-01")
     run(f"compact {table}")
     run(f"air-append --transformed {steps.transformed} --table {steps.root}/tables/inferred_readings")

@@ -155,7 +155,7 @@ def test_sql_on_a_named_table_gives_exactly_its_current_rows(spark, tmp_path, mo
     changes = [
         (table.append, "empty", [], 0),
         (table.append, "a", [1, 2], 2),
-        (table.append, "b", [2, 3], 4),
+        (FileTable(spark, table.path).append, "b", [2, 3], 4),
         (table.replace_files, "a", [4], 3),
         (table.overwrite, "c", [5], 1),
     ]
