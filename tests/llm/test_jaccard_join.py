@@ -6,8 +6,9 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
-from hazelot.llm import queries
+from hazelot.llm import jaccard_join, queries
 from hazelot.llm.components import connected_components
 from hazelot.llm.jaccard_join import Similarity, drop_near_copies, similar_pairs, similarity_components
 from hazelot.llm.set_trie import OrderedSet, SetTrie
@@ -90,6 +91,18 @@ def test_pairs_and_membership_give_every_link_even_at_the_limit(spark):
     assert linked[sets[0, 1]] == 0.85 and (0, 2) not in found
 
 
+def test_a_large_group_of_near_copies_costs_about_one_visit_per_set(spark, monkeypatch):
+    def measuring_search(neighbours, tiles, *others, search=jaccard_join._search):
+        tile_sizes.extend(Counter(tuples(neighbours.select("hub", F.explode(tiles)))).values())
+        return search(neighbours, tiles, *others)
+
+    tile_sizes, texts = [], [edited(prose(1, 20), n, 1) for n in range(1500)]
+    monkeypatch.setattr(jaccard_join, "_search", measuring_search)
+    found = similarity_components(numbered(spark, texts), Similarity(block_sets=50))
+    assert tuples(found.select("component_id", "component_size").distinct()) == [(0, 1500)]
+    assert max(tile_sizes) <= 100 and sum(tile_sizes) <= 2 * 1500
+
+
 def test_one_row_of_each_group_stays(spark):
     data = [*ODD_ROWS, (20, edited(prose(7, 3000), 1, 100)), (0, f"{prose(8)} More.")]
     kept = drop_near_copies(with_clashing_columns(documents(spark, data)))
