@@ -44,6 +44,21 @@ def decode(packed_ids: Column | str, ranks_file: str) -> Column:
     return map_slices(F.coalesce(packed_ids, F.lit(b"")), lambda: Decoder(parse_ranks(ranks)), "binary")
 
 
+def encode_and_decode(text: Column | str, ranks_file: str, pattern: str = BYTE_LEVEL_PATTERN) -> Column:
+    """A struct of the ``ids`` that `encode` gives and the bytes ``decoded`` from them, to verify an encoding.
+
+    Nesting the two functions gives the same, but keeps two Python workers busy for each task.
+    """
+    content = Path(ranks_file).read_bytes()
+
+    def make() -> BatchFunction:
+        ranks = parse_ranks(content)
+        encoder, decoder = _text_encoder(ranks, pattern), Decoder(ranks)
+        return lambda texts: pa.StructArray.from_arrays([ids := encoder(texts), decoder(ids)], ["ids", "decoded"])
+
+    return map_slices(valid_text(text), make, "ids binary, decoded binary")
+
+
 def parse_ranks(content: bytes) -> dict[bytes, int]:
     """The rank, which is also the id, of each token of a file with lines of base64 bytes and a number."""
     fields = content.split()

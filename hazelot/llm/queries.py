@@ -59,11 +59,11 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of byte-level BPE ids, their digest, and the digest of what they decode to."""
     ranks = vocabulary_file("byte_bpe_50k.tiktoken")
     docs = spread_small(_table(spark, data_dir, "documents"))
-    return docs.select("doc_id", byte_bpe.encode("text", ranks).alias("ids")).select(
+    return docs.select("doc_id", byte_bpe.encode_and_decode("text", ranks).alias("trip")).select(
         "doc_id",
-        id_count("ids").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode("ids", ranks), 256).alias("decoded_sha256"),
+        id_count("trip.ids").alias("n_tokens"),
+        F.sha2("trip.ids", 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )
 
 
