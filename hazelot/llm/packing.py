@@ -21,6 +21,9 @@ from hazelot.session import materialize
 
 CAPACITY = 2048
 
+# Each partition's pieces are ranked in this many parts, since those of full length alone may be half of its bytes.
+_SALTS = 8
+
 _SLOT_FIELDS = ("length", "first_rank", "pieces", "first_sequence", "per_sequence", "offset")
 
 
@@ -67,12 +70,13 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """
     row, part, rank, slot = (unused_name(pieces, stem) for stem in ("row", "part", "rank", "slot"))
     # Stored with the pieces, these numbers give a retried task the same order as the lost one.
-    stored = materialize(pieces.withColumns({row: F.monotonically_increasing_id(), part: F.spark_partition_id()}))
+    numbered = pieces.withColumn(row, F.monotonically_increasing_id())
+    stored = materialize(numbered.withColumn(part, F.spark_partition_id() * _SALTS + F.col(row) % _SALTS))
     counts = materialize(stored.groupBy("length", part).count())
     lengths = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
     plan = plan_sequences(dict(counts.groupBy(lengths).sum("count").collect()), capacity)
 
-    # Pieces are numbered within their length and partition, so even the most common length is never gathered.
+    # Pieces are numbered within their length and part, so even the most common length is never gathered.
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy(part)) - F.col("count")
     in_part = F.row_number().over(Window.partitionBy("length", part).orderBy(row)) - 1
     ranked = stored.join(counts.select("length", part, earlier.alias(rank)), ["length", part])
