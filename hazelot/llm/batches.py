@@ -49,6 +49,9 @@ def map_slices(column: Column, make: Callable[[], BatchFunction], sql_type: str)
         for batch in batches:
             for rows in row_slices(batch):
                 yield function()(batch[rows])
+            # A worker outlives its task, and would otherwise hold on to the most memory that it ever used.
+            for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+                pool.release_unused()
 
     return F.arrow_udf(on_slices, sql_type)(column)
 
