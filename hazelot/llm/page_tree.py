@@ -36,12 +36,12 @@ _IMPLIED_ENDS = {
 }
 
 # Words in an element's class, id or role that tell what it is for.
-_CHROME_WORDS = frozenset(
-    "ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog discussion disqus foot footer gdpr login "
-    "masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended related "
-    "replies reply search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar "
-    "widget".split()
+_ADVERT_WORDS = frozenset("ad ads adsense advert advertisement advertising adverts promo sponsored".split())
+_CHROME_WORDS = _ADVERT_WORDS | frozenset(
+    "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright "
+    "dialog discussion disqus foot footer gdpr login masthead menu modal nav navbar navigation newsletter notice pager "
+    "pagination popup recommended related replies reply search share sharing side sidebar signup social sponsor "
+    "subscribe toolbar topbar widget".split()
 )
 _CONTENT_WORDS = frozenset("article body content entry main post story text".split())
 
@@ -179,6 +179,8 @@ class _Parser:
         self._open, self._open_tags = [0], Counter()
         self._parts: list[str] = []
         self._in_link, self._link_chars, self._links = False, 0, 0
+        # The unfinished block around each open piece of inline chrome, such as an icon. It goes on after it.
+        self._interrupted: list[tuple[list[str], int, int]] = []
 
     def parse(self, source: str) -> list[Node]:
         done = 0
@@ -195,6 +197,8 @@ class _Parser:
             elif tag:
                 self._start(tag, attributes)
         self._add_text(source[done:])
+        while len(self._open) > 1:
+            self._pop()
         self._end_block()
         return self._nodes
 
@@ -217,17 +221,21 @@ class _Parser:
                 self._pop()
             self._push(tag, *self._describe(tag, _read_attributes(attributes)))
         elif tag not in _VOID_TAGS and tag not in ("html", "body") and not attributes.endswith("/"):
-            if tag in _CONTROL_TAGS or self._open_tags[tag] or _is_hidden(_read_attributes(attributes)):
-                self._end_block()
+            if tag in _CONTROL_TAGS or self._open_tags[tag] or self._is_inline_chrome(_read_attributes(attributes)):
+                self._interrupted.append((self._parts, self._link_chars, self._links))
+                self._parts, self._link_chars, self._links = [], 0, 0
                 self._push(tag, "chrome_hint", False)
 
+    def _is_inline_chrome(self, attributes: dict[str, str]) -> bool:
+        """Only adverts count by name here: a span named 'comment' is more likely highlighted code than a reader's."""
+        return _is_hidden(attributes) or not self._blind and bool(_name_words(attributes) & _ADVERT_WORDS)
+
     def _describe(self, tag: str, attributes: dict[str, str]) -> tuple[str, bool]:
         """The kind of a block element, and whether it declares itself the page's main content."""
         if self._blind:
             return "element", False
-        names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")) if attributes else ""
         # A heading's id is usually made from its text, which says nothing about its part in the layout.
-        words = set() if tag[1:].isdigit() else {word.lower() for word in _NAME_WORD.findall(names)}
+        words = set() if tag[1:].isdigit() else _name_words(attributes)
         in_article = self._open_tags["article"] or self._open_tags["main"]
         if tag == "header" or "header" in words:
             is_chrome = not (in_article or words & {"article", "entry", "post"})
@@ -242,10 +250,9 @@ class _Parser:
         if tag == "a":
             self._in_link = False
         elif self._open_tags[tag]:
-            self._end_block()
             while self._pop() != tag:
                 pass
-            self._in_link = False
+            self._in_link &= tag not in _BLOCK_TAGS
         elif tag in ("p", "br"):
             self._end_block()
 
@@ -255,14 +262,19 @@ class _Parser:
         self._open_tags[tag] += 1
 
     def _pop(self) -> str:
+        self._end_block()
         tag = self._nodes[self._open.pop()].tag
         self._open_tags[tag] -= 1
+        if tag not in _BLOCK_TAGS:
+            self._parts, self._link_chars, self._links = self._interrupted.pop()
         return tag
 
     def _end_block(self) -> None:
         if self._parts and (text := " ".join("".join(self._parts).split())):
             parent = self._open[-1]
-            kind = "notice" if self._nodes[parent].tag not in _PARAGRAPH_TAGS and _NOTICE.match(text) else "text"
+            # A paragraph of the article may begin like a notice, so there the whole text has to be one.
+            is_notice = _NOTICE.fullmatch if self._nodes[parent].tag in _PARAGRAPH_TAGS else _NOTICE.match
+            kind = "notice" if is_notice(text) and not self._nodes[parent].tag[1:].isdigit() else "text"
             measures = len(text), min(self._link_chars, len(text)), self._links, 1
             self._nodes.append(Node(parent, len(self._open), "", kind, False, text, *measures))
         self._parts, self._link_chars, self._links = [], 0, 0
@@ -272,5 +284,10 @@ def _read_attributes(attributes: str) -> dict[str, str]:
     return {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)} if attributes else {}
 
 
+def _name_words(attributes: dict[str, str]) -> set[str]:
+    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")) if attributes else ""
+    return {word.lower() for word in _NAME_WORD.findall(names)}
+
+
 def _is_hidden(attributes: dict[str, str]) -> bool:
     return "hidden" in attributes or "style" in attributes and bool(_HIDING_STYLE.search(attributes["style"]))

@@ -48,6 +48,24 @@ def test_layouts_that_training_never_saw(model, layout):
     assert extract_texts([LAYOUTS[layout]], model) == [TEXT]
 
 
+@pytest.mark.parametrize(
+    ("markup", "line"),
+    [
+        ("<p>Before <svg><text>Icon</text></svg> after.</p>", "Before after."),
+        ("<p>Before <span hidden>gone <span>too</span></span><button>Copy</button> after.</p>", "Before after."),
+        ('<p>Before <span class="inline-ad">Buy now</span> after.</p>', "Before after."),
+        ("<p>Before <span hidden>never closed</p>", "Before"),
+        ("<p>Before <button>cut short", "Before"),
+        ('<pre>x = 1 <span class="token comment"># one</span></pre>', "x = 1 # one"),
+        ("<p>Advertisement</p><p>Sponsored runs are popular.</p>", "Sponsored runs are popular."),
+        ("<h2>Advertisement</h2>", "Advertisement"),
+        ("<p>Last.</p>" + MENU.replace("Section", "<svg></svg>Section"), "Last."),
+    ],
+)
+def test_inline_chrome_goes_without_cutting_its_block(model, markup, line):
+    assert extract_texts([f"<article>{STORY}{markup}"], model) == [f"{TEXT}\n{line}"]
+
+
 def test_message_passing_equals_summing_over_all_states():
     chance, initial = np.random.default_rng(1), TreeModel.initial()
     model = TreeModel(chance.normal(size=initial.ties.shape), chance.normal(size=initial.weights.shape))
