@@ -38,7 +38,8 @@ LEXICON = {
     "end": ". ! ? ;",
 }
 
-# A learned term is a word, or a word's first letters followed by '*' to cover its other forms.
+# A learned term is a word, or a stem followed by '*' that covers the longer words beginning with it. The stem's
+# own spelling is a separate term, since a harmless word may well be the start of abusive compounds.
 _STEM_LENGTHS = (4, 5, 6, 7, 8)
 _TOKEN = re.compile(r"""[^\W_]+(?:'[^\W_]+)?|[.!?;,:"“”«»]""")
 _SQL_WORD = r"[\p{L}\p{N}]+(?:'[\p{L}\p{N}]+)?"
@@ -140,7 +141,7 @@ class ClauseCounter:
     def _class_of(self, token: str) -> str:
         name = self._classes.get(token, "word")
         if name in ("word", "insult") and token[: _STEM_LENGTHS[0]] in self._stem_starts:
-            stems = (f"{token[:length]}*" for length in reversed(_STEM_LENGTHS))
+            stems = (f"{token[:length]}*" for length in reversed(_STEM_LENGTHS) if length < len(token))
             return next((self._classes[stem] for stem in stems if stem in self._classes), name)
         return name
 
@@ -152,7 +153,7 @@ def _learn_terms(examples: DataFrame, max_terms: int) -> dict[str, str]:
     grammar_words = [word for name, listed in LEXICON.items() if name != "insult" for word in listed.split()]
     words = words.select("id", "label", F.explode_outer("words").alias("word"))
     words = words.where(~F.col("word").isin(grammar_words))
-    stems = (F.when(F.length("word") >= n, F.concat(F.left("word", F.lit(n)), F.lit("*"))) for n in _STEM_LENGTHS)
+    stems = (F.when(F.length("word") > n, F.concat(F.left("word", F.lit(n)), F.lit("*"))) for n in _STEM_LENGTHS)
     term = F.explode(F.array("word", *stems)).alias("term")
 
     by_word = words.groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))

@@ -56,6 +56,15 @@ def test_labels_teach_terms_their_forms_and_weights(spark):
     assert [score >= 0.5 for score in scores] == list(verdicts.values())
 
 
+def test_a_harmless_word_does_not_hide_the_abusive_compounds_that_it_begins(spark):
+    compounds = [f"zorbl{ending}" for ending in ("face", "head", "brain", "wit", "mouth", "nose", "pate", "skull")]
+    texts = [f"{prose(n)} {compounds[n // 5 % 8] if n % 5 == 0 else 'zorbl'} {prose(-n - 1000)}" for n in range(200)]
+    labels = frame(spark, LABELS, [(n, int(n % 5 == 0)) for n in range(200)])
+    model = train_toxicity_model(numbered(spark, texts), labels)
+    unseen, harmless = evaluate(spark, lambda text: toxicity_score(text, model), "string", ["A zorblgut.", "A zorbl."])
+    assert harmless < 0.5 <= unseen
+
+
 @pytest.mark.parametrize("data", [ODD_ROWS, []], ids=["odd rows", "empty table"])
 def test_harmless_rows_tie_at_the_background_risk(spark, data):
     docs = with_clashing_columns(documents(spark, data))
