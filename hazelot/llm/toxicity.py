@@ -7,8 +7,11 @@ probability that a clause of each pattern makes its document toxic.
 
 import heapq
 import re
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
+from functools import partial, reduce
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -179,27 +182,32 @@ def _cover(candidates: pa.Table) -> dict[str, str]:
     least_gain = max(1.1, np.log1p(len(ids)) / 3)
 
     # A word and its stems are one piece of evidence, so together they explain an example only once.
-    explained: dict[str, np.ndarray] = {}
+    picked: dict[str, list[str]] = defaultdict(list)
 
     def unexplained(term: str) -> np.ndarray:
-        return np.setdiff1d(examples[term], explained.get(term[: _STEM_LENGTHS[0]], []), assume_unique=True)
+        overlapping = (examples[other] for other in picked[term[: _STEM_LENGTHS[0]]] if _overlap(term, other))
+        return reduce(partial(np.setdiff1d, assume_unique=True), overlapping, examples[term])
 
     def entry(term: str) -> tuple:
         gains = worth[unexplained(term)]
         gain = gains.sum() if len(gains) >= _BEYOND_CHANCE else np.floor(gains).sum()
         return clean[term] - gain, term.endswith("*"), -len(term), term
 
-    queue, picked = sorted(entry(term) for term in examples if len(examples[term]) > 1), []
+    queue = sorted(entry(term) for term in examples if len(examples[term]) > 1)
     while queue and -queue[0][0] >= least_gain:
         stale = heapq.heappop(queue)
-        term, family = stale[-1], stale[-1][: _STEM_LENGTHS[0]]
+        term = stale[-1]
         if (current := entry(term)) == stale:
-            picked.append(term)
             worth[unexplained(term)] /= 2
-            explained[family] = np.union1d(explained.get(family, examples[term]), examples[term])
+            picked[term[: _STEM_LENGTHS[0]]].append(term)
         else:
             heapq.heappush(queue, current)
-    return {term: "suspect" if clean[term] else "abuse" for term in sorted(picked)}
+    return {term: "suspect" if clean[term] else "abuse" for term in sorted(chain(*picked.values()))}
+
+
+def _overlap(term: str, other: str) -> bool:
+    """Whether one of two terms is a stem that covers the other."""
+    return any(stem.endswith("*") and covered.startswith(stem[:-1]) for stem, covered in ((term, other), (other, term)))
 
 
 def _fit_risks(clauses: np.ndarray, toxic: np.ndarray, documents: np.ndarray, priors: np.ndarray) -> np.ndarray:

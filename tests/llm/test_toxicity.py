@@ -65,6 +65,15 @@ def test_a_harmless_word_does_not_hide_the_abusive_compounds_that_it_begins(spar
     assert harmless < 0.5 <= unseen
 
 
+def test_abusive_words_that_begin_alike_and_occur_together_are_each_learned(spark):
+    texts = [f"{prose(n)} {'zorbface zorbwit' if n % 5 == 0 else 'zorbing'} {prose(-n - 1000)}" for n in range(200)]
+    labels = frame(spark, LABELS, [(n, int(n % 5 == 0)) for n in range(200)])
+    model = train_toxicity_model(numbered(spark, texts), labels)
+    verdicts = {"A zorbface.": True, "A zorbwit.": True, "Go zorbing.": False}
+    scores = evaluate(spark, lambda text: toxicity_score(text, model), "string", list(verdicts))
+    assert [score >= 0.5 for score in scores] == list(verdicts.values())
+
+
 @pytest.mark.parametrize("data", [ODD_ROWS, []], ids=["odd rows", "empty table"])
 def test_harmless_rows_tie_at_the_background_risk(spark, data):
     docs = with_clashing_columns(documents(spark, data))
