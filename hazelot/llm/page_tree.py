@@ -6,7 +6,9 @@ The parser forgives what browsers forgive: unclosed and stray tags, markup insid
 import html
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import takewhile
 
 import numpy as np
 
@@ -19,8 +21,9 @@ EVIDENCE = ("landmark", "around_landmark", "core", "around_core", "headline", "p
 # Tags by their part in the layout. All others are inline and only pass their text on.
 _UNRENDERED_TAGS = frozenset("iframe noembed noframes script style textarea title".split())
 _BREAK_TAGS = frozenset("br hr".split())
+_HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _VOID_TAGS = frozenset("area base col embed img input link meta param source track wbr".split())
-_PARAGRAPH_TAGS = frozenset("blockquote dd dl dt figcaption h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
+_PARAGRAPH_TAGS = _HEADING_TAGS | frozenset("blockquote dd dl dt figcaption li ol p pre ul".split())
 _CONTAINER_TAGS = frozenset(
     "address article caption center details div fieldset figure hgroup main section summary table tbody td tfoot th "
     "thead tr".split()
@@ -35,15 +38,17 @@ _IMPLIED_ENDS = {
     "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"},
 }
 
-# Words in an element's class, id or role that tell what it is for.
+# Words in an element's names that tell what it is for.
 _ADVERT_WORDS = frozenset("ad ads adsense advert advertisement advertising adverts promo sponsored".split())
 _CHROME_WORDS = _ADVERT_WORDS | frozenset(
-    "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright "
-    "dialog discussion disqus foot footer gdpr login masthead menu modal nav navbar navigation newsletter notice pager "
-    "pagination popup recommended related replies reply search share sharing side sidebar signup social sponsor "
-    "subscribe toolbar topbar widget".split()
+    "alert banner breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies "
+    "copyright dialog discussion disqus foot footer gdpr login masthead menu modal nav navbar navigation newsletter "
+    "notice pager pagination popup recommended related replies reply respond search share sharing side sidebar signup "
+    "social sponsor subscribe toolbar topbar widget".split()
 )
 _CONTENT_WORDS = frozenset("article body content entry main post story text".split())
+# From these words on, a name gives an element's topic or neighbours, as in 'tag-social' or 'page-with-sidebar'.
+_QUALIFIERS = frozenset("category has no tag topic with without".split())
 
 _MARKUP = re.compile(
     r"<!--(?:-?>|.*?(?:-->|\Z))|<[!?][^>]*+>?"
@@ -51,9 +56,15 @@ _MARKUP = re.compile(
     re.S,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_SELF_CLOSING = re.compile(r"""(?<![^\s"'])[^\s"'=/]*+/\Z""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _NOTICE = re.compile(r"©|advertisement\b|sponsored\b|we use cookies|this (?:web)?site uses cookies", re.I)
+_CHROME_HEADING = re.compile(
+    r"(?:(?:\d+|no|readers?'?|user) comments?|comments \(\d+\)|(?:add|leave|post) a (?:comment|reply)"
+    r"|related (?:articles|posts|stories))\W*",
+    re.I,
+)
 _LONG_NUMBER_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
@@ -83,8 +94,12 @@ class PageTree:
     def __init__(self, source: str, blind: bool = False) -> None:
         self.nodes = nodes = _Parser(blind).parse(source)
         self._ends = list(range(1, len(nodes) + 1))
-        self._measure()
+        has_title = self._measure()
         self._in_chrome = self._find_chrome()
+        if wrappers := self._false_chrome(has_title):
+            for node in wrappers:
+                node.kind = "element"
+            self._in_chrome = self._find_chrome()
         headings = (at for at, node in enumerate(nodes) if node.text and nodes[node.parent].tag == "h1")
         self._headline = next((at for at in headings if not self._in_chrome[at]), None)
         landmarks = [at for at, node in enumerate(nodes) if node.is_landmark and node.prose]
@@ -119,15 +134,15 @@ class PageTree:
     def _has_headline(self, at: int) -> bool:
         return self._headline is not None and self._headline in self._below(at)
 
-    def _measure(self) -> None:
-        """Add up each subtree, and correct the kinds that the totals contradict."""
+    def _measure(self) -> list[bool]:
+        """Add up each subtree, and correct the kinds that the totals contradict. Tells which have a title."""
         nodes = self.nodes
         page_prose = sum(node.chars - node.link_chars for node in nodes)
         has_title = [node.tag in ("h1", "main") for node in nodes]
         for at in range(len(nodes) - 1, 0, -1):
             node, parent = nodes[at], nodes[nodes[at].parent]
-            # A wrapper such as a page-wide form, or one named 'has-sidebar', is no chrome itself.
-            if node.kind == "chrome_hint" and has_title[at] and node.blocks > 1:
+            # A wrapper such as a page-wide form is no chrome itself.
+            if node.kind == "chrome_hint" and node.tag != "aside" and has_title[at] and node.blocks > 1:
                 node.kind = "element" if 2 * (node.chars - node.link_chars) > page_prose else node.kind
             if node.kind == "element" and node.tag != "p" and node.links >= 3 and not has_title[at]:
                 node.kind = "link_list" if node.link_chars > 0.7 * node.chars else node.kind
@@ -137,10 +152,27 @@ class PageTree:
             parent.blocks += node.blocks
             has_title[node.parent] |= has_title[at]
             self._ends[node.parent] = max(self._ends[node.parent], self._ends[at])
+        return has_title
+
+    def _false_chrome(self, has_title: list[bool]) -> list[Node]:
+        """The elements that look like chrome although they hold the page's story.
+
+        The story is the longest landmark with a title if it outweighs all prose, or the only landmark of a page
+        without prose. A tag such as ``aside`` says more than a name, so it yields only to a title on such a page.
+        """
+        lengths = {at: node.chars - node.link_chars for at, node in enumerate(self.nodes) if node.is_landmark}
+        prose = self.nodes[0].prose
+        rivals = lengths if len(lengths) == 1 and not prose else [at for at in lengths if has_title[at]]
+        story = max(rivals, key=lengths.get, default=None)
+        if story is None or not self._in_chrome[story] or lengths[story] <= prose:
+            return []
+        around = [node for at, node in enumerate(self.nodes) if node.kind == "chrome_hint" and story in self._below(at)]
+        only_named = all(node.tag in _CONTAINER_TAGS or node.tag == "form" for node in around)
+        return around if only_named or has_title[story] and not prose else []
 
     def _find_chrome(self) -> list[bool]:
         """Which nodes lie in an element that looks like chrome. Counts the ``prose`` of all others."""
-        in_chrome = [False]
+        in_chrome, self.nodes[0].prose = [False], 0
         for node in self.nodes[1:]:
             in_chrome.append(in_chrome[node.parent] or node.kind in ("chrome_hint", "link_list", "notice"))
             node.prose = node.chars - node.link_chars if node.text and not in_chrome[-1] else 0
@@ -191,7 +223,7 @@ class _Parser:
             tag = tag.lower()
             if closing:
                 self._end(tag)
-            elif tag in _UNRENDERED_TAGS and not attributes.endswith("/"):
+            elif tag in _UNRENDERED_TAGS and not _closes_itself(attributes):
                 end = re.compile(rf"</{tag}(?=[\s/>])", re.I).search(source, done)
                 done = end.start() if end else len(source)
             elif tag:
@@ -213,29 +245,35 @@ class _Parser:
         if tag == "a":
             self._in_link = "href" in attributes.lower()
             self._links += self._in_link
-        elif tag in _BREAK_TAGS:
+        elif tag in _BREAK_TAGS or tag in _BLOCK_TAGS and _closes_itself(attributes):
             self._end_block()
         elif tag in _BLOCK_TAGS:
             self._end_block()
             while (top := self._nodes[self._open[-1]].tag) == "p" or top in _IMPLIED_ENDS.get(tag, ()):
                 self._pop()
             self._push(tag, *self._describe(tag, _read_attributes(attributes)))
-        elif tag not in _VOID_TAGS and tag not in ("html", "body") and not attributes.endswith("/"):
-            if tag in _CONTROL_TAGS or self._open_tags[tag] or self._is_inline_chrome(_read_attributes(attributes)):
+        elif tag not in _VOID_TAGS and tag not in ("html", "body") and not _closes_itself(attributes):
+            if self._open_tags[tag] or self._is_inline_chrome(tag, _read_attributes(attributes)):
                 self._interrupted.append((self._parts, self._link_chars, self._links))
                 self._parts, self._link_chars, self._links = [], 0, 0
                 self._push(tag, "chrome_hint", False)
 
-    def _is_inline_chrome(self, attributes: dict[str, str]) -> bool:
-        """Only adverts count by name here: a span named 'comment' is more likely highlighted code than a reader's."""
-        return _is_hidden(attributes) or not self._blind and bool(_name_words(attributes) & _ADVERT_WORDS)
+    def _is_inline_chrome(self, tag: str, attributes: dict[str, str]) -> bool:
+        """Whether an element is a control, hidden, an advert, or a custom element such as ``cookie-banner``.
+
+        Other names do not count here: a span named 'comment' is more likely highlighted code than a reader's.
+        """
+        if tag in _CONTROL_TAGS or _is_hidden(attributes):
+            return True
+        is_custom_chrome = "-" in tag and not _CHROME_WORDS.isdisjoint(_role_words(tag))
+        return not self._blind and (is_custom_chrome or not _ADVERT_WORDS.isdisjoint(_name_words(attributes)))
 
     def _describe(self, tag: str, attributes: dict[str, str]) -> tuple[str, bool]:
         """The kind of a block element, and whether it declares itself the page's main content."""
         if self._blind:
             return "element", False
         # A heading's id is usually made from its text, which says nothing about its part in the layout.
-        words = set() if tag[1:].isdigit() else _name_words(attributes)
+        words = set() if tag in _HEADING_TAGS else _name_words(attributes)
         in_article = self._open_tags["article"] or self._open_tags["main"]
         if tag == "header" or "header" in words:
             is_chrome = not (in_article or words & {"article", "entry", "post"})
@@ -274,19 +312,42 @@ class _Parser:
             parent = self._open[-1]
             # A paragraph of the article may begin like a notice, so there the whole text has to be one.
             is_notice = _NOTICE.fullmatch if self._nodes[parent].tag in _PARAGRAPH_TAGS else _NOTICE.match
-            kind = "notice" if is_notice(text) and not self._nodes[parent].tag[1:].isdigit() else "text"
+            is_heading = self._nodes[parent].tag in _HEADING_TAGS
+            kind = "notice" if is_notice(text) and not is_heading else "text"
+            if is_heading and _CHROME_HEADING.fullmatch(text):
+                self._hint_at_section(parent)
             measures = len(text), min(self._link_chars, len(text)), self._links, 1
             self._nodes.append(Node(parent, len(self._open), "", kind, False, text, *measures))
         self._parts, self._link_chars, self._links = [], 0, 0
 
+    def _hint_at_section(self, heading: int) -> None:
+        """Take an unnamed section for chrome if it opens with this ``heading``, such as '12 comments'."""
+        section = self._nodes[heading - 1]
+        if self._nodes[heading].parent == heading - 1 > 0 and section.kind == "element" and not section.is_landmark:
+            section.kind = "chrome_hint"
+
+
+def _closes_itself(attributes: str) -> bool:
+    """Whether a tag ends in a slash that is not the end of an unquoted value."""
+    return attributes.endswith("/") and bool(_SELF_CLOSING.search(attributes))
+
 
 def _read_attributes(attributes: str) -> dict[str, str]:
     return {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)} if attributes else {}
 
 
 def _name_words(attributes: dict[str, str]) -> set[str]:
-    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")) if attributes else ""
-    return {word.lower() for word in _NAME_WORD.findall(names)}
+    """The telling words of an element's class, id, role and item property, and of a label of one word."""
+    if not attributes:
+        return set()
+    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop")).split()
+    if len(label := attributes.get("aria-label", "").split()) == 1:
+        names += label
+    return {word for name in names for word in _role_words(name)}
+
+
+def _role_words(name: str) -> Iterator[str]:
+    return takewhile(lambda word: word not in _QUALIFIERS, map(str.lower, _NAME_WORD.findall(name)))
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:

@@ -19,6 +19,7 @@ STORY = f"<h1>Title</h1><p>{FIRST}</p><p>Short.</p><p>{SECOND}</p>"
 TEXT = f"Title\n{FIRST}\nShort.\n{SECOND}"
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(5)) + "</ul>"
 COMMENT = f"<article><p>{OTHER}</p></article>"
+DISCUSSION = f'<section id="comments">{COMMENT * 20}</section>'
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{MENU}</nav><main><article>{STORY}</article>"
@@ -33,6 +34,17 @@ LAYOUTS = {
     "chrome inside": f'<article><header><h1>Title</h1></header><p>{FIRST}</p>{"<div class=ad>Buy</div>" * 30}'
     f"<p>Short.<form>Your mail <button>Send</button></form><p>{SECOND}<div hidden>Gone</div>{MENU}</article>",
     "misleading wrapper": f'<form><div class="has-sidebar"><div>{STORY}</div><aside>Hello</aside></div></form>',
+    "topic classes": f'<nav>{MENU}</nav><div class="post tag-social category-search">{STORY}</div>{DISCUSSION}',
+    "wrapper beside a long discussion": f'<div class="sidebar-left"><article>{STORY}</article></div>{DISCUSSION}',
+    "wrapped article without a headline": '<header><h1>Site</h1></header><div class="content-sidebar-wrap">'
+    f"<article>{STORY.replace('h1', 'h2')}</article><aside>{OTHER}</aside></div>",
+    "teaser with a headline": f'<div class="related"><article><h1>Other</h1>{OTHER}</article></div><div>{STORY}</div>',
+    "long teaser aside": f"<aside><article><h1>Other</h1>{OTHER * 9}</article></aside><article>{STORY}</article>",
+    "unclosed aside": f"<aside>{MENU}<article>{STORY}</article>",
+    "custom elements": f"<app-root><article>{STORY}<cookie-banner><p>{OTHER}</cookie-banner></article></app-root>",
+    "labelled discussion": f'<article>{STORY}<div aria-label="Comments">{OTHER}</div><p itemprop="comment">{OTHER}',
+    "headed discussion": f"<article>{STORY}<section><h3>12 Comments</h3>{COMMENT * 12}</section></article>",
+    "slashes in tags": f'<article><div class="ad"/><script src="a"/>{STORY}<script src=//b/>write("<p>No")</script>',
     "split body": f"<div>{MENU}</div><div><h1>Title</h1><div><p>{FIRST}<p>Short.</div><div><p>{SECOND}</div></div>",
     "cut short": f"<title>Tab</title><script>var end = '</p>';</script><!-- <p>No --><article>{STORY[:-4]}<a hre",
 }
@@ -59,6 +71,8 @@ def test_layouts_that_training_never_saw(model, layout):
         ('<pre>x = 1 <span class="token comment"># one</span></pre>', "x = 1 # one"),
         ("<p>Advertisement</p><p>Sponsored runs are popular.</p>", "Sponsored runs are popular."),
         ("<h2>Advertisement</h2>", "Advertisement"),
+        ("<section><h2>Comments</h2><p>They start with a hash.</section>", "Comments\nThey start with a hash."),
+        ("<p>Sent <relative-time>today</relative-time> at noon.</p>", "Sent today at noon."),
         ("<p>Last.</p>" + MENU.replace("Section", "<svg></svg>Section"), "Last."),
     ],
 )
@@ -94,6 +108,7 @@ def test_odd_pages(spark):
         None: "",
         "": "",
         "<nav>Only a menu</nav>": "",
+        f"<article></article>{DISCUSSION}": "",
         "1 < 2 without tags": "1 < 2 without tags",
         "<p title='a>b'>A&amp;B &lt;p&gt;\n\t&#233;<B>t</B>&eacute;&nbsp; </p></div><p>Twice<p>Twice": (
             "A&B <p> été\nTwice\nTwice"
