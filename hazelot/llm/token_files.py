@@ -13,22 +13,31 @@ each other without gaps, running on from one sequence to the next. Each row is o
 
 import uuid
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from functools import lru_cache
+from itertools import chain, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hazelot.llm.batches import from_ragged, per_worker, row_slices, valid_text
+from hazelot.llm.batches import from_ragged, offsets_of, per_worker, row_slices, valid_text
 from hazelot.llm.tokenizing import ID_TYPE, document_encoder
 from hazelot.sources.filesystem import Storage, qualify
 
 # Every record batch but a shard's last holds this many sequences, so one division finds a sequence.
 BATCH_SEQUENCES = 256
 
-_SHARD_COLUMNS = "shard int, file string, documents bigint, tokens bigint, sequences bigint"
+# A task begins a new shard once the current one has this many ids, so shards do not grow with the corpus.
+SHARD_TOKENS = 2**28
+
+_SHARD_COLUMNS = "task bigint, part bigint, file string, documents bigint, tokens bigint, sequences bigint"
+
+# The ids of some documents, and their token ids as a ragged array.
+Encoded = tuple[pa.Array, np.ndarray, np.ndarray]
 
 
 def write_token_files(
@@ -39,39 +48,56 @@ def write_token_files(
     sequence_length: int = 2048,
     id_column: str = "doc_id",
     text_column: str = "text",
+    shard_tokens: int = SHARD_TOKENS,
 ) -> None:
     """Encode ``docs``, each followed by ``end_id``, into a new dataset in the order of their integer ids.
 
     A null or empty text is just ``end_id``, and a long one runs over many sequences. Null ids come first.
     Rows with the same id are all written, in an order that their texts fix. Other columns are ignored.
     An empty table gives a manifest without shards. A folder that already has a manifest is an error.
+    A shard ends with the document that brings it to ``shard_tokens`` ids, so no document spans two.
     """
+    if sequence_length < 1 or shard_tokens < 1:
+        raise ValueError("sequences and shards must hold at least one id")
     folder = qualify(docs.sparkSession, folder)
     encoder = per_worker(document_encoder(tokenizer_file, end_id))
 
-    def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if (first := next(batches, None)) is None:
-            return
-        shard = TaskContext.get().partitionId()
-        name = f"shard-{shard:06d}-{uuid.uuid4().hex}.arrow"
-        with Storage().write(f"{folder}/{name}") as sink:
-            writer = ShardWriter(sink, sequence_length, encoder().largest_id)
-            for batch in chain([first], batches):
-                for rows in row_slices(batch["text"]):
-                    writer.add(batch["id"][rows], *encoder()(batch["text"][rows]))
-            counts = writer.finish()
-        yield pa.record_batch({"shard": pa.array([shard], pa.int32()), "file": [name], **counts})
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[Encoded]:
+        for batch in batches:
+            for rows in row_slices(batch["text"]):
+                yield batch["id"][rows], *encoder()(batch["text"][rows])
+
+    def write_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, task = Storage(), TaskContext.get().partitionId()
+        for part, shares in groupby(_deal_to_shards(encode(batches), shard_tokens), itemgetter(0)):
+            name = f"shard-{task:06d}-{part:04d}-{uuid.uuid4().hex}.arrow"
+            with storage.write(f"{folder}/{name}") as sink:
+                writer = ShardWriter(sink, sequence_length, encoder().largest_id)
+                for _, documents in shares:
+                    writer.add(*documents)
+                counts = writer.finish()
+            yield pa.record_batch({"task": [task], "part": [part], "file": [name], **counts})
 
     # Texts are sorted before they are encoded, because they are smaller than their ids.
     texts = docs.select(F.col(id_column).cast("bigint").alias("id"), valid_text(text_column).alias("text"))
     keyed = texts.withColumn("tie", F.hash("text"))
     ordered = keyed.repartitionByRange("id", "tie").sortWithinPartitions("id", "tie", "text")
-    shards = ordered.mapInArrow(write_shard, _SHARD_COLUMNS)
-    before = {
-        f"first_{unit}": F.sum(f"{unit}s").over(Window.orderBy("shard")) - F.col(f"{unit}s")
-        for unit in ("token", "sequence")
-    }
-    shards.withColumns(before).write.parquet(f"{folder}/manifest")
+    shards, in_order = ordered.mapInArrow(write_shards, _SHARD_COLUMNS), Window.orderBy("task", "part")
+    before = {f"first_{unit}": F.sum(f"{unit}s").over(in_order) - F.col(f"{unit}s") for unit in ("token", "sequence")}
+    manifest = shards.withColumns({"shard": F.row_number().over(in_order) - 1, **before}).drop("task", "part")
+    manifest.write.parquet(f"{folder}/manifest")
+
+
+def _deal_to_shards(encoded: Iterable[Encoded], shard_tokens: int) -> Iterator[tuple[int, Encoded]]:
+    """The documents in their order, in runs that each come with the number of their shard."""
+    shard, room = 0, shard_tokens
+    for doc_ids, ids, offsets in encoded:
+        while len(doc_ids):
+            count = min(int(np.searchsorted(offsets, room)), len(doc_ids))
+            tokens = int(offsets[count])
+            yield shard, (doc_ids[:count], ids[:tokens], offsets[: count + 1])
+            doc_ids, ids, offsets = doc_ids[count:], ids[tokens:], offsets[count:] - tokens
+            shard, room = (shard, room - tokens) if tokens < room else (shard + 1, shard_tokens)
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,6 +171,28 @@ class ShardWriter:
         self._starts = self._starts[begun:] - tokens
 
 
+class TokenDataset:
+    """Random access to the sequences of all shards in a mounted ``folder``, as a training loader needs it.
+
+    It needs no Spark session. Shards are mapped into memory on first use, at most ``open_shards`` at a time.
+    """
+
+    def __init__(self, folder: str, open_shards: int = 256) -> None:
+        manifest = pq.read_table(f"{folder}/manifest").sort_by("shard")
+        self._files = manifest["file"]
+        self._offsets = offsets_of(manifest["sequences"].to_numpy())
+        self._open = lru_cache(open_shards)(lambda name: TokenShard(pa.memory_map(f"{folder}/{name}")))
+
+    def __len__(self) -> int:
+        return int(self._offsets[-1])
+
+    def __getitem__(self, sequence: int) -> tuple[np.ndarray, pa.BooleanArray]:
+        """The ids and the attention mask of one sequence, as views of its shard."""
+        sequence = range(len(self))[sequence]
+        shard = int(np.searchsorted(self._offsets, sequence, "right")) - 1
+        return self._open(self._files[shard].as_py())[sequence - int(self._offsets[shard])]
+
+
 class TokenShard:
     """Random access to a shard's sequences. Over ``pyarrow.memory_map(path)``, no id is ever copied."""
 

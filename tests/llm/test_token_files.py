@@ -12,11 +12,11 @@ from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
 from hazelot.llm import queries
-from hazelot.llm.token_files import TokenShard, read_manifest, read_token_files, write_token_files
+from hazelot.llm.token_files import TokenDataset, TokenShard, read_manifest, read_token_files, write_token_files
 from hazelot.llm.tokenizing import DocumentEncoder, vocabulary_file
 from hazelot.session import session_settings
-from tests.llm.corpus import ODD_ROWS, documents, with_clashing_columns
-from tests.support import assert_same_rows, rows, table_rows
+from tests.llm.corpus import ODD_ROWS, documents, numbered, prose, with_clashing_columns
+from tests.support import assert_same_rows, rows, table_rows, tuples
 
 BYTE_LEVEL = "byte_bpe_50k.json"
 
@@ -78,11 +78,29 @@ def test_odd_rows_come_back_in_order_and_any_sequence_can_be_viewed(spark, tmp_p
     assert stream == [token for own in ids for token in own]
 
 
+@pytest.mark.parametrize("shard_tokens", [1, 500])
+def test_a_task_writes_bounded_shards_that_a_loader_sees_as_one_dataset(spark, tmp_path, shard_tokens):
+    texts, folder = [None, *(prose(seed, 1 + seed % 5) for seed in range(8)), prose(8, 40), ""], str(tmp_path)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        write_token_files(numbered(spark, texts), folder, vocabulary_file(BYTE_LEVEL), 2, 16, shard_tokens=shard_tokens)
+
+    expected, sizes = library_ids(definition_of(BYTE_LEVEL), texts, 2), []
+    for ids in expected:
+        sizes.append(len(ids) + (sizes.pop() if sizes and sizes[-1] < shard_tokens else 0))
+    assert tuples(read_manifest(spark, folder), "shard", "tokens") == list(enumerate(sizes)) and len(sizes) > 2
+    starts = np.cumsum([0, *map(len, expected)])[:-1].tolist()
+    assert tuples(read_token_files(spark, folder), "doc_id", "start") == list(enumerate(starts))
+
+    dataset = TokenDataset(folder)
+    assert len(dataset) == sum(-(-size // 16) for size in sizes) and not dataset[-1][0].flags.owndata
+    assert [token for ids, mask in dataset for token in ids[mask.to_pylist()]] == sum(expected, [])
+
+
 def test_an_empty_dataset_is_read_but_not_written_over(spark, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path), vocabulary_file(BYTE_LEVEL), 2)
     with pytest.raises(AnalysisException, match="already exists"):
         write_token_files(documents(spark, ODD_ROWS), str(tmp_path), vocabulary_file(BYTE_LEVEL), 2)
-    assert read_token_files(spark, str(tmp_path)).collect() == []
+    assert read_token_files(spark, str(tmp_path)).collect() == list(TokenDataset(str(tmp_path))) == []
 
 
 def test_the_query_digests_what_it_reads_back(spark, sample_dir):
