@@ -58,7 +58,7 @@ def air_load_command(spark: SparkSession, args: Namespace) -> None:
 
 def air_append_command(spark: SparkSession, args: Namespace) -> None:
     """Append new transformed files with all their columns to a table without a declared schema."""
-    table = InferredTable(spark, args.table)
+    table = InferredTable(spark, args.table, args.name)
     air_load.append_inferred(args.transformed, table)
     log.info("columns: %s", table.read().schema.simpleString())
 
@@ -162,7 +162,7 @@ COMMANDS = {
     "air-extract": (air_extract_command, "--page --landing --allow"),
     "air-transform": (air_transform_command, "--landing --transformed --strict --report"),
     "air-load": (air_load_command, "--transformed|--readings --staging --table --name --store --now --lookback"),
-    "air-append": (air_append_command, "--transformed --table"),
+    "air-append": (air_append_command, "--transformed --table --name"),
     "air-run": (air_run_command, "--page --workspace --name --allow --now --lookback"),
     "air-watch": (air_watch_command, "--workspace --every"),
     "car-transform": (car_transform_command, "--landing --transformed --now --strict --report"),

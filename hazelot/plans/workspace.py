@@ -53,7 +53,7 @@ class Workspace:
     @property
     def inferred_readings(self) -> InferredTable:
         """The table of the same readings with whatever columns their files have."""
-        return InferredTable(self.spark, f"{self.root}/tables/inferred_readings")
+        return InferredTable(self.spark, f"{self.root}/tables/inferred_readings", self.names.get("inferred_readings"))
 
     @property
     def cars(self) -> FileTable:

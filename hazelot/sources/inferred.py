@@ -17,7 +17,7 @@ from hazelot.operators.profiling import fitting_types
 from hazelot.operators.records import data_records, split_records, value
 from hazelot.schemas import identifier
 from hazelot.sources.pieces import read_pieces
-from hazelot.sources.tables import FileTable
+from hazelot.sources.tables import FileTable, Manifest
 
 SOURCE_COLUMN = "source_file"
 
@@ -52,6 +52,11 @@ class InferredSchema:
 
     columns: Sequence[InferredColumn] = ()
 
+    @classmethod
+    def of(cls, manifest: Manifest) -> Self:
+        """The schema that a version of a table was published with."""
+        return cls([InferredColumn(**column) for column in manifest.get("properties", {}).get("columns", [])])
+
     def widened_by(self, pieces: DataFrame) -> Self:
         """The schema that also suits all values of ``pieces``. Known columns keep their names and places."""
         found = fitting_types(pieces)
@@ -69,27 +74,43 @@ class InferredSchema:
         records = data_records(split_records(pieces, stored), strict)
         return records.select("file_name", *(value(name).alias(name) for name in stored))
 
+    def casts(self) -> list[tuple[str, str, str]]:
+        """Each stored column's name, and the type and name that it is read under."""
+        own = ((f"c{position}", column.sql_type, column.name) for position, column in enumerate(self.columns))
+        return [("file_name", "string", SOURCE_COLUMN), *own]
+
     def typed(self, texts: DataFrame) -> DataFrame:
         """Stored records under the columns' names and types."""
-        typed = (F.col(f"c{at}").cast(column.sql_type).alias(column.name) for at, column in enumerate(self.columns))
-        return texts.select(F.col("file_name").alias(SOURCE_COLUMN), *typed)
+        return texts.select(*(F.col(stored).cast(sql_type).alias(name) for stored, sql_type, name in self.casts()))
+
+
+class _TextTable(FileTable):
+    """Stored records, which SQL users get under their inferred names and types."""
+
+    def _view_columns(self, manifest: Manifest) -> list[tuple[str, str, str]]:
+        return InferredSchema.of(manifest).casts()
 
 
 class InferredTable:
-    """A table at ``path`` that takes CSV files with any columns, each file once."""
+    """A table at ``path`` that takes CSV files with any columns, each file once.
+
+    With a ``name``, it is also a view in Spark's catalog whose columns and types follow every load.
+    """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, name: str | None = None) -> None:
         self.spark = spark
-        self._texts = FileTable(spark, path, {"file_name": "string"})
+        self._texts = _TextTable(spark, path, {"file_name": "string"}, name)
 
     def schema(self) -> InferredSchema:
         """The columns of all files loaded so far."""
-        return InferredSchema([InferredColumn(**column) for column in self._texts.properties().get("columns", [])])
+        return InferredSchema.of(self._texts.manifest())
 
     def append(self, files: DataFrame) -> None:
         """Load the listed files that are new. Rows and schema change together; an unreadable file stops the load."""
         new = self._texts.unloaded(files)
-        if not new.isEmpty():
+        if new.isEmpty():
+            self._texts.declare()
+        else:
             pieces = read_pieces(new)
             schema = self.schema().widened_by(pieces)
             self._texts.append(schema.texts(pieces, strict=True), new, asdict(schema))

@@ -117,11 +117,12 @@ class NamedVersions(Versions, ABC):
         manifest = self.manifest()
         if not (view := self._view(manifest)):
             return
-        source, shown = self._sql_source(manifest), []
-        for field in self._schema(manifest):
-            if field.name not in view["hidden"]:
-                column = identifier(field.name)
-                shown.append(f"CAST({column if source else 'NULL'} AS {field.dataType.simpleString()}) AS {column}")
+        source = self._sql_source(manifest)
+        shown = [
+            f"CAST({identifier(stored) if source else 'NULL'} AS {sql_type}) AS {identifier(name)}"
+            for stored, sql_type, name in self._view_columns(manifest)
+            if name not in view["hidden"]
+        ]
         rows = f"FROM {source}" if source else "WHERE false"
         name = ".".join(map(identifier, view["name"].split(".")))
         self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {', '.join(shown)} {rows}")
@@ -129,6 +130,10 @@ class NamedVersions(Versions, ABC):
     def _view(self, manifest: Manifest) -> dict[str, Any] | None:
         return {"name": self.name, "hidden": list(self.hidden)} if self.name else manifest.get("view")
 
+    def _view_columns(self, manifest: Manifest) -> list[tuple[str, str, str]]:
+        """Each column's name in the files, and its type and name in the view."""
+        return [(field.name, field.dataType.simpleString(), field.name) for field in self._schema(manifest)]
+
     def _schema(self, manifest: Manifest) -> StructType:
         return StructType.fromJson((manifest or self.require())["schema"])
 
@@ -248,8 +253,10 @@ class FileTable(NamedVersions):
         arranged: bool = False,
     ) -> None:
         """Publish ``rows`` and ``ledger`` on top of what is ``kept`` of the current manifest."""
+        widened = kept.get("widened", False)
         if kept.get("loads"):
             _require_columns(self._schema(kept), rows.schema)
+            widened |= len(rows.schema) > len(self._schema(kept))
         load, by = self.new_folder(kept), _partition_columns(rows.schema)
         self._own_loads.append(load)
         # Rebalancing gathers a day in one task, but lets adaptive execution split a day that is hot.
@@ -262,6 +269,7 @@ class FileTable(NamedVersions):
             schema=rows.schema.jsonValue(),
             loads=[*kept.get("loads", []), *([load] if has_files else [])],
             rewritten=kept.get("rewritten", []),
+            widened=widened,
             ledgers=[*kept.get("ledgers", []), f"files/{load}"],
             properties=properties or {},
         )
@@ -281,7 +289,12 @@ class FileTable(NamedVersions):
         return super()._schema(manifest)
 
     def _sql_source(self, manifest: Manifest) -> str | None:
-        return f"{self._sql_files('rows')} WHERE {self._in_force_sql(manifest)}" if manifest.get("loads") else None
+        """Only the loads in force are listed, and their schemas are merged only if they differ."""
+        if not manifest.get("loads"):
+            return None
+        files = self._sql_files("rows/load={" + ",".join(manifest["loads"]) + "}")
+        options = f"basePath = {_sql_text(f'{self.path}/rows')}, mergeSchema = {manifest.get('widened', False)}"
+        return f"{files} WITH ({options}) WHERE {self._in_force_sql(manifest)}"
 
     def _in_force_sql(self, manifest: Manifest) -> str:
         """A condition on partition columns alone that picks the current rows."""
@@ -319,6 +332,10 @@ def _partition_sql(schema: StructType) -> str:
     return f"concat_ws('/', {parts})"
 
 
+def _sql_text(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _require_columns(stored: StructType, offered: StructType) -> None:
     def types(schema: StructType) -> set[tuple[str, str]]:
         return {(field.name, field.dataType.simpleString()) for field in schema}

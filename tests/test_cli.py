@@ -42,10 +42,11 @@ def test_the_single_steps_give_the_features_of_the_whole_run(spark, tmp_path):
     places = f"--staging {steps.staging} {table} --name step_readings --store {steps.features.path}"
     run(f"air-load --transformed {steps.transformed} {places} --now 2024-03-01")
     run(f"compact {table}")
-    run(f"air-append --transformed {steps.transformed} --table {steps.root}/tables/inferred_readings")
+    run(f"air-append --transformed {steps.transformed} --table {steps.root}/tables/inferred_readings --name inferred")
     assert tuples(steps.features.read("pm25_features")) == tuples(whole.features.read("pm25_features")) != []
     assert tuples(spark.table("step_readings")) == tuples(spark.table("whole_readings"))
     assert steps.inferred_readings.read().count() == spark.table("step_readings").count()
+    assert spark.table("inferred").dtypes == steps.inferred_readings.read().dtypes
 
 
 def test_loading_a_table_of_readings(workspace, awkward_dir):

@@ -173,6 +173,18 @@ def test_sql_on_a_named_table_gives_exactly_its_current_rows(spark, tmp_path, mo
         assert spark.sql("SELECT * FROM whole").count() == size
 
 
+def test_a_name_follows_new_columns_and_lists_no_replaced_file(spark, tmp_path):
+    table = FileTable(spark, f"{tmp_path}/it's", name="changing")
+    table.append(*daily_rows(spark, "a", [1]))
+    wider, files = daily_rows(spark, "b", [2])
+    table.append(wider.withColumn("note", F.lit("late")), files)
+    assert tuples(spark.sql("SELECT file_name, note FROM changing")) == [("a", None), ("b", "late")]
+
+    table.overwrite(wider.withColumn("note", F.lit(7)), files)
+    assert tuples(spark.sql("SELECT file_name, note FROM changing")) == [("b", 7)]
+    assert spark.table("changing").inputFiles() == table.read().inputFiles()
+
+
 def test_replacing_a_file_rewrites_only_its_days(spark, tmp_path):
     table = FileTable(spark, str(tmp_path))
     (first, first_name), (second, second_name) = daily_rows(spark, "a", [1]), daily_rows(spark, "b", [1, 2])
