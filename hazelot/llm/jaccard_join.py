@@ -94,6 +94,23 @@ def similar_pairs(
     return pairs, members.select(F.col("row_key.id").alias(id_column), F.col("set").alias("set_id"))
 
 
+def link_counts(
+    docs: DataFrame, similarity: Similarity = Similarity(), id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """Per row of ``docs``: its id, its ``set_id`` and ``n_links``, the number of other rows that it links with.
+
+    Copies are counted and never paired, so the cost is that of `similar_pairs`. Odd rows and empty tables
+    are treated as in `similarity_components`.
+    """
+    pairs, members = similar_pairs(docs, similarity, id_column, text_column)
+    copies = materialize(members.groupBy("set_id").agg(F.count("*").alias("n_links")))
+    both_ways = materialize(pairs.selectExpr("stack(2, set_a, set_b, set_b, set_a) AS (set_id, partner)"))
+    with_others = both_ways.join(copies.withColumnRenamed("set_id", "partner"), "partner").drop("partner")
+    with_copies = copies.withColumn("n_links", F.col("n_links") - 1)
+    totals = with_others.unionByName(with_copies).groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
+    return members.join(materialize(totals), "set_id").select(id_column, "set_id", "n_links")
+
+
 def _components(docs: DataFrame, similarity: Similarity, id_column: str, text_column: str) -> DataFrame:
     """Each row's ``row_key`` and ``size``, its component's size and the row key of its ``leader``."""
     members, neighbours = _neighbourhoods(docs, similarity, id_column, text_column)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hazelot.llm import jaccard_join, queries
 from hazelot.llm.components import connected_components
-from hazelot.llm.jaccard_join import Similarity, drop_near_copies, similar_pairs, similarity_components
+from hazelot.llm.jaccard_join import Similarity, drop_near_copies, link_counts, similar_pairs, similarity_components
 from hazelot.llm.set_trie import OrderedSet, SetTrie
 from tests.llm.corpus import ODD_ROWS, documents, edited, numbered, prose, with_clashing_columns, words_of
 from tests.support import assert_same_rows, frame, table_rows, tuples
@@ -91,6 +91,14 @@ def test_pairs_and_membership_give_every_link_even_at_the_limit(spark):
     assert linked[sets[0, 1]] == 0.85 and (0, 2) not in found
 
 
+def test_link_counts_take_in_copies_and_near_copies(spark):
+    data = [*ODD_ROWS, *enumerate(crowded_texts(), 100)]
+    degrees = Counter(end for link in links_among([shingles(text, 5) for _, text in data], 80) for end in link)
+    counted = link_counts(with_clashing_columns(documents(spark, data)), Similarity(block_sets=9))
+    expected = [{"doc_id": doc_id, "n_links": degrees[row]} for row, (doc_id, _) in enumerate(data)]
+    assert_same_rows(counted.drop("set_id"), expected)
+
+
 def test_a_large_group_of_near_copies_costs_about_one_visit_per_set(spark, monkeypatch):
     def measuring_search(neighbours, tiles, *others, search=jaccard_join._search):
         tile_sizes.extend(Counter(tuples(neighbours.select("hub", F.explode(tiles)))).values())
@@ -113,6 +121,10 @@ def test_an_empty_table_has_no_components(spark):
     assert similarity_components(documents(spark, [])).collect() == []
 
 
+def test_an_empty_table_has_no_link_counts(spark):
+    assert link_counts(documents(spark, [])).collect() == []
+
+
 def test_a_graph_that_fits_no_single_task(spark):
     links = [(n, n + 1) for n in range(150)] + [(200, n) for n in range(201, 300)] + [(400, 401), (500, 500)]
     found = tuples(connected_components(frame(spark, "a bigint, b bigint", links), links_per_task=60))
