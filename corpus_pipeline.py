@@ -22,6 +22,7 @@ from hazelot.llm.personal_data import redact_personal_data
 from hazelot.llm.quality_rules import clean_documents
 from hazelot.llm.tokenizing import vocabulary_file
 from hazelot.session import build_session, scratch_folder
+from hazelot.sources.filesystem import qualify
 from hazelot.sources.tables import Table
 
 
@@ -64,14 +65,16 @@ def run(spark: SparkSession, sf_dir: str, output_folder: str | None = None) -> D
     """Apply all `STAGES` to the ``documents`` of the dataset folder ``sf_dir``, and return the last one's table.
 
     The tables go to ``output_folder``, by default a new one in the shared folder. A stage whose table is
-    already complete there is not run again.
+    already complete there is not run again. Tables made from another dataset are an error.
     """
     output_folder = output_folder or scratch_folder(spark, "corpus")
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    docs, origin = spark.read.parquet(f"{sf_dir}/documents.parquet"), {"dataset": qualify(spark, sf_dir)}
     for name, stage in STAGES:
         table = Table(spark, f"{output_folder}/{name}")
         if not table.manifest():
-            table.overwrite(stage(spark, docs, sf_dir))
+            table.overwrite(stage(spark, docs, sf_dir), origin)
+        elif table.properties() != origin:
+            raise ValueError(f"{table.path} was not made from {sf_dir}; choose another output folder")
         docs = table.read()
     return docs
 

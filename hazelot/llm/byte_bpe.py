@@ -32,7 +32,8 @@ def encode(text: Column | str, ranks_file: str, pattern: str = BYTE_LEVEL_PATTER
     """The packed ids of ``text``, each match of ``pattern`` encoded on its own and without special tokens.
 
     A null or empty text has no ids. Of equal pairs the leftmost merges first. Texts and pieces may be of
-    any length, and each row is encoded on its own, so repeated rows get equal ids.
+    any length, and each row is encoded on its own, so repeated rows get equal ids. Other columns play no
+    part, and an empty table gets no ids.
     """
     ranks = Path(ranks_file).read_bytes()
     return map_slices(valid_text(text), lambda: _text_encoder(parse_ranks(ranks), pattern), "binary")

@@ -1,6 +1,7 @@
 """The whole pipeline. The address in it is made up for the test."""
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -32,8 +33,10 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert_tightly_packed(rows(packed), 2048)
 
 
-def test_an_empty_corpus_gives_no_pieces_and_a_restart_repeats_no_stage(spark, tmp_path, monkeypatch):
+def test_an_empty_corpus_gives_no_pieces_and_a_restart_repeats_no_stage(spark, tmp_path, sample_dir, monkeypatch):
     pq.write_table(arrow_table(DOCUMENTS, []), tmp_path / "documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/corpus").collect() == []
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, crash) for name, _ in corpus_pipeline.STAGES])
     assert corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/corpus").collect() == []
+    with pytest.raises(ValueError, match="was not made from"):
+        corpus_pipeline.run(spark, sample_dir, f"{tmp_path}/corpus")
