@@ -3,11 +3,12 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hazelot.functions.csv_text import exact_values_of
-from hazelot.operators.records import data_records, split_records, value
+from hazelot.operators.records import data_records, is_read_strictly, split_records, value
 from hazelot.sources.inferred import InferredSchema
-from hazelot.sources.pieces import read_pieces
+from hazelot.sources.pieces import read_pieces, read_split_pieces
 
 
 def read_csv_lenient(files: DataFrame, columns: Sequence[str], piece_bytes: int | None = None) -> DataFrame:
@@ -30,7 +31,12 @@ def read_csv_inferred(files: DataFrame) -> DataFrame:
 
 
 def read_csv_typed(files: DataFrame, schema: Mapping[str, str]) -> DataFrame:
-    """Read files made by `write_csv_per_source` back, value for value. A damaged one stops the job."""
-    records = split_records(read_pieces(files), list(schema), split=exact_values_of)
-    typed = [value(name).cast(sql_type).alias(name) for name, sql_type in schema.items()]
-    return data_records(records, strict=True).select("file_name", *typed)
+    """Read files made by `write_csv_per_source` back, value for value. A damaged one stops the job.
+
+    Such files are regular, so their records arrive already split. Only the pieces that are not, such as those
+    of a file with other columns, take the much slower way through regular expressions.
+    """
+    columns, fields = list(schema), F.col("fields")
+    records = split_records(read_split_pieces(files, columns), columns, split=exact_values_of, keep=["fields"])
+    typed = [F.coalesce(fields[name], value(name)).cast(sql_type).alias(name) for name, sql_type in schema.items()]
+    return records.where(F.when(fields.isNull(), is_read_strictly()).otherwise(True)).select("file_name", *typed)
