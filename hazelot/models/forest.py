@@ -21,9 +21,10 @@ LIFE = "remaining_useful_life"
 # The column of each target's prediction. Despite its name, predicted_car_age holds the remaining life.
 PREDICTIONS = {PRICE: "predicted_price", LIFE: "predicted_car_age"}
 
-# Every training task reports on every open node, so tasks grow with the examples, up to the larger size.
 _FEWEST_ROWS_PER_TASK = 1_200
-_MOST_ROWS_PER_TASK = 250_000
+_MOST_ROWS_PER_TASK = 2_000_000
+# Tasks are added a dozen at a time, which most numbers of cores divide.
+_TASKS_PER_STEP = 12
 
 
 class NoTrainingCarsError(ValueError):
@@ -127,7 +128,7 @@ def training_set(cars: DataFrame, encoder: FeatureEncoder, target: str) -> Train
     if not rows:
         raise NoTrainingCarsError(f"no car is complete and has a {target} to train on")
 
-    tasks = math.ceil(max(math.sqrt(rows / _FEWEST_ROWS_PER_TASK), rows / _MOST_ROWS_PER_TASK))
+    tasks = training_tasks(rows)
     # The copies of an example travel in up to one share per task, so a much repeated car fills no single task.
     shares = counted.withColumn("share", F.explode(F.sequence(F.lit(1), F.least("count", F.lit(tasks)))))
     ordered = shares.repartition(tasks, "unscaled", "label", "share").sortWithinPartitions(*_similar_cars(), "label")
@@ -136,6 +137,17 @@ def training_set(cars: DataFrame, encoder: FeatureEncoder, target: str) -> Train
     return TrainingSet(target, encoder, materialize(vectors), rows, total / rows, rejected(screened, cars.columns))
 
 
+def training_tasks(rows: int) -> int:
+    """How many tasks share the training on ``rows`` examples.
+
+    Every task shuffles a histogram of every node of every tree, hundreds of megabytes however few its rows
+    are. Beyond the first dozen, tasks are therefore added only when the others are full.
+    """
+    if (few := math.ceil(math.sqrt(rows / _FEWEST_ROWS_PER_TASK))) < _TASKS_PER_STEP:
+        return few
+    return _TASKS_PER_STEP * math.ceil(rows / (_TASKS_PER_STEP * _MOST_ROWS_PER_TASK))
+
+
 def train_model(
     cars: DataFrame, target: str = PRICE, recipe: Recipe = STANDARD, settings: ForestSettings | None = None
 ) -> CarModel:

@@ -3,8 +3,12 @@
 import random
 from datetime import date
 
+import pytest
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrameWriter
 
+from hazelot.models import forest
+from hazelot.queries import car_files
 from hazelot.sources import csv_files, landing, tables
 from hazelot.sources.pieces import read_split_pieces
 from tests.support import frame, land, tuples
@@ -45,3 +49,27 @@ def test_compaction_has_tasks_in_proportion_to_the_rows(spark, tmp_path, monkeyp
     table.compact()
     assert tasks == [20]
     assert tuples(table.read()) == tuples(rows)
+
+
+def test_training_tasks_are_added_only_when_the_others_are_full():
+    sizes = [1, 76_000, 760_000, 7_600_000, 46_000_000, 460_000_000]
+    assert [forest.training_tasks(rows) for rows in sizes] == [1, 8, 12, 12, 24, 240]
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        car_files.published_tables,
+    ],
+)
+def test_few_tasks_shuffle_the_histograms_of_a_forest(spark, sample_dir, monkeypatch, query):
+    def count_tasks(_, examples):
+        tasks.add(examples.rdd.getNumPartitions())
+        raise InterruptedError
+
+    tasks = set()
+    monkeypatch.setattr(forest, "_FEWEST_ROWS_PER_TASK", 0.1)
+    monkeypatch.setattr(RandomForestRegressor, "fit", count_tasks)
+    with pytest.raises(InterruptedError):
+        query(spark, sample_dir)
+    assert tasks == {12}
