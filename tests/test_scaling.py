@@ -8,7 +8,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrameWriter
 
 from hazelot.models import forest
-from hazelot.queries import car_files
+from hazelot.queries import car_files, car_models
 from hazelot.sources import csv_files, landing, tables
 from hazelot.sources.pieces import read_split_pieces
 from tests.support import frame, land, tuples
@@ -60,6 +60,7 @@ def test_training_tasks_are_added_only_when_the_others_are_full():
     "query",
     [
         car_files.published_tables,
+        car_models.indexed_price_predictions,
     ],
 )
 def test_few_tasks_shuffle_the_histograms_of_a_forest(spark, sample_dir, monkeypatch, query):
