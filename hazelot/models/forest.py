@@ -1,7 +1,9 @@
 """Train, save, load and apply a random forest together with its feature encoder."""
 
 import math
+import threading
 from collections.abc import Mapping
+from contextlib import nullcontext
 from dataclasses import asdict, dataclass
 from typing import Any
 
@@ -26,6 +28,11 @@ _MOST_ROWS_PER_TASK = 2_000_000
 # Tasks are added a dozen at a time, which most numbers of cores divide.
 _TASKS_PER_STEP = 12
 
+# MLlib caches a bootstrap count and node ids for every example and tree. Forests with more such pairs than this
+# take turns, since side by side they would push each other out of memory.
+LARGE_FOREST_PAIRS = 100_000_000
+_LARGE_FOREST_TURN = threading.Lock()
+
 
 class NoTrainingCarsError(ValueError):
     """No car is complete and has the target."""
@@ -98,7 +105,8 @@ class TrainingSet:
             cacheNodeIds=True,
         )
         examples = self.examples.withMetadata("vector", _vector_metadata(categories))
-        return CarModel(self.target, self.mean, self.encoder, settings, regressor.fit(examples))
+        with _LARGE_FOREST_TURN if self.rows * settings.trees > LARGE_FOREST_PAIRS else nullcontext():
+            return CarModel(self.target, self.mean, self.encoder, settings, regressor.fit(examples))
 
     def _categories(self) -> dict[str, int]:
         """The number of codes of each indexed label. However many, the trees treat them as unordered."""

@@ -1,14 +1,17 @@
 """What keeps time, shuffles and memory down on large inputs. The odd files are made up for these tests."""
 
 import random
+import time
 from datetime import date
 
 import pytest
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
-from hazelot.models import forest
+from hazelot.models import evaluation, forest
 from hazelot.queries import car_files, car_models
+from hazelot.queries.dataset import read_table
 from hazelot.sources import csv_files, landing, tables
 from hazelot.sources.pieces import read_split_pieces
 from tests.support import frame, land, tuples
@@ -75,3 +78,19 @@ def test_few_tasks_shuffle_the_histograms_of_a_forest(spark, sample_dir, monkeyp
     with pytest.raises(InterruptedError):
         query(spark, sample_dir)
     assert tasks == {12}
+
+
+def test_large_forests_take_turns(spark, sample_dir, monkeypatch):
+    def count_running(regressor, _):
+        running.append(regressor)
+        time.sleep(1)
+        together.append(len(running))
+        running.remove(regressor)
+        raise InterruptedError
+
+    running, together = [], []
+    monkeypatch.setattr(forest, "LARGE_FOREST_PAIRS", 1000)
+    monkeypatch.setattr(RandomForestRegressor, "fit", count_running)
+    with pytest.raises(InterruptedError):
+        evaluation.tune_depth(read_table(spark, sample_dir, "car_listings"), F.col("car_id") % 5 == 0, [2, 3, 4])
+    assert together == [1, 1, 1]
