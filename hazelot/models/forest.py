@@ -70,7 +70,10 @@ class CarModel:
 
     def score(self, cars: DataFrame) -> DataFrame:
         """Encode a table or stream of cars and add the prediction, which is null for a rejected car."""
-        encoded = self.encoder.encode(cars if cars.isStreaming else spread(cars))
+        if cars.isStreaming:
+            encoded = self.encoder.encode(cars)
+        else:
+            encoded = self.encoder.encode(spread(cars)).sortWithinPartitions(*_similar_cars("features"))
         placeholder = F.array_repeat(F.lit(0.0), len(FEATURES))
         encoded = encoded.withColumn("vector", array_to_vector(F.coalesce("features", placeholder)))
         prediction = F.when(F.col("rejection").isNull(), F.col("prediction"))
@@ -139,7 +142,8 @@ def training_set(cars: DataFrame, encoder: FeatureEncoder, target: str) -> Train
     tasks = training_tasks(rows)
     # The copies of an example travel in up to one share per task, so a much repeated car fills no single task.
     shares = counted.withColumn("share", F.explode(F.sequence(F.lit(1), F.least("count", F.lit(tasks)))))
-    ordered = shares.repartition(tasks, "unscaled", "label", "share").sortWithinPartitions(*_similar_cars(), "label")
+    dealt = shares.repartition(tasks, "unscaled", "label", "share")
+    ordered = dealt.sortWithinPartitions(*_similar_cars("unscaled"), "label")
     copies = ordered.withColumn("copy", F.explode(F.sequence("share", "count", F.lit(tasks))))
     vectors = copies.select(array_to_vector(F.col("features")).alias("vector"), "label")
     return TrainingSet(target, encoder, materialize(vectors), rows, total / rows, rejected(screened, cars.columns))
@@ -195,9 +199,9 @@ def saved_settings(spark: SparkSession, path: str) -> ForestSettings:
     return ForestSettings(**Versions(spark, path).require().get("settings", {}))
 
 
-def _similar_cars() -> list[Column]:
+def _similar_cars(features: str) -> list[Column]:
     """An order in which neighbours take the same paths through the trees, which then stay in the CPU's cache."""
-    return [F.get("unscaled", FEATURES.index("car_age")), F.col("unscaled")]
+    return [F.get(features, FEATURES.index("car_age")), F.col(features)]
 
 
 def _vector_metadata(categories: Mapping[str, int]) -> dict[str, Any]:

@@ -95,3 +95,10 @@ def test_large_forests_take_turns(spark, sample_dir, monkeypatch):
     with pytest.raises(InterruptedError):
         evaluation.tune_depth(read_table(spark, sample_dir, "car_listings"), F.col("car_id") % 5 == 0, [2, 3, 4])
     assert together == [1, 1, 1]
+
+
+def test_similar_cars_are_scored_one_after_another(spark, sample_dir):
+    cars = read_table(spark, sample_dir, "car_listings")
+    model = forest.train_model(cars, settings=forest.ForestSettings(trees=2, max_depth=2))
+    scored = model.score(cars).where("rejection IS NULL").select(F.spark_partition_id(), "car_age").collect()
+    assert scored and scored == sorted(scored)
