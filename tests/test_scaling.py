@@ -68,6 +68,7 @@ def test_training_tasks_are_added_only_when_the_others_are_full():
         car_files.indexed_end_to_end,
         car_models.price_predictions,
         car_models.price_training,
+        car_models.error_by_brand,
     ],
 )
 def test_few_tasks_shuffle_the_histograms_of_a_forest(spark, sample_dir, monkeypatch, query):
