@@ -106,3 +106,31 @@ def test_similar_cars_are_scored_one_after_another(spark, sample_dir):
     model = forest.train_model(cars, settings=forest.ForestSettings(trees=2, max_depth=2))
     scored = model.score(cars).where("rejection IS NULL").select(F.spark_partition_id(), "car_age").collect()
     assert scored and scored == sorted(scored)
+
+
+@pytest.fixture
+def large_batches(spark, monkeypatch):
+    """Counts the batches of over 2 MB in which files reach Python on their way into a folder."""
+    found, with_storage = spark.sparkContext.accumulator(0), landing.with_storage
+
+    def watch(batches):
+        for batch in batches:
+            found.add(int(batch.nbytes > 2 * 2**20))
+            yield batch
+
+    def watched(df, *arguments):
+        return with_storage(df.mapInArrow(watch, df.schema), *arguments)
+
+    monkeypatch.setattr(landing, "with_storage", watched)
+    return found
+
+
+def bulky_archive(spark):
+    columns = ["string(id) AS file_name", "timestamp(id) AS modified_at", "binary(repeat('x', 300000)) AS content"]
+    return spark.range(60, numPartitions=1).selectExpr(*columns)
+
+
+def test_files_are_restored_a_few_at_a_time(spark, tmp_path, large_batches):
+    landing.restore_folder(bulky_archive(spark), str(tmp_path))
+    assert [path.stat().st_size for path in tmp_path.iterdir()] == [300_000] * 60
+    assert large_batches.value == 0
