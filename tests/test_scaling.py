@@ -70,6 +70,7 @@ def test_training_tasks_are_added_only_when_the_others_are_full():
         car_models.price_training,
         car_models.error_by_brand,
         car_models.feature_importance,
+        car_models.holdout_error,
     ],
 )
 def test_few_tasks_shuffle_the_histograms_of_a_forest(spark, sample_dir, monkeypatch, query):
