@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from hazelot.models import evaluation, forest
 from hazelot.queries import car_files, car_models
-from hazelot.queries.dataset import read_table
+from hazelot.queries.dataset import deliveries, read_table
 from hazelot.sources import csv_files, landing, tables
 from hazelot.sources.pieces import read_split_pieces
-from tests.support import frame, land, tuples
+from tests.support import frame, land, tuples, utc
 
 
 def test_only_irregular_files_are_split_by_regular_expressions(spark, tmp_path, monkeypatch):
@@ -135,3 +135,10 @@ def test_files_are_restored_a_few_at_a_time(spark, tmp_path, large_batches):
     landing.restore_folder(bulky_archive(spark), str(tmp_path))
     assert [path.stat().st_size for path in tmp_path.iterdir()] == [300_000] * 60
     assert large_batches.value == 0
+
+
+def test_deliveries_land_a_few_files_at_a_time(spark, tmp_path, workspace, large_batches):
+    bulky_archive(spark).write.parquet(f"{tmp_path}/data/pm25_files.parquet")
+    arriving = deliveries(workspace, f"{tmp_path}/data", "pm25", utc("1970-01-01 00:00:30"))
+    assert [landing.list_files(spark, workspace.landing).count() for _ in arriving] == [30, 60]
+    assert large_batches.value == 0
