@@ -71,6 +71,7 @@ def test_training_tasks_are_added_only_when_the_others_are_full():
         car_models.error_by_brand,
         car_models.feature_importance,
         car_models.holdout_error,
+        car_files.prices_end_to_end,
     ],
 )
 def test_few_tasks_shuffle_the_histograms_of_a_forest(spark, sample_dir, monkeypatch, query):
