@@ -1,8 +1,10 @@
 """What keeps time, shuffles and memory down on large inputs. The odd files are made up for these tests."""
 
 import random
+import re
 import time
 from datetime import date
+from itertools import groupby
 
 import pytest
 from pyspark.ml.regression import RandomForestRegressor
@@ -10,11 +12,12 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from hazelot.models import evaluation, forest
+from hazelot.plans.air_load import stage_readings
 from hazelot.queries import car_files, car_models
 from hazelot.queries.dataset import deliveries, read_table
 from hazelot.sources import csv_files, landing, tables
 from hazelot.sources.pieces import read_split_pieces
-from tests.support import frame, land, tuples, utc
+from tests.support import frame, land, output_texts, tuples, utc
 
 
 def test_only_irregular_files_are_split_by_regular_expressions(spark, tmp_path, monkeypatch):
@@ -143,3 +146,11 @@ def test_deliveries_land_a_few_files_at_a_time(spark, tmp_path, workspace, large
     arriving = deliveries(workspace, f"{tmp_path}/data", "pm25", utc("1970-01-01 00:00:30"))
     assert [landing.list_files(spark, workspace.landing).count() for _ in arriving] == [30, 60]
     assert large_batches.value == 0
+
+
+def test_a_stations_readings_are_staged_next_to_each_other(spark, sample_dir, tmp_path):
+    station = F.concat(F.lit("station-"), F.col("reading_id") % 7)
+    readings = read_table(spark, sample_dir, "pm25_readings")
+    stage_readings(readings.withColumns({"source_file": F.lit("a.csv"), "station_id": station}), str(tmp_path))
+    [text] = output_texts(tmp_path / "data").values()
+    assert sorted(number for number, _ in groupby(re.findall(r'"station-(\d)"', text))) == list("0123456")
