@@ -16,8 +16,9 @@ from hazelot.plans.air_load import stage_readings
 from hazelot.queries import car_files, car_models
 from hazelot.queries.dataset import deliveries, read_table
 from hazelot.sources import csv_files, landing, tables
+from hazelot.sources.inferred import InferredTable
 from hazelot.sources.pieces import read_split_pieces
-from tests.support import frame, land, output_texts, tuples, utc
+from tests.support import frame, land, output_texts, plan_of, tuples, utc
 
 
 def test_only_irregular_files_are_split_by_regular_expressions(spark, tmp_path, monkeypatch):
@@ -154,3 +155,12 @@ def test_a_stations_readings_are_staged_next_to_each_other(spark, sample_dir, tm
     stage_readings(readings.withColumns({"source_file": F.lit("a.csv"), "station_id": station}), str(tmp_path))
     [text] = output_texts(tmp_path / "data").values()
     assert sorted(number for number, _ in groupby(re.findall(r'"station-(\d)"', text))) == list("0123456")
+
+
+def test_a_profile_sorts_records_rather_than_cells(spark, tmp_path):
+    table = InferredTable(spark, f"{tmp_path}/table")
+    assert tuples(table.profile()) == []
+    table.append(landing.list_files(spark, land(tmp_path / "in", {"a": "n,t,e\n1,x,\n2,5,\n", "b": "t\ny\nz\n"})))
+    expected = [("a", "n", "bigint", 2, 3, None), ("a", "t", "string", 2, 5, "x"), ("b", "t", "string", 2, None, "z")]
+    assert tuples(table.profile()) == expected
+    assert "Sort" not in plan_of(table.profile()).partition("Generate")[0]
