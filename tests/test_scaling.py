@@ -12,6 +12,8 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from hazelot.models import evaluation, forest
+from hazelot.operators import latest
+from hazelot.plans import feature_store
 from hazelot.plans.air_load import stage_readings
 from hazelot.queries import car_files, car_models
 from hazelot.queries.dataset import deliveries, read_table
@@ -164,3 +166,27 @@ def test_a_profile_sorts_records_rather_than_cells(spark, tmp_path):
     expected = [("a", "n", "bigint", 2, 3, None), ("a", "t", "string", 2, 5, "x"), ("b", "t", "string", 2, None, "z")]
     assert tuples(table.profile()) == expected
     assert "Sort" not in plan_of(table.profile()).partition("Generate")[0]
+
+
+def rows_to_sort(monkeypatch, module):
+    """The numbers of rows that ``module`` hands to `latest_per_entity` from now on."""
+
+    def counting(df, *arguments, **totals):
+        counts.append(df.count())
+        return latest.latest_per_entity(df, *arguments, **totals)
+
+    counts = []
+    monkeypatch.setattr(module, "latest_per_entity", counting)
+    return counts
+
+
+@pytest.mark.parametrize(("marks", "sorted_rows"), [(2, 6), (1, 54)])
+def test_materializing_sorts_only_the_rows_of_the_last_time(spark, workspace, monkeypatch, marks, sorted_rows):
+    monkeypatch.setattr(latest, "MAX_MARKS", marks)
+    counts, store = rows_to_sort(monkeypatch, feature_store), workspace.features
+    store.register(feature_store.FeatureView("levels", "sensor", ["id"], "time", ["level"], ["revision"]))
+    data = [(key, utc(f"2024-01-0{day}"), n, day - n) for key in "ab" for day in range(1, 10) for n in range(3)]
+    history = frame(spark, "id string, time timestamp, revision bigint, level bigint", data)
+    store.materialize_incremental("levels", history, utc("2024-02-01"))
+    assert tuples(store.read("levels"), "id", "level") == [("a", 7), ("b", 7)]
+    assert counts == [sorted_rows]
