@@ -11,7 +11,7 @@ from hazelot.functions.air_quality import is_measured_very_high
 from hazelot.functions.dates import HOUR, MINUTE, is_clock_time, is_valid_date, period_number
 from hazelot.functions.numbers import finite
 from hazelot.operators.columns import date_parts
-from hazelot.operators.latest import latest_per_entity
+from hazelot.operators.latest import latest_candidates, latest_per_entity, time_spans
 from hazelot.operators.ranking import approximate_quantiles
 from hazelot.operators.series import find_gaps, find_spells
 from hazelot.plans.air_readings import REVISION_ORDER, clean_readings, each_once, feature_rows, with_category
@@ -27,13 +27,12 @@ def station_directory(readings: DataFrame) -> DataFrame:
     """Each station's details by its newest reading, the time that it covers and its number of readings."""
     rows = feature_rows(readings)
     order = ["event_ts", *REVISION_ORDER]
-    newest = latest_per_entity(
-        rows.select("station_id", *order, *STATION_DETAILS), ["station_id"], order, first_seen=F.min("event_ts")
-    )
+    spans = time_spans(rows, ["station_id"], "event_ts")
+    recent = latest_candidates(rows, spans, ["station_id"], "event_ts")
+    newest = latest_per_entity(recent.select("station_id", *order, *STATION_DETAILS), ["station_id"], order)
     counts = each_once(rows, "station_id").groupBy("station_id").agg(F.count("*").alias("readings"))
-    return newest.join(counts.hint("merge"), "station_id").select(
-        "station_id", *STATION_DETAILS, "first_seen", F.col("event_ts").alias("last_seen"), "readings"
-    )
+    stations = newest.join(counts.hint("merge"), "station_id").join(spans.hint("merge"), "station_id")
+    return stations.select("station_id", *STATION_DETAILS, "first_seen", "last_seen", "readings")
 
 
 def daily_station_summary(readings: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hazelot.models import evaluation, forest
 from hazelot.operators import latest
-from hazelot.plans import feature_store
+from hazelot.plans import air_reports, feature_store
 from hazelot.plans.air_load import stage_readings
 from hazelot.queries import car_files, car_models
 from hazelot.queries.dataset import deliveries, read_table
@@ -190,3 +190,9 @@ def test_materializing_sorts_only_the_rows_of_the_last_time(spark, workspace, mo
     store.materialize_incremental("levels", history, utc("2024-02-01"))
     assert tuples(store.read("levels"), "id", "level") == [("a", 7), ("b", 7)]
     assert counts == [sorted_rows]
+
+
+def test_the_station_directory_sorts_no_history(spark, sample_dir, monkeypatch):
+    counts = rows_to_sort(monkeypatch, air_reports)
+    stations = air_reports.station_directory(read_table(spark, sample_dir, "pm25_readings"))
+    assert stations.count() <= counts[0] < sum(readings for (readings,) in tuples(stations, "readings")) / 50
