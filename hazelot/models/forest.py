@@ -12,7 +12,8 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazelot.models.features import FEATURES, STANDARD, FeatureEncoder, Recipe, accepted, assemble_features, rejected
+from hazelot.models.features import FEATURES, STANDARD, FeatureEncoder, Recipe, accepted, rejected, select_features
+from hazelot.operators.scaling import standardize
 from hazelot.operators.tuning import spread
 from hazelot.session import materialize
 from hazelot.sources.tables import Versions
@@ -23,6 +24,9 @@ LIFE = "remaining_useful_life"
 # The column of each target's prediction. Despite its name, predicted_car_age holds the remaining life.
 PREDICTIONS = {PRICE: "predicted_price", LIFE: "predicted_car_age"}
 
+# An order in which neighbours take the same paths through the trees, which then stay in the CPU's cache.
+_SIMILAR_CARS = ("car_age", *(feature for feature in FEATURES if feature != "car_age"))
+
 _FEWEST_ROWS_PER_TASK = 1_200
 _MOST_ROWS_PER_TASK = 2_000_000
 # Tasks are added a dozen at a time, which most numbers of cores divide.
@@ -133,8 +137,9 @@ def training_set(cars: DataFrame, encoder: FeatureEncoder, target: str) -> Train
     """
     no_target = F.when(F.isnull(target), f"no_{target}")
     screened = encoder.encode(cars).withColumn("rejection", F.coalesce("rejection", no_target))
-    example = assemble_features(None).alias("unscaled"), "features", F.col(target).cast("double").alias("label")
-    counted = materialize(accepted(screened).groupBy(*example).count())
+    # Scaled values compress badly, so the features are scaled only after the last shuffle.
+    unscaled = select_features(accepted(screened), target)
+    counted = materialize(unscaled.groupBy(*FEATURES, F.col(target).cast("double").alias("label")).count())
     rows, total = counted.agg(F.sum("count"), F.sum(F.col("label") * F.col("count"))).first()
     if not rows:
         raise NoTrainingCarsError(f"no car is complete and has a {target} to train on")
@@ -142,10 +147,11 @@ def training_set(cars: DataFrame, encoder: FeatureEncoder, target: str) -> Train
     tasks = training_tasks(rows)
     # The copies of an example travel in up to one share per task, so a much repeated car fills no single task.
     shares = counted.withColumn("share", F.explode(F.sequence(F.lit(1), F.least("count", F.lit(tasks)))))
-    dealt = shares.repartition(tasks, "unscaled", "label", "share")
-    ordered = dealt.sortWithinPartitions(*_similar_cars("unscaled"), "label")
+    dealt = shares.repartition(tasks, *FEATURES, "label", "share")
+    ordered = dealt.sortWithinPartitions(*_SIMILAR_CARS, "label")
     copies = ordered.withColumn("copy", F.explode(F.sequence("share", "count", F.lit(tasks))))
-    vectors = copies.select(array_to_vector(F.col("features")).alias("vector"), "label")
+    scaled = standardize(copies, encoder.scaler) if encoder.scaler else copies
+    vectors = scaled.select(array_to_vector(F.array(*FEATURES)).alias("vector"), "label")
     return TrainingSet(target, encoder, materialize(vectors), rows, total / rows, rejected(screened, cars.columns))
 
 

@@ -7,11 +7,13 @@ from datetime import date
 from itertools import groupby
 
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from hazelot.models import evaluation, forest
+from hazelot.models.features import FEATURES, INDEXED, STANDARD, FeatureEncoder, accepted, assemble_features
 from hazelot.operators import latest
 from hazelot.plans import air_reports, feature_store
 from hazelot.plans.air_load import stage_readings
@@ -93,6 +95,36 @@ def test_few_tasks_shuffle_the_histograms_of_a_forest(spark, sample_dir, monkeyp
     assert tasks == {12}
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        car_models.indexed_price_predictions,
+    ],
+)
+def test_training_shuffles_one_number_per_feature(spark, sample_dir, monkeypatch, query):
+    def note_types(counted):
+        types.add(tuple(sql_type for _, sql_type in counted.drop("label", "count").dtypes))
+        raise InterruptedError
+
+    types = set()
+    monkeypatch.setattr(forest, "materialize", note_types)
+    with pytest.raises(InterruptedError):
+        query(spark, sample_dir)
+    assert types == {("double",) * len(FEATURES)}
+
+
+@pytest.mark.parametrize("recipe", [STANDARD, INDEXED], ids=["standard", "indexed"])
+def test_examples_are_the_encoded_cars_placed_by_their_values(spark, sample_dir, monkeypatch, recipe):
+    monkeypatch.setattr(forest, "_FEWEST_ROWS_PER_TASK", 0.1)
+    cars = read_table(spark, sample_dir, "car_listings").drop("car_id", "event_timestamp").dropna().distinct()
+    encoder, unscaled = FeatureEncoder.fit(cars, recipe), assemble_features(None)
+    price = F.col("price").cast("double")
+    task = F.pmod(F.hash(unscaled, price, F.lit(1).cast("bigint")), F.lit(12))
+    expected = accepted(encoder.encode(cars)).sort(task, "car_age", unscaled, price).select(task, "features", price)
+    examples = forest.training_set(cars, encoder, forest.PRICE).examples
+    assert examples.select(F.spark_partition_id(), vector_to_array("vector"), "label").collect() == expected.collect()
+
+
 def test_large_forests_take_turns(spark, sample_dir, monkeypatch):
     def count_running(regressor, _):
         running.append(regressor)
