@@ -1,5 +1,6 @@
 """From a car to the ten numbers that a model sees."""
 
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from typing import Any, Self
 
@@ -115,12 +116,18 @@ class FeatureEncoder:
         coded = label_encode(recipe.complete_cars(cars), vocabulary)
         return cls(recipe, vocabulary, fit_scaler(select_features(coded), FEATURES))
 
-    def encode(self, cars: DataFrame) -> DataFrame:
-        """Add derived columns, codes and ``features``, or in its place the reason for the ``rejection``."""
+    def encode(self, cars: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+        """Add derived columns, codes and ``features``, or in its place the reason for the ``rejection``.
+
+        Each partition is sorted by the features named in ``order``, before ``features`` makes its rows wider.
+        """
         coded = label_encode(self.recipe.derive(cars), self.vocabulary, "extra" if self.recipe.indexed else "null")
         rejection = F.when(~self.recipe.is_complete(), INCOMPLETE).when(has_unseen_label(LABELS), UNSEEN_LABEL)
         features = F.when(F.col("rejection").isNull(), assemble_features(self.scaler))
-        return coded.withColumn("rejection", rejection).withColumn("features", features)
+        screened = coded.withColumn("rejection", rejection)
+        if order:
+            screened = screened.sortWithinPartitions(*map(feature_value, order))
+        return screened.withColumn("features", features)
 
     def save(self, path: str) -> None:
         """Publish the encoder by itself at ``path``, in place of an earlier one."""

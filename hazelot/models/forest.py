@@ -9,7 +9,7 @@ from typing import Any
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazelot.models.features import FEATURES, STANDARD, FeatureEncoder, Recipe, accepted, rejected, select_features
@@ -77,7 +77,7 @@ class CarModel:
         if cars.isStreaming:
             encoded = self.encoder.encode(cars)
         else:
-            encoded = self.encoder.encode(spread(cars)).sortWithinPartitions(*_similar_cars("features"))
+            encoded = self.encoder.encode(spread(cars), order=_SIMILAR_CARS)
         placeholder = F.array_repeat(F.lit(0.0), len(FEATURES))
         encoded = encoded.withColumn("vector", array_to_vector(F.coalesce("features", placeholder)))
         prediction = F.when(F.col("rejection").isNull(), F.col("prediction"))
@@ -205,11 +205,6 @@ def saved_settings(spark: SparkSession, path: str) -> ForestSettings:
     return ForestSettings(**Versions(spark, path).require().get("settings", {}))
 
 
-def _similar_cars(features: str) -> list[Column]:
-    """An order in which neighbours take the same paths through the trees, which then stay in the CPU's cache."""
-    return [F.get(features, FEATURES.index("car_age")), F.col(features)]
-
-
 def _vector_metadata(categories: Mapping[str, int]) -> dict[str, Any]:
     """Column metadata from which MLlib learns the features' names and which of them are categories."""
     slots = [{"idx": index, "name": feature} for index, feature in enumerate(FEATURES)]

@@ -4,6 +4,7 @@ import random
 import re
 import time
 from datetime import date
+from functools import partial
 from itertools import groupby
 
 import pytest
@@ -99,6 +100,7 @@ def test_few_tasks_shuffle_the_histograms_of_a_forest(spark, sample_dir, monkeyp
     "query",
     [
         car_models.indexed_price_predictions,
+        car_models.price_outliers,
     ],
 )
 def test_training_shuffles_one_number_per_feature(spark, sample_dir, monkeypatch, query):
@@ -148,6 +150,23 @@ def test_similar_cars_are_scored_one_after_another(spark, sample_dir):
     assert scored and scored == sorted(scored)
 
 
+@pytest.fixture
+def small_forests(monkeypatch):
+    """Gives forests without settings of their own two shallow trees, for tests that only look at a plan."""
+    monkeypatch.setattr(forest, "ForestSettings", partial(forest.ForestSettings, trees=2, max_depth=2))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        car_models.price_outliers,
+    ],
+)
+def test_cars_are_sorted_before_their_features_are_assembled(spark, sample_dir, small_forests, query):
+    sorts = [line for line in plan_of(query(spark, sample_dir)).splitlines() if "Sort [" in line]
+    assert sorts and all("car_age#" in line and "features#" not in line for line in sorts)
+
+
 @pytest.fixture
 def large_batches(spark, monkeypatch):
     """Counts the batches of over 2 MB in which files reach Python on their way into a folder."""
