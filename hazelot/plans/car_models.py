@@ -62,12 +62,17 @@ def predict_and_store(
     to ``unscored`` with the reason.
     """
     model = load_model(cars.sparkSession, model_folder)
-    scored = model.score(cars)
+    is_scored = F.col("rejection").isNull()
+    scored = model.score(cars).select(
+        "rejection",
+        F.when(is_scored, F.struct(*keep, *prediction_columns(model))).alias("predicted"),
+        F.when(~is_scored, F.struct(*cars.columns)).alias("unscored"),
+    )
     if unscored:
-        # Each car is scored once, and the result is split into the two tables.
-        scored = materialize(scored.drop("features"))
-        unscored.overwrite(rejected(scored, cars.columns))
-    predictions.overwrite(accepted(scored).select(*keep, *prediction_columns(model)))
+        # Each car is scored once, and kept with just the columns of the table that it goes to.
+        scored = materialize(scored)
+        unscored.overwrite(rejected(scored, ["unscored.*"]))
+    predictions.overwrite(accepted(scored).select("predicted.*"))
 
 
 def price_new_cars(cars: DataFrame, row_id: str, model_folder: str, quarantine: Table) -> DataFrame:

@@ -20,6 +20,7 @@ from hazelot.plans import air_reports, feature_store
 from hazelot.plans.air_load import stage_readings
 from hazelot.queries import car_files, car_models
 from hazelot.queries.dataset import deliveries, read_table
+from hazelot.session import materialize
 from hazelot.sources import csv_files, landing, tables
 from hazelot.sources.inferred import InferredTable
 from hazelot.sources.pieces import read_split_pieces
@@ -101,6 +102,7 @@ def test_few_tasks_shuffle_the_histograms_of_a_forest(spark, sample_dir, monkeyp
     [
         car_models.indexed_price_predictions,
         car_models.price_outliers,
+        car_files.indexed_end_to_end,
     ],
 )
 def test_training_shuffles_one_number_per_feature(spark, sample_dir, monkeypatch, query):
@@ -167,6 +169,15 @@ def test_cars_are_sorted_before_their_features_are_assembled(spark, sample_dir,
     assert sorts and all("car_age#" in line and "features#" not in line for line in sorts)
 
 
+def test_a_scored_car_is_kept_with_the_columns_of_its_table_alone(spark, sample_dir, small_forests, monkeypatch):
+    kept = []
+    monkeypatch.setattr("hazelot.plans.car_models.materialize", lambda df: kept.append(df) or materialize(df))
+    scored = car_files.indexed_end_to_end(spark, sample_dir).count()
+    assert [df.columns for df in kept] == [["rejection", "predicted", "unscored"]] * 2
+    cars, predicted, unscored = kept[0].agg(F.count("*"), F.count("predicted"), F.count("unscored")).first()
+    assert predicted == scored and 0 < unscored == cars - scored
+
+
 @pytest.fixture
 def large_batches(spark, monkeypatch):
     """Counts the batches of over 2 MB in which files reach Python on their way into a folder."""
