@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from hazelot.models import evaluation, forest
 from hazelot.models.features import FEATURES, INDEXED, STANDARD, FeatureEncoder, accepted, assemble_features
 from hazelot.operators import latest
+from hazelot.operators.tuning import spread
 from hazelot.plans import air_reports, feature_store
 from hazelot.plans.air_load import stage_readings
 from hazelot.queries import car_files, car_models
 from hazelot.queries.dataset import deliveries, read_table
-from hazelot.session import materialize
+from hazelot.session import materialize, session_settings
 from hazelot.sources import csv_files, landing, tables
 from hazelot.sources.inferred import InferredTable
 from hazelot.sources.pieces import read_split_pieces
@@ -103,6 +104,7 @@ def test_few_tasks_shuffle_the_histograms_of_a_forest(spark, sample_dir, monkeyp
         car_models.indexed_price_predictions,
         car_models.price_outliers,
         car_files.indexed_end_to_end,
+        car_models.price_predictions,
     ],
 )
 def test_training_shuffles_one_number_per_feature(spark, sample_dir, monkeypatch, query):
@@ -178,6 +180,18 @@ def test_a_scored_car_is_kept_with_the_columns_of_its_table_alone(spark, sample_
     assert predicted == scored and 0 < unscored == cars - scored
 
 
+@pytest.mark.parametrize("one_file", [False, True])
+def test_a_partition_per_core_is_shuffled_only_if_cut_from_few_files(spark, tmp_path, one_file):
+    cores = spark.sparkContext.defaultParallelism
+    spark.range(1000, numPartitions=1 if one_file else cores).write.parquet(f"{tmp_path}/table")
+    largest = max(path.stat().st_size for path in tmp_path.glob("table/*.parquet"))
+    piece_bytes = largest // cores + 1 if one_file else largest
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": str(piece_bytes)}):
+        table = spark.read.parquet(f"{tmp_path}/table")
+        assert table.rdd.getNumPartitions() == cores
+        assert ("Exchange" in plan_of(spread(table))) == one_file
+
+
 @pytest.fixture
 def large_batches(spark, monkeypatch):
     """Counts the batches of over 2 MB in which files reach Python on their way into a folder."""
