@@ -19,11 +19,12 @@ from hazelot.operators import latest
 from hazelot.operators.tuning import spread
 from hazelot.plans import air_reports, feature_store
 from hazelot.plans.air_load import stage_readings
-from hazelot.queries import car_files, car_models
+from hazelot.queries import air_files, car_files, car_models
 from hazelot.queries.dataset import deliveries, read_table
 from hazelot.session import materialize, session_settings
 from hazelot.sources import csv_files, landing, tables
 from hazelot.sources.inferred import InferredTable
+from hazelot.sources.outputs import Drafts
 from hazelot.sources.pieces import read_split_pieces
 from tests.support import frame, land, output_texts, plan_of, tuples, utc
 
@@ -234,6 +235,23 @@ def test_deliveries_land_a_few_files_at_a_time(spark, tmp_path, workspace, large
     assert large_batches.value == 0
 
 
+def test_transformed_lines_are_written_a_few_at_a_time(spark, tmp_path, monkeypatch):
+    large, write = spark.sparkContext.accumulator(0), Drafts.write
+
+    def watch(batches):
+        for batch in batches:
+            large.add(int(batch.nbytes > 2 * 2**20))
+            yield batch
+
+    monkeypatch.setattr(Drafts, "write", lambda drafts, lines: write(drafts, lines.mapInArrow(watch, lines.schema)))
+    content = ("station_id,date,time,note\n" + f"s,2024-01-05,10:00,{'x' * 1000}\n" * 500).encode()
+    files = [(f"{number}.csv", utc("2024-01-06"), content) for number in range(24)]
+    archive = frame(spark, "file_name string, modified_at timestamp, content binary", files)
+    archive.write.parquet(f"{tmp_path}/pm25_files.parquet")
+    assert tuples(air_files.transformed_loads(spark, str(tmp_path)), "rows_loaded") == [(12_000,), (12_000,)]
+    assert large.value == 0
+
+
 def test_a_stations_readings_are_staged_next_to_each_other(spark, sample_dir, tmp_path):
     station = F.concat(F.lit("station-"), F.col("reading_id") % 7)
     readings = read_table(spark, sample_dir, "pm25_readings")
