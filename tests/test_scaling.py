@@ -5,7 +5,7 @@ import re
 import time
 from datetime import date
 from functools import partial
-from itertools import groupby
+from itertools import groupby, product
 
 import pytest
 from pyspark.ml.functions import vector_to_array
@@ -13,6 +13,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from hazelot.functions import csv_text
 from hazelot.models import evaluation, forest
 from hazelot.models.features import FEATURES, INDEXED, STANDARD, FeatureEncoder, accepted, assemble_features
 from hazelot.operators import latest
@@ -26,7 +27,7 @@ from hazelot.sources import csv_files, landing, tables
 from hazelot.sources.inferred import InferredTable
 from hazelot.sources.outputs import Drafts
 from hazelot.sources.pieces import read_split_pieces
-from tests.support import frame, land, output_texts, plan_of, tuples, utc
+from tests.support import evaluate, frame, land, output_texts, plan_of, tuples, utc
 
 
 def test_only_irregular_files_are_split_by_regular_expressions(spark, tmp_path, monkeypatch):
@@ -50,6 +51,13 @@ def test_both_ways_of_splitting_give_the_same_values(spark, tmp_path):
     assert tuples(csv_files.read_csv_typed(listed, columns)) == tuples(csv_files.read_csv_typed(archive, columns))
 
 
+def test_records_without_quotes_are_split_without_the_field_pattern(spark, monkeypatch):
+    monkeypatch.setattr(F, "regexp_extract_all", lambda *_: F.array(F.lit("by pattern")))
+    plain = ["".join(letters) for length in range(5) for letters in product(",x \r\n\0ก", repeat=length)]
+    found = evaluate(spark, csv_text.texts_of, "string", [*plain, '"a,b",c', 'a"b,c', None])
+    assert found == [*(record.split(",") for record in plain), ["by pattern"], ["by pattern"], None]
+
+
 def test_compaction_has_tasks_in_proportion_to_the_rows(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "ROWS_PER_COMPACTED_FILE", 10)
     rows = frame(spark, "file_name string, date date, n bigint", [("a", date(2024, 1, 1), n) for n in range(50)])
