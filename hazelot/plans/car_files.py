@@ -1,5 +1,6 @@
 """Transform landed car files, check them against the declared columns, and load the car table."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hazelot.functions.cars import price_per_mile
 from hazelot.functions.dates import parse_timestamp, run_clock
-from hazelot.functions.numbers import is_number, parse_double, parse_number, parse_whole
+from hazelot.functions.numbers import is_number, parse_double, parse_integer, parse_number, parse_whole
 from hazelot.operators.columns import conform_schema, lowercase_columns, rename_columns, stamp_event_time
 from hazelot.operators.file_checks import FileRules, checked_rows, passed
 from hazelot.operators.manifests import CSV_OR_GZIP, by_raw_name, with_suffix
@@ -43,16 +44,17 @@ def car_transform_rules() -> FileRules:
 def car_load_rules(transformed: bool = False) -> FileRules:
     """The load needs each declared column with values of its type: ten in a raw file, twelve once transformed."""
 
-    def with_text(text: Column) -> Column:
-        return F.struct(text.alias("text"), parse_whole(text).alias("number"))
+    def any_unparsed(is_faulty: Callable[[Column], Column]) -> Column:
+        texts = F.array(*(F.when(F.isnull(name), value(name)) for name in _WHOLE_COLUMNS))
+        return F.greatest(*map(_unparsed, _WHOLE_COLUMNS)) & F.exists(F.array_compact(texts), is_faulty)
 
     columns = list(CARS if transformed else CAR_FILE)
-    wholes = F.transform(F.array(*map(value, _WHOLE_COLUMNS)), with_text)
-    parsed = {"wholes": wholes, "engine_size": parse_number(value("engine_size"))}
-    no_number = F.exists("wholes", lambda whole: whole.number.isNull() & ~is_number(whole.text))
+    # Spark interprets functions of array elements, so only numbers that are not plain digits go through any.
+    parsed = {name: parse_integer(value(name)) for name in _WHOLE_COLUMNS}
+    parsed["engine_size"] = parse_number(value("engine_size"))
     faults = {
-        "not_a_number": no_number | _unparsed("engine_size"),
-        "not_whole": F.exists("wholes", lambda whole: whole.number.isNull() & whole.text.isNotNull()),
+        "not_a_number": any_unparsed(lambda text: ~is_number(text)) | _unparsed("engine_size"),
+        "not_whole": any_unparsed(lambda text: parse_whole(text).isNull()),
     }
     if transformed:
         parsed["price_per_mile"] = parse_double(value("price_per_mile"))
@@ -181,7 +183,8 @@ def _record_id() -> Column:
 def _declared(name: str) -> Column:
     """A column's value under its declared type, in a record checked by `car_load_rules`."""
     if name in _WHOLE_COLUMNS:
-        return F.col("wholes")[_WHOLE_COLUMNS.index(name)].number
+        # As a function of array elements, the long expression for other notations stays out of the generated code.
+        return F.when(_unparsed(name), F.transform(F.array(value(name)), parse_whole)[0]).otherwise(F.col(name))
     return value(name) if CARS[name] == "string" else F.col(name)
 
 

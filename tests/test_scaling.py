@@ -14,12 +14,14 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from hazelot.functions import csv_text
+from hazelot.functions.numbers import parse_whole
 from hazelot.models import evaluation, forest
 from hazelot.models.features import FEATURES, INDEXED, STANDARD, FeatureEncoder, accepted, assemble_features
 from hazelot.operators import latest
 from hazelot.operators.tuning import spread
 from hazelot.plans import air_reports, feature_store
 from hazelot.plans.air_load import stage_readings
+from hazelot.plans.car_files import append_raw_cars
 from hazelot.queries import air_files, car_files, car_models
 from hazelot.queries.dataset import deliveries, read_table
 from hazelot.session import materialize, session_settings
@@ -58,6 +60,21 @@ def test_records_without_quotes_are_split_without_the_field_pattern(spark, monke
     assert found == [*(record.split(",") for record in plain), ["by pattern"], ["by pattern"], None]
 
 
+def test_only_whole_numbers_in_other_notations_take_the_long_way(spark, tmp_path, workspace, monkeypatch):
+    monkeypatch.setattr("hazelot.plans.car_files.parse_whole", lambda text: -parse_whole(text))
+    header = "brand,model,year,engine_size,fuel_type,transmission,mileage,doors,owner_count,price\n"
+    folder = land(tmp_path / "in", {"a.csv": f"{header}b,m,2019,1.5,f,t,+70,4,1,900\nb,m,2020,1.5,f,t,8e1,4.0,2,\n"})
+    append_raw_cars(folder, workspace.cars)
+    found = tuples(workspace.cars.read(), "year", "mileage", "car_doors", "owner_count", "price")
+    assert found == [(2019, 70, 4, 1, 900), (2020, -80, -4, 2, None)]
+
+
+def test_every_core_gets_as_many_reading_tasks_as_the_others(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 12)
+    folders = [(0, 0), (5, 1000), (100, 1000), (100, 12 * landing.TASK_BYTES), (100, 30 * landing.TASK_BYTES)]
+    assert [landing.task_count(spark, *folder) for folder in folders] == [1, 5, 12, 24, 36]
+
+
 def test_compaction_has_tasks_in_proportion_to_the_rows(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "ROWS_PER_COMPACTED_FILE", 10)
     rows = frame(spark, "file_name string, date date, n bigint", [("a", date(2024, 1, 1), n) for n in range(50)])
